@@ -16,7 +16,7 @@ from swayline.plans.shared_sql import TICK_WINDOWS_SQL
 from swayline.sinks.exports import read_exported_updates
 from swayline.sources.counter import await_counter, live_counter
 from swayline.sources.tables import read_table, stream_table
-from swayline.streaming.control import LIVE, Pace, report_active, running
+from swayline.streaming.control import LIVE, Pace, report_active
 from swayline.streaming.dedup import DistinctTickSums
 from swayline.streaming.feed import PER_DELIVERY, TableFeed, feed_by, ordered_deliveries
 from swayline.streaming.outputs import CurrentTable
@@ -65,7 +65,7 @@ def window_sum_job(
     ticks = read_table(spark, data_dir, "rate_ticks")
     with _in_time_order(ticks, work) as feed:
         updates = named_sums(feed.stream(), windows, watermark_for(ticks), name, work)
-        with running(updates.start(Pace(trigger_s, idle_triggers=False))) as query:
+        with updates.running(Pace(trigger_s, idle_triggers=False)) as query:
             feed.play(query)
     export_named_sums(updates, work / "export")
     return current_sums(read_exported_updates(work / "export"))
@@ -83,7 +83,7 @@ def concurrent_window_queries(
             named_sums(feed.stream(), windows, watermark, name, work)
             for name, windows in (("tumbling", TUMBLING), ("sliding", SLIDING))
         ]
-        queries = [stack.enter_context(running(log.start(PER_DELIVERY))) for log in logs]
+        queries = [stack.enter_context(log.running(PER_DELIVERY)) for log in logs]
         report_active(spark)
         feed.play(*queries, time_limit_s=time_limit_s)
     summaries = (
@@ -122,7 +122,7 @@ def live_rate_window_sum(
     # The history comes in one trigger, as the first live tick moves the watermark to the present.
     history = stream_table(spark, data_dir, "rate_ticks", at_once=True).select("ts", "tick_value")
     updates = named_sums(live_counter(spark).union(history), TUMBLING, watermark, "live_sums", work)
-    with running(updates.start(Pace(min(trigger_s, live_s), idle_triggers=False))) as query:
+    with updates.running(Pace(min(trigger_s, live_s), idle_triggers=False)) as query:
         await_counter(query, live_s)
     return current_sums(updates.read())
 
@@ -137,7 +137,7 @@ def window_sum_restart(
     with _in_time_order(ticks, work) as feed:
         for half in feed.halves():
             sums = source_sums(feed.stream(), TUMBLING, watermark, work)
-            with running(sums.start(PER_DELIVERY)) as query:
+            with sums.running(PER_DELIVERY) as query:
                 feed.play(query, deliveries=half)
     return sums.read()
 

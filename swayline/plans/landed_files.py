@@ -60,17 +60,12 @@ def magnitude_stream_restart(
             for delivery in landed_meanwhile:
                 feed.release(delivery)
             rows = line_magnitudes(feed.inbox).select("time", "pid", "mag", fed_file_id())
-            output = AppendedFiles(rows, work)
-            control.finish(output.start(control.CATCH_UP))
-    return (
-        output.read()
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("time").alias("n_timed"),
-            F.count("mag").alias("n_mag"),
-            F.sum("mag").alias("mag_sum"),
-        )
+            written = AppendedFiles(rows, work).catch_up()
+    return written.groupBy("file_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count("time").alias("n_timed"),
+        F.count("mag").alias("n_mag"),
+        F.sum("mag").alias("mag_sum"),
     )
 
 
@@ -119,7 +114,7 @@ def stream_health_monitor(
             name = f"sensors_{number}"
             feed = stack.enter_context(feed_files(files.where(share == number), waves, work))
             output = magnitude_csv(feed.inbox, work / name)
-            query = stack.enter_context(control.running(output.start(control.AS_FILES_ARRIVE)))
+            query = stack.enter_context(output.running(control.AS_FILES_ARRIVE))
             feeds.append(feed)
             watched.append(WatchedStream(name, query, feed.inbox, output.checkpoint))
 

@@ -13,7 +13,6 @@ from swayline.operators import lateness
 from swayline.operators.windows import SLIDING, TUMBLING, sum_ticks
 from swayline.plans.shared_sql import TICK_WINDOWS_SQL
 from swayline.sources.tables import read_table
-from swayline.streaming.control import running
 from swayline.streaming.feed import PER_DELIVERY, TableFeed, feed_by
 from swayline.streaming.late_ticks import LatenessLog
 from swayline.streaming.outputs import AppendedFiles, CurrentTable, NamedUpdates, Output
@@ -44,7 +43,8 @@ def tumbling_update_changelog(
     delivery = F.max("delivery_no").alias("delivery_no")
     with _by_delivery(ticks, work) as feed:
         sums = sum_ticks(feed.stream(), TUMBLING, watermark=watermark_for(ticks), extra=[delivery])
-        updates = feed.run(NamedUpdates(sums, "tumbling_changelog", work, pooled_partitions(spark)))
+        stores = pooled_partitions(spark)
+        updates = feed.run(NamedUpdates(sums, "tumbling_changelog", work, state_partitions=stores))
     return updates.select("delivery_no", "window_start", "window_end", "sum_value")
 
 
@@ -65,7 +65,7 @@ def sliding_sums_with_late_ticks(
     ticks = read_table(spark, data_dir, "rate_ticks").drop("source_id")
     with _by_delivery(ticks, work) as feed:
         sums = sum_ticks(feed.stream(), SLIDING, watermark=watermark_for(ticks))
-        table = CurrentTable(sums, ["window_start"], work, pooled_partitions(spark))
+        table = CurrentTable(sums, ["window_start"], work, state_partitions=pooled_partitions(spark))
         return _run_and_close_windows(feed, table)
 
 
@@ -189,7 +189,7 @@ def _by_delivery(ticks: DataFrame, work: Folder) -> AbstractContextManager[Table
 
 
 def _run_and_close_windows(feed: TableFeed, output: Output) -> DataFrame:
-    with running(output.start(PER_DELIVERY)) as query:
+    with output.running(PER_DELIVERY) as query:
         feed.play(query)
         feed.flush(query)
     return output.read()

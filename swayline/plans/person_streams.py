@@ -16,7 +16,7 @@ from swayline.sources.tables import read_table, stream_table
 from swayline.streaming.alerts import ImpactAlerts
 from swayline.streaming.dedup import distinct_readings
 from swayline.streaming.feed import TableFeed, feed_by, ordered_deliveries
-from swayline.streaming.outputs import AppendedUpdates, CurrentTable, catch_up
+from swayline.streaming.outputs import AppendedUpdates, CurrentTable
 from swayline.streaming.sensors import PersonFanout
 
 
@@ -25,7 +25,7 @@ def person_fanout_stream(
 ) -> DataFrame:
     """Stream all persons into one output that is split by person, and count each person in it."""
     work = working_folder(spark, work_dir, "fanout")
-    written = catch_up(PersonFanout(stream_table(spark, data_dir, "accel_readings"), work))
+    written = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work).catch_up()
     return written.groupBy("pid").agg(
         F.count("*").alias("n_rows"),
         F.count("mag").alias("n_mag"),
@@ -140,7 +140,7 @@ FROM sound QUALIFY row_number() OVER (PARTITION BY pid ORDER BY time_ms DESC, ro
 def impact_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raise an alert when a magnitude reaches 3 g, at most once in 30 seconds per person."""
     work = working_folder(spark, work_dir, "alerts")
-    return catch_up(ImpactAlerts(stream_table(spark, data_dir, "accel_readings"), work))
+    return ImpactAlerts(stream_table(spark, data_dir, "accel_readings"), work).catch_up()
 
 
 IMPACT_ALERTS_SQL = f"""
@@ -163,7 +163,7 @@ def _streamed_windows(
     work = working_folder(spark, work_dir, "person-windows") / f"every_{windows.slide_s}s"
     sound = magnitudes.sound_readings(stream_table(spark, data_dir, "accel_readings"))
     summaries = magnitudes.person_windows(sound, windows)
-    return catch_up(CurrentTable(summaries, ["pid", "window_start"], work))
+    return CurrentTable(summaries, ["pid", "window_start"], work).catch_up()
 
 
 def _in_order_of_arrival(

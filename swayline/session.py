@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression takes longer than small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _settings_lock = threading.RLock()
 
 
@@ -15,41 +20,56 @@ def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session that shows times in UTC. Results don't depend on the session's zone."""
-    builder = SparkSession.builder.appName("swayline").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("swayline")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block and restore the caller's afterwards."""
+def required_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Enforce SQL settings during a short block, one thread at a time, then restore the old."""
     with _settings_lock:
         before = {key: spark.conf.get(key, None) for key in values}
         try:
-            for key, value in values.items():
-                spark.conf.set(key, str(value))
+            _apply(spark, values)
             yield
         finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+            _apply(spark, before)
 
 
-def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
-    """Keep those defaults for which the session has no setting of its own."""
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Tune the session during a block, wherever it has no setting of its own."""
     with _settings_lock:
-        return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        lacking = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+        _apply(spark, lacking)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _apply(spark, dict.fromkeys(lacking))
 
 
-def cores(spark: SparkSession) -> int:
-    """The number of tasks that the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Left alone, Spark spends one task on listing each path and one on reading 32 files."""
+    return default_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+            "spark.sql.files.openCostInBytes": 128 * 1024,
+        },
+    )
 
 
-def listing_defaults(spark: SparkSession) -> dict[str, object]:
-    """List many folders with one task per core; Spark's default is one task per folder."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return unless_set(spark, {key: cores(spark)})
+def _apply(spark: SparkSession, values: Mapping[str, object]) -> None:
+    for key, value in values.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, str(value))

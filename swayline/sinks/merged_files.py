@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swayline.folders import Folder, pin
 from swayline.functions.names import folder_name, parent_folder_name
-from swayline.session import listing_defaults, settings
+from swayline.session import many_small_files
 from swayline.sinks.named_files import save_named_files
 
 # About a gigabyte of sensor lines: the most that a single task is asked to write.
@@ -54,7 +54,7 @@ def merge_groups(
 def read_merged(reader: DataFrameReader, target: Folder, suffix: str) -> DataFrame:
     """Read all merged files under ``target``, adding the name of each row's ``folder``."""
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"merged*.{suffix}")
-    with settings(target.spark, listing_defaults(target.spark)):
+    with many_small_files(target.spark):
         rows = reader.load(target.path, format=suffix)
     return rows.withColumn("folder", parent_folder_name(F.col("_metadata.file_path")))
 
@@ -63,7 +63,7 @@ def _older_continuations(groups: DataFrame, target: Folder, suffix: str) -> Data
     """An empty piece for each continuation file of an older merge, so that it is replaced too."""
     reader = target.spark.read.format("binaryFile")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"merged-*.{suffix}")
-    with settings(target.spark, listing_defaults(target.spark)):
+    with many_small_files(target.spark):
         older = reader.load(target.path)
     older = older.join(groups, parent_folder_name(older.path) == groups.folder, "left_semi")
     return _empty_pieces(older, F.substring_index("path", "/", -2))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from swayline.folders import Folder, pin
+from swayline.session import many_small_files
 
 LOAD = "load"
 LOAD_NUMBER_SQL = "CAST(substring_index(load, '-', 1) AS BIGINT)"
@@ -39,6 +40,9 @@ class LoadLog:
         """The ``foreachBatch`` sink. A trigger that runs again leaves the table unchanged."""
         self.append(rows, f"trigger-{batch_id}")
 
+    def is_new(self) -> bool:
+        return not self.folder.names()
+
     def history(self) -> DataFrame:
         """The rows of all loads, with a column ``load`` that sorts in the order of writing."""
         return self._read(self.folder.names())
@@ -53,7 +57,8 @@ class LoadLog:
         if not loads:
             return reader.parquet()
         paths = [(self.folder / load).path for load in loads]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        with many_small_files(self.folder.spark):
+            return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _commit(self, rows: DataFrame, label: str, once: bool) -> None:
         if self._labels is None:
@@ -109,9 +114,6 @@ class KeyedTable(LoadLog):
     def compact(self) -> None:
         self.replace(self.current())
 
-    def is_new(self) -> bool:
-        return not self.folder.names()
-
     def current(self) -> DataFrame:
         """One row per key. The snapshot is only filtered; just the later changes are grouped."""
         loads = self.folder.names()

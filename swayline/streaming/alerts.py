@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder
@@ -12,7 +11,7 @@ from swayline.functions.clock import from_epoch_millis
 from swayline.operators.magnitudes import sound_readings
 from swayline.operators.throttle import IMPACT_G, QUIET_MS, impact_instants, throttle
 from swayline.sinks.tables import KeyedTable, LoadLog
-from swayline.streaming.control import Pace, start
+from swayline.streaming.outputs import AppendedUpdates
 
 _ALERT_SCHEMA = (
     "row_no bigint, pid string, time_ms bigint, mag double, n_suppressed bigint, stands boolean"
@@ -20,7 +19,7 @@ _ALERT_SCHEMA = (
 _ALERT = ("row_no", "pid", "time_ms", "mag", "n_suppressed")
 
 
-class ImpactAlerts:
+class ImpactAlerts(AppendedUpdates):
     """Raises an alert when a magnitude reaches ``threshold_g``, once per quiet period and person.
 
     A late impact can displace alerts that were already raised. So each trigger logs its impacts,
@@ -36,14 +35,11 @@ class ImpactAlerts:
         quiet_ms: int = QUIET_MS,
     ):
         strong = sound_readings(readings).where(F.col("mag") >= threshold_g)
-        self.strong = strong.select("pid", "time_ms", "row_no", "mag", F.lit(1).alias("n"))
+        strong = strong.select("pid", "time_ms", "row_no", "mag", F.lit(1).alias("n"))
+        alerts = KeyedTable(folder / "alerts", StructType.fromDDL(_ALERT_SCHEMA), ["row_no"])
+        super().__init__(strong, folder, alerts)
+        self.impacts = LoadLog(folder / "impacts", impact_instants(strong).schema)
         self.quiet_ms = quiet_ms
-        self.checkpoint = folder / "checkpoint"
-        self.impacts = LoadLog(folder / "impacts", impact_instants(self.strong).schema)
-        self.table = KeyedTable(folder / "alerts", StructType.fromDDL(_ALERT_SCHEMA), ["row_no"])
-
-    def start(self, pace: Pace) -> StreamingQuery:
-        return start(self.strong.writeStream.foreachBatch(self._land), self.checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
@@ -53,13 +49,13 @@ class ImpactAlerts:
     def _standing(self) -> DataFrame:
         return self.table.current().where("stands")
 
-    def _land(self, strong: DataFrame, batch_id: int) -> None:
-        self.impacts.append_trigger(impact_instants(strong), batch_id)
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        self.impacts.append_trigger(impact_instants(rows), batch_id)
         persons = self.impacts.trigger(batch_id).select("pid").distinct()
         history = self.impacts.history().join(persons, "pid", "left_semi")
         due = throttle(impact_instants(history), self.quiet_ms)
         raised = self._standing().join(persons, "pid", "left_semi")
-        self.table.append_trigger(_changes(raised, due), batch_id)
+        super()._land(_changes(raised, due), batch_id)
 
 
 def _changes(raised: DataFrame, due: DataFrame) -> DataFrame:

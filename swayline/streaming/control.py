@@ -5,15 +5,13 @@ from __future__ import annotations
 import logging
 import re
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swayline.folders import Folder
-from swayline.session import cores, listing_defaults, settings, unless_set
+from swayline.session import cores, default_settings, required_settings
 
 log = logging.getLogger(__name__)
 
@@ -73,37 +71,19 @@ def start(
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores(spark)}
     if checkpoint.uri.startswith("file:"):
         defaults.update(_MOUNTED_DEFAULTS)
-    chosen = {**unless_set(spark, defaults), **listing_defaults(spark)}
-    chosen[f"{_STREAMING}.noDataMicroBatches.enabled"] = pace.idle_triggers
+    required = {f"{_STREAMING}.noDataMicroBatches.enabled": pace.idle_triggers}
     if state_partitions is not None:
-        chosen["spark.sql.shuffle.partitions"] = state_partitions
+        required["spark.sql.shuffle.partitions"] = state_partitions
 
     if pace.interval_s is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.interval_s * 1000)} milliseconds")
     # The query keeps a copy of the settings that are in force when it starts.
-    with settings(spark, chosen):
+    with required_settings(spark, required), default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint.path).start(queryName=name)
 
 
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop the query when the block ends, however it ends."""
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
-def finish(query: StreamingQuery, time_limit_s: float = TIME_LIMIT_S) -> StreamingQuery:
-    """Wait until a query that was started with ``CATCH_UP`` ends by itself."""
-    with running(query):
-        if not query.awaitTermination(time_limit_s):
-            raise TimeoutError(f"query {query.name or query.id} ran over {time_limit_s} s")
-    return query
-
-
 def drain(query: StreamingQuery, time_limit_s: float = TIME_LIMIT_S) -> None:
     """Wait until a running query has processed all input so far; at the limit, stop it and fail."""
     limit = threading.Timer(time_limit_s, query.stop)

@@ -43,13 +43,13 @@ class DistinctTickSums(AppendedUpdates):
 
     def __init__(self, ticks: DataFrame, folder: Folder, windows: Windows = TUMBLING):
         timed = ticks.where(F.col("ts").isNotNull())
-        super().__init__(first_arrivals(timed, ["source_id", "ts", "tick_value"]), folder)
+        additions = LoadLog(folder / "table", sum_ticks(ticks, windows).schema)
+        super().__init__(first_arrivals(timed, ["source_id", "ts", "tick_value"]), folder, additions)
         self.windows = windows
-        self.table = LoadLog(folder / "table", sum_ticks(ticks, windows).schema)
 
     def read(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n_ticks", "sum_value"))
         return self.table.history().groupBy(*WINDOW).agg(*totals)
 
-    def _land(self, changed: DataFrame, batch_id: int) -> None:
-        super()._land(sum_ticks(changed, self.windows), batch_id)
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        super()._land(sum_ticks(rows, self.windows), batch_id)

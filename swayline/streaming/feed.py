@@ -22,7 +22,7 @@ from swayline.functions.names import folder_name
 from swayline.operators.skew import spread
 from swayline.session import cores
 from swayline.sinks.named_files import save_named_files
-from swayline.streaming.control import TIME_LIMIT_S, Pace, finished_offset, running
+from swayline.streaming.control import TIME_LIMIT_S, Pace, finished_offset
 from swayline.streaming.outputs import Output
 
 # Idle triggers would move the watermark between two deliveries.
@@ -71,7 +71,7 @@ class Feed:
 
     def run(self, output: Output) -> DataFrame:
         """Start an output that reads this feed, play all deliveries, stop it and read it."""
-        with running(output.start(PER_DELIVERY)) as query:
+        with output.running(PER_DELIVERY) as query:
             self.play(query)
         return output.read()
 

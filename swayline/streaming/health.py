@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder
-from swayline.session import listing_defaults, settings
+from swayline.session import many_small_files
 from swayline.sinks.tables import LoadLog
 from swayline.streaming.control import finished_offset
 
@@ -75,7 +75,7 @@ class HealthMonitor:
 
     def check(self) -> list[Health]:
         spark = self.table.folder.spark
-        with settings(spark, listing_defaults(spark)):
+        with many_small_files(spark):
             files = reduce(DataFrame.unionByName, map(_files, self.streams))
         waiting = ~F.col("done")
         counts = (

@@ -6,18 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from swayline.folders import Folder
 from swayline.functions.clock import to_epoch_micros
 from swayline.operators.lateness import MICROS_PER_S
 from swayline.sinks.tables import LoadLog
-from swayline.streaming.control import Pace, start
+from swayline.streaming.outputs import AppendedUpdates
 
 Assessment = Callable[[DataFrame, int | None], DataFrame]
 
 
-class LatenessLog:
+class LatenessLog(AppendedUpdates):
     """Appends ``assess(ticks, cutoff_us)`` of every trigger to a table.
 
     Spark drops late rows without a trace, and shows its watermark only in whole milliseconds. So
@@ -26,25 +25,17 @@ class LatenessLog:
     """
 
     def __init__(self, ticks: DataFrame, assess: Assessment, folder: Folder, delay_s: int = 5):
-        self.ticks = ticks
+        super().__init__(ticks, folder, LoadLog(folder / "table", assess(ticks, None).schema))
         self.assess = assess
         self.delay_us = delay_s * MICROS_PER_S
-        self.checkpoint = folder / "checkpoint"
         self.clock = folder / "clock"
-        self.table = LoadLog(folder / "table", assess(ticks, None).schema)
 
-    def start(self, pace: Pace) -> StreamingQuery:
-        return start(self.ticks.writeStream.foreachBatch(self._land), self.checkpoint, pace)
-
-    def read(self) -> DataFrame:
-        return self.table.history().select(*self.table.schema.names)
-
-    def _land(self, ticks: DataFrame, batch_id: int) -> None:
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
         settled = self._newest_after(batch_id - 2)
         cutoff = None if settled is None else settled - self.delay_us
         seen = Observation()
-        ticks = ticks.observe(seen, to_epoch_micros(F.max("ts")).alias("newest"))
-        self.table.append_trigger(self.assess(ticks, cutoff), batch_id)
+        ticks = rows.observe(seen, to_epoch_micros(F.max("ts")).alias("newest"))
+        super()._land(self.assess(ticks, cutoff), batch_id)
 
         times = (seen.get["newest"], self._newest_after(batch_id - 1))
         newest = max((time for time in times if time is not None), default="")

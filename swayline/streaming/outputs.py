@@ -6,34 +6,68 @@ resumes where it stopped, and a trigger that has to run again changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swayline.folders import Folder
 from swayline.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
-from swayline.sinks.tables import LOAD_NUMBER_SQL, KeyedTable, LoadLog
-from swayline.streaming.control import CATCH_UP, Pace, finish, start
+from swayline.session import many_small_files
+from swayline.sinks.tables import LOAD, LOAD_NUMBER_SQL, KeyedTable, LoadLog
+from swayline.streaming.control import CATCH_UP, TIME_LIMIT_S, Pace, start
 
 
-class Output(Protocol):
-    def start(self, pace: Pace) -> StreamingQuery:
-        """Start the query, or resume it from its checkpoint."""
+class Output(ABC):
+    """A stream together with the place where it lands."""
 
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: Folder,
+        name: str | None = None,
+        state_partitions: int | None = None,
+    ):
+        self.spark = folder.spark
+        self.rows = rows
+        self.checkpoint = folder / "checkpoint"
+        self.name = name
+        self.state_partitions = state_partitions
+
+    @abstractmethod
     def read(self) -> DataFrame:
         """What the query has landed so far."""
 
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter:
+        """The stream with its output mode and sink."""
 
-def catch_up(output: Output) -> DataFrame:
-    """Process the input that has arrived since the output's last run, stop, and read it."""
-    finish(output.start(CATCH_UP))
-    return output.read()
-
-
-class AppendedFiles:
+    def start(self, pace: Pace) -> StreamingQuery:
+        """Start the query, or resume it from its checkpoint."""
+        return start(self._writer(), self.checkpoint, pace, self.name, self.state_partitions)
+
+    @contextmanager
+    def running(self, pace: Pace) -> Iterator[StreamingQuery]:
+        """Run the query during the block, and stop it however the block ends."""
+        with many_small_files(self.spark):
+            query = self.start(pace)
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def catch_up(self, time_limit_s: float = TIME_LIMIT_S) -> DataFrame:
+        """Process the input that has arrived since the last run, stop, and read the output."""
+        with self.running(CATCH_UP) as query:
+            if not query.awaitTermination(time_limit_s):
+                raise TimeoutError(f"query {query.name or query.id} ran over {time_limit_s} s")
+        return self.read()
+
+
+class AppendedFiles(Output):
     """Final rows, each written exactly once to Parquet or headerless CSV files."""
 
     def __init__(
@@ -43,57 +77,44 @@ class AppendedFiles:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ):
-        self.rows = rows
-        self.checkpoint = folder / "checkpoint"
+        super().__init__(rows, folder)
         self.files = folder / "output"
         self.file_format = file_format
         self.partition_by = list(partition_by)
 
-    def start(self, pace: Pace, name: str | None = None) -> StreamingQuery:
-        writer = self.rows.writeStream.format(self.file_format).partitionBy(*self.partition_by)
-        options = WRITE_OPTIONS if self.file_format == "csv" else {}
-        return start(writer.options(path=self.files.path, **options), self.checkpoint, pace, name)
-
     def read(self) -> DataFrame:
         """The committed rows; Spark's commit log hides the files of failed attempts."""
-        options = READ_OPTIONS if self.file_format == "csv" else {}
-        return self.files.spark.read.load(
-            self.files.path, self.file_format, self.rows.schema, **options
-        )
+        reader = self.spark.read.options(**(READ_OPTIONS if self.file_format == "csv" else {}))
+        return reader.load(self.files.path, self.file_format, self.rows.schema)
 
+    def _writer(self) -> DataStreamWriter:
+        options = WRITE_OPTIONS if self.file_format == "csv" else {}
+        writer = self.rows.writeStream.format(self.file_format).partitionBy(*self.partition_by)
+        return writer.outputMode("append").options(path=self.files.path, **options)
 
-class AppendedUpdates:
-    """Every row that a streaming aggregate emits in update mode, trigger by trigger."""
 
-    def __init__(self, rows: DataFrame, folder: Folder, state_partitions: int | None = None):
-        self.rows = rows
-        self.checkpoint = folder / "checkpoint"
-        self.table = LoadLog(folder / "table", rows.schema)
-        self.state_partitions = state_partitions
+class AppendedUpdates(Output):
+    """Every row that a stream emits in update mode, as one load per trigger."""
 
-    def start(self, pace: Pace, name: str | None = None) -> StreamingQuery:
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._land)
-        return start(writer, self.checkpoint, pace, name, self.state_partitions)
+    def __init__(self, rows: DataFrame, folder: Folder, table: LoadLog | None = None, **options):
+        super().__init__(rows, folder, **options)
+        self.table = table or LoadLog(folder / "table", rows.schema)
 
     def read(self) -> DataFrame:
-        return self.table.history().select(*self.rows.columns)
+        return self.table.history().drop(LOAD)
 
-    def _land(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.append_trigger(changed, batch_id)
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.outputMode("update").foreachBatch(self._land)
+
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.append_trigger(rows, batch_id)
 
 
 class CurrentTable(AppendedUpdates):
-    """A streaming aggregate as a table with one current row per key."""
+    """A streaming aggregate whose changed rows are upserted into a table at each trigger."""
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        folder: Folder,
-        state_partitions: int | None = None,
-    ):
-        super().__init__(rows, folder, state_partitions)
-        self.table = KeyedTable(folder / "table", rows.schema, keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], folder: Folder, **options):
+        super().__init__(rows, folder, KeyedTable(folder / "table", rows.schema, keys), **options)
 
     def read(self) -> DataFrame:
         return self.table.current()
@@ -106,40 +127,35 @@ class NamedUpdates(AppendedUpdates):
     The column ``update_id`` rises from trigger to trigger.
     """
 
-    def __init__(
-        self, rows: DataFrame, name: str, folder: Folder, state_partitions: int | None = None
-    ):
+    def __init__(self, rows: DataFrame, name: str, folder: Folder, **options):
         if not name.isidentifier():
             raise ValueError(f"{name!r} can't name a table")
-        super().__init__(rows, folder, state_partitions)
-        self.name = name
+        super().__init__(rows, folder, name=name, **options)
         self._follows_files = False
 
-    def start(self, pace: Pace, name: str | None = None) -> StreamingQuery:
-        spark = self.checkpoint.spark
-        if any(query.name == self.name for query in spark.streams.active):
+    def start(self, pace: Pace) -> StreamingQuery:
+        if any(query.name == self.name for query in self.spark.streams.active):
             raise ValueError(f"a query named {self.name} is already active")
         self._publish()
-        return super().start(pace, self.name)
+        return super().start(pace)
 
     def read(self) -> DataFrame:
-        return self.checkpoint.spark.table(f"`{self.name}`")
+        return self.spark.table(f"`{self.name}`")
 
-    def _land(self, changed: DataFrame, batch_id: int) -> None:
-        super()._land(changed, batch_id)
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        super()._land(rows, batch_id)
         if not self._follows_files:
             self._publish()
 
     def _publish(self) -> None:
         """A view that is defined by SQL text lists the files anew each time it is queried."""
-        folder = self.table.folder
-        self._follows_files = bool(folder.names())
+        self._follows_files = not self.table.is_new()
         if self._follows_files:
-            path = folder.path.replace("`", "``")
-            folder.spark.sql(
+            path = self.table.folder.path.replace("`", "``")
+            self.spark.sql(
                 f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS "
-                f"SELECT * EXCEPT (load), {LOAD_NUMBER_SQL} AS update_id FROM parquet.`{path}`"
+                f"SELECT * EXCEPT ({LOAD}), {LOAD_NUMBER_SQL} AS update_id FROM parquet.`{path}`"
             )
         else:
             empty = self.table.history().withColumn("update_id", F.expr(LOAD_NUMBER_SQL))
-            empty.drop("load").createOrReplaceTempView(f"`{self.name}`")
+            empty.drop(LOAD).createOrReplaceTempView(f"`{self.name}`")

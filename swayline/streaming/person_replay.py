@@ -50,10 +50,10 @@ def replay_persons(
     watched = (attempt / "streams").create()
     for folder in sizes:
         (watched / folder).create()
+    files = replay.batch_files(replay.cut_into_batches(chosen, batch_size, batches))
     output = magnitude_csv(watched, attempt)
-    with control.running(output.start(control.AS_FILES_ARRIVE)) as query:
+    with output.running(control.AS_FILES_ARRIVE) as query:
         control.report_active(spark)
-        files = replay.batch_files(replay.cut_into_batches(chosen, batch_size, batches))
         _deliver(files, watched, list(sizes), batches, delay_s)
         control.drain(query)
 
@@ -84,7 +84,7 @@ def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame
         replayed.write.parquet(inbox)
         rows = with_magnitude(stream_parquet(spark, inbox, replayed.schema))
         output = AppendedFiles(rows.select("run_id", "time", "pid", "mag"), attempt)
-        control.finish(output.start(control.CATCH_UP))
+        output.catch_up()
 
     merge_magnitudes(_traced(output), runs.select("run_id"), work / "runs")
     merged = read_merged_magnitudes(work / "runs")

@@ -22,7 +22,7 @@ def named_sums(
 ) -> NamedUpdates:
     """Pool all sources, and log each window's sum under ``name`` whenever a trigger changes it."""
     sums = sum_ticks(ticks, windows, watermark=watermark).drop("n_ticks")
-    return NamedUpdates(sums, name, work / name, pooled_partitions(work.spark))
+    return NamedUpdates(sums, name, work / name, state_partitions=pooled_partitions(work.spark))
 
 
 def source_sums(
