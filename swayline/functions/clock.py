@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_S = 1_000_000
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -21,18 +23,21 @@ def from_epoch_millis(millis: Column | str) -> Column:
     return from_epoch_micros(F.try_multiply(millis, F.lit(1000).cast("bigint")))
 
 
+def to_epoch_micros(utc_time: Column) -> Column:
+    since_epoch = utc_time - F.expr(_EPOCH)
+    whole_s = since_epoch.cast("bigint")
+    fraction = since_epoch - seconds(1) * whole_s
+    return whole_s * MICROS_PER_S + (fraction * MICROS_PER_S).cast("bigint")
+
+
 def to_instant(utc_time: Column) -> Column:
-    return F.timestamp_seconds((utc_time - F.expr(_EPOCH)).cast("decimal(20,6)"))
+    return F.timestamp_micros(to_epoch_micros(utc_time))
 
 
 def from_instant(instant: Column | str) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
-def to_epoch_micros(utc_time: Column) -> Column:
-    return F.unix_micros(to_instant(utc_time))
-
-
 def seconds(amount: int) -> Column:
     return F.expr(f"INTERVAL '{amount:d}' SECOND")
 

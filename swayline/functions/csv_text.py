@@ -39,11 +39,14 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column, schema: StructType) -> Column:
-    """A line's fields as an array. Only lines that have a quote need the full CSV parser."""
-    parsed = F.array(F.from_csv(line, schema.simpleString(), _QUOTING))
-    quoted = F.transform(parsed, lambda row: F.array(*(row[name] for name in schema.names)))[0]
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def parse_fields(line: Column, cells: Column, schema: StructType) -> Column:
+    """A line's declared fields as a struct, given the ``cells`` between its commas.
+
+    Only a line that has a quote needs the full CSV parser.
+    """
+    plain = (F.nullif(F.get(cells, i), F.lit("")).alias(n) for i, n in enumerate(schema.names))
+    quoted = F.from_csv(line, schema.simpleString(), _QUOTING)
+    return F.when(line.contains('"'), quoted).otherwise(F.struct(*plain))
 
 
 def field_count(line: Column) -> Column:

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swayline.folders import pin
-from swayline.functions.clock import floor_div, from_epoch_micros, to_epoch_micros
+from swayline.functions.clock import MICROS_PER_S, floor_div, from_epoch_micros, to_epoch_micros
 from swayline.operators.windows import TUMBLING, Windows, sum_ticks
 
-MICROS_PER_S = 1_000_000
 CANDIDATE_DELAYS_S = (0, 5, 20, 60, 300, 3600)
 
 

@@ -29,15 +29,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the declared text columns of each ``line``; fields beyond them are ignored."""
-    cells = _evaluated_once(lines, {"_cells": csv_text.split_fields(F.col("line"), schema)})
-    fields = {name: F.nullif(F.get("_cells", i), F.lit("")) for i, name in enumerate(schema.names)}
-    return cells.withColumns(fields).drop("_cells")
+    fields = csv_text.parse_fields(F.col("line"), F.col("_cells"), schema)
+    return lines.withColumn("_cells", F.split("line", ",")).select(*lines.columns, _once(fields))
 
 
 def type_sensor_text(rows: DataFrame) -> DataFrame:
     """Type the text columns time, x, y and z. An unreadable field becomes null."""
-    typed = {"time": parse_time(F.col("time")), **{axis: parse_axis(F.col(axis)) for axis in AXES}}
-    return _evaluated_once(rows, typed).select(*rows.columns)
+    axes = (parse_axis(F.col(axis)).alias(axis) for axis in AXES)
+    typed = F.struct(parse_time(F.col("time")).alias("time"), *axes)
+    others = (name for name in rows.columns if name not in ("time", *AXES))
+    return rows.select(*others, _once(typed)).select(*rows.columns)
 
 
 def sensor_lines(files: DataFrame) -> DataFrame:
@@ -68,11 +69,9 @@ def _lacks_axis() -> Column:
     return x | y | z
 
 
-def _evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns through a one-row generator.
+def _once(values: Column) -> Column:
+    """Unpack a costly struct through a one-row generator, so that it is computed once per row.
 
     Spark would copy the expressions of a plain projection into every later filter on them.
     """
-    others = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*others, F.inline(F.array(values)))
+    return F.inline(F.array(values))

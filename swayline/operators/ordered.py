@@ -54,14 +54,16 @@ def with_preceding(
     if not block_bits:
         return rows.withColumn(into, earlier(*keys))
     block, carry = f"_block{len(block_bits)}", f"_carry{len(block_bits)}"
-    blocked = rows.withColumn(block, F.shiftright(F.col(position).cast("bigint"), block_bits[0]))
+    # With nothing left for Spark to infer about nulls, all levels share one scan for their totals.
+    number = F.shiftright(F.coalesce(F.col(position).cast("bigint"), F.lit(0)), block_bits[0])
+    blocked = rows.withColumn(block, number)
     totals = blocked.groupBy(*keys, block).agg(fold.aggregate(value).alias(value))
     carries = with_preceding(totals, keys, block, value, fold, carry, block_bits[1:])
     if choose_blocks is not None:
         carries = choose_blocks(carries, F.col(carry))
     return (
-        blocked.join(carries.drop(value), [*keys, block])
-        .withColumn(into, fold.combine(F.col(carry), earlier(*keys, block)))
+        blocked.join(carries.drop(value), [block, *keys])
+        .withColumn(into, fold.combine(F.col(carry), earlier(block, *keys)))
         .drop(block, carry)
     )
 
@@ -92,8 +94,17 @@ def leading_rows(
 
 def distinct_steps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's distinct non-null values, each with the next lower one as ``previous``."""
-    values = rows.where(F.col(value).isNotNull()).select(*keys, value).distinct()
-    return with_preceding(values, keys, value, value, MAX, "previous")
+    present = rows.where(F.col(value).isNotNull())
+    blocks = present.groupBy(F.shiftright(value, BLOCK_BITS[0]).alias("_block"), *keys)
+    sets = blocks.agg(F.sort_array(F.collect_set(value)).alias("_values"))
+    inner = (
+        sets.select(*keys, "_values", F.posexplode("_values").alias("_place", value))
+        .where(F.col("_place") > 0)
+        .select(*keys, value, F.get("_values", F.col("_place") - 1).alias("previous"))
+    )
+    ends = blocks.agg(F.min(value).alias(value), F.max(value).alias("_last"))
+    firsts = with_preceding(ends, keys, "_block", "_last", MAX, "previous", BLOCK_BITS[1:])
+    return inner.unionByName(firsts.select(*inner.columns))
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], position: str, into: str, choose) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swayline.folders import pin
@@ -10,31 +10,33 @@ from swayline.functions.clock import floor_div, from_epoch_millis
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
 
 _SECONDS_PER_SLICE = 3600
+_SPANS_PER_SLICE = 64
+# Beyond this, one magnitude in a running sum would blur the differences taken after it.
+_WILD_G = 1000.0
 
 
 def smooth(sound: DataFrame, span_ms: int = 5000, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Add the count and the mean of the person's magnitudes in (time - span, time].
 
-    Time is cut into panes as long as the span. Where a pane is crowded, as under an unset clock,
-    its readings take part as one total per millisecond and get their results by a join.
+    Each slice of time is handled with a copy of the span before it. A slice that is crowded, as
+    under an unset clock, is reduced to one total per millisecond, and its readings get their
+    results by a join.
     """
-    rows = sound.select(
-        "row_no", "pid", "time_ms", "mag", floor_div(F.col("time_ms"), span_ms).alias("pane")
-    )
-    calm, crowded = split_crowded(rows, ["pid", "pane"], group_limit)
-    weighted = calm.withColumn("n", F.lit(1).cast("bigint"))
-    if crowded is None:
-        smoothed = _trailing_means(weighted, span_ms)
-    else:
-        instants = crowded.groupBy("pid", "pane", "time_ms").agg(
+    time_ms, slice_ms = F.col("time_ms"), span_ms * _SPANS_PER_SLICE
+    home = floor_div(time_ms, slice_ms)
+    reached = F.explode(F.sequence(home, floor_div(time_ms + (span_ms - 1), slice_ms)))
+    rows = sound.select("row_no", "pid", "time_ms", "mag", reached.alias("slice"))
+    calm, crowded = split_crowded(rows, ["slice", "pid"], group_limit, F.max("mag") > _WILD_G)
+
+    at_home = F.col("slice") == home
+    smoothed = _by_differences(calm, span_ms).where(at_home)
+    if crowded is not None:
+        instants = crowded.groupBy("slice", "pid", "time_ms").agg(
             F.count("*").alias("n"), F.sum("mag").alias("mag")
         )
-        means = _trailing_means(weighted.unionByName(instants, allowMissingColumns=True), span_ms)
-        means = pin(means)
-        shared = means.where(F.col("row_no").isNull()).drop("row_no", "mag")
-        smoothed = means.where(F.col("row_no").isNotNull()).unionByName(
-            crowded.drop("pane").join(pin(shared), ["pid", "time_ms"])
-        )
+        means = pin(_by_panes(instants, span_ms).where(at_home))
+        shared = crowded.where(at_home).join(means, ["slice", "pid", "time_ms"])
+        smoothed = smoothed.unionByName(shared)
     time = from_epoch_millis("time_ms").alias("time")
     return smoothed.select("row_no", "pid", time, "mag", "n_readings", "mag_smooth")
 
@@ -66,24 +68,36 @@ def resample(sound: DataFrame, max_gap_s: int = 5) -> DataFrame:
     )
 
 
-def _trailing_means(weighted: DataFrame, span_ms: int) -> DataFrame:
-    """A trailing span is the start of a row's own pane plus the end of the pane before.
+def _by_differences(rows: DataFrame, span_ms: int) -> DataFrame:
+    """A trailing total is the running total now less that of one span ago."""
+    order = Window.partitionBy("slice", "pid").orderBy("time_ms")
+
+    def trailing(total: Column) -> Column:
+        earlier = total.over(order.rangeBetween(Window.unboundedPreceding, -span_ms))
+        return total.over(order) - F.coalesce(earlier, F.lit(0))
+
+    count = trailing(F.count("*"))
+    return rows.withColumns({"n_readings": count, "mag_smooth": trailing(F.sum("mag")) / count})
+
+
+def _by_panes(instants: DataFrame, span_ms: int) -> DataFrame:
+    """With panes as long as the span, a span is the start of one pane and the end of the last.
 
-    Each row is echoed into the next pane, so both parts are running sums within one pane. That
-    takes constant work per row, and nothing is subtracted, so a spike can't blur later results.
+    Each row is echoed into the next pane, so both parts are running sums within one pane and
+    nothing has to be subtracted.
     """
-    echo = F.col("echo") == 1
-    rows = weighted.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
-        {"pane": F.col("pane") + F.col("echo"), "offset": F.pmod("time_ms", F.lit(span_ms))}
+    time_ms, echo = F.col("time_ms"), F.col("echo")
+    rows = instants.withColumn("echo", F.explode(F.lit([0, 1]))).withColumns(
+        {"pane": floor_div(time_ms, span_ms) + echo, "offset": F.pmod(time_ms, F.lit(span_ms))}
     )
-    pane = Window.partitionBy("pane", "pid")
+    pane = Window.partitionBy("pane", "slice", "pid")
     so_far = pane.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
     beyond = pane.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def trailing(name: str):
-        own = F.sum(F.when(~echo, F.col(name))).over(so_far)
-        return own + F.coalesce(F.sum(F.when(echo, F.col(name))).over(beyond), F.lit(0))
+    def trailing(name: str) -> Column:
+        own = F.sum(F.when(echo == 0, F.col(name))).over(so_far)
+        return own + F.coalesce(F.sum(F.when(echo == 1, F.col(name))).over(beyond), F.lit(0))
 
     totals = rows.withColumns({"n_readings": trailing("n"), "total": trailing("mag")})
     mean = (F.col("total") / F.col("n_readings")).alias("mag_smooth")
-    return totals.where(~echo).select("row_no", "pid", "time_ms", "mag", "n_readings", mean)
+    return totals.where(echo == 0).select("slice", "pid", "time_ms", "n_readings", mean)

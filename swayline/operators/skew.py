@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import pin
@@ -15,15 +15,18 @@ GROUP_LIMIT = 100_000
 
 
 def split_crowded(
-    rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT
+    rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT, also: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into groups of at most ``limit`` rows and the larger ones, if there are any.
 
     A caller handles each small group inside one task, which is fastest, and gives the crowded
-    ones to a method that spreads them over the cluster. Keys are not null.
+    ones to a method that spreads them over the cluster. ``also`` is an aggregate condition that
+    sends further groups that way. Keys are not null.
     """
     keys = list(keys)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    too_many = F.count("*") > limit
+    verdict = (too_many if also is None else too_many | also).alias("_crowded")
+    crowded = rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys)
     if crowded.isEmpty():
         return rows, None
     crowded = pin(crowded)

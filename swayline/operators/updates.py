@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swayline.functions.clock import floor_div, from_epoch_micros, seconds, to_epoch_micros
+from swayline.functions.clock import (
+    MICROS_PER_S,
+    floor_div,
+    from_epoch_micros,
+    seconds,
+    to_epoch_micros,
+)
 
 WINDOW = ("window_start", "window_end")
 
-_HOUR_US = 3600 * 1_000_000
+_HOUR_US = 3600 * MICROS_PER_S
 
 
 def flatten_windows(updates: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def roll_up(updates: DataFrame, length_s: int = 30) -> DataFrame:
     """Hourly and daily totals per query, over the epoch-aligned windows that don't overlap."""
     start_us = to_epoch_micros(F.col("window_start"))
     tiles = updates.where(
-        (start_us % (length_s * 1_000_000) == 0)
+        (start_us % (length_s * MICROS_PER_S) == 0)
         & (F.col("window_end") - F.col("window_start") == seconds(length_s))
     )
     periods = [

@@ -59,10 +59,10 @@ def aggregate_windows(
     start, end = F.col("window.start"), F.col("window.end")
     if watermark is not None:
         # Moving the clock by whole slides keeps the windows aligned.
-        lead = seconds(-(min(watermark.origin_s, 0) // windows.slide_s) * windows.slide_s)
-        rows = rows.withColumn(time, to_instant(F.col(time) + lead))
+        lead_s = -(min(watermark.origin_s, 0) // windows.slide_s) * windows.slide_s
+        rows = rows.withColumn(time, to_instant(_moved(F.col(time), lead_s)))
         rows = rows.withWatermark(time, f"{watermark.delay_s} seconds")
-        start, end = from_instant(start) - lead, from_instant(end) - lead
+        start, end = (_moved(from_instant(bound), -lead_s) for bound in (start, end))
     grouped = rows.groupBy(*keys, windows.of(time)).agg(*aggregates)
     bounds = [start.alias("window_start"), end.alias("window_end")]
     return grouped.select(*keys, *bounds, *map(_exactly, grouped.columns[len(keys) + 1 :]))
@@ -113,6 +113,10 @@ def count_sources(
     return aggregate_windows(ticks, "ts", windows, counts, watermark=watermark)
 
 
+def _moved(time: Column, amount_s: int) -> Column:
+    return time + seconds(amount_s) if amount_s else time
+
+
 def _exactly(name: str) -> Column:
     """The column of that name, even if the name has dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

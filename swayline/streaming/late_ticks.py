@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
-from swayline.functions.clock import to_epoch_micros
-from swayline.operators.lateness import MICROS_PER_S
+from swayline.functions.clock import MICROS_PER_S, to_epoch_micros
 from swayline.sinks.tables import LoadLog
 from swayline.streaming.outputs import AppendedUpdates
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
-from swayline.functions.clock import to_epoch_micros
+from swayline.functions.clock import MICROS_PER_S, to_epoch_micros
 from swayline.operators.windows import Watermark, Windows, sum_ticks
 from swayline.session import cores
 from swayline.sinks.exports import export_updates
@@ -42,7 +42,7 @@ def export_named_sums(updates: NamedUpdates, target: Folder) -> None:
 def watermark_for(history: DataFrame, delay_s: int = 5) -> Watermark:
     """A watermark that starts early enough for every tick of a stored history."""
     earliest_us = history.agg(to_epoch_micros(F.min("ts"))).first()[0] or 0
-    return Watermark(delay_s, min(earliest_us // 1_000_000, 0))
+    return Watermark(delay_s, min(earliest_us // MICROS_PER_S, 0))
 
 
 def pooled_partitions(spark: SparkSession) -> int:
