@@ -117,15 +117,19 @@ def empty_working_folder(spark: SparkSession, work_dir: str | None, purpose: str
     return folder
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, target: Folder) -> DataFrame:
+    """Write rows as a new Parquet table, and read them from there."""
+    rows.write.parquet(target.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts lineage in a way that outlives executors. It also tells Spark the rows' true size,
     so a join broadcasts them only if they are small, and can otherwise split its skewed keys.
     """
-    target = scratch(rows.sparkSession, "pinned") / "rows"
-    rows.write.parquet(target.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+    return store(rows, scratch(rows.sparkSession, "materialized") / "rows")
 
 
 def _shared_root(spark: SparkSession) -> Folder:

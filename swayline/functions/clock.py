@@ -23,6 +23,12 @@ def from_epoch_millis(millis: Column | str) -> Column:
     return from_epoch_micros(F.try_multiply(millis, F.lit(1000).cast("bigint")))
 
 
+def time_literal(micros: int | None) -> Column:
+    """A constant UTC time, also outside the years that Python's ``datetime`` can hold."""
+    amount = "NULL" if micros is None else f"{micros:d}L"
+    return F.expr(f"timestampadd(MICROSECOND, {amount}, {_EPOCH})")
+
+
 def to_epoch_micros(utc_time: Column) -> Column:
     since_epoch = utc_time - F.expr(_EPOCH)
     whole_s = since_epoch.cast("bigint")

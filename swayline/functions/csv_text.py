@@ -12,18 +12,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_QUOTING = {"escape": '"'}
+QUOTING = {"escape": '"'}
 WRITE_OPTIONS = {
-    **_QUOTING,
+    **QUOTING,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
     "timestampNTZFormat": TIME_FORMAT,
 }
 # A quoted field may hold a line break, so each file is read by a single task.
-READ_OPTIONS = {**_QUOTING, "multiLine": "true", "lineSep": "\n"}
+READ_OPTIONS = {**QUOTING, "multiLine": "true", "lineSep": "\n"}
 
-_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"?'
+# The quantifiers are possessive, so that a line of any length is matched without backtracking.
+_FIELD_AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 
 
 def text_columns(*names: str) -> StructType:
@@ -39,20 +40,19 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def parse_fields(line: Column, cells: Column, schema: StructType) -> Column:
-    """A line's declared fields as a struct, given the ``cells`` between its commas.
+def split_fields(line: Column) -> Column:
+    """A line's fields as written, quotes included. An unclosed quote runs to the end of the line.
 
-    Only a line that has a quote needs the full CSV parser.
+    Spark's CSV parser fails the whole job on a junk line with very many commas; this never fails.
     """
-    plain = (F.nullif(F.get(cells, i), F.lit("")).alias(n) for i, n in enumerate(schema.names))
-    quoted = F.from_csv(line, schema.simpleString(), _QUOTING)
-    return F.when(line.contains('"'), quoted).otherwise(F.struct(*plain))
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields as written; commas inside quotes don't separate."""
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+def field_value(field: Column) -> Column:
+    """The text of one written field, without its enclosing quotes; null if it is empty."""
+    unquoted = F.from_csv(field, "value string", QUOTING)["value"]
+    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
 
 
 def quote(text: Column) -> Column:

@@ -6,12 +6,15 @@ is moved, again and again, to the mean gap between the still points and the sphe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.functions.sensor import AXES, length_of
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
+from swayline.session import cores
 
 STILL_SD = 0.013
 MIN_READINGS = 10
@@ -38,7 +41,7 @@ def fit_offsets(
     Persons with few points are fitted within their own row, all iterations at once. The others
     are fitted by one distributed aggregation per iteration.
     """
-    calm, crowded = split_crowded(pin(points), ["pid"], group_limit)
+    calm, crowded = split_crowded(materialize(points), ["pid"], group_limit)
     fits = _fit_in_rows(calm, iterations)
     if crowded is not None:
         fits = fits.unionByName(_fit_across_tasks(crowded, iterations))
@@ -52,13 +55,15 @@ def fit_offsets(
 
 
 def _fit_in_rows(points: DataFrame, iterations: int) -> DataFrame:
-    def mean(of_point) -> Column:
+    def mean(of_point: Callable[[Column], Column]) -> Column:
         return F.aggregate("points", F.lit(0.0), lambda s, p: s + of_point(p)) / F.size("points")
 
     def improve(offset: Column, _: Column) -> Column:
         return _vector(lambda axis: mean(lambda point: _gap(point, offset, axis)))
 
-    persons = points.groupBy("pid").agg(F.collect_list("point").alias("points"))
+    # Spark sizes tasks by their bytes, and would give these few but costly rows to a single one.
+    shared_out = points.repartition(cores(points.sparkSession), "pid")
+    persons = shared_out.groupBy("pid").agg(F.collect_list("point").alias("points"))
     fitted = F.aggregate(F.array_repeat(F.lit(0), iterations), _origin(), improve)
     return persons.withColumn("offset", fitted).select(
         "pid",
@@ -74,7 +79,7 @@ def _fit_across_tasks(points: DataFrame, iterations: int) -> DataFrame:
     improved = _vector(lambda axis: F.avg(_gap(point, offset, axis))).alias("offset")
     placed = points.withColumn("offset", _origin())
     for _ in range(iterations):
-        placed = points.join(pin(placed.groupBy("pid").agg(improved)), "pid")
+        placed = points.join(materialize(placed.groupBy("pid").agg(improved)), "pid")
     return placed.groupBy("pid", "offset").agg(
         F.count("*").alias("n_still"),
         F.avg(_squared_error(point, _origin())).alias("before"),
@@ -82,7 +87,7 @@ def _fit_across_tasks(points: DataFrame, iterations: int) -> DataFrame:
     )
 
 
-def _vector(of_axis) -> Column:
+def _vector(of_axis: Callable[[str], Column]) -> Column:
     return F.struct(*(of_axis(axis).alias(axis) for axis in AXES))
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,38 +33,30 @@ def window_features(sound: DataFrame) -> DataFrame:
     return windows.where(F.col("n") >= MIN_READINGS).drop("n")
 
 
-@dataclass(frozen=True)
-class ActivityClassifier:
-    activities: list[str]
-    tree: DecisionTreeClassificationModel | None
+def train(labelled: DataFrame, max_depth: int = 4) -> PipelineModel:
+    """Fit to windows with features and a label. A shallow tree shrugs off wrong labels.
+
+    Without any labelled window, the model predicts null.
+    """
+    indexer = StringIndexer(inputCol="label", outputCol="class").fit(labelled)
+    if not indexer.labels:
+        nothing = "SELECT *, CAST(NULL AS STRING) AS predicted FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=nothing)])
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    learner = DecisionTreeClassifier(
+        labelCol="class", maxDepth=max_depth, maxBins=64, minInstancesPerNode=3, seed=1
+    )
+    tree = learner.fit(assembler.transform(indexer.transform(labelled)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return PipelineModel([assembler, tree, naming])
 
-    @classmethod
-    def train(cls, labelled: DataFrame, max_depth: int = 4) -> ActivityClassifier:
-        """Fit to windows with features and a label. A shallow tree shrugs off wrong labels."""
-        indexer = StringIndexer(inputCol="label", outputCol="class").fit(labelled)
-        activities = list(indexer.labels)
-        if len(activities) < 2:
-            return cls(activities, None)
-        learner = DecisionTreeClassifier(
-            labelCol="class", maxDepth=max_depth, maxBins=64, minInstancesPerNode=3, seed=1
-        )
-        return cls(activities, learner.fit(_with_vector(indexer.transform(labelled))))
 
-    def predict(self, windows: DataFrame) -> DataFrame:
-        """Add ``predicted``, which is null only if there was nothing to train on."""
-        if self.tree is None:
-            only = self.activities[0] if self.activities else None
-            return windows.withColumn("predicted", F.lit(only).cast("string"))
-        name = F.get(F.lit(self.activities), F.col("prediction").cast("int"))
-        predicted = self.tree.transform(_with_vector(windows))
-        return predicted.select(*windows.columns, name.alias("predicted"))
+def predict(model: PipelineModel, windows: DataFrame) -> DataFrame:
+    """Add the ``predicted`` activity to :func:`window_features`."""
+    return model.transform(windows).select(*windows.columns, "predicted")
 
 
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of labelled windows that are predicted rightly; None if there are none."""
     right = (F.col("predicted") == F.col("label")).cast("double")
     return predictions.agg(F.avg(right)).first()[0]
-
-
-def _with_vector(windows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(windows)

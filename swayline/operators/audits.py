@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
-from swayline.functions.sensor import has_finite_axes
+from swayline.folders import materialize
+from swayline.functions.sensor import AXES, has_finite_axes
+from swayline.operators.lines import is_complete
 from swayline.operators.ordered import MAX, MIN, distinct_steps, with_preceding
 
+# The end of the sensors' range, and the fewest equal readings that show a sensor to be stuck.
+CLIP_G = 4.0
+MIN_STUCK_READINGS = 10
+
 
 def audit_deliveries(files: DataFrame) -> DataFrame:
     """Per watched folder, the files that are missing, empty, out of order or sent twice.
 
     Bodies are read once and never shuffled; their SHA-256 digests stand in for them.
     """
-    arrivals = pin(
+    arrivals = materialize(
         files.withColumn("digest", F.sha2("body", 256))
         .groupBy("folder", "file_no", "landed_at")
         .agg(
@@ -51,7 +56,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
 
 def audit_results(rows: DataFrame) -> DataFrame:
     """Per working folder and person: repeats, missing values, and the lag behind the fullest."""
-    persons = pin(
+    persons = materialize(
         rows.groupBy("work_dir", "pid").agg(
             F.count_distinct("file_id").alias("n_files"),
             F.count("*").alias("n_rows"),
@@ -60,7 +65,7 @@ def audit_results(rows: DataFrame) -> DataFrame:
             F.count_if(F.col("mag_text").isNull()).alias("n_no_mag"),
         )
     )
-    fullest = pin(persons.groupBy("work_dir").agg(F.max("n_rows").alias("most")))
+    fullest = materialize(persons.groupBy("work_dir").agg(F.max("n_rows").alias("most")))
     shortfall = (F.col("most") - F.col("n_rows")).alias("shortfall")
     return persons.join(fullest, "work_dir").select(*persons.columns, shortfall)
 
@@ -102,6 +107,37 @@ def audit_streams(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_faults(sound: DataFrame, clip_g: float = CLIP_G) -> DataFrame:
+    """Per person: readings that are all zero or clipped, and windows with a stuck sensor."""
+    frozen = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES)) == 0
+    stuck = frozen & (F.count("*") >= MIN_STUCK_READINGS) & (F.max("time_ms") > F.min("time_ms"))
+    windows = sound.groupBy("pid", "window_no").agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(F.col("mag") == 0).alias("n_zero"),
+        F.count_if(F.greatest(*map(F.abs, AXES)) >= clip_g).alias("n_clipped"),
+        stuck.alias("stuck"),
+    )
+    return windows.groupBy("pid").agg(
+        *(F.sum(name).alias(name) for name in ("n_readings", "n_zero", "n_clipped")),
+        F.count("*").alias("n_windows"),
+        F.count_if("stuck").alias("n_stuck_windows"),
+    )
+
+
+def upload_delays(lines: DataFrame) -> DataFrame:
+    """Per watched folder, how long after they were measured its complete readings landed."""
+    delay_s = (F.col("landed_at") - F.col("time")).cast("bigint")
+    delays = lines.where(is_complete()).select("folder", delay_s.alias("delay_s"))
+    return delays.groupBy("folder").agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(F.col("delay_s") >= 60).alias("n_minute_late"),
+        F.count_if(F.col("delay_s") >= 3600).alias("n_hour_late"),
+        F.count_if(F.col("delay_s") >= 24 * 3600).alias("n_day_late"),
+        F.min("delay_s").alias("min_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+    )
+
+
 def counter_gaps(ticks: DataFrame) -> DataFrame:
     """The ranges of counter values that are missing between those a source has delivered."""
     steps = distinct_steps(ticks, ["source_id"], "tick_value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.functions.clock import floor_div
 from swayline.operators.magnitudes import WINDOW_MS
 
@@ -37,7 +37,7 @@ def label_windows(windows: DataFrame, entries: DataFrame) -> DataFrame:
         F.sequence(low, F.least(low + _FAN - 1, high)),
         F.sequence(F.greatest(high - _FAN + 1, low), high),
     )
-    tiles = pin(
+    tiles = materialize(
         spans.withColumn("shift", shifts)
         .withColumn("tile", F.explode(F.when(low <= high, at_the_ends)))
         .groupBy("pid", "shift", "tile")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.operators.magnitudes import intensity, window_start
 from swayline.operators.ordered import BLOCK_BITS, SUM, with_preceding
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
@@ -28,7 +28,7 @@ def motion_features(sound: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFra
         .agg(*_unordered(), F.median("mag").alias("mag_median"), F.sum("step").alias("path"))
     )
     if crowded is not None:
-        totals = pin(crowded.groupBy(*_KEYS).agg(*_unordered()))
+        totals = materialize(crowded.groupBy(*_KEYS).agg(*_unordered()))
         features = features.unionByName(
             totals.join(_medians(crowded, totals), _KEYS).join(_path_lengths(crowded), _KEYS)
         )
@@ -67,7 +67,7 @@ def _medians(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Find the middle from running counts of the distinct magnitudes."""
     # The bits of a double that isn't negative, read as a whole number, sort as the double does.
     bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), "mag").cast("bigint")
-    values = pin(rows.groupBy(*_KEYS, "mag").agg(F.count("*").alias("n")).withColumn("bits", bits))
+    values = materialize(rows.groupBy(*_KEYS, "mag").agg(F.count("*").alias("n")).withColumn("bits", bits))
     ranked = with_preceding(values, _KEYS, "bits", "n", SUM, "below").fillna({"below": 0})
     below, total = F.col("below"), F.col("n_readings")
     touches_middle = (2 * below <= total) & (2 * (below + F.col("n")) >= total)

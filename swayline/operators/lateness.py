@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
-from swayline.functions.clock import MICROS_PER_S, floor_div, from_epoch_micros, to_epoch_micros
+from swayline.folders import materialize
+from swayline.functions.clock import MICROS_PER_S, floor_div, time_literal, to_epoch_micros
 from swayline.operators.windows import TUMBLING, Windows, sum_ticks
 
 CANDIDATE_DELAYS_S = (0, 5, 20, 60, 300, 3600)
@@ -21,26 +21,22 @@ CANDIDATE_DELAYS_S = (0, 5, 20, 60, 300, 3600)
 
 def rejected_ticks(ticks: DataFrame, cutoff_us: int | None, length_s: int = 30) -> DataFrame:
     """The ticks of one trigger that no window takes, with the reason and the watermark."""
-    cutoff = F.lit(cutoff_us).cast("bigint")
-    late = _window_end_us(length_s) <= cutoff
-    reason = F.when(F.col("ts").isNull(), "no_time").when(late, "late")
-    verdict = {"reason": reason, "watermark": F.when(late, from_epoch_micros(cutoff))}
-    return ticks.withColumns(verdict).where(F.col("reason").isNotNull())
+    no_time, late = F.isnull("ts"), _is_late(cutoff_us, length_s)
+    reason = F.when(no_time, "no_time").otherwise("late")
+    verdict = {"reason": reason, "watermark": F.when(late, time_literal(cutoff_us))}
+    return ticks.where(no_time | late).withColumns(verdict)
 
 
 def trigger_summary(ticks: DataFrame, cutoff_us: int | None, length_s: int = 30) -> DataFrame:
     """Exact counts for one trigger. Spark's own metric counts dropped groups, not ticks."""
-    cutoff = F.lit(cutoff_us).cast("bigint")
-    windows = _per_delivery_and_window(ticks, length_s)
-    end, n = F.col("end_us"), F.col("n")
-    late = F.coalesce(end <= cutoff, F.lit(False))
-    return windows.groupBy("delivery_no").agg(
-        F.sum(n).alias("n_input"),
-        F.sum(F.when(end.isNull(), n).otherwise(0)).alias("n_no_time"),
-        F.max("max_ts").alias("max_ts"),
-        from_epoch_micros(cutoff).alias("late_cutoff"),
-        F.sum(F.when(late, n).otherwise(0)).alias("n_late"),
-        F.count(F.when(~late, end)).alias("n_windows_updated"),
+    late = _is_late(cutoff_us, length_s)
+    return ticks.groupBy("delivery_no").agg(
+        F.count("*").alias("n_input"),
+        F.count_if(F.isnull("ts")).alias("n_no_time"),
+        F.max("ts").alias("max_ts"),
+        time_literal(cutoff_us).alias("late_cutoff"),
+        F.count_if(late).alias("n_late"),
+        F.count_distinct(F.when(~late, _window_end_us(length_s))).alias("n_windows_updated"),
     )
 
 
@@ -48,20 +44,13 @@ def delay_tradeoff(
     ticks: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, length_s: int = 30
 ) -> DataFrame:
     """For each delay, the ticks and windows that a stream with one trigger per delivery loses."""
-    windows = pin(_per_delivery_and_window(ticks, length_s))
-    # This window orders one summary row per trigger, whatever the number of ticks.
-    two_back = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -2)
-    clocks = (
-        windows.groupBy("delivery_no")
-        .agg(F.max("max_ts").alias("max_ts"))
-        .select("delivery_no", to_epoch_micros(F.max("max_ts").over(two_back)).alias("clock_us"))
-    )
+    windows = materialize(_per_delivery_and_window(ticks, length_s))
     delays = sorted(set(delays_s))
     overdue = F.col("clock_us") - F.col("end_us")
     lost = [F.sum(F.when(overdue >= d * MICROS_PER_S, F.col("n"))).alias(f"d{d}") for d in delays]
     per_window = (
         windows.where(F.col("end_us").isNotNull())
-        .join(clocks, "delivery_no")
+        .join(_clocks(windows), "delivery_no")
         .groupBy("end_us")
         .agg(F.sum("n").alias("n"), *lost)
     )
@@ -80,6 +69,22 @@ def delay_tradeoff(
     return outcomes.select(F.inline("outcomes"))
 
 
+def lateness_by_source(ticks: DataFrame, delay_s: int = 5, length_s: int = 30) -> DataFrame:
+    """Per source: the ticks lost under ``delay_s``, and the least delay that would lose none."""
+    windows = materialize(_per_delivery_and_window(ticks, length_s, "source_id"))
+    overdue_s = floor_div(F.col("clock_us") - F.col("end_us"), MICROS_PER_S)
+    return (
+        windows.where(F.col("end_us").isNotNull())
+        .join(materialize(_clocks(windows)), "delivery_no")
+        .groupBy("source_id")
+        .agg(
+            F.sum("n").alias("n_ticks"),
+            F.sum(F.when(overdue_s >= delay_s, F.col("n")).otherwise(0)).alias("n_late"),
+            F.greatest(F.max(overdue_s) + 1, F.lit(0)).alias("delay_needed_s"),
+        )
+    )
+
+
 def corrections(stored: DataFrame, history: DataFrame, windows: Windows = TUMBLING) -> DataFrame:
     """The rows to upsert so that stored per-source sums agree with the complete history.
 
@@ -95,13 +100,31 @@ def corrections(stored: DataFrame, history: DataFrame, windows: Windows = TUMBLI
     return wrong.withColumn("action", action).drop("n_stored")
 
 
+def _is_late(cutoff_us: int | None, length_s: int) -> Column:
+    """The windows that end by the cutoff are those before the one that holds it."""
+    if cutoff_us is None:
+        return F.lit(False)
+    return F.col("ts") < time_literal(cutoff_us - cutoff_us % (length_s * MICROS_PER_S))
+
+
 def _window_end_us(length_s: int) -> Column:
-    length_us = length_s * MICROS_PER_S
-    return (floor_div(to_epoch_micros(F.col("ts")), length_us) + 1) * length_us
+    length_us, time_us = F.lit(length_s * MICROS_PER_S), to_epoch_micros(F.col("ts"))
+    return time_us - F.pmod(time_us, length_us) + length_us
 
 
-def _per_delivery_and_window(ticks: DataFrame, length_s: int) -> DataFrame:
+def _per_delivery_and_window(ticks: DataFrame, length_s: int, *keys: str) -> DataFrame:
     """Ticks without a time form a group of their own, so that their trigger still counts."""
-    return ticks.groupBy("delivery_no", _window_end_us(length_s).alias("end_us")).agg(
+    return ticks.groupBy(*keys, "delivery_no", _window_end_us(length_s).alias("end_us")).agg(
         F.count("*").alias("n"), F.max("ts").alias("max_ts")
     )
+
+
+def _clocks(windows: DataFrame) -> DataFrame:
+    """Each delivery with ``clock_us``, the newest event time up to two deliveries before it."""
+    # This window orders one summary row per trigger, whatever the number of ticks.
+    two_back = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -2)
+    return (
+        windows.groupBy("delivery_no")
+        .agg(F.max("max_ts").alias("max_ts"))
+        .select("delivery_no", to_epoch_micros(F.max("max_ts").over(two_back)).alias("clock_us"))
+    )

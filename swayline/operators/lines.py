@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from swayline.functions import csv_text
 from swayline.functions.sensor import AXES, parse_axis, parse_time
-from swayline.operators.skew import spread
 
 SENSOR_FIELDS = csv_text.text_columns("time", "pid", *AXES)
 RESULT_FIELDS = csv_text.text_columns("time_text", "pid", "mag_text")
@@ -28,9 +27,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the declared text columns of each ``line``; fields beyond them are ignored."""
-    fields = csv_text.parse_fields(F.col("line"), F.col("_cells"), schema)
-    return lines.withColumn("_cells", F.split("line", ",")).select(*lines.columns, _once(fields))
+    """Add the declared text columns of each ``line``, and ``n_fields``, the number written.
+
+    Missing and empty fields are null, and fields beyond the declared ones are ignored.
+    """
+    written = F.col("_written")
+    values = (csv_text.field_value(F.get(written, i)).alias(n) for i, n in enumerate(schema.names))
+    fields = F.struct(*values, F.size(written).alias("n_fields"))
+    split = lines.withColumn("_written", csv_text.split_fields(F.col("line")))
+    return split.select(*lines.columns, _once(fields))
 
 
 def type_sensor_text(rows: DataFrame) -> DataFrame:
@@ -38,13 +43,12 @@ def type_sensor_text(rows: DataFrame) -> DataFrame:
     axes = (parse_axis(F.col(axis)).alias(axis) for axis in AXES)
     typed = F.struct(parse_time(F.col("time")).alias("time"), *axes)
     others = (name for name in rows.columns if name not in ("time", *AXES))
-    return rows.select(*others, _once(typed)).select(*rows.columns)
+    return rows.select(*others, _once(typed))
 
 
 def sensor_lines(files: DataFrame) -> DataFrame:
     """Replace ``body`` by its lines, each with its typed time, pid, x, y and z."""
-    lines = split_lines(spread(files, "file_id"))
-    return type_sensor_text(with_fields(lines, SENSOR_FIELDS))
+    return type_sensor_text(with_fields(split_lines(files), SENSOR_FIELDS))
 
 
 def is_complete() -> Column:
@@ -54,10 +58,9 @@ def is_complete() -> Column:
 
 def rejection_reason() -> Column:
     """The first reason to reject a typed line, or null if it is sound."""
-    line = F.col("line")
     return (
-        F.when(line == ",".join(SENSOR_FIELDS.names), "header")
-        .when(csv_text.field_count(line) != len(SENSOR_FIELDS), "field_count")
+        F.when(F.col("line") == ",".join(SENSOR_FIELDS.names), "header")
+        .when(F.col("n_fields") != len(SENSOR_FIELDS), "field_count")
         .when(F.col("pid").isNull(), "no_pid")
         .when(F.col("time").isNull(), "bad_time")
         .when(_lacks_axis(), "bad_axis")

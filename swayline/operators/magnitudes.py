@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swayline.functions.clock import floor_div, from_epoch_millis
 from swayline.functions.sensor import AXES, has_finite_axes, length_of, magnitude
-from swayline.operators.windows import Windows, aggregate_windows
+from swayline.operators.windows import Watermark, Windows, aggregate_windows
 
 WINDOW_S = 30
 WINDOW_MS = WINDOW_S * 1000
@@ -55,8 +55,13 @@ def window_intensities(sound: DataFrame) -> DataFrame:
     return sound.groupBy("pid", "window_no").agg(intensity())
 
 
-def person_windows(magnitudes: DataFrame, windows: Windows) -> DataFrame:
-    """Count, sum and extremes of ``mag``, and the first and last time, per person and window."""
+def person_windows(
+    magnitudes: DataFrame, windows: Windows, watermark: Watermark | None = None
+) -> DataFrame:
+    """Count, sum and extremes of ``mag``, and the first and last time, per person and window.
+
+    A stream that may drop very late readings passes a watermark, which bounds its state.
+    """
     summary = [
         F.count("*").alias("n_readings"),
         F.sum("mag").alias("mag_sum"),
@@ -65,7 +70,7 @@ def person_windows(magnitudes: DataFrame, windows: Windows) -> DataFrame:
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     ]
-    summed = aggregate_windows(magnitudes, "time", windows, summary, ["pid"])
+    summed = aggregate_windows(magnitudes, "time", windows, summary, ["pid"], watermark)
     return summed.withColumn("mag_mean", F.col("mag_sum") / F.col("n_readings"))
 
 

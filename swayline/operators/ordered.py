@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swayline.folders import materialize
+
 # A block spans 2**16 positions and a group of blocks 2**24 blocks, which leaves 2**24 groups.
 BLOCK_BITS = (16, 24)
 
@@ -44,7 +46,7 @@ def with_preceding(
     """Add the fold of ``value`` over the key's rows at lower positions; null for the first row.
 
     ``choose_blocks`` may filter the blocks by the value carried into them. The rows of the other
-    blocks are left out before anything sorts them.
+    blocks are left out before anything sorts them, and if few blocks remain, before any shuffle.
     """
 
     def earlier(*partition: str) -> Column:
@@ -60,7 +62,7 @@ def with_preceding(
     totals = blocked.groupBy(*keys, block).agg(fold.aggregate(value).alias(value))
     carries = with_preceding(totals, keys, block, value, fold, carry, block_bits[1:])
     if choose_blocks is not None:
-        carries = choose_blocks(carries, F.col(carry))
+        carries = materialize(choose_blocks(carries, F.col(carry)))
     return (
         blocked.join(carries.drop(value), [block, *keys])
         .withColumn(into, fold.combine(F.col(carry), earlier(block, *keys)))

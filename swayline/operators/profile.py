@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.operators.ordered import with_row_number
 
 
@@ -40,11 +40,11 @@ def first_rows(rows: DataFrame, position: str, count: int = 5) -> DataFrame:
 def keys_by_appearance(rows: DataFrame, key: str, position: str) -> DataFrame:
     """The distinct keys, null included, numbered in the order in which they first appear."""
     first = f"first_{position}"
-    keys = pin(rows.groupBy(key).agg(F.min(position).alias(first)))
+    keys = materialize(rows.groupBy(key).agg(F.min(position).alias(first)))
     return with_row_number(keys, [], first, "appearance_no").select("appearance_no", key, first)
 
 
 def rows_of_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``listed``, each once, in one pass however long the list is."""
-    keys = pin(listed.select(key).distinct())
+    keys = materialize(listed.select(key).distinct())
     return rows.join(keys, key, "left_semi").select(*rows.columns)

@@ -9,11 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.functions.clock import floor_div
-from swayline.functions.csv_text import csv_line, quote
-from swayline.functions.names import folder_name
-from swayline.functions.sensor import AXES, format_time
 from swayline.operators.ordered import leading_rows, with_row_number
 
 DEFAULT_BATCH_SIZE = 500
@@ -26,7 +23,7 @@ _RUNS_PER_LANE = 32
 
 def run_streams(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per run and distinct listed pid, with the number of readings that the pid has."""
-    sizes = pin(readings.groupBy("pid").agg(F.count("*").alias("n_rows")))
+    sizes = materialize(readings.groupBy("pid").agg(F.count("*").alias("n_rows")))
     streams = runs.select("run_id", "work_dir", _listed_pid())
     return streams.join(sizes, "pid", "left").fillna({"n_rows": 0})
 
@@ -75,13 +72,13 @@ def assign_batches(runs: DataFrame, readings: DataFrame, counts: DataFrame) -> D
     most demanding run needs, and the numbered readings are then copied to the runs.
     """
     quota = (F.col("batches") * F.col("batch_size")).alias("quota")
-    quotas = pin(
+    quotas = materialize(
         counts.where(F.col("batches") > 0)
         .join(runs.select("run_id", "pids", "delay_s"), "run_id")
         .select("run_id", "batch_size", "delay_s", quota, _listed_pid())
         .fillna({"delay_s": DEFAULT_DELAY_S})
     )
-    demand = pin(
+    demand = materialize(
         quotas.groupBy("pid").agg(F.max("quota").alias("count"), F.count("*").alias("n_runs"))
     )
     numbered = leading_rows(readings, ["pid"], "row_no", "place", demand)
@@ -103,24 +100,6 @@ def cut_into_batches(
     return _with_batch(numbered, F.lit(batch_size))
 
 
-def batch_files(batched: DataFrame) -> DataFrame:
-    """One row per batch: its extent, and the ``path`` and ``text`` of its headerless CSV file."""
-    line = csv_line(format_time(F.col("time_ms")), quote(F.col("pid")), *map(F.col, AXES))
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", line.alias("line"))))
-    files = batched.groupBy("pid", "batch_no").agg(
-        F.count("*").alias("n_rows"),
-        F.min("row_no").alias("first_row_no"),
-        F.max("row_no").alias("last_row_no"),
-        F.array_join(in_order["line"], "").alias("text"),
-    )
-    path = F.format_string("%s/%d.csv", stream_folder(F.col("pid")), "batch_no")
-    return files.withColumn("path", path)
-
-
-def stream_folder(pid: Column) -> Column:
-    return F.concat(folder_name(pid), F.lit("/stream"))
-
-
 def _listed_pid() -> Column:
     return F.explode(F.array_distinct(F.array_compact("pids"))).alias("pid")
 

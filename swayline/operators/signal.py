@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.functions.clock import floor_div, from_epoch_millis
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
 
@@ -34,7 +34,7 @@ def smooth(sound: DataFrame, span_ms: int = 5000, group_limit: int = GROUP_LIMIT
         instants = crowded.groupBy("slice", "pid", "time_ms").agg(
             F.count("*").alias("n"), F.sum("mag").alias("mag")
         )
-        means = pin(_by_panes(instants, span_ms).where(at_home))
+        means = materialize(_by_panes(instants, span_ms).where(at_home))
         shared = crowded.where(at_home).join(means, ["slice", "pid", "time_ms"])
         smoothed = smoothed.unionByName(shared)
     time = from_epoch_millis("time_ms").alias("time")

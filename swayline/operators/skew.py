@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize
 from swayline.session import cores
 
 # The most rows of one group that a single task is given.
@@ -29,7 +29,7 @@ def split_crowded(
     crowded = rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys)
     if crowded.isEmpty():
         return rows, None
-    crowded = pin(crowded)
+    crowded = materialize(crowded)
     return rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
 
 

@@ -80,6 +80,10 @@ def sum_ticks(
     return aggregate_windows(ticks, "ts", windows, totals, keys, watermark)
 
 
+def numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
 def sum_numeric_columns(
     rows: DataFrame,
     time: str,
@@ -89,12 +93,11 @@ def sum_numeric_columns(
 ) -> DataFrame:
     """Sum each numeric column ``c`` as ``sum_c``. Whole numbers stay exact beyond 64 bits."""
     sums = []
-    for field in rows.schema:
-        if isinstance(field.dataType, NumericType) and field.name not in keys:
-            value = _exactly(field.name)
-            if isinstance(field.dataType, IntegralType):
-                value = value.cast("decimal(38,0)")
-            sums.append(F.sum(value).alias(f"sum_{field.name}"))
+    for name in numeric_columns(rows.drop(*keys)):
+        value = _exactly(name)
+        if isinstance(rows.schema[name].dataType, IntegralType):
+            value = value.cast("decimal(38,0)")
+        sums.append(F.sum(value).alias(f"sum_{name}"))
     if not sums:
         raise ValueError("there is no numeric column to sum")
     return aggregate_windows(rows, time, windows, sums, keys, watermark)

@@ -1,7 +1,7 @@
-"""Whole jobs over a folder of Parquet tables.
+"""Whole jobs: every public function in these modules is one, and returns a DataFrame.
 
-Each job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write files
-also take ``work_dir``; without it they work in a scratch folder that lasts as long as the
-session. Where SQL can state a job's result, a DuckDB query stands beside it, and the tests
-compare the two.
+Most take ``(spark, data_dir)``, where ``data_dir`` is the folder of the Parquet tables. Jobs that
+write files also take a ``work_dir`` of their own; without it they work in a scratch folder that
+lasts as long as the application. Where SQL can state a job's result, a DuckDB query stands beside
+it, and the tests compare the two.
 """

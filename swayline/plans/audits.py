@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swayline.operators import audits
-from swayline.plans.shared_sql import READINGS_SQL
-from swayline.sources.tables import read_table
+from swayline.operators.lines import sensor_lines
+from swayline.plans.shared_sql import READINGS_SQL, SENSOR_LINES_SQL
+from swayline.sources.tables import read_landed_files, read_sound_readings, read_table
 
 
 def folder_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per watched folder the files that are missing, empty, out of order or sent twice."""
+    """Count per watched folder the files that are missing, empty, out of order or sent twice.
+
+    Senders number their files from 1, so the numbers show what a stream can't notice by itself. One
+    row per folder: n_files; n_resent, further arrivals of a number; n_conflicting, numbers that
+    came with different contents; n_missing, numbers below the highest that never came; n_empty;
+    n_out_of_order, files that landed after one with a higher number; and last_landed_at.
+    """
     return audits.audit_deliveries(read_table(spark, data_dir, "landed_files"))
 
 
@@ -29,8 +36,36 @@ GROUP BY folder
 """
 
 
+def upload_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per watched folder how stale its readings are when they land.
+
+    This tells which senders a watermark on the sensor streams would cut off. A delay is the whole
+    seconds from a complete reading's time to its file's arrival, and is negative under a fast
+    clock. One row per folder: n_readings, how many were at least a minute, an hour and a day late,
+    min_delay_s and max_delay_s.
+    """
+    return audits.upload_delays(sensor_lines(read_landed_files(spark, data_dir)))
+
+
+UPLOAD_DELAYS_SQL = f"""
+WITH {SENSOR_LINES_SQL}
+SELECT folder, count(*) AS n_readings, count(*) FILTER (delay_s >= 60) AS n_minute_late,
+       count(*) FILTER (delay_s >= 3600) AS n_hour_late,
+       count(*) FILTER (delay_s >= 86400) AS n_day_late,
+       min(delay_s) AS min_delay_s, max(delay_s) AS max_delay_s
+FROM (SELECT folder, (epoch_us(landed_at) - epoch_us(time)) // 1000000 AS delay_s FROM complete)
+GROUP BY folder
+"""
+
+
 def person_stream_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each person's stream for missing values, repeats, disorder and dropouts."""
+    """Profile each person's stream for missing values, repeats, disorder and dropouts.
+
+    One row per pid: n_rows; n_no_time; n_bad_axes, rows with an axis that is null or not finite;
+    n_repeated_times; n_out_of_order, rows that arrived after one with a later time; max_lag_ms, the
+    furthest that such a row lay behind; and longest_gap_ms between two neighbouring times. Times
+    are taken as they are, so an unset clock shows up as a huge lag or gap.
+    """
     return audits.audit_streams(read_table(spark, data_dir, "accel_readings"))
 
 
@@ -48,8 +83,39 @@ GROUP BY pid
 """
 
 
+def sensor_fault_report(
+    spark: SparkSession, data_dir: str, clip_g: float = audits.CLIP_G
+) -> DataFrame:
+    """Find the devices whose readings are well-formed but can't be trusted.
+
+    Such readings pass every validation and then distort the magnitudes. One row per pid:
+    n_readings; n_zero, readings without even gravity; n_clipped, readings with an axis at the end
+    of its range; n_windows of 30 seconds; and n_stuck_windows, in which ten or more readings were
+    all the same while the clock went on.
+    """
+    return audits.sensor_faults(read_sound_readings(spark, data_dir), clip_g)
+
+
+SENSOR_FAULTS_SQL = f"""
+WITH {READINGS_SQL},
+stuck AS (
+    SELECT pid, window_start, true AS is_stuck FROM sound GROUP BY ALL
+    HAVING count(*) >= 10 AND count(DISTINCT (x, y, z)) = 1 AND count(DISTINCT time_ms) > 1)
+SELECT pid, count(*) AS n_readings, count(*) FILTER (mag = 0) AS n_zero,
+       count(*) FILTER (abs(x) >= 4 OR abs(y) >= 4 OR abs(z) >= 4) AS n_clipped,
+       count(DISTINCT window_start) AS n_windows,
+       count(DISTINCT window_start) FILTER (is_stuck) AS n_stuck_windows
+FROM sound LEFT JOIN stuck USING (pid, window_start) GROUP BY pid
+"""
+
+
 def tick_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ticks that never arrived, as gaps in each source's counter."""
+    """Find the ticks that never arrived, as gaps in each source's counter.
+
+    A counter rises by one per tick, so values missing between two delivered ones were lost,
+    whatever the order of delivery. One row per gap: source_id, first_missing, last_missing and
+    n_missing.
+    """
     return audits.counter_gaps(read_table(spark, data_dir, "rate_ticks"))
 
 

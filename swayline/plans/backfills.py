@@ -14,7 +14,11 @@ from swayline.sources.tables import read_as_stored, read_table
 
 
 def window_sum_all_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum every numeric column of the events per 30-second window, without naming the columns."""
+    """Sum every numeric column of the events per 30-second window, without naming the columns.
+
+    One row per window that holds an event: window_start, window_end and ``sum_<column>`` for each
+    numeric column that the table has. Whole numbers are summed as decimals, so they can't overflow.
+    """
     return sum_numeric_columns(read_as_stored(spark, data_dir, "events"), "ts", TUMBLING)
 
 
@@ -30,7 +34,12 @@ FROM events WHERE ts IS NOT NULL GROUP BY window_start
 def sliding_sum_backfill(
     spark: SparkSession, data_dir: str, length_s: int = 3600, slide_s: int = 1800
 ) -> DataFrame:
-    """Count and sum the events of each type in overlapping windows."""
+    """Count and sum the events of each type in overlapping windows.
+
+    This fills in the past for a sliding sum, with the same windows that the stream uses. One row
+    per event_type, null included, and window: window_start, window_end, n_events and sum_value.
+    Events without a time lie in no window.
+    """
     totals = [F.count("*").alias("n_events"), F.sum("value").alias("sum_value")]
     events = read_as_stored(spark, data_dir, "events")
     return aggregate_windows(events, "ts", Windows(length_s, slide_s), totals, ["event_type"])
@@ -47,7 +56,11 @@ GROUP BY event_type, window_start
 def magnitude_backfill(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the magnitude of every raw reading as the table ``magnitudes``; a rerun replaces it."""
+    """Store the magnitude of every raw reading as the table ``magnitudes``.
+
+    A rerun replaces the table at a stroke, so readers never see a mixture. Returns the stored
+    row_no, time, pid and mag. No row is left out; mag is null unless all three axes are finite.
+    """
     readings = read_table(spark, data_dir, "accel_readings")
     rows = with_magnitude(readings).select("row_no", "time", "pid", "mag")
     folder = working_folder(spark, work_dir, "backfill") / "magnitudes"

@@ -1,4 +1,8 @@
-"""Window sums of counter streams in which no tick is late."""
+"""Window sums of counter streams in which no tick is late.
+
+These jobs run captured ticks through the same streaming queries that serve a live counter. Windows
+are aligned to the Unix epoch and exclude their end, and a tick without a time lies in none.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,18 @@ from pyspark.sql import functions as F
 from swayline.folders import Folder, empty_working_folder
 from swayline.functions.clock import to_epoch_micros
 from swayline.operators.updates import current_sums, summarise_log
-from swayline.operators.windows import SLIDING, TUMBLING, Windows, count_sources
+from swayline.operators.windows import (
+    SLIDING,
+    TUMBLING,
+    Windows,
+    count_sources,
+    numeric_columns,
+    sum_numeric_columns,
+)
 from swayline.plans.shared_sql import TICK_WINDOWS_SQL
 from swayline.sinks.exports import read_exported_updates
 from swayline.sources.counter import await_counter, live_counter
-from swayline.sources.tables import read_table, stream_table
+from swayline.sources.tables import read_as_stored, read_table, stream_table
 from swayline.streaming.control import LIVE, Pace, report_active
 from swayline.streaming.dedup import DistinctTickSums
 from swayline.streaming.feed import PER_DELIVERY, TableFeed, feed_by, ordered_deliveries
@@ -26,8 +37,16 @@ from swayline.streaming.tick_sums import export_named_sums, named_sums, source_s
 def tumbling_sum_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger_s: float = 0
 ) -> DataFrame:
-    """Sum ticks in 30-second windows, log the updates as ``tumbling_sums`` and export them."""
-    return window_sum_job(spark, data_dir, TUMBLING, "tumbling_sums", work_dir, trigger_s)
+    """Sum ticks in 30-second windows, log the updates as ``tumbling_sums`` and export them.
+
+    All sources are pooled and streamed in time order under a 5-second watermark. Each trigger adds
+    its changed windows to the named table. At the end the job stops the query, shows the table's
+    first 20 rows and exports all of it as one JSON file to the new folder ``export``. Triggers
+    follow each other at once; ``trigger_s=20`` is the pace of a live run.
+
+    Returns each window's last update, read from the export: window_start, window_end and sum_value.
+    """
+    return _window_sum_job(spark, data_dir, TUMBLING, "tumbling_sums", work_dir, trigger_s)
 
 
 TUMBLING_SUMS_SQL = f"""
@@ -39,8 +58,12 @@ SELECT window_start, window_end, sum(tick_value)::BIGINT AS sum_value FROM tumbl
 def sliding_sum_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger_s: float = 0
 ) -> DataFrame:
-    """Sum ticks in 30-second windows every 15 seconds, as ``sliding_sums``, and export them."""
-    return window_sum_job(spark, data_dir, SLIDING, "sliding_sums", work_dir, trigger_s)
+    """Sum ticks in 30-second windows every 15 seconds, as ``sliding_sums``, and export them.
+
+    The steps and the columns are those of :func:`tumbling_sum_job`. The overlap gives a fresh sum
+    twice as often, and counts every tick in two windows.
+    """
+    return _window_sum_job(spark, data_dir, SLIDING, "sliding_sums", work_dir, trigger_s)
 
 
 SLIDING_SUMS_SQL = f"""
@@ -49,32 +72,17 @@ SELECT window_start, window_end, sum(tick_value)::BIGINT AS sum_value FROM slidi
 """
 
 
-def window_sum_job(
-    spark: SparkSession,
-    data_dir: str,
-    windows: Windows,
-    name: str,
-    work_dir: str | None = None,
-    trigger_s: float = LIVE.interval_s,
-) -> DataFrame:
-    """Stream the captured ticks in time order into a named table of updates, and export it.
-
-    The export goes to ``<work_dir>/export``. Returns each window's last update, read from there.
-    """
-    work = empty_working_folder(spark, work_dir, name)
-    ticks = read_table(spark, data_dir, "rate_ticks")
-    with _in_time_order(ticks, work) as feed:
-        updates = named_sums(feed.stream(), windows, watermark_for(ticks), name, work)
-        with updates.running(Pace(trigger_s, idle_triggers=False)) as query:
-            feed.play(query)
-    export_named_sums(updates, work / "export")
-    return current_sums(read_exported_updates(work / "export"))
-
-
 def concurrent_window_queries(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, time_limit_s: float = 6 * 3600
 ) -> DataFrame:
-    """Run the queries ``tumbling`` and ``sliding`` side by side, stop them and summarise each."""
+    """Run the queries ``tumbling`` and ``sliding`` side by side, stop them and summarise each.
+
+    Each has its own table and checkpoint, and a name that is already active is refused. The job
+    logs the active queries with their status, and fails if they haven't read all ticks within
+    ``time_limit_s``. Both tables can still be queried by name afterwards.
+
+    One row per query: query_name, n_windows, first_start, last_end and the total of its final sums.
+    """
     work = empty_working_folder(spark, work_dir, "concurrent-sums")
     ticks = read_table(spark, data_dir, "rate_ticks")
     watermark = watermark_for(ticks)
@@ -114,8 +122,9 @@ def live_rate_window_sum(
 ) -> DataFrame:
     """Catch up on the captured ticks, then sum a live counter of one row per second with them.
 
-    The live counter runs for ``live_s`` seconds, or until the query ``live_sums`` is stopped. A
-    run that is shorter than the trigger interval triggers at its own length instead.
+    The live counter runs for ``live_s`` seconds, or until the query ``live_sums`` is stopped. A run
+    that is shorter than the trigger interval triggers at its own length instead. Returns the
+    current window_start, window_end and sum_value of every 30-second window, past and live.
     """
     work = empty_working_folder(spark, work_dir, "live-sums")
     watermark = watermark_for(read_table(spark, data_dir, "rate_ticks"))
@@ -130,7 +139,12 @@ def live_rate_window_sum(
 def window_sum_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each source's 30-second sums in a table, across a stop halfway through the ticks."""
+    """Keep each source's 30-second sums in a table, across a stop halfway through the ticks.
+
+    This rehearses an outage. The query stops while windows are open, and a new one takes their
+    state from the checkpoint, so the table ends as after an unbroken run. Returns that table:
+    source_id, window_start, window_end, n_ticks and sum_value.
+    """
     work = empty_working_folder(spark, work_dir, "source-sums")
     ticks = read_table(spark, data_dir, "rate_ticks")
     watermark = watermark_for(ticks)
@@ -153,7 +167,12 @@ FROM tumbling GROUP BY ALL
 def deduplicated_tick_sums(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Sum ticks in 30-second windows, counting a tick once however often it is delivered."""
+    """Sum ticks in 30-second windows, counting a tick once however often it is delivered.
+
+    Ticks are the same if source_id, ts and tick_value are. They are streamed in order of delivery,
+    and none is dropped for being late. One row per window, with sources pooled: window_start,
+    window_end, n_ticks and sum_value.
+    """
     work = empty_working_folder(spark, work_dir, "distinct-sums")
     ticks = read_table(spark, data_dir, "rate_ticks")
     with feed_by(ticks, ordered_deliveries(ticks, F.col("delivery_no")), work) as feed:
@@ -170,7 +189,12 @@ FROM (SELECT DISTINCT * EXCLUDE (delivery_no) FROM tumbling) GROUP BY ALL
 def active_sources_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate, as the stream runs, how many sources send in each overlapping window."""
+    """Estimate, as the stream runs, how many sources send in each overlapping window.
+
+    A drop in this number reveals an outage that the sums would hide. Each window keeps a sketch of
+    fixed size in place of its sources. One row per window: window_start, window_end, the exact
+    n_ticks, and n_sources, which is exact for small numbers and otherwise off by about 1%.
+    """
     work = empty_working_folder(spark, work_dir, "active-sources")
     ticks = read_table(spark, data_dir, "rate_ticks").select("source_id", "ts")
     with _in_time_order(ticks, work) as feed:
@@ -178,5 +202,54 @@ def active_sources_approx(
         return feed.run(CurrentTable(counts, ["window_start"], work))
 
 
+def numeric_sums_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    length_s: int = SLIDING.length_s,
+    slide_s: int = SLIDING.slide_s,
+) -> DataFrame:
+    """Keep overlapping window sums of every numeric column of an event stream.
+
+    No column is named, so a measure that is added to the events is summed without a change of code.
+    The events are streamed in time order under a 5-second watermark. One row per window:
+    window_start, window_end and ``sum_<column>`` for each numeric column.
+    """
+    work = empty_working_folder(spark, work_dir, "numeric-sums")
+    events = read_as_stored(spark, data_dir, "events")
+    events = events.select("ts", *numeric_columns(events))
+    with _in_time_order(events, work) as feed:
+        windows, watermark = Windows(length_s, slide_s), watermark_for(events)
+        sums = sum_numeric_columns(feed.stream(), "ts", windows, watermark=watermark)
+        return feed.run(CurrentTable(sums, ["window_start"], work))
+
+
+SLIDING_NUMERIC_SUMS_SQL = """
+SELECT time_bucket(INTERVAL 15 SECOND, ts) - to_seconds(back) AS window_start,
+       window_start + INTERVAL 30 SECOND AS window_end,
+       sum(event_id)::DECIMAL(38, 0) AS sum_event_id, sum(user_id)::DECIMAL(38, 0) AS sum_user_id,
+       sum(value) AS sum_value
+FROM (SELECT *, unnest([0, 15]) AS back FROM events WHERE ts IS NOT NULL) GROUP BY window_start
+"""
+
+
+def _window_sum_job(
+    spark: SparkSession,
+    data_dir: str,
+    windows: Windows,
+    name: str,
+    work_dir: str | None,
+    trigger_s: float,
+) -> DataFrame:
+    work = empty_working_folder(spark, work_dir, name)
+    ticks = read_table(spark, data_dir, "rate_ticks")
+    with _in_time_order(ticks, work) as feed:
+        updates = named_sums(feed.stream(), windows, watermark_for(ticks), name, work)
+        with updates.running(Pace(trigger_s, idle_triggers=False)) as query:
+            feed.play(query)
+    export_named_sums(updates, work / "export")
+    return current_sums(read_exported_updates(work / "export"))
+
+
 def _in_time_order(ticks: DataFrame, work: Folder) -> AbstractContextManager[TableFeed]:
     return feed_by(ticks, ordered_deliveries(ticks, to_epoch_micros(F.col("ts"))), work)

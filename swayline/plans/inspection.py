@@ -22,8 +22,10 @@ def intake_raw_csv(
 ) -> DataFrame:
     """Load raw CSV files into the table ``readings``; show its profile, first rows and persons.
 
-    The text is parsed once, and the reports come from the table. The full list of persons is
-    stored as the table ``persons``.
+    Every file starts with the header ``row_no,time,pid,x,y,z``, and the load fails on any other.
+    Time is given in epoch milliseconds. An empty pid and an axis that isn't a finite number become
+    null, and no row is left out. The text is parsed once, and the reports come from the table. The
+    full list of persons is stored as the table ``persons``.
     """
     work = working_folder(spark, work_dir, "intake")
     typed = read_raw_csv(spark, csv_path, quoted_line_breaks)
@@ -42,7 +44,11 @@ def intake_raw_csv(
 
 
 def readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of the raw table with its type, and how many of its values are present."""
+    """Each column of the raw table with its type, and how many of its values are present.
+
+    One row per column: column_name, column_no from 0, data_type, n_rows, and n_present, the values
+    that are neither null nor NaN.
+    """
     return profile_columns(read_as_stored(spark, data_dir, "accel_readings"))
 
 
@@ -66,7 +72,11 @@ FIRST_READINGS_SQL = "SELECT * FROM accel_readings ORDER BY row_no LIMIT 5"
 
 
 def distinct_pids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons of the raw table, numbered in order of first appearance."""
+    """The persons of the raw table, numbered in order of first appearance.
+
+    Streams are chosen from this list, so pids are shown exactly as stored, and null is one of them.
+    One row per pid: appearance_no from 1, pid and first_row_no.
+    """
     return keys_by_appearance(read_table(spark, data_dir, "accel_readings"), "pid", "row_no")
 
 
@@ -77,7 +87,11 @@ FROM accel_readings GROUP BY pid
 
 
 def listed_person_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of every person that some replay request lists."""
+    """The readings of every person that some replay request lists.
+
+    Pids must match exactly. A reading is returned once and unchanged, however many requests name
+    its person, and the raw table is read once, however long the list is.
+    """
     listed = read_table(spark, data_dir, "replay_runs").select(F.explode("pids").alias("pid"))
     return rows_of_keys(read_table(spark, data_dir, "accel_readings"), listed, "pid")
 

@@ -1,34 +1,39 @@
-"""Jobs over the sensor CSV files that have arrived in the watched folders."""
+"""Jobs over the archive of sensor CSV files that have arrived in the watched folders.
+
+A line is ``time,pid,x,y,z``. The time is 13 digits of epoch milliseconds or a calendar time, which
+is UTC unless it names an offset. A field that can't be read is null, and never fails a job.
+"""
 
 from __future__ import annotations
 
-import logging
-from contextlib import AbstractContextManager, ExitStack
+from contextlib import ExitStack
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder, empty_working_folder, working_folder
+from swayline.folders import empty_working_folder, working_folder
 from swayline.functions.clock import to_epoch_micros
+from swayline.functions.sensor import magnitude
 from swayline.operators.lines import SENSOR_FIELDS, sensor_lines
 from swayline.plans.shared_sql import READINGS_SQL, SENSOR_LINES_SQL
 from swayline.sinks.readings import ReadingsTable, ValidatedLines
-from swayline.sources.tables import read_table
+from swayline.sinks.reports import write_report
+from swayline.sources.tables import read_landed_files, read_table
 from swayline.streaming import control
-from swayline.streaming.feed import Feed, fed_file_id, feed_files, ordered_deliveries
+from swayline.streaming.feed import feed_by, feed_files, ordered_deliveries
 from swayline.streaming.health import HealthMonitor, WatchedStream
 from swayline.streaming.outputs import AppendedFiles
-from swayline.streaming.sensors import LandedWindows, line_magnitudes, magnitude_csv
-
-log = logging.getLogger(__name__)
-
-FILES_PER_CORE = 10_000
+from swayline.streaming.sensors import FILES_PER_CORE, LandedWindows, magnitude_csv
 
 
 def typed_sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every landed file as a typed row that names its file and line."""
-    lines = sensor_lines(read_table(spark, data_dir, "landed_files"))
+    """Every line of every landed file as a typed row that names its file and line.
+
+    Only blank lines give no row, though they count in the numbering, so any odd value can be traced
+    to its text. Returns file_id, line_no from 1, time, pid, x, y and z.
+    """
+    lines = sensor_lines(read_landed_files(spark, data_dir))
     return lines.select("file_id", "line_no", *SENSOR_FIELDS.names)
 
 
@@ -38,9 +43,14 @@ TYPED_LINES_SQL = f"WITH {SENSOR_LINES_SQL} SELECT file_id, line_no, time, pid,
 def folder_magnitude_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Land the files in watched folders, and append each line's time, pid and mag to CSV files."""
+    """Land the files in a watched folder, and append each line's time, pid and mag to CSV files.
+
+    This reprocesses the archive through the query that watches live folders, and stops it when
+    every file is read. Nothing is filtered: a header or a junk line gives a row with nulls. Returns
+    the output's time, pid and mag.
+    """
     work = empty_working_folder(spark, work_dir, "folder-stream")
-    with _in_order_of_arrival(spark, data_dir, work, at_least=1) as feed:
+    with feed_files(read_landed_files(spark, data_dir), _waves(spark, data_dir, 1), work) as feed:
         return feed.run(magnitude_csv(feed.inbox, work))
 
 
@@ -52,15 +62,19 @@ def magnitude_stream_restart(
 ) -> DataFrame:
     """Stream the files in two sittings on one checkpoint, and count each file's output rows.
 
-    The second half lands while the stream is stopped. A last restart finds nothing left to do.
+    This rehearses an outage. The second half of the files lands while the stream is stopped, the
+    restart reads only those, and a last restart finds nothing left to do. One row per file_id,
+    counted from the output: n_rows, n_timed, n_mag and mag_sum.
     """
     work = empty_working_folder(spark, work_dir, "restarted-stream")
-    with _in_order_of_arrival(spark, data_dir, work) as feed:
-        for landed_meanwhile in (*feed.halves(), []):
+    with feed_by(read_landed_files(spark, data_dir), _waves(spark, data_dir), work) as feed:
+        rows = sensor_lines(feed.stream()).withColumn("mag", magnitude())
+        output = AppendedFiles(rows.select("time", "pid", "mag", "file_id"), work)
+        for landed_meanwhile in feed.halves():
             for delivery in landed_meanwhile:
                 feed.release(delivery)
-            rows = line_magnitudes(feed.inbox).select("time", "pid", "mag", fed_file_id())
-            written = AppendedFiles(rows, work).catch_up()
+            output.catch_up()
+        written = output.catch_up()
     return written.groupBy("file_id").agg(
         F.count("*").alias("n_rows"),
         F.count("time").alias("n_timed"),
@@ -80,12 +94,17 @@ FROM typed GROUP BY file_id
 def landed_window_magnitude(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a current table of each person's magnitude per 30-second window as files arrive."""
+    """Keep a current table of each person's magnitude per 30-second window as files arrive.
+
+    Each trigger upserts the windows that its files have changed, even months late. Lines that lack
+    any of their five values are left out and counted in the report. One row per pid and
+    window_start: n_readings, mag_sum and mag_max.
+    """
     work = empty_working_folder(spark, work_dir, "landed-windows")
-    with _in_order_of_arrival(spark, data_dir, work) as feed:
+    with feed_files(read_landed_files(spark, data_dir), _waves(spark, data_dir), work) as feed:
         output = LandedWindows(feed.inbox, work)
         windows = feed.run(output)
-    log.info("left out %d incomplete lines", output.lines_left_out())
+    write_report(work, lines_left_out=output.lines_left_out())
     return windows.select("pid", "window_start", "n_readings", "mag_sum", "mag_max")
 
 
@@ -106,8 +125,8 @@ def stream_health_monitor(
     gives a row per stream: status, rates, trigger duration, backlog, and two warning flags.
     """
     work = empty_working_folder(spark, work_dir, "watched-streams")
-    files = read_table(spark, data_dir, "landed_files")
-    waves, share = _waves(files, 2), F.pmod(F.hash("folder"), F.lit(streams))
+    files = read_landed_files(spark, data_dir)
+    waves, share = _waves(spark, data_dir), F.pmod(F.hash("folder"), F.lit(streams))
     with ExitStack() as stack:
         feeds, watched = [], []
         for number in range(streams):
@@ -133,10 +152,16 @@ def stream_health_monitor(
 def landed_line_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the sound lines typed, and quarantine the others with their origin and a reason."""
-    lines = ValidatedLines(working_folder(spark, work_dir, "validation") / "lines")
-    accepted, rejected = lines.write(read_table(spark, data_dir, "landed_files"))
-    log.info("accepted %d lines and rejected %d", accepted, rejected)
+    """Store the sound lines typed, and quarantine the others with their origin and a reason.
+
+    The reason is the first that applies of ``header``, ``field_count``, ``no_pid``, ``bad_time``
+    and ``bad_axis``. The job fails unless the two tables together hold every non-blank line.
+    Returns the quarantine: file_id, line_no, reason and the whole line.
+    """
+    work = empty_working_folder(spark, work_dir, "validation")
+    lines = ValidatedLines(work / "lines")
+    accepted, rejected = lines.write(read_landed_files(spark, data_dir))
+    write_report(work, accepted_lines=accepted, rejected_lines=rejected)
     return lines.rejected()
 
 
@@ -152,13 +177,20 @@ FROM typed WHERE reason IS NOT NULL
 
 
 def readings_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the landed files into the table ``readings``, which starts from the raw readings."""
-    table = ReadingsTable(working_folder(spark, work_dir, "readings-upsert") / "readings")
+    """Merge the landed files into the table ``readings``, which starts from the raw readings.
+
+    The table has one row per pid and time. A landed line corrects a stored reading, and among lines
+    the last to land wins, so merging files again changes nothing. Incomplete rows and lines are
+    left out and counted in the report. Returns pid, time, x, y, z and the action: ``kept``,
+    ``inserted`` or ``updated``.
+    """
+    work = working_folder(spark, work_dir, "readings-upsert")
+    table = ReadingsTable(work / "readings")
+    rows_left_out = 0
     if table.is_new():
-        left_out = table.load_raw(read_table(spark, data_dir, "accel_readings"))
-        log.info("left out %d incomplete raw readings", left_out)
-    left_out = table.merge_files(read_table(spark, data_dir, "landed_files"))
-    log.info("left out %d incomplete lines", left_out)
+        rows_left_out = table.load_raw(read_table(spark, data_dir, "accel_readings"))
+    lines_left_out = table.merge_files(read_landed_files(spark, data_dir))
+    write_report(work, raw_rows_left_out=rows_left_out, lines_left_out=lines_left_out)
     return table.readings()
 
 
@@ -176,12 +208,7 @@ FROM stored FULL JOIN landed USING (pid, time)
 """
 
 
-def _waves(files: DataFrame, at_least: int) -> Column:
-    return ordered_deliveries(files, to_epoch_micros(F.col("landed_at")), at_least, FILES_PER_CORE)
-
-
-def _in_order_of_arrival(
-    spark: SparkSession, data_dir: str, work: Folder, at_least: int = 2
-) -> AbstractContextManager[Feed]:
+def _waves(spark: SparkSession, data_dir: str, at_least: int = 2) -> Column:
+    """The number of the wave in which an archived file lands again, in order of arrival."""
     files = read_table(spark, data_dir, "landed_files")
-    return feed_files(files, _waves(files, at_least), work)
+    return ordered_deliveries(files, to_epoch_micros(F.col("landed_at")), at_least, FILES_PER_CORE)

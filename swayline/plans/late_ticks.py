@@ -1,4 +1,8 @@
-"""Counter streams in the order of delivery, one delivery per trigger, so that ticks come late."""
+"""Counter streams in the order of delivery, one delivery per trigger, so that ticks come late.
+
+A tick is late for a window that ended at least 5 seconds before the newest event time that the
+stream had seen two triggers earlier. That is the rule by which Spark's watermark drops rows.
+"""
 
 from __future__ import annotations
 
@@ -36,7 +40,12 @@ judged AS (
 def tumbling_update_changelog(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Log every update of the 30-second sums, by delivery, in the table ``tumbling_changelog``."""
+    """Log every update of the 30-second sums, by delivery, in the table ``tumbling_changelog``.
+
+    The log shows how a window's sum grew, and so what a consumer saw at any moment. SQL can query
+    it by name during the run and afterwards. One row per delivery and window that took a tick from
+    it: delivery_no, window_start, window_end and sum_value so far.
+    """
     work = empty_working_folder(spark, work_dir, "changelog")
     ticks = read_table(spark, data_dir, "rate_ticks").drop("source_id")
     # A window is emitted when it gets a tick, so its newest delivery is the trigger's own.
@@ -60,12 +69,18 @@ FROM judged WHERE NOT late GROUP BY delivery_no, window_start, window_end
 def sliding_sums_with_late_ticks(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The final sums of overlapping windows, without the ticks that came after a window closed."""
+    """The final sums of overlapping windows, without the ticks that came after a window closed.
+
+    A tick can be too late for the earlier of its two windows and still count in the other. The
+    state of closed windows is released. One row per window, with sources pooled: window_start,
+    window_end, n_ticks and sum_value.
+    """
     work = empty_working_folder(spark, work_dir, "sliding-sums")
     ticks = read_table(spark, data_dir, "rate_ticks").drop("source_id")
     with _by_delivery(ticks, work) as feed:
         sums = sum_ticks(feed.stream(), SLIDING, watermark=watermark_for(ticks))
-        table = CurrentTable(sums, ["window_start"], work, state_partitions=pooled_partitions(spark))
+        stores = pooled_partitions(spark)
+        table = CurrentTable(sums, ["window_start"], work, state_partitions=stores)
         return _run_and_close_windows(feed, table)
 
 
@@ -80,7 +95,12 @@ WHERE cutoff IS NULL OR window_end > cutoff GROUP BY ALL
 def closed_windows_append(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append each source's 30-second sum to files once, when the watermark has closed it."""
+    """Append each source's 30-second sum to files once, when the watermark has closed it.
+
+    This suits consumers that can't take a value back. Windows that are still open when the ticks
+    end stay in the checkpoint and give no row. Returns the files' rows: source_id, window_start,
+    window_end, n_ticks and sum_value.
+    """
     work = empty_working_folder(spark, work_dir, "closed-windows")
     ticks = read_table(spark, data_dir, "rate_ticks")
     with _by_delivery(ticks, work) as feed:
@@ -101,7 +121,12 @@ GROUP BY ALL
 def late_tick_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the ticks that the 30-second sum would drop to a quarantine table, with the reason."""
+    """Write the ticks that the 30-second sum would drop to a quarantine table, with the reason.
+
+    Spark drops them silently; here they can be inspected and reprocessed. Returns the ticks
+    unchanged, with the reason, ``no_time`` or ``late``, and for late ones the watermark that they
+    missed.
+    """
     work = empty_working_folder(spark, work_dir, "tick-quarantine")
     with _by_delivery(read_table(spark, data_dir, "rate_ticks"), work) as feed:
         return feed.run(LatenessLog(feed.stream(), lateness.rejected_ticks, work))
@@ -119,7 +144,11 @@ SELECT source_id, ts, tick_value, delivery_no, 'no_time', NULL FROM rate_ticks W
 def trigger_progress_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Log per trigger the ticks read and dropped, the cutoff in force and the windows updated."""
+    """Log per trigger the ticks read and dropped, the cutoff in force and the windows updated.
+
+    One row per delivery: delivery_no, n_input, n_no_time, its own max_ts, the late_cutoff (null in
+    the first two triggers), n_late and n_windows_updated.
+    """
     work = empty_working_folder(spark, work_dir, "trigger-progress")
     ticks = read_table(spark, data_dir, "rate_ticks").select("ts", "delivery_no")
     with _by_delivery(ticks, work) as feed:
@@ -144,7 +173,12 @@ FROM inputs JOIN clocks USING (delivery_no) LEFT JOIN verdicts USING (delivery_n
 def watermark_delay_tradeoff(
     spark: SparkSession, data_dir: str, delays_s: Sequence[int] = lateness.CANDIDATE_DELAYS_S
 ) -> DataFrame:
-    """Show how many ticks and windows each of several watermark delays would lose."""
+    """Show how many ticks and windows each of several watermark delays would lose.
+
+    A longer delay loses less, but closes windows later and holds more state. All delays are worked
+    out in one pass, without running a stream. One row per delay: delay_s, n_ticks, n_late,
+    late_share and n_windows_hit.
+    """
     return lateness.delay_tradeoff(read_table(spark, data_dir, "rate_ticks"), delays_s)
 
 
@@ -159,10 +193,35 @@ GROUP BY delay_s
 """
 
 
+def source_lateness_report(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFrame:
+    """Show which sources lose ticks to the watermark, and what delay each would need.
+
+    A few sources with slow clocks are better mended than paid for by a longer delay for all. One
+    row per source with a timed tick: source_id, n_ticks, n_late under ``delay_s``, and
+    delay_needed_s, the least whole delay under which none of its ticks is late.
+    """
+    return lateness.lateness_by_source(read_table(spark, data_dir, "rate_ticks"), delay_s)
+
+
+SOURCE_LATENESS_SQL = f"""
+WITH {LATENESS_SQL}
+SELECT source_id, count(*) AS n_ticks, count(*) FILTER (late) AS n_late,
+       coalesce(max(epoch_us(clock - window_end) // 1000000 + 1) FILTER (clock >= window_end), 0)
+           AS delay_needed_s
+FROM judged GROUP BY source_id
+"""
+
+
 def late_tick_repair_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream per-source sums into a table, then correct the windows that lost late ticks."""
+    """Stream per-source sums into a table, then correct the windows that lost late ticks.
+
+    The stream gives prompt sums and the repair makes them complete. It writes only the windows that
+    differ from the full history, so a second repair changes nothing. One row per source and window:
+    source_id, window_start, streamed_sum, the repaired sum_value, and the action: ``unchanged``,
+    ``updated``, or ``inserted`` if the stream had missed the whole window.
+    """
     work = empty_working_folder(spark, work_dir, "repaired-sums")
     ticks = read_table(spark, data_dir, "rate_ticks")
     as_streamed = {"streamed_sum": F.col("sum_value"), "action": F.lit("unchanged")}

@@ -1,29 +1,39 @@
-"""Fitting models to the stored readings, and applying them."""
+"""Fitting models to the stored readings, and applying them.
+
+Models work on each person's 30-second windows. A window's *intensity* is the mean distance of its
+magnitudes from 1 g. Persons whose pid ends in 0, 1 or 2 are held out of supervised training.
+"""
 
 from __future__ import annotations
 
-import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import pin
+from swayline.folders import materialize, working_folder
 from swayline.models import calibration, classifier, levels
 from swayline.models.forecast import Forecaster, forecast_error, lagged_examples
 from swayline.models.holdout import is_held_out
 from swayline.operators.diary import label_windows
 from swayline.operators.magnitudes import window_intensities, window_start
 from swayline.plans.shared_sql import INTENSITIES_SQL, READINGS_SQL
+from swayline.sinks.reports import write_report
 from swayline.sources.tables import read_sound_readings, read_table
 
-log = logging.getLogger(__name__)
 
+def activity_level_clusters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Group all persons' 30-second windows into three levels of movement, without labels.
 
-def activity_level_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all persons' 30-second windows into three levels of movement, without labels."""
-    windows = pin(window_intensities(read_sound_readings(spark, data_dir)))
+    The levels come from up to 20 iterations of k-means on the intensity, and their centres are
+    reported. One row per person and window: pid, window_start, intensity, level (0 is calmest) and
+    that level's centre.
+    """
+    windows = materialize(window_intensities(read_sound_readings(spark, data_dir)))
     centres = levels.fit_centres(windows)
-    log.info("the levels of movement are centred on %s g", centres)
+    write_report(working_folder(spark, work_dir, "levels"), centres=centres)
     levelled = levels.with_level(windows, centres)
     return levelled.select("pid", window_start(), "intensity", "level", "centre")
 
@@ -46,7 +56,12 @@ FROM (SELECT *, [abs(intensity - v) FOR v IN c] AS d, list_position(d, list_min(
 
 
 def sensor_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each device's axis offsets, so that its magnitude at rest comes close to 1 g."""
+    """Estimate each device's axis offsets, so that its magnitude at rest comes close to 1 g.
+
+    An offset makes a resting device look as if it moved. One row per pid whose device lay still in
+    at least three windows: n_still, offset_x, offset_y, offset_z, and the root mean square distance
+    of those windows from 1 g as error_before and error_after.
+    """
     return calibration.fit_offsets(calibration.still_points(read_sound_readings(spark, data_dir)))
 
 
@@ -70,28 +85,50 @@ FROM fits JOIN points USING (pid) WHERE step = 20 GROUP BY ALL HAVING n_still >=
 """
 
 
-def activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn activities from the diary, and predict every window, also of persons held out."""
-    features = pin(classifier.window_features(read_sound_readings(spark, data_dir)))
+def activity_classifier(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Learn activities from the diary, and predict every window, also of persons held out.
+
+    A window takes its label from the first diary entry that covers all of it. The job reports the
+    accuracy on held-out persons, and saves the Spark ML pipeline to the new folder ``model_dir`` if
+    one is named. One row per window with at least ten readings: pid, window_start, label, held_out
+    and predicted.
+    """
+    features = materialize(classifier.window_features(read_sound_readings(spark, data_dir)))
     labelled = label_windows(features, read_table(spark, data_dir, "activity_labels"))
-    windows = pin(labelled.withColumn("held_out", is_held_out()))
+    windows = materialize(labelled.withColumn("held_out", is_held_out()))
 
     training = windows.where(~F.col("held_out") & F.col("label").isNotNull())
-    predictions = classifier.ActivityClassifier.train(training).predict(windows)
-    log.info("accuracy on held-out persons: %s", classifier.accuracy(predictions.where("held_out")))
+    model = classifier.train(training)
+    if model_dir is not None:
+        model.save(model_dir)
+    predictions = classifier.predict(model, windows)
+    accuracy = classifier.accuracy(predictions.where("held_out"))
+    write_report(working_folder(spark, work_dir, "classifier"), held_out_accuracy=accuracy)
     return predictions.select("pid", window_start(), "label", "held_out", "predicted")
 
 
-def next_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to forecast a window's intensity from the two before it, and apply that everywhere."""
+def next_window_forecast(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Learn to forecast a window's intensity from the two before it, and apply that everywhere.
+
+    The job reports the coefficients of the least-squares fit and its error on held-out persons. One
+    row per window that directly follows two others of its person: pid, window_start, held_out,
+    intensity and forecast, which is null if the training windows don't determine a single fit.
+    """
     examples = lagged_examples(window_intensities(read_sound_readings(spark, data_dir)))
-    examples = pin(examples.withColumn("held_out", is_held_out()))
+    examples = materialize(examples.withColumn("held_out", is_held_out()))
 
     model = Forecaster.fit(examples.where(~F.col("held_out")))
     forecast = F.lit(None).cast("double") if model is None else model.forecast()
     forecasts = examples.withColumn("forecast", forecast)
-    error = forecast_error(forecasts.where("held_out"))
-    log.info("fitted %s; root mean square error on held-out persons: %s", model, error)
+    write_report(
+        working_folder(spark, work_dir, "forecast"),
+        coefficients=model and asdict(model),
+        held_out_rms_error=forecast_error(forecasts.where("held_out")),
+    )
     return forecasts.select("pid", window_start(), "held_out", "intensity", "forecast")
 
 

@@ -1,4 +1,8 @@
-"""Descriptions of each person's movement, from the magnitude of their stored readings."""
+"""Descriptions of each person's movement, from the magnitude of their stored readings.
+
+Only readings with a pid, a time and finite axes count. A window lasts 30 seconds, and its
+*intensity* is the mean distance of its magnitudes from the 1 g of a device at rest.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,12 @@ from swayline.sources.tables import read_sound_readings
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per person and day: how long the device recorded, and how long and steadily they moved."""
+    """Per person and day: how long the device recorded, and how long and steadily they moved.
+
+    Time is counted in whole windows, and a window is active from an intensity of 0.1 g. One row per
+    pid and UTC day: n_readings, recorded_s, active_s, longest_bout_s (the longest unbroken run of
+    active windows), intensity_mean over the windows, and mag_max.
+    """
     return daily_activity(read_sound_readings(spark, data_dir))
 
 
@@ -33,7 +42,12 @@ FROM measured GROUP BY pid, day
 
 
 def smoothed_magnitude(spark: SparkSession, data_dir: str, span_ms: int = 5000) -> DataFrame:
-    """Each reading with the mean magnitude of its person's last five seconds."""
+    """Each reading with the mean magnitude of its person's last five seconds.
+
+    The mean evens out single steps and jolts. It covers all readings of the same instant and none
+    from exactly ``span_ms`` earlier. One row per reading: row_no, pid, time, mag, n_readings in the
+    span, and mag_smooth.
+    """
     return smooth(read_sound_readings(spark, data_dir), span_ms)
 
 
@@ -46,7 +60,12 @@ WINDOW span AS (PARTITION BY pid ORDER BY time_ms RANGE BETWEEN 4999 PRECEDING A
 
 
 def resampled_magnitude(spark: SparkSession, data_dir: str, max_gap_s: int = 5) -> DataFrame:
-    """Bring all streams onto a one-second grid, bridging short dropouts."""
+    """Bring all streams onto a one-second grid, bridging short dropouts.
+
+    Devices sample at different rates, and the grid makes them comparable. A second has the mean of
+    its readings. Seconds between two measured ones at most ``max_gap_s`` apart are interpolated
+    linearly. One row per pid and second: time, n_readings (0 if interpolated) and mag.
+    """
     return resample(read_sound_readings(spark, data_dir), max_gap_s)
 
 
@@ -66,7 +85,11 @@ FROM (SELECT *, unnest(range(1, gap)) AS step FROM linked WHERE gap <= 5)
 
 
 def window_motion_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level, spread and roughness of the magnitude per person and 30-second window."""
+    """The level, spread and roughness of the magnitude per person and 30-second window.
+
+    One row per pid and window_start: n_readings, mag_mean, mag_sd (of the population), the exact
+    mag_median, mag_range, intensity, and mean_step, the mean change from one reading to the next.
+    """
     return motion_features(read_sound_readings(spark, data_dir))
 
 
@@ -82,5 +105,10 @@ GROUP BY pid, window_start
 
 
 def magnitude_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the 90th and 99th percentile of each person's magnitude."""
+    """Estimate the median and the 90th and 99th percentile of each person's magnitude.
+
+    They show what is usual and what is extreme for a person, such as for setting an alert
+    threshold. One row per pid: the exact n_readings, and p50, p90 and p99, each within 0.05% of its
+    true rank.
+    """
     return magnitude_quantiles(read_sound_readings(spark, data_dir))

@@ -1,13 +1,16 @@
-"""Streams over all persons' readings. None of them drops a reading for being late."""
+"""Streams over all persons' readings.
 
-from __future__ import annotations
+Uploads can be hours late, so none of these streams has a watermark or drops a reading for its age.
+All but :func:`reading_dedup_stream` follow the raw table's own files: run again on the same
+``work_dir``, they process only the files that have been added since.
+"""
 
-from contextlib import AbstractContextManager
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder, empty_working_folder, working_folder
+from swayline.folders import empty_working_folder, working_folder
 from swayline.operators import magnitudes
 from swayline.operators.activity import sessions
 from swayline.operators.windows import SLIDING, TUMBLING, Windows
@@ -15,15 +18,20 @@ from swayline.plans.shared_sql import READINGS_SQL
 from swayline.sources.tables import read_table, stream_table
 from swayline.streaming.alerts import ImpactAlerts
 from swayline.streaming.dedup import distinct_readings
-from swayline.streaming.feed import TableFeed, feed_by, ordered_deliveries
-from swayline.streaming.outputs import AppendedUpdates, CurrentTable
+from swayline.streaming.feed import feed_by, ordered_deliveries
+from swayline.streaming.outputs import CurrentTable
 from swayline.streaming.sensors import PersonFanout
 
 
 def person_fanout_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream all persons into one output that is split by person, and count each person in it."""
+    """Stream all persons into one output that is split by person, and count each person in it.
+
+    One query serves any number of persons, and ``PersonFanout.read_person`` gets one of them back
+    from a single subfolder. Rows with a null or empty pid are kept together under null. One row per
+    pid, counted from the output: n_rows, n_mag, mag_sum, first_time and last_time.
+    """
     work = working_folder(spark, work_dir, "fanout")
     written = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work).catch_up()
     return written.groupBy("pid").agg(
@@ -46,10 +54,16 @@ FROM readings GROUP BY ALL
 def reading_dedup_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append the magnitude of the first reading to arrive for each person and instant."""
+    """Append the magnitude of the first reading to arrive for each person and instant.
+
+    Devices send an upload again when they miss its receipt. Readings are streamed in order of
+    row_no, and the first stands even if a later copy has other axes. Those without pid or time are
+    dropped. Returns the output: pid, time, row_no and mag.
+    """
     work = empty_working_folder(spark, work_dir, "distinct-readings")
-    with _in_order_of_arrival(spark, data_dir, work) as feed:
-        return feed.run(AppendedUpdates(distinct_readings(feed.stream()), work))
+    readings = read_table(spark, data_dir, "accel_readings")
+    with feed_by(readings, ordered_deliveries(readings, F.col("row_no")), work) as feed:
+        return feed.run(distinct_readings(feed.stream(), work))
 
 
 FIRST_ARRIVALS_SQL = f"""
@@ -62,7 +76,11 @@ QUALIFY row_no = min(row_no) OVER (PARTITION BY pid, time)
 def person_sliding_magnitude(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Track each person's magnitude in 30-second windows that start every 15 seconds."""
+    """Track each person's magnitude in 30-second windows that start every 15 seconds.
+
+    One row per pid and window, in its final state: window_start, window_end, n_readings, mag_sum,
+    mag_mean, mag_min and mag_max.
+    """
     windows = _streamed_windows(spark, data_dir, work_dir, SLIDING)
     summary = ("n_readings", "mag_sum", "mag_mean", "mag_min", "mag_max")
     return windows.select("pid", "window_start", "window_end", *summary)
@@ -81,7 +99,12 @@ GROUP BY pid, start
 def cohort_window_magnitude(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Combine all persons' streams per 30-second window, weighting persons equally."""
+    """Combine all persons' streams per 30-second window, weighting persons equally.
+
+    A plain mean would be ruled by the devices that sample fastest, so each person first gets a
+    level, their own mean magnitude. One row per window_start: n_persons, n_readings, level_mean,
+    level_min and level_max.
+    """
     return magnitudes.cohort_levels(_streamed_windows(spark, data_dir, work_dir, TUMBLING))
 
 
@@ -100,7 +123,8 @@ def recording_sessions(
     """Cut each person's stream into sessions at pauses of more than 30 seconds.
 
     The stream keeps 30-second windows, not sessions: their state spreads evenly over the cluster,
-    and a late reading that bridges two sessions changes just one of them.
+    and a late reading that bridges two sessions changes just one of them. One row per session, open
+    ones included: pid, first_time, last_time, n_readings, mag_mean and mag_max.
     """
     return sessions(_streamed_windows(spark, data_dir, work_dir, TUMBLING))
 
@@ -122,11 +146,16 @@ FROM numbered GROUP BY pid, session
 def latest_reading_per_person(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each person's newest magnitude in a table, and show how long each has been silent."""
-    work = empty_working_folder(spark, work_dir, "newest-readings")
-    with _in_order_of_arrival(spark, data_dir, work) as feed:
-        newest = magnitudes.newest_readings(magnitudes.sound_readings(feed.stream()))
-        return magnitudes.with_silence(feed.run(CurrentTable(newest, ["pid"], work)))
+    """Keep each person's newest magnitude in a table, and show how long each has been silent.
+
+    The newest reading has the greatest time, then the highest row_no, so the order of arrival
+    doesn't matter. One row per pid: that reading's row_no, time and mag, n_readings in all, and
+    silent_ms, how far it lies behind the newest reading of anyone.
+    """
+    work = working_folder(spark, work_dir, "newest-readings")
+    sound = magnitudes.sound_readings(stream_table(spark, data_dir, "accel_readings"))
+    newest = CurrentTable(magnitudes.newest_readings(sound), ["pid"], work).catch_up()
+    return magnitudes.with_silence(newest)
 
 
 NEWEST_READINGS_SQL = f"""
@@ -138,7 +167,12 @@ FROM sound QUALIFY row_number() OVER (PARTITION BY pid ORDER BY time_ms DESC, ro
 
 
 def impact_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Raise an alert when a magnitude reaches 3 g, at most once in 30 seconds per person."""
+    """Raise an alert when a magnitude reaches 3 g, at most once in 30 seconds per person.
+
+    A fall gives a burst of impacts but should give one alert. The quiet period runs from the alert,
+    and the impacts within it don't prolong it. One row per alert: row_no, pid, time and mag of the
+    impact that raised it, and n_suppressed.
+    """
     work = working_folder(spark, work_dir, "alerts")
     return ImpactAlerts(stream_table(spark, data_dir, "accel_readings"), work).catch_up()
 
@@ -164,10 +198,3 @@ def _streamed_windows(
     sound = magnitudes.sound_readings(stream_table(spark, data_dir, "accel_readings"))
     summaries = magnitudes.person_windows(sound, windows)
     return CurrentTable(summaries, ["pid", "window_start"], work).catch_up()
-
-
-def _in_order_of_arrival(
-    spark: SparkSession, data_dir: str, work: Folder
-) -> AbstractContextManager[TableFeed]:
-    readings = read_table(spark, data_dir, "accel_readings")
-    return feed_by(readings, ordered_deliveries(readings, F.col("row_no")), work)

@@ -1,4 +1,9 @@
-"""Planning replays of recorded persons, and running them through the magnitude stream."""
+"""Planning replays of recorded persons, and running them through the magnitude stream.
+
+A replay sends stored readings again as if they were live. Each listed person is a stream, whose
+rows are cut into batches in order of row_no. The streams of a run advance together, so the run
+ends when its shortest stream has no whole batch left, or at its batch limit.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from pyspark.sql import functions as F
 from swayline.folders import empty_working_folder, working_folder
 from swayline.operators import replay
 from swayline.plans.shared_sql import READINGS_SQL
-from swayline.sinks.named_files import write_named_files
+from swayline.sinks.batch_files import write_batch_files
 from swayline.sources.tables import read_table
 from swayline.streaming.person_replay import replay_persons, replay_runs
 
@@ -53,7 +58,10 @@ def two_person_magnitude_job(
 ) -> DataFrame:
     """Replay two persons as CSV streams and merge their magnitudes into one CSV file.
 
-    Batches follow each other at once; ``delay_s=10`` sends them at the pace of a live run.
+    Each person gets a watched folder, and each batch lands there as a complete, headerless CSV
+    file. A checkpointed query appends time, pid and mag to a CSV output. When it has read every
+    batch it is stopped, and its output replaces ``merged/magnitudes/merged.csv``, whose rows are
+    returned. Batches follow each other at once; ``delay_s=10`` is the pace of a live run.
     """
     work = working_folder(spark, work_dir, "two-persons")
     readings = read_table(spark, data_dir, "accel_readings")
@@ -78,7 +86,8 @@ def five_person_magnitude_job(
 ) -> DataFrame:
     """Replay up to 20 batches of five persons and deliver their magnitudes as one CSV file.
 
-    Batches follow each other at once; ``delay_s=5`` sends them at the pace of a live run.
+    This is a short trial of the magnitude stream with more senders. The steps and the columns are
+    those of :func:`two_person_magnitude_job`; ``delay_s=5`` is the pace of a live run.
     """
     work = working_folder(spark, work_dir, "five-persons")
     readings = read_table(spark, data_dir, "accel_readings")
@@ -97,7 +106,12 @@ SELECT time, pid, mag FROM replayed
 def configured_runs_magnitude_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay every requested run into a CSV file of its own, and summarise each stream from it."""
+    """Replay every requested run into a CSV file of its own, and summarise each stream from it.
+
+    All runs share one streaming query, so their number doesn't matter. A run that has nothing to
+    replay is reported and gets an empty file. One row per run_id and pid, counted from
+    ``runs/<run_id>/merged.csv``: n_rows, n_mag, mag_sum and mag_max.
+    """
     work = working_folder(spark, work_dir, "configured-runs")
     merged = replay_runs(*_runs_and_readings(spark, data_dir), work)
     return merged.groupBy("run_id", "pid").agg(
@@ -117,7 +131,11 @@ FROM replayed GROUP BY ALL
 
 
 def stream_setup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watched folder, checkpoint folder and number of readings of every requested stream."""
+    """The watched folder, checkpoint folder and number of readings of every requested stream.
+
+    Nothing is created; a misspelt pid shows up with 0 readings before a run is started. One row per
+    run_id and distinct listed pid: stream_dir, checkpoint_dir and n_rows.
+    """
     return replay.stream_setup(replay.run_streams(*_runs_and_readings(spark, data_dir)))
 
 
@@ -130,7 +148,12 @@ FROM streams
 
 
 def replay_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every run, the whole batches that it replays and the readings that stay behind."""
+    """For every run, the whole batches that it replays and the readings that stay behind.
+
+    One row per run_id: n_streams, batch_size (500 unless requested), batches_max that the shortest
+    stream allows, batches within the requested limit, rows_replayed and rows_left. A run without
+    streams, or with a size or limit below 1, has no batches.
+    """
     runs, readings = _runs_and_readings(spark, data_dir)
     return replay.batch_counts(runs, replay.run_streams(runs, readings))
 
@@ -144,7 +167,11 @@ FROM planned
 
 
 def replay_batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the readings of every run to numbered, timed batches of equal size."""
+    """Assign the readings of every run to numbered, timed batches of equal size.
+
+    One row per run_id and replayed reading: row_no, pid, batch_no and line_no (both from 1), and
+    due_s, the seconds after the run's start at which the batch is sent.
+    """
     runs, readings = _runs_and_readings(spark, data_dir)
     counts = replay.batch_counts(runs, replay.run_streams(runs, readings))
     return replay.assign_batches(runs, readings.select("row_no", "pid"), counts)
@@ -166,15 +193,14 @@ def replay_files_with_tail(
 ) -> DataFrame:
     """Split all readings into ``streams/<pid>/stream/<batch_no>.csv``, short last batches too.
 
-    Returns the table ``manifest``, which has one row for each file written.
+    Unlike a replay, this leaves out no reading that has a pid, so streams can reprocess the whole
+    history from the files. A file appears only when it is complete. One row per file: pid,
+    batch_no, n_rows, first_row_no and last_row_no.
     """
     work = empty_working_folder(spark, work_dir, "batch-files")
     readings = read_table(spark, data_dir, "accel_readings").where(F.col("pid") != "")
-    files = replay.batch_files(replay.cut_into_batches(readings, batch_size))
-    written = write_named_files(files, (work / "streams").uri)
-    manifest = (work / "manifest").path
-    written.write.parquet(manifest)
-    return spark.read.schema(written.schema).parquet(manifest).drop("path")
+    batched = replay.cut_into_batches(readings, batch_size)
+    return write_batch_files(batched, work / "streams", work / "manifest").drop("path")
 
 
 BATCH_FILES_SQL = """

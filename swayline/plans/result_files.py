@@ -18,7 +18,13 @@ from swayline.sources.tables import read_table
 def compact_sink_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge the archived result files of each working folder into one CSV file in ``merged``."""
+    """Merge the archived result files of each working folder into one CSV file in ``merged``.
+
+    A stream leaves a small file per task and trigger, which is slow to read and awkward to hand
+    over. Only ``part-*.csv`` files directly in a working folder count, and they stay untouched.
+    Fields are copied as text, and an older merged file is replaced. Returns the merged rows:
+    work_dir, time_text, pid and mag_text.
+    """
     rows = archived_result_rows(read_table(spark, data_dir, "sink_files"))
     return _compact(rows, working_folder(spark, work_dir, "compaction") / "merged")
 
@@ -29,13 +35,21 @@ RESULT_ROWS_SQL = f"WITH {RESULT_LINES_SQL} SELECT work_dir, time_text, pid, mag
 def compact_result_folders(
     spark: SparkSession, root: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge the ``part-*.csv`` files of each folder in ``root`` into one CSV file in ``merged``."""
+    """Merge the ``part-*.csv`` files of each folder in ``root`` into one CSV file in ``merged``.
+
+    This is :func:`compact_sink_files` for working folders that still lie on the file system.
+    """
     rows = read_result_rows(Folder(spark, root))
     return _compact(rows, working_folder(spark, work_dir, "compaction") / "merged")
 
 
 def sink_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check earlier results per person for repeats, missing values and streams that fell short."""
+    """Check earlier results per person for repeats, missing values and streams that fell short.
+
+    The streams of a run are equally long, so a person with fewer rows than the fullest has lost
+    some. One row per work_dir and pid: n_files, n_rows, n_repeats, n_no_time, n_no_mag and that
+    shortfall.
+    """
     return audit_results(archived_result_rows(read_table(spark, data_dir, "sink_files")))
 
 
@@ -52,7 +66,7 @@ FROM results GROUP BY work_dir, pid
 def _compact(rows: DataFrame, target: Folder) -> DataFrame:
     """Write the rows' fields as they are, replacing older merged files, and read them back."""
     line = csv_line(*(quote(F.col(name)) for name in RESULT_FIELDS.names))
-    folders = merge_groups(rows, "work_dir", line, target, "csv")
+    folders = merge_groups(rows, "work_dir", line, F.col("file_id"), target, "csv")
     reader = target.spark.read.schema(RESULT_FIELDS).options(**READ_OPTIONS)
     merged = read_merged(reader, target, "csv")
     return merged.join(folders, "folder").select("work_dir", *RESULT_FIELDS.names)

@@ -60,7 +60,7 @@ spelled AS (
                     AND isfinite(try_cast(f AS DOUBLE)) THEN try_cast(f AS DOUBLE) END) AS axes
     FROM lines),
 typed AS (
-    SELECT file_id, landed_at, line_no, line, len(fields) AS n_fields,
+    SELECT file_id, folder, landed_at, line_no, line, len(fields) AS n_fields,
            CASE WHEN regexp_full_match(t, '\d{{13}}') THEN make_timestamp(t::BIGINT * 1000)
                 ELSE try_cast(part.clock AS TIMESTAMP) - to_minutes(coalesce(
                     try_cast(part.sign || part.hh AS INT) * 60

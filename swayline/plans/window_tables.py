@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayline.folders import working_folder
 from swayline.operators.updates import WINDOW, flatten_windows, has_window, roll_up
 from swayline.sinks.exports import export_updates, read_exported_updates
+from swayline.sinks.reports import write_report
 from swayline.sinks.tables import KeyedTable
 from swayline.sources.tables import read_table
-from swayline.streaming.feed import feed_by, ordered_deliveries
-
-log = logging.getLogger(__name__)
+from swayline.streaming.feed import ordered_parts
 
 
 def export_result_tables(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Export each named table as one JSON file in the new folder ``export``, and read it back."""
+    """Export each named table as one JSON file in the new folder ``export``, and read it back.
+
+    Each query_name gets a subfolder. Every update is a line, with its window as a nested object. If
+    ``export`` exists, the job fails and changes nothing. Returns update_id, query_name,
+    window_start, window_end and sum_value.
+    """
     target = working_folder(spark, work_dir, "window-export") / "export"
     export_updates(_updates(spark, data_dir), target)
     return read_exported_updates(target)
@@ -35,16 +37,22 @@ FROM window_updates
 def window_table_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
-    """Merge the update logs, in at least ``loads`` loads, into the table ``current_windows``."""
+    """Merge the update logs, in several ``loads``, into the table ``current_windows``.
+
+    A log has a row for each time a window changed; the table has only the last. The highest
+    update_id wins, so loads may come in any order or twice. Updates without both window bounds are
+    rejected and counted in the report. Returns the table: query_name, window_start, window_end,
+    update_id and sum_value.
+    """
     work = working_folder(spark, work_dir, "window-upsert")
     updates = _updates(spark, data_dir).select("query_name", *WINDOW, "update_id", "sum_value")
-    log.info("rejected %d updates without a window", updates.where(~has_window()).count())
+    total, accepted = updates.agg(F.count("*"), F.count_if(has_window())).first()
+    write_report(work, accepted_updates=accepted, rejected_updates=total - accepted)
 
-    accepted = updates.where(has_window())
-    table = KeyedTable(work / "current_windows", accepted.schema, ["query_name", *WINDOW])
-    with feed_by(accepted, ordered_deliveries(updates, F.col("update_id"), loads), work) as feed:
-        for delivery in feed.pending():
-            table.merge(feed.read(delivery), version=["update_id"])
+    table = KeyedTable(work / "current_windows", updates.schema, ["query_name", *WINDOW])
+    load_no = ordered_parts(updates, F.col("update_id"), loads, total)
+    for number in range(max(loads, 1)):
+        table.merge(updates.where(has_window() & (load_no == number)), version=["update_id"])
     table.compact()
     return table.current()
 
@@ -57,7 +65,12 @@ QUALIFY update_id = max(update_id) OVER (PARTITION BY query_name, window_start,
 
 
 def window_table_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the current 30-second sums per query, by hour and by day."""
+    """Total the current 30-second sums per query, by hour and by day.
+
+    Adding up a log would count superseded updates and overlapping windows twice. So only the last
+    update of windows that start on a multiple of 30 seconds counts. One row per query_name, grain
+    (``hour`` or ``day``) and period_start: n_windows and total.
+    """
     return roll_up(_updates(spark, data_dir))
 
 

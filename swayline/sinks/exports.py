@@ -28,7 +28,7 @@ def export_updates(updates: DataFrame, target: Folder) -> None:
     record = F.struct("update_id", "query_name", window.alias("window"), "sum_value")
     line = F.concat(F.to_json(record, {"timestampNTZFormat": TIME_FORMAT}), F.lit("\n"))
     with target.parent.staging() as staged:
-        merge_groups(updates, "query_name", line, staged, "json")
+        merge_groups(updates, "query_name", line, F.shiftright("update_id", 10), staged, "json")
         staged.move_to(target)
 
 
@@ -43,14 +43,15 @@ def read_exported_updates(target: Folder) -> DataFrame:
     )
 
 
-def merge_magnitudes(magnitudes: DataFrame, keys: DataFrame, target: Folder) -> None:
+def merge_magnitudes(output: DataFrame, keys: DataFrame, target: Folder) -> None:
     """Write time, pid and mag as one headerless CSV file for each value of the column in ``keys``.
 
-    A key without rows gets an empty file, so that no older result is left standing.
+    ``output`` is read from a stream's files. A key without rows gets an empty file, so that no
+    older result is left standing.
     """
     (key,) = keys.columns
     line = csv_line(F.col("time"), quote(F.col("pid")), F.col("mag"))
-    merge_groups(magnitudes, key, line, target, "csv", expected=keys)
+    merge_groups(output, key, line, F.col("_metadata.file_name"), target, "csv", expected=keys)
 
 
 def read_merged_magnitudes(target: Folder) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder, pin
+from swayline.folders import Folder, materialize
 from swayline.functions.names import folder_name, parent_folder_name
 from swayline.session import many_small_files
-from swayline.sinks.named_files import save_named_files
+from swayline.sinks.named_files import join_lines, write_pieces
 
-# About a gigabyte of sensor lines: the most that a single task is asked to write.
+# About a gigabyte of sensor lines: the most that a single task is asked to write or read.
 ROWS_PER_FILE = 20_000_000
 
 
@@ -18,6 +18,7 @@ def merge_groups(
     rows: DataFrame,
     key: str,
     line: Column,
+    origin: Column,
     target: Folder,
     suffix: str,
     expected: DataFrame | None = None,
@@ -26,28 +27,28 @@ def merge_groups(
     """Write ``line`` for every row to ``<target>/<key>/merged.<suffix>``, replacing an older file.
 
     A group of more than ``rows_per_file`` rows continues in ``merged-1``, ``merged-2`` and so on,
-    which are written in parallel. Its rows are dealt out by a hash of all their columns, so pass
-    along whatever tells repeated lines apart. The keys in ``expected`` get a file even if they
-    have no rows. Keys are not null. Returns the key, ``n_rows`` and ``folder`` of each group.
+    which are written in parallel. Its rows are dealt out by their ``origin``, such as the small
+    file that they came from. The keys in ``expected`` get a file even if they have no rows. Keys
+    are not null. Returns the key, ``n_rows`` and ``folder`` of each group.
     """
     sizes = rows.select(key, F.lit(1).alias("n_rows"))
     if expected is not None:
         sizes = sizes.unionByName(expected.select(key, F.lit(0).alias("n_rows")))
     sizes = sizes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"))
-    groups = pin(sizes.withColumn("folder", folder_name(F.col(key).cast("string"))))
-
-    part = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("n_rows") / rows_per_file))
-    number = F.when(part > 0, F.concat(F.lit("-"), part.cast("string"))).otherwise("")
-    pieces = rows.join(groups, key).select(
-        F.concat("folder", F.lit("/merged"), number, F.lit(f".{suffix}")).alias("path"),
-        line.alias("text"),
-    )
+    folder = folder_name(F.col(key).cast("string"))
+    groups = materialize(sizes.withColumn("folder", folder))
+
+    dealt = _with_part(rows, key, origin, groups, rows_per_file)
+    number = F.when(F.col("part") > 0, F.format_string("-%d", "part")).otherwise("")
+    path = F.format_string(f"%s/merged%s.{suffix}", folder, number)
+    pieces = join_lines(dealt, [key, "part"], line).select(path.alias("path"), "line_no", "text")
+
     if expected is not None:
         first_file = F.concat("folder", F.lit(f"/merged.{suffix}"))
-        pieces = pieces.unionByName(_empty_pieces(groups, first_file))
+        pieces = pieces.union(_empty_pieces(groups, first_file))
     if target.exists():
-        pieces = pieces.unionByName(_older_continuations(groups, target, suffix))
-    save_named_files(pieces.repartition("path").sortWithinPartitions("path"), target.create().uri)
+        pieces = pieces.union(_older_continuations(groups, target, suffix))
+    write_pieces(pieces, target.create().uri).write.save(format="noop", mode="append")
     return groups
 
 
@@ -59,6 +60,18 @@ def read_merged(reader: DataFrameReader, target: Folder, suffix: str) -> DataFra
     return rows.withColumn("folder", parent_folder_name(F.col("_metadata.file_path")))
 
 
+def _with_part(
+    rows: DataFrame, key: str, origin: Column, groups: DataFrame, rows_per_file: int
+) -> DataFrame:
+    """Add the number of each row's file. Only the oversized groups, which are few, are joined."""
+    n_parts = F.ceil(F.col("n_rows") / rows_per_file).alias("n_parts")
+    oversized = groups.select(key, n_parts).where(F.col("n_parts") > 1)
+    if oversized.isEmpty():
+        return rows.withColumn("part", F.lit(0))
+    sized = rows.withColumn("part", F.hash(origin)).join(materialize(oversized), key, "left")
+    return sized.withColumn("part", F.pmod("part", F.coalesce("n_parts", F.lit(1))))
+
+
 def _older_continuations(groups: DataFrame, target: Folder, suffix: str) -> DataFrame:
     """An empty piece for each continuation file of an older merge, so that it is replaced too."""
     reader = target.spark.read.format("binaryFile")
@@ -70,4 +83,4 @@ def _older_continuations(groups: DataFrame, target: Folder, suffix: str) -> Data
 
 
 def _empty_pieces(rows: DataFrame, path: Column) -> DataFrame:
-    return rows.select(path.alias("path"), F.lit("").alias("text"))
+    return rows.select(path.alias("path"), F.lit(0).alias("line_no"), F.lit(b"").alias("text"))

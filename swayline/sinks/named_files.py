@@ -3,6 +3,9 @@
 Spark's own writers choose file names themselves. Here the tasks write each file under a hidden
 name and rename it when it is complete. So a watching stream never sees half a file, a retried
 task replaces its files with equal ones, and no single process has to visit every file.
+
+Lines are formatted and joined into pieces where they lie. Only the pieces are shuffled, and the
+task that owns a file does no more than copy their bytes.
 """
 
 from __future__ import annotations
@@ -10,8 +13,8 @@ from __future__ import annotations
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,58 +22,98 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_RECEIPTS_PER_BATCH = 1000
-
-
-def write_named_files(pieces: DataFrame, root_uri: str) -> DataFrame:
-    """Write the column ``text`` to the file that the column ``path`` names under ``root_uri``.
-
-    The rows of one file must follow each other within one partition. The result is lazy: the
-    files are written when it is run, and it holds each file's first row, without the text.
+_PIECE_TYPES = {
+    "line_no": "long",
+    "n_rows": "long",
+    "first_id": "long",
+    "last_id": "long",
+    "text": "binary",
+}
+
+
+def join_lines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    line: Column,
+    line_no: str | None = None,
+    row_id: str | None = None,
+) -> DataFrame:
+    """Join the lines of nearby rows with equal keys into pieces of text, without a shuffle.
+
+    With ``line_no``, only lines whose numbers follow each other are joined. A piece has the keys,
+    which are not null, its first ``line_no``, ``n_rows``, the ``row_id`` of its ends as
+    ``first_id`` and ``last_id``, and ``text``. It never spans more than one Arrow batch.
+    """
+    keys, numbered = list(keys), line_no is not None
+    lines = rows.select(
+        *keys,
+        (F.col(line_no) if numbered else F.lit(0)).cast("long").alias("line_no"),
+        (F.col(row_id) if row_id else F.lit(0)).cast("long").alias("row_id"),
+        line.cast("binary").alias("text"),
+    )
+    schema = StructType([lines.schema[key] for key in keys])
+    for name, data_type in _PIECE_TYPES.items():
+        schema.add(name, data_type)
+    return lines.mapInArrow(lambda batches: (_join(b, keys, numbered) for b in batches), schema)
+
+
+def write_pieces(pieces: DataFrame, root_uri: str) -> DataFrame:
+    """Write each piece to the file that its column ``path`` names under ``root_uri``.
+
+    A file holds its pieces in order of ``line_no``, and takes the place of an older one. The result
+    is lazy: the files are written when it is run, and it holds the pieces without their text.
     """
     scheme, rest = root_uri.split(":", 1)
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-    pieces = pieces.withColumn("text", F.coalesce("text", F.lit("")))
-    return pieces.mapInArrow(lambda batches: _write(batches, uri), pieces.drop("text").schema)
-
-
-def save_named_files(pieces: DataFrame, root_uri: str) -> None:
-    """Run :func:`write_named_files` at once, and keep no receipts."""
-    receipts = write_named_files(pieces.select("path", "text"), root_uri)
-    receipts.write.format("noop").mode("append").save()
+    by_file = pieces.repartition("path").sortWithinPartitions("path", "line_no")
+    return by_file.mapInArrow(lambda batches: _write(batches, uri), pieces.drop("text").schema)
+
+
+def _join(lines: pa.RecordBatch, keys: list[str], numbered: bool) -> pa.RecordBatch:
+    if numbered:
+        is_break = np.diff(lines["line_no"].to_numpy()) != 1
+    else:
+        lines = lines.sort_by([(key, "ascending") for key in keys])
+        is_break = np.zeros(len(lines) - 1, dtype=bool)
+    for key in keys:
+        is_break |= pc.not_equal(lines[key][1:], lines[key][:-1]).to_numpy(zero_copy_only=False)
+
+    bounds = np.concatenate([[0], np.flatnonzero(is_break) + 1, [len(lines)]])
+    heads = lines.take(bounds[:-1])
+    grouped = pa.LargeListArray.from_arrays(bounds, lines["text"])
+    return pa.record_batch(
+        {
+            **{name: heads[name] for name in (*keys, "line_no")},
+            "n_rows": np.diff(bounds),
+            "first_id": heads["row_id"],
+            "last_id": lines["row_id"].take(bounds[1:] - 1),
+            "text": pc.binary_join(grouped, pa.scalar(b"", lines["text"].type)),
+        }
+    )
 
 
 def _write(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     fs, root = FileSystem.from_uri(uri)
     receipts = []
-    for path, runs in groupby(_runs(batches), key=itemgetter(0)):
-        slices = map(itemgetter(1), runs)
-        first = next(slices)
-        _write_file(fs, _inside(root, path), chain([first], slices))
-        receipts.append(first.drop_columns(["text"]).take([0]))
-        if len(receipts) == _RECEIPTS_PER_BATCH:
-            yield pa.concat_batches(receipts)
-            receipts = []
-    if receipts:
-        yield pa.concat_batches(receipts)
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches wherever the path changes."""
-    for batch in batches:
-        paths = pc.run_end_encode(batch["path"])
-        start = 0
-        for path, end in zip(paths.values.to_pylist(), paths.run_ends.to_pylist()):
-            yield path, batch.slice(start, end - start)
-            start = end
+
+    def pieces() -> Iterator[tuple[str, pa.Scalar]]:
+        for batch in batches:
+            # A copy, because a view would keep the text of the whole batch in memory.
+            receipts.append(batch.drop_columns("text").take(np.arange(len(batch))))
+            yield from zip(batch["path"].to_pylist(), batch["text"])
+
+    for path, of_file in groupby(pieces(), key=itemgetter(0)):
+        _write_file(fs, _inside(root, path), (text.as_buffer() for _, text in of_file))
+    yield from receipts
 
 
 def _inside(root: str, path: str) -> str:
@@ -79,19 +122,11 @@ def _inside(root: str, path: str) -> str:
     return f"{root}/{path}"
 
 
-def _write_file(fs: FileSystem, target: str, slices: Iterable[pa.RecordBatch]) -> None:
+def _write_file(fs: FileSystem, target: str, texts: Iterable[pa.Buffer]) -> None:
     folder = posixpath.dirname(target)
     fs.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(draft, compression=None) as out:
-        for rows in slices:
-            out.write(_joined_bytes(rows["text"]))
+        for text in texts:
+            out.write(text)
     fs.move(draft, target)
-
-
-def _joined_bytes(texts: pa.Array) -> pa.Buffer:
-    """Arrow stores strings back to back, so joining them is a slice of their buffer."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, dtype=np.int64)
-    return data[int(bounds[texts.offset]) : int(bounds[texts.offset + len(texts)])]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swayline.folders import Folder, pin
+from swayline.folders import Folder, materialize
 from swayline.functions.clock import from_epoch_millis
 from swayline.functions.sensor import AXES
 from swayline.operators.lines import is_complete, rejection_reason, sensor_lines, split_lines
@@ -28,8 +28,7 @@ class ReadingsTable(KeyedTable):
         """Start from the last sound raw row of each key. Returns the number of unsound rows."""
         last = (F.max_by(name, "row_no").alias(name) for name in (*AXES, "row_no"))
         rows = readings.where(is_sound()).groupBy("pid", "time_ms").agg(*last)
-        no_line = {name: F.lit(None).cast(self.schema[name].dataType) for name in _LINE_ORIGIN}
-        self.replace(rows.withColumns({"time": from_epoch_millis("time_ms"), **no_line}))
+        self.replace(rows.withColumn("time", from_epoch_millis("time_ms")).to(self.schema))
         return readings.where(~is_sound()).count()
 
     def merge_files(self, files: DataFrame) -> int:
@@ -37,7 +36,7 @@ class ReadingsTable(KeyedTable):
 
         Returns the number of incomplete lines, which are left out.
         """
-        lines = pin(sensor_lines(files).select(*self.keys, *AXES, *_LINE_ORIGIN))
+        lines = materialize(sensor_lines(files).select(*self.keys, *AXES, *_LINE_ORIGIN))
         self.merge(lines.where(is_complete()), version=_LINE_ORIGIN)
         return lines.where(~is_complete()).count()
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from swayline.folders import Folder, pin
+from swayline.folders import Folder, materialize
 from swayline.session import many_small_files
 
 LOAD = "load"
@@ -97,15 +97,19 @@ class KeyedTable(LoadLog):
         nulls lowest. A column that ``rows`` lacks keeps its stored value. Keys are not null.
         """
         values = [name for name in rows.columns if name not in (*self.keys, *version)]
+        lacking = [name for name in self.schema.names if name not in rows.columns]
         best = F.max(F.struct(*version, *values)).alias("best")
-        new = pin(rows.groupBy(*self.keys).agg(best).select(*self.keys, "best.*"))
+        new = rows.groupBy(*self.keys).agg(best).select(*self.keys, "best.*")
+        if self.is_new():
+            self.replace(new.to(self.schema))
+            return
+
+        new = materialize(new)
         # Narrowing the table first spares it a shuffle whenever the new keys are few.
         old = self.current().join(new.select(*self.keys), self.keys, "left_semi")
-        both = new.join(old.select(*self.keys, F.struct("*").alias("old")), self.keys, "left")
-        old_version = F.struct(*(f"old.{name}" for name in version))
-        wins = F.col("old").isNull() | (F.struct(*version) > old_version)
-        kept = (f"old.{name}" for name in self.schema.names if name not in rows.columns)
-        self.upsert(both.where(wins).select(*rows.columns, *kept))
+        old = old.select(*self.keys, *lacking, F.struct(*version).alias("old_version"))
+        wins = F.col("old_version").isNull() | (F.struct(*version) > F.col("old_version"))
+        self.upsert(new.join(old, self.keys, "left").where(wins))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swayline.functions.clock import from_instant
 
-_POLL_S = 0.05
+_POLL_S = 0.1
 
 
 def live_counter(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
@@ -19,8 +21,10 @@ def live_counter(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 
 def await_counter(query: StreamingQuery, seconds: float) -> None:
     """Wait until the query has processed that many seconds of its live counter, or is stopped."""
-    while _seconds_processed(query) < seconds and not query.awaitTermination(_POLL_S):
-        continue
+    while query.isActive and _seconds_processed(query) < seconds:
+        time.sleep(_POLL_S)
+    if failure := query.exception():
+        raise failure
 
 
 def _seconds_processed(query: StreamingQuery) -> int:

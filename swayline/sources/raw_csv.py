@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayline.functions.clock import from_epoch_millis
-from swayline.functions.csv_text import READ_OPTIONS, text_columns
+from swayline.functions.csv_text import QUOTING, READ_OPTIONS, text_columns
 from swayline.functions.sensor import AXES, finite_or_null
 
 RAW_FIELDS = text_columns("row_no", "time", "pid", *AXES)
@@ -18,7 +18,7 @@ def read_raw_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = Fals
     The task that opens a file checks its header, and fails unless it names these columns in this
     order. Large files are split among tasks, unless their fields may hold ``quoted_line_breaks``.
     """
-    options = READ_OPTIONS if quoted_line_breaks else {"escape": READ_OPTIONS["escape"]}
+    options = READ_OPTIONS if quoted_line_breaks else QUOTING
     text = spark.read.options(**options).csv(path, RAW_FIELDS, header=True, enforceSchema=False)
     return text.select(
         F.col("row_no").try_cast("bigint").alias("row_no"),

@@ -19,7 +19,7 @@ def archived_result_rows(files: DataFrame) -> DataFrame:
     path = F.col("rel_path")
     is_result = path.startswith("part-") & path.endswith(".csv") & ~path.contains("/")
     lines = split_lines(files.where(is_result).select("file_id", "work_dir", "body"))
-    return with_fields(lines, RESULT_FIELDS).drop("line")
+    return with_fields(lines, RESULT_FIELDS).drop("line", "n_fields")
 
 
 def read_result_rows(root: Folder) -> DataFrame:
@@ -29,4 +29,4 @@ def read_result_rows(root: Folder) -> DataFrame:
     lines = root.spark.read.text(f"{root}/*/part-*.csv", lineSep="\n").select(
         path.alias("file_id"), work_dir.alias("work_dir"), F.col("value").alias("line")
     )
-    return with_fields(clean_lines(lines), RESULT_FIELDS).drop("line")
+    return with_fields(clean_lines(lines), RESULT_FIELDS).drop("line", "n_fields")

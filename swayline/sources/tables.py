@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from swayline.folders import Folder
 from swayline.operators.magnitudes import sound_readings
+from swayline.operators.skew import spread
 from swayline.session import cores
 
 SCHEMAS = {
@@ -40,9 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sound_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings that have a person, a time and finite axes, with their magnitude."""
     return sound_readings(read_table(spark, data_dir, "accel_readings"))
 
 
+def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of sensor files, shared among all cores: parsing costs more than moving them."""
+    return spread(read_table(spark, data_dir, "landed_files"), "file_id")
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read any table with the columns and types that its files have."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swayline.folders import Folder
+from swayline.folders import Folder, materialize
 from swayline.functions.clock import from_epoch_millis
 from swayline.operators.magnitudes import sound_readings
 from swayline.operators.throttle import IMPACT_G, QUIET_MS, impact_instants, throttle
@@ -23,8 +23,8 @@ class ImpactAlerts(AppendedUpdates):
     """Raises an alert when a magnitude reaches ``threshold_g``, once per quiet period and person.
 
     A late impact can displace alerts that were already raised. So each trigger logs its impacts,
-    works out the alerts of the persons concerned from the log, and writes what has changed: new
-    alerts, revised counts, and withdrawals, which have ``stands`` false.
+    works out the alerts anew from where its earliest impact takes effect for each person, and
+    writes what has changed: new alerts, revised counts, and withdrawals (``stands`` is false).
     """
 
     def __init__(
@@ -51,16 +51,30 @@ class ImpactAlerts(AppendedUpdates):
 
     def _land(self, rows: DataFrame, batch_id: int) -> None:
         self.impacts.append_trigger(impact_instants(rows), batch_id)
-        persons = self.impacts.trigger(batch_id).select("pid").distinct()
-        history = self.impacts.history().join(persons, "pid", "left_semi")
-        due = throttle(impact_instants(history), self.quiet_ms)
-        raised = self._standing().join(persons, "pid", "left_semi")
-        super()._land(_changes(raised, due), batch_id)
+        fresh = self.impacts.trigger(batch_id)
+        if self.table.is_new():
+            changes = throttle(fresh, self.quiet_ms).withColumn("stands", F.lit(True))
+        else:
+            changes = self._revisions(fresh)
+        super()._land(changes, batch_id)
+
+    def _revisions(self, fresh: DataFrame) -> DataFrame:
+        """Alerts whose quiet period ended before a person's earliest new impact are settled."""
+        time_ms, since_ms = F.col("time_ms"), F.col("since_ms")
+        unsettled = self._standing().join(_earliest(fresh), "pid")
+        unsettled = unsettled.where(time_ms > since_ms - self.quiet_ms)
+        restart = _earliest(fresh.unionByName(unsettled, allowMissingColumns=True))
+        recent = self.impacts.history().join(restart, "pid").where(time_ms >= since_ms)
+        return _changes(unsettled, throttle(impact_instants(recent), self.quiet_ms))
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("pid").agg(F.min("time_ms").alias("since_ms")))
 
 
 def _changes(raised: DataFrame, due: DataFrame) -> DataFrame:
     old = raised.select("row_no", F.struct(*_ALERT).alias("old"))
     new = due.select("row_no", F.struct(*_ALERT).alias("new"))
     changed = old.join(new, "row_no", "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    stands = F.col("new").isNotNull().alias("stands")
-    return changed.select(F.coalesce("new", "old").alias("alert"), stands).select("alert.*", "stands")
+    alert, stands = F.coalesce("new", "old"), F.col("new").isNotNull()
+    return changed.withColumn("alert", alert).select("alert.*", stands.alias("stands"))

@@ -1,55 +1,96 @@
 """Recognising repeats across triggers, however many copies there are and however late they come.
 
-Spark's ``dropDuplicates`` sends all copies of a row to one task. An aggregate folds them before
-the shuffle, so these streams aggregate, and pass on a key only in the trigger that first saw it.
+Without a watermark, Spark's ``dropDuplicates`` holds every key in its state for ever, sends all
+copies of a row to one task, and keeps whichever copy it meets first. These streams hold no state.
+They look repeats up in their own output, and read only the part of it that the trigger overlaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
-from swayline.functions.clock import from_epoch_millis
-from swayline.functions.sensor import magnitude
+from swayline.functions.clock import time_literal, to_epoch_micros
+from swayline.operators.magnitudes import with_magnitude
 from swayline.operators.updates import WINDOW
 from swayline.operators.windows import TUMBLING, Windows, sum_ticks
 from swayline.sinks.tables import LoadLog
 from swayline.streaming.outputs import AppendedUpdates
 
+# A trigger that touches more calendar months than this is compared with the whole output.
+_MAX_SPANS = 24
 
-def first_arrivals(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[Column] = ()
-) -> DataFrame:
-    """For update mode: each key once, with ``values`` aggregated over its first trigger."""
-    # In a stream the current time is the trigger's own, and stays the same if it runs again.
-    stamped = rows.withColumn("_trigger", F.current_timestamp())
-    is_new = (F.min("_trigger") == F.max("_trigger")).alias("_is_new")
-    return stamped.groupBy(*keys).agg(is_new, *values).where("_is_new").drop("_is_new")
 
+class FirstArrivals(AppendedUpdates):
+    """Appends one row per key, in the trigger that first brings the key.
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
+    ``time`` is one of the ``keys``; rows without it are dropped, while in the other keys null
+    equals null. Within a trigger, the row with the lowest ``arrival`` gives the other columns.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        folder: Folder,
+        arrival: str | None = None,
+    ):
+        super().__init__(rows.where(F.col(time).isNotNull()), folder)
+        self.keys = list(keys)
+        self.time = time
+        others = (name for name in rows.columns if name not in keys)
+        self._values = [F.min_by(name, arrival).alias(name) for name in others]
+
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        candidates = rows.withColumn("_new", F.lit(True))
+        if not self.table.is_new():
+            known = self.table.history().where(_overlaps(rows, self.time))
+            known = known.select(*self.keys, F.lit(False).alias("_new"))
+            candidates = candidates.unionByName(known, allowMissingColumns=True)
+        firsts = candidates.groupBy(*self.keys).agg(F.every("_new").alias("_new"), *self._values)
+        super()._land(firsts.where("_new"), batch_id)
+
+
+def distinct_readings(readings: DataFrame, folder: Folder) -> FirstArrivals:
     """The first reading to arrive for each person and time, with its magnitude."""
-    known = readings.where(F.col("pid").isNotNull() & F.col("time_ms").isNotNull())
-    first = [F.min("row_no").alias("row_no"), F.min_by("mag", "row_no").alias("mag")]
-    kept = first_arrivals(known.withColumn("mag", magnitude()), ["pid", "time_ms"], first)
-    return kept.select("pid", from_epoch_millis("time_ms").alias("time"), "row_no", "mag")
+    known = with_magnitude(readings).where(F.col("pid").isNotNull())
+    rows = known.select("pid", "time", "row_no", "mag")
+    return FirstArrivals(rows, ["pid", "time"], "time", folder, arrival="row_no")
 
 
-class DistinctTickSums(AppendedUpdates):
+class DistinctTickSums(FirstArrivals):
     """Window sums in which a tick counts once. Each trigger logs what its new ticks add."""
 
     def __init__(self, ticks: DataFrame, folder: Folder, windows: Windows = TUMBLING):
-        timed = ticks.where(F.col("ts").isNotNull())
-        additions = LoadLog(folder / "table", sum_ticks(ticks, windows).schema)
-        super().__init__(first_arrivals(timed, ["source_id", "ts", "tick_value"]), folder, additions)
+        keys = ["source_id", "ts", "tick_value"]
+        super().__init__(ticks.select(*keys), keys, "ts", folder)
         self.windows = windows
+        self.additions = LoadLog(folder / "additions", sum_ticks(ticks, windows).schema)
 
     def read(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n_ticks", "sum_value"))
-        return self.table.history().groupBy(*WINDOW).agg(*totals)
+        return self.additions.history().groupBy(*WINDOW).agg(*totals)
 
     def _land(self, rows: DataFrame, batch_id: int) -> None:
-        super()._land(sum_ticks(rows, self.windows), batch_id)
+        super()._land(rows, batch_id)
+        fresh = self.table.trigger(batch_id)
+        self.additions.append_trigger(sum_ticks(fresh, self.windows), batch_id)
+
+
+def _overlaps(rows: DataFrame, time: str) -> Column:
+    """A condition, fit for Parquet's statistics, that holds for every time that the rows have.
+
+    It has one span per calendar month, so that a stray unset clock doesn't widen it by decades.
+    """
+    extent = to_epoch_micros(F.min(time)), to_epoch_micros(F.max(time))
+    months = rows.groupBy(F.trunc(F.to_date(time), "month")).agg(*extent).take(_MAX_SPANS + 1)
+    if len(months) > _MAX_SPANS:
+        return F.lit(True)
+    spans = (F.col(time).between(time_literal(low), time_literal(high)) for _, low, high in months)
+    return reduce(or_, spans, F.lit(False))

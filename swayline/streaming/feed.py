@@ -18,10 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder
-from swayline.functions.names import folder_name
-from swayline.operators.skew import spread
 from swayline.session import cores
-from swayline.sinks.named_files import save_named_files
 from swayline.streaming.control import TIME_LIMIT_S, Pace, finished_offset
 from swayline.streaming.outputs import Output
 
@@ -30,7 +27,10 @@ PER_DELIVERY = Pace(0, idle_triggers=False)
 ROWS_PER_CORE = 5_000_000
 
 _DELIVERY = "delivery"
-_POLL_S = 0.01
+_POLL_S = 0.02
+# Small row groups let several tasks share a staged file, which may be all that a trigger has.
+_STAGED_PARQUET = {"parquet.block.row.count.limit": 250_000}
+_SAMPLE_ROWS_PER_PART = 2000
 
 
 class Feed:
@@ -87,10 +87,6 @@ class TableFeed(Feed):
         reader = self.inbox.spark.readStream.schema(self.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.inbox.path)
 
-    def read(self, delivery: str) -> DataFrame:
-        """A pending delivery as a batch, for jobs that take their input load by load."""
-        return self.staged.spark.read.schema(self.schema).parquet((self.staged / delivery).path)
-
     def flush(self, *queries: StreamingQuery) -> None:
         """Run a last trigger without rows, which closes the windows the watermark has passed."""
         nothing = self.inbox.spark.read.schema(self.schema).parquet()
@@ -103,41 +99,49 @@ def feed_by(rows: DataFrame, delivery: Column, work: Folder) -> Iterator[TableFe
     """Stage rows under their whole-number ``delivery``. The copy goes when the block ends."""
     with work.staging() as folder:
         feed = TableFeed(folder, rows.schema)
-        rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(feed.staged.path)
+        writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
+        writer.options(**_STAGED_PARQUET).parquet(feed.staged.path)
         yield feed
 
 
 @contextmanager
 def feed_files(files: DataFrame, delivery: Column, work: Folder) -> Iterator[Feed]:
-    """Stage archived sensor files, byte for byte, as ``<folder>/<file_no>.<file_id>.csv``.
+    """Stage the ``body`` of archived CSV files as text again. The copy goes when the block ends.
 
-    The id keeps a file that was sent twice apart from its first arrival.
+    Each task packs its share of a delivery into one file, line for line. A stream lists, logs and
+    opens every file, which for small uploads takes several times as long as parsing them.
     """
-    path = F.format_string(
-        f"{_DELIVERY}=%d/%s/%d.%d.csv", delivery, folder_name(F.col("folder")), "file_no", "file_id"
-    )
+    # Behind a blank line, a byte order mark stays part of the text wherever its body lands.
+    text = F.concat(F.lit("\n"), "body")
     with work.staging() as folder:
         feed = Feed(folder)
-        pieces = spread(files, "file_id").select(path.alias("path"), F.col("body").alias("text"))
-        save_named_files(pieces, feed.staged.uri)
+        writer = files.select(text, delivery.alias(_DELIVERY)).write.partitionBy(_DELIVERY)
+        writer.text(feed.staged.path)
         yield feed
 
 
-def fed_file_id() -> Column:
-    """The ``file_id`` within a ``file_name`` that :func:`feed_files` has given."""
-    return F.split_part("file_name", F.lit("."), F.lit(2)).cast("bigint").alias("file_id")
-
-
 def ordered_deliveries(
     rows: DataFrame, order: Column, at_least: int = 2, rows_per_core: int = ROWS_PER_CORE
 ) -> Column:
     """Number deliveries of about equal size so that a later one never holds a lower ``order``.
 
-    Their number grows with the table, which bounds the size of a trigger. Nulls come first.
+    Their number grows with the table, which bounds the size of a trigger.
+    """
+    total = rows.count()
+    count = max(at_least, math.ceil(total / (rows_per_core * cores(rows.sparkSession))))
+    return ordered_parts(rows, order, count, total)
+
+
+def ordered_parts(rows: DataFrame, order: Column, count: int, total: int) -> Column:
+    """Number each of the ``total`` rows with one of ``count`` ranges of ``order``, nulls first.
+
+    As in Spark's range partitioning, a sample decides where the ranges meet, and nothing else.
     """
-    count = max(at_least, math.ceil(rows.count() / (rows_per_core * cores(rows.sparkSession))))
-    shares = [place / count for place in range(1, count)] or [1.0]
-    cuts = rows.agg(F.percentile_approx(order, shares, 20 * count)).first()[0]
+    if count < 2 or not total:
+        return F.lit(0)
+    sample = rows.sample(min(_SAMPLE_ROWS_PER_PART * count / total, 1.0), seed=0)
+    shares = [place / count for place in range(1, count)]
+    cuts = sample.agg(F.percentile_approx(order, shares, 20 * count)).first()[0]
     return _place_among(order, sorted(set(cuts or [])), 0)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -78,11 +79,12 @@ class HealthMonitor:
         with many_small_files(spark):
             files = reduce(DataFrame.unionByName, map(_files, self.streams))
         waiting = ~F.col("done")
+        waiting_bytes = F.when(waiting, F.col("length")).otherwise(0)
         counts = (
             files.groupBy("stream", "path")
             .agg(F.max("done").alias("done"), F.max("length").alias("length"))
             .groupBy("stream")
-            .agg(F.count_if("done"), F.count_if(waiting), F.sum(waiting.cast("int") * F.col("length")))
+            .agg(F.count_if("done"), F.count_if(waiting), F.sum(waiting_bytes))
         )
         backlogs = {name: numbers for name, *numbers in counts.collect()}
         found = [self._assess(s, *backlogs.get(s.name, (0, 0, 0))) for s in self.streams]
@@ -91,10 +93,11 @@ class HealthMonitor:
         self.table.append(spark.createDataFrame(rows, self.table.schema))
         return found
 
-    def watch(self, every_s: float) -> None:
-        """Check at intervals until no stream is active any more."""
-        while any(health.active for health in self.check()):
-            time.sleep(every_s)
+    def watch(self, every_s: float, for_s: float = math.inf) -> None:
+        """Check at intervals until ``for_s`` seconds are over or no stream is active any more."""
+        deadline = time.monotonic() + for_s
+        while any(health.active for health in self.check()) and time.monotonic() < deadline:
+            time.sleep(max(min(every_s, deadline - time.monotonic()), 0))
 
     def read(self) -> DataFrame:
         return self.table.history().select(*self.table.schema.names)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swayline.folders import Folder
 from swayline.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
-from swayline.session import many_small_files
 from swayline.sinks.tables import LOAD, LOAD_NUMBER_SQL, KeyedTable, LoadLog
 from swayline.streaming.control import CATCH_UP, TIME_LIMIT_S, Pace, start
 
@@ -52,12 +51,11 @@ class Output(ABC):
     @contextmanager
     def running(self, pace: Pace) -> Iterator[StreamingQuery]:
         """Run the query during the block, and stop it however the block ends."""
-        with many_small_files(self.spark):
-            query = self.start(pace)
-            try:
-                yield query
-            finally:
-                query.stop()
+        query = self.start(pace)
+        try:
+            yield query
+        finally:
+            query.stop()
 
     def catch_up(self, time_limit_s: float = TIME_LIMIT_S) -> DataFrame:
         """Process the input that has arrived since the last run, stop, and read the output."""
@@ -111,14 +109,31 @@ class AppendedUpdates(Output):
 
 
 class CurrentTable(AppendedUpdates):
-    """A streaming aggregate whose changed rows are upserted into a table at each trigger."""
+    """A streaming aggregate whose changed rows are upserted into a table at each trigger.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], folder: Folder, **options):
+    The table is compacted after every ``compact_every`` triggers, so that reading it doesn't get
+    slower the longer the stream runs.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        folder: Folder,
+        compact_every: int = 500,
+        **options,
+    ):
         super().__init__(rows, folder, KeyedTable(folder / "table", rows.schema, keys), **options)
+        self.compact_every = compact_every
 
     def read(self) -> DataFrame:
         return self.table.current()
 
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        super()._land(rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.table.compact()
+
 
 class NamedUpdates(AppendedUpdates):
     """A log of updates that SQL can query by name, while its query runs and after it has stopped.

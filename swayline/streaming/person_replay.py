@@ -10,15 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder
+from swayline.folders import Folder, store
 from swayline.operators import replay
 from swayline.operators.magnitudes import with_magnitude
+from swayline.session import cores, many_small_files
+from swayline.sinks.batch_files import stream_folder, write_batch_files
 from swayline.sinks.exports import merge_magnitudes, read_merged_magnitudes
-from swayline.sinks.named_files import save_named_files
+from swayline.sinks.reports import write_report
 from swayline.sources.tables import stream_parquet
 from swayline.streaming import control
 from swayline.streaming.outputs import AppendedFiles
-from swayline.streaming.sensors import magnitude_csv
+from swayline.streaming.sensors import FILES_PER_CORE, magnitude_csv
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +46,28 @@ def replay_persons(
     batches = min(sizes.values(), default=0) // batch_size
     if max_batches is not None:
         batches = max(min(batches, max_batches), 0)
-    log.info("replaying %d batches of %d readings in %d streams", batches, batch_size, len(sizes))
+    batched = replay.cut_into_batches(chosen, batch_size, batches)
 
     attempt = _new_attempt(work)
     watched = (attempt / "streams").create()
     for folder in sizes:
         (watched / folder).create()
-    files = replay.batch_files(replay.cut_into_batches(chosen, batch_size, batches))
-    output = magnitude_csv(watched, attempt)
-    with output.running(control.AS_FILES_ARRIVE) as query:
+    output = magnitude_csv(watched, attempt, FILES_PER_CORE * cores(spark))
+    with many_small_files(spark), output.running(control.AS_FILES_ARRIVE) as query:
         control.report_active(spark)
-        _deliver(files, watched, list(sizes), batches, delay_s)
+        if delay_s:
+            with attempt.staging() as waiting:
+                write_batch_files(batched, waiting, attempt / "manifest")
+                _release_in_turn(waiting, watched, list(sizes), batches, delay_s)
+        else:
+            write_batch_files(batched, watched, attempt / "manifest")
         control.drain(query)
 
     result = F.lit("magnitudes").alias("result")
-    merge_magnitudes(_traced(output, result), spark.range(1).select(result), work / "merged")
+    merge_magnitudes(
+        output.read().select("*", result), spark.range(1).select(result), work / "merged"
+    )
+    write_report(work, folder=attempt.path, streams=len(sizes), batches=batches)
     return read_merged_magnitudes(work / "merged" / "magnitudes").drop("folder")
 
 
@@ -72,23 +81,25 @@ def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame
     spark = work.spark
     attempt = _new_attempt(work)
     plan = attempt / "plan"
-    counts = replay.batch_counts(runs, replay.run_streams(runs, readings))
-    counts.write.parquet(plan.path)
-    counts = spark.read.schema(counts.schema).parquet(plan.path)
-    if idle := counts.where(F.col("batches") == 0).count():
+    counts = store(replay.batch_counts(runs, replay.run_streams(runs, readings)), plan)
+    idle = counts.where(F.col("batches") == 0).count()
+    write_report(work, plan=plan.path, runs_without_batches=idle)
+    if idle:
         log.warning("%d runs replay nothing; they have 0 batches in %s", idle, plan)
 
     with attempt.staging() as staged:
         inbox = (staged / "inbox").path
-        replayed = replay.assign_batches(runs, readings, counts).select("run_id", *readings.columns)
+        replayed = replay.assign_batches(runs, readings, counts)
+        replayed = replayed.select("run_id", *readings.drop("row_no").columns)
         replayed.write.parquet(inbox)
         rows = with_magnitude(stream_parquet(spark, inbox, replayed.schema))
-        output = AppendedFiles(rows.select("run_id", "time", "pid", "mag"), attempt)
-        output.catch_up()
+        output = AppendedFiles(rows.select("run_id", "time", "pid", "mag"), attempt).catch_up()
 
-    merge_magnitudes(_traced(output), runs.select("run_id"), work / "runs")
+    has_older_runs = (work / "runs").exists()
+    merge_magnitudes(output, counts.select("run_id"), work / "runs")
     merged = read_merged_magnitudes(work / "runs")
-    return merged.select(F.col("folder").cast("bigint").alias("run_id"), "time", "pid", "mag")
+    merged = merged.select(F.col("folder").cast("bigint").alias("run_id"), "time", "pid", "mag")
+    return merged.join(counts, "run_id", "left_semi") if has_older_runs else merged
 
 
 def _new_attempt(work: Folder) -> Folder:
@@ -100,25 +111,15 @@ def _stream_sizes(chosen: DataFrame, pids: Sequence[str]) -> dict[str, int]:
     listed = F.explode(F.lit(list(pids)).cast("array<string>")).alias("pid")
     none_yet = chosen.sparkSession.range(1, numPartitions=1).select(listed, F.lit(0).alias("n"))
     sizes = none_yet.union(chosen.select("pid", F.lit(1))).groupBy("pid").agg(F.sum("n").alias("n"))
-    return dict(sizes.select(replay.stream_folder(F.col("pid")), "n").collect())
+    return dict(sizes.select(stream_folder(F.col("pid")), "n").collect())
 
 
-def _deliver(
-    files: DataFrame, watched: Folder, folders: Sequence[str], batches: int, delay_s: float
+def _release_in_turn(
+    waiting: Folder, watched: Folder, folders: Sequence[str], batches: int, delay_s: float
 ) -> None:
-    """Without a delay, tasks write straight into the watched folders; else files wait aside."""
-    if not delay_s:
-        save_named_files(files, watched.uri)
-        return
-    with watched.parent.staging() as staged:
-        save_named_files(files, staged.uri)
-        began = time.monotonic()
-        for batch_no in range(1, batches + 1):
-            time.sleep(max(began + (batch_no - 1) * delay_s - time.monotonic(), 0))
-            for name in (f"{folder}/{batch_no}.csv" for folder in folders):
-                (staged / name).move_to(watched / name)
-
-
-def _traced(output: AppendedFiles, *more) -> DataFrame:
-    """Output rows with their file, which lets a large merge deal out even identical rows."""
-    return output.read().select("*", F.col("_metadata.file_name").alias("origin"), *more)
+    """Every ``delay_s`` seconds, move each stream's next batch file into its watched folder."""
+    began = time.monotonic()
+    for batch_no in range(1, batches + 1):
+        time.sleep(max(began + (batch_no - 1) * delay_s - time.monotonic(), 0))
+        for name in (f"{folder}/{batch_no}.csv" for folder in folders):
+            (waiting / name).move_to(watched / name)

@@ -15,6 +15,8 @@ from swayline.sources.sensor_files import stream_sensor_text
 from swayline.streaming.outputs import AppendedFiles, CurrentTable
 
 PERSON_BUCKETS = 32
+# About a million lines of typical uploads: one core's share of a trigger.
+FILES_PER_CORE = 10_000
 
 
 def line_magnitudes(watched: Folder, files_per_trigger: int | None = None) -> DataFrame:
