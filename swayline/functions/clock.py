@@ -49,6 +49,6 @@ def seconds(amount: int) -> Column:
 
 
 def floor_div(number: Column, divisor: Column | int) -> Column:
-    """Whole-number division that rounds down, also below zero and beyond 2**53."""
+    """Python's ``//`` for whole numbers: exact below zero and beyond 2**53 too."""
     divisor = F.lit(divisor)
     return F.call_function("div", number, divisor) - (number % divisor < 0).cast("bigint")

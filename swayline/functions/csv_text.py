@@ -6,6 +6,9 @@ Spaces are kept. Empty and missing fields are null. Lines end with LF or CRLF.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,6 +26,8 @@ WRITE_OPTIONS = {
 # A quoted field may hold a line break, so each file is read by a single task.
 READ_OPTIONS = {**QUOTING, "multiLine": "true", "lineSep": "\n"}
 
+# Readers drop a byte order mark at the start of a file, unless it stands inside quotes.
+_SPECIAL = (",", '"', "\n", "\r", "\ufeff")
 # The quantifiers are possessive, so that a line of any length is matched without backtracking.
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 
@@ -57,9 +62,9 @@ def field_value(field: Column) -> Column:
 
 def quote(text: Column) -> Column:
     """Enclose free text in quotes where the dialect requires it."""
-    special = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
     mark = F.lit('"')
-    return F.when(special, F.concat(mark, F.replace(text, mark, F.lit('""')), mark)).otherwise(text)
+    quoted = F.concat(mark, F.replace(text, mark, F.lit('""')), mark)
+    return F.when(reduce(or_, map(text.contains, _SPECIAL)), quoted).otherwise(text)
 
 
 def csv_line(*fields: Column) -> Column:

@@ -67,7 +67,8 @@ def _medians(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Find the middle from running counts of the distinct magnitudes."""
     # The bits of a double that isn't negative, read as a whole number, sort as the double does.
     bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), "mag").cast("bigint")
-    values = materialize(rows.groupBy(*_KEYS, "mag").agg(F.count("*").alias("n")).withColumn("bits", bits))
+    counts = rows.groupBy(*_KEYS, "mag").agg(F.count("*").alias("n"))
+    values = materialize(counts.withColumn("bits", bits))
     ranked = with_preceding(values, _KEYS, "bits", "n", SUM, "below").fillna({"below": 0})
     below, total = F.col("below"), F.col("n_readings")
     touches_middle = (2 * below <= total) & (2 * (below + F.col("n")) >= total)

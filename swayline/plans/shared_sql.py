@@ -40,8 +40,9 @@ pieces AS (
     FROM files),
 lines AS (
     SELECT *, list_transform(
-        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
+        lambda f: nullif(CASE WHEN f LIKE '"%'
+            THEN replace(regexp_replace(f, '^"((?:[^"]|"")*)"?$', '\1'), '""', '"') ELSE f END, '')
     ) AS fields
     FROM pieces WHERE trim(line, ' ') <> '')
 """

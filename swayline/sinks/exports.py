@@ -55,5 +55,6 @@ def merge_magnitudes(output: DataFrame, keys: DataFrame, target: Folder) -> None
 
 
 def read_merged_magnitudes(target: Folder) -> DataFrame:
+    """Replayed readings always have a pid, so an empty field is the empty pid and not null."""
     reader = target.spark.read.schema(MAGNITUDE_SCHEMA).options(**READ_OPTIONS)
-    return read_merged(reader, target, "csv")
+    return read_merged(reader, target, "csv").fillna({"pid": ""})

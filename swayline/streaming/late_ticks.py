@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
@@ -28,15 +28,14 @@ class LatenessLog(AppendedUpdates):
         self.assess = assess
         self.delay_us = delay_s * MICROS_PER_S
         self.clock = folder / "clock"
+        self._newest_us = to_epoch_micros(F.max("ts"))
 
     def _land(self, rows: DataFrame, batch_id: int) -> None:
         settled = self._newest_after(batch_id - 2)
         cutoff = None if settled is None else settled - self.delay_us
-        seen = Observation()
-        ticks = rows.observe(seen, to_epoch_micros(F.max("ts")).alias("newest"))
-        super()._land(self.assess(ticks, cutoff), batch_id)
+        super()._land(self.assess(rows, cutoff), batch_id)
 
-        times = (seen.get["newest"], self._newest_after(batch_id - 1))
+        times = (rows.agg(self._newest_us).first()[0], self._newest_after(batch_id - 1))
         newest = max((time for time in times if time is not None), default="")
         self.clock.write_note(str(batch_id), str(newest))
 
