@@ -69,13 +69,13 @@ class Folder:
             raise OSError(f"could not move {self} to {target}")
 
     def write_note(self, name: str, text: str) -> None:
-        """Store one short line of text, whole or not at all. A note is never rewritten."""
+        """Store a short text, whole or not at all. A note is never rewritten."""
         if (self / name).exists():
             return
         draft = self / f".{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(draft._hadoop_path)
         try:
-            stream.write(f"{text}\n".encode("ascii"))
+            stream.write(f"{text}\n".encode())
         finally:
             stream.close()
         draft.move_to(self / name)
@@ -83,7 +83,7 @@ class Folder:
     def read_note(self, name: str) -> str:
         stream = self._fs.open((self / name)._hadoop_path)
         try:
-            return stream.readLine()
+            return stream.readAllBytes().decode().strip()
         finally:
             stream.close()
 
@@ -96,6 +96,15 @@ class Folder:
         finally:
             self._fs.delete(staged._hadoop_path, True)
 
+    @contextmanager
+    def publishing(self) -> Iterator[Folder]:
+        """A draft that becomes this folder if the block succeeds. An existing folder is refused."""
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+        with self.parent.staging() as draft:
+            yield draft
+            draft.move_to(self)
+
 
 def scratch(spark: SparkSession, purpose: str) -> Folder:
     """Make a new folder under the shared checkpoint folder; it goes when the application ends."""
@@ -118,8 +127,9 @@ def empty_working_folder(spark: SparkSession, work_dir: str | None, purpose: str
 
 
 def store(rows: DataFrame, target: Folder) -> DataFrame:
-    """Write rows as a new Parquet table, and read them from there."""
-    rows.write.parquet(target.path)
+    """Write rows as a new Parquet table, which appears only when complete, and read them back."""
+    with target.publishing() as draft:
+        rows.write.parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
@@ -129,7 +139,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that outlives executors. It also tells Spark the rows' true size,
     so a join broadcasts them only if they are small, and can otherwise split its skewed keys.
     """
-    return store(rows, scratch(rows.sparkSession, "materialized") / "rows")
+    target = scratch(rows.sparkSession, "materialized") / "rows"
+    rows.write.parquet(target.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
 def _shared_root(spark: SparkSession) -> Folder:

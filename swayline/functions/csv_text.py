@@ -23,8 +23,8 @@ WRITE_OPTIONS = {
     "emptyValue": "",
     "timestampNTZFormat": TIME_FORMAT,
 }
-# A quoted field may hold a line break, so each file is read by a single task.
-READ_OPTIONS = {**QUOTING, "multiLine": "true", "lineSep": "\n"}
+# A reader adds ``multiLine`` only if a field may hold an LF: it keeps tasks from sharing a file.
+READ_OPTIONS = {**QUOTING, "lineSep": "\n"}
 
 # Readers drop a byte order mark at the start of a file, unless it stands inside quotes.
 _SPECIAL = (",", '"', "\n", "\r", "\ufeff")

@@ -13,6 +13,8 @@ from swayline.session import cores
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 100_000
 
+_SAMPLE_ROWS_PER_PART = 2000
+
 
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT, also: Column | None = None
@@ -26,16 +28,41 @@ def split_crowded(
     keys = list(keys)
     too_many = F.count("*") > limit
     verdict = (too_many if also is None else too_many | also).alias("_crowded")
-    crowded = rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys)
+    crowded = materialize(rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys))
     if crowded.isEmpty():
         return rows, None
-    crowded = materialize(crowded)
     return rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """The number of tasks that read rows which come straight from files."""
+    return rows.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame, unique_id: str) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large scans stay as they are."""
     wanted = cores(rows.sparkSession)
-    if rows.rdd.getNumPartitions() * 2 > wanted:
-        return rows
-    return rows.repartition(wanted, unique_id)
+    return rows if scan_tasks(rows) >= wanted else rows.repartition(wanted, unique_id)
+
+
+def ordered_parts(rows: DataFrame, order: Column, count: int, total: int) -> Column:
+    """Number each of the ``total`` rows with one of ``count`` even ranges of ``order``.
+
+    Nulls come first. As in Spark's range partitioning, a sample decides where the ranges meet,
+    and nothing else.
+    """
+    if count < 2 or not total:
+        return F.lit(0)
+    sample = rows.sample(min(_SAMPLE_ROWS_PER_PART * count / total, 1.0), seed=0)
+    shares = [place / count for place in range(1, count)]
+    cuts = sample.agg(F.percentile_approx(order, shares, 20 * count)).first()[0]
+    return _place_among(order, sorted(set(cuts or [])), 0)
+
+
+def _place_among(value: Column, cuts: Sequence[int], first: int) -> Column:
+    """The number of cuts below the value, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    above = _place_among(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(_place_among(value, cuts[:middle], first))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import working_folder
+from swayline.folders import store, working_folder
+from swayline.functions.clock import from_epoch_millis
+from swayline.functions.sensor import AXES
 from swayline.operators.profile import first_rows, keys_by_appearance, profile_columns, rows_of_keys
-from swayline.sinks.tables import KeyedTable
 from swayline.sources.raw_csv import read_raw_csv
 from swayline.sources.tables import read_as_stored, read_table
 
@@ -18,28 +19,29 @@ def intake_raw_csv(
     spark: SparkSession,
     csv_path: str,
     work_dir: str | None = None,
+    number_rows: bool = False,
     quoted_line_breaks: bool = False,
 ) -> DataFrame:
-    """Load raw CSV files into the table ``readings``; show its profile, first rows and persons.
+    """Load raw CSV files as the table ``accel_readings``; show its profile, first rows and persons.
 
     Every file starts with the header ``row_no,time,pid,x,y,z``, and the load fails on any other.
-    Time is given in epoch milliseconds. An empty pid and an axis that isn't a finite number become
-    null, and no row is left out. The text is parsed once, and the reports come from the table. The
-    full list of persons is stored as the table ``persons``.
+    With ``number_rows`` the header has no row_no, and rows are numbered in file order. Time is
+    given in epoch milliseconds. An empty pid and an axis that isn't a finite number become null,
+    and no row is left out.
+
+    The text is parsed once, and the reports come from the table. ``work_dir`` also gets the full
+    list of ``persons``, and can then be the ``data_dir`` of other jobs. Returns row_no, time, pid,
+    x, y and z.
     """
     work = working_folder(spark, work_dir, "intake")
-    typed = read_raw_csv(spark, csv_path, quoted_line_breaks)
-    table = KeyedTable(work / "readings", typed.schema, ["row_no"])
-    table.replace(typed)
-    readings = table.current()
-
-    listed = keys_by_appearance(readings, "pid", "row_no")
-    persons = KeyedTable(work / "persons", listed.schema, ["pid"])
-    persons.replace(listed)
+    raw = read_raw_csv(spark, csv_path, number_rows, quoted_line_breaks)
+    time = from_epoch_millis("time_ms").alias("time")
+    readings = store(raw, work / "accel_readings.parquet").select("row_no", time, "pid", *AXES)
+    persons = store(keys_by_appearance(readings, "pid", "row_no"), work / "persons.parquet")
 
     profile_columns(readings).show(truncate=False)
     first_rows(readings, "row_no").show(truncate=False)
-    persons.current().orderBy("appearance_no").show(_PIDS_SHOWN, truncate=False)
+    persons.orderBy("appearance_no").show(_PIDS_SHOWN, truncate=False)
     return readings
 
 

@@ -50,7 +50,8 @@ def folder_magnitude_stream(
     the output's time, pid and mag.
     """
     work = empty_working_folder(spark, work_dir, "folder-stream")
-    with feed_files(read_landed_files(spark, data_dir), _waves(spark, data_dir, 1), work) as feed:
+    files = read_table(spark, data_dir, "landed_files")
+    with feed_files(files, _waves(files, at_least=1), work) as feed:
         return feed.run(magnitude_csv(feed.inbox, work))
 
 
@@ -67,7 +68,8 @@ def magnitude_stream_restart(
     counted from the output: n_rows, n_timed, n_mag and mag_sum.
     """
     work = empty_working_folder(spark, work_dir, "restarted-stream")
-    with feed_by(read_landed_files(spark, data_dir), _waves(spark, data_dir), work) as feed:
+    files = read_table(spark, data_dir, "landed_files")
+    with feed_by(files, _waves(files), work) as feed:
         rows = sensor_lines(feed.stream()).withColumn("mag", magnitude())
         output = AppendedFiles(rows.select("time", "pid", "mag", "file_id"), work)
         for landed_meanwhile in feed.halves():
@@ -101,7 +103,8 @@ def landed_window_magnitude(
     window_start: n_readings, mag_sum and mag_max.
     """
     work = empty_working_folder(spark, work_dir, "landed-windows")
-    with feed_files(read_landed_files(spark, data_dir), _waves(spark, data_dir), work) as feed:
+    files = read_table(spark, data_dir, "landed_files")
+    with feed_files(files, _waves(files), work) as feed:
         output = LandedWindows(feed.inbox, work)
         windows = feed.run(output)
     write_report(work, lines_left_out=output.lines_left_out())
@@ -125,8 +128,8 @@ def stream_health_monitor(
     gives a row per stream: status, rates, trigger duration, backlog, and two warning flags.
     """
     work = empty_working_folder(spark, work_dir, "watched-streams")
-    files = read_landed_files(spark, data_dir)
-    waves, share = _waves(spark, data_dir), F.pmod(F.hash("folder"), F.lit(streams))
+    files = read_table(spark, data_dir, "landed_files")
+    waves, share = _waves(files), F.pmod(F.hash("folder"), F.lit(streams))
     with ExitStack() as stack:
         feeds, watched = [], []
         for number in range(streams):
@@ -208,7 +211,6 @@ FROM stored FULL JOIN landed USING (pid, time)
 """
 
 
-def _waves(spark: SparkSession, data_dir: str, at_least: int = 2) -> Column:
+def _waves(files: DataFrame, at_least: int = 2) -> Column:
     """The number of the wave in which an archived file lands again, in order of arrival."""
-    files = read_table(spark, data_dir, "landed_files")
     return ordered_deliveries(files, to_epoch_micros(F.col("landed_at")), at_least, FILES_PER_CORE)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayline.folders import working_folder
+from swayline.operators.skew import ordered_parts
 from swayline.operators.updates import WINDOW, flatten_windows, has_window, roll_up
 from swayline.sinks.exports import export_updates, read_exported_updates
 from swayline.sinks.reports import write_report
 from swayline.sinks.tables import KeyedTable
 from swayline.sources.tables import read_table
-from swayline.streaming.feed import ordered_parts
 
 
 def export_result_tables(
@@ -49,7 +49,7 @@ def window_table_upsert(
     total, accepted = updates.agg(F.count("*"), F.count_if(has_window())).first()
     write_report(work, accepted_updates=accepted, rejected_updates=total - accepted)
 
-    table = KeyedTable(work / "current_windows", updates.schema, ["query_name", *WINDOW])
+    table = KeyedTable(work / "current_windows", updates.schema, [*WINDOW, "query_name"])
     load_no = ordered_parts(updates, F.col("update_id"), loads, total)
     for number in range(max(loads, 1)):
         table.merge(updates.where(has_window() & (load_no == number)), version=["update_id"])

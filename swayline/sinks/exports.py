@@ -22,14 +22,11 @@ def export_updates(updates: DataFrame, target: Folder) -> None:
     ``updates`` has update_id, query_name, window_start, window_end and sum_value. The folder
     appears only when the export is complete; if it exists, nothing is written.
     """
-    if target.exists():
-        raise FileExistsError(f"{target} already exists")
     window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
     record = F.struct("update_id", "query_name", window.alias("window"), "sum_value")
     line = F.concat(F.to_json(record, {"timestampNTZFormat": TIME_FORMAT}), F.lit("\n"))
-    with target.parent.staging() as staged:
-        merge_groups(updates, "query_name", line, F.shiftright("update_id", 10), staged, "json")
-        staged.move_to(target)
+    with target.publishing() as draft:
+        merge_groups(updates, "query_name", line, F.shiftright("update_id", 10), draft, "json")
 
 
 def read_exported_updates(target: Folder) -> DataFrame:
@@ -54,7 +51,7 @@ def merge_magnitudes(output: DataFrame, keys: DataFrame, target: Folder) -> None
     merge_groups(output, key, line, F.col("_metadata.file_name"), target, "csv", expected=keys)
 
 
-def read_merged_magnitudes(target: Folder) -> DataFrame:
+def read_merged_magnitudes(target: Folder, pids_have_line_breaks: bool = False) -> DataFrame:
     """Replayed readings always have a pid, so an empty field is the empty pid and not null."""
-    reader = target.spark.read.schema(MAGNITUDE_SCHEMA).options(**READ_OPTIONS)
-    return read_merged(reader, target, "csv").fillna({"pid": ""})
+    reader = target.spark.read.options(**READ_OPTIONS, multiLine=pids_have_line_breaks)
+    return read_merged(reader.schema(MAGNITUDE_SCHEMA), target, "csv").fillna({"pid": ""})

@@ -22,7 +22,8 @@ class ReadingsTable(KeyedTable):
 
     def __init__(self, folder: Folder):
         origin = "row_no bigint, landed_at timestamp_ntz, file_id bigint, line_no int"
-        super().__init__(folder, StructType.fromDDL(f"{_READING}, {origin}"), ["pid", "time"])
+        # Time leads because it tells rows apart soonest, which makes the sorts of a merge cheap.
+        super().__init__(folder, StructType.fromDDL(f"{_READING}, {origin}"), ["time", "pid"])
 
     def load_raw(self, readings: DataFrame) -> int:
         """Start from the last sound raw row of each key. Returns the number of unsound rows."""
@@ -47,7 +48,7 @@ class ReadingsTable(KeyedTable):
             .when(F.col("row_no").isNull(), "inserted")
             .otherwise("updated")
         )
-        return self.current().select(*self.keys, *AXES, action.alias("action"))
+        return self.current().select("pid", "time", *AXES, action.alias("action"))
 
 
 class ValidatedLines:

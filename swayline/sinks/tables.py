@@ -1,14 +1,14 @@
 """Parquet tables that change in whole loads, so that a retried write is harmless.
 
 A load is a partition folder, ``load=<number>-<label>``. It is written aside and then renamed into
-place; a load whose label is already there is discarded. Nothing is overwritten, so a failure at
+place, and a trigger whose load is already there adds none. Nothing is overwritten, so a failure at
 any moment leaves the table readable, and a reader is never disturbed by the table's one writer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -29,51 +29,54 @@ class LoadLog:
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
-        self._labels: set[str] | None = None
-        self._next_number = 0
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows as a new load, unless the table already has a load with this label."""
-        self._commit(rows, label or "rows", once=label is not None)
+    def append(self, rows: DataFrame) -> None:
+        self._commit(rows, "rows")
 
     def append_trigger(self, rows: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` sink. A trigger that runs again leaves the table unchanged."""
-        self.append(rows, f"trigger-{batch_id}")
+        if f"trigger-{batch_id}" in self._numbers:
+            # A trigger has to be evaluated all the same, or Spark would not commit its state.
+            rows.write.save(format="noop", mode="append")
+        else:
+            self._commit(rows, f"trigger-{batch_id}")
 
     def is_new(self) -> bool:
-        return not self.folder.names()
+        """Whether the table's writer has yet to add its first load."""
+        return not self._numbers
+
+    def trigger(self, batch_id: int) -> DataFrame:
+        """For the table's writer: the rows that one trigger has added."""
+        label = f"trigger-{batch_id}"
+        return self._read([_load_name(self._numbers[label], label)])
 
     def history(self) -> DataFrame:
         """The rows of all loads, with a column ``load`` that sorts in the order of writing."""
-        return self._read(self.folder.names())
+        return self._read_paths([self.folder.path] if self.folder.exists() else [])
 
-    def trigger(self, batch_id: int) -> DataFrame:
-        """The rows that one trigger has added."""
-        return self._read([n for n in self.folder.names() if n.endswith(f"-trigger-{batch_id}")])
+    @cached_property
+    def _numbers(self) -> dict[str, int]:
+        """The number of the last load with each label. The writer lists the folder only once."""
+        return {label: number for number, label in map(_number_and_label, self.folder.names())}
+
+    def _commit(self, rows: DataFrame, label: str) -> None:
+        number = max(self._numbers.values(), default=-1) + 1
+        with self.folder.staging() as draft:
+            rows.select(*self.schema.names).write.parquet(draft.path)
+            draft.move_to(self.folder / _load_name(number, label))
+        self._numbers[label] = number
 
     def _read(self, loads: Sequence[str]) -> DataFrame:
+        return self._read_paths([(self.folder / load).path for load in loads])
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(LOAD, StringType())])
         reader = self.folder.spark.read.schema(schema)
-        if not loads:
+        if not paths:
             return reader.parquet()
-        paths = [(self.folder / load).path for load in loads]
         with many_small_files(self.folder.spark):
             return reader.option("basePath", self.folder.path).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, label: str, once: bool) -> None:
-        if self._labels is None:
-            loads = [_number_and_label(name) for name in self.folder.names()]
-            self._labels = {known for _, known in loads}
-            self._next_number = loads[-1][0] + 1 if loads else 0
-        with self.folder.staging() as staged:
-            # Rows are computed even for a known label: a trigger must run to commit its state.
-            rows.select(*self.schema.names).write.parquet(staged.path)
-            if once and label in self._labels:
-                return
-            staged.move_to(self.folder / f"{LOAD}={self._next_number:010d}-{label}")
-        self._labels.add(label)
-        self._next_number += 1
-
 
 class KeyedTable(LoadLog):
     """A table with one current row per key: a row replaces those of earlier loads.
@@ -86,9 +89,9 @@ class KeyedTable(LoadLog):
         super().__init__(folder, schema)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace known ones. ``rows`` has at most one row per key."""
-        self.append(rows, label)
+        self.append(rows)
 
     def merge(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Upsert the highest version of each key, unless the stored row's version is as high.
@@ -113,7 +116,7 @@ class KeyedTable(LoadLog):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, _SNAPSHOT, once=False)
+        self._commit(rows, _SNAPSHOT)
 
     def compact(self) -> None:
         self.replace(self.current())
@@ -143,6 +146,10 @@ class KeyedTable(LoadLog):
         return rows.select(*self.schema.names)
 
 
+def _load_name(number: int, label: str) -> str:
+    return f"{LOAD}={number:010d}-{label}"
+
+
 def _number_and_label(load: str) -> tuple[int, str]:
     number, label = load.removeprefix(f"{LOAD}=").split("-", 1)
     return int(number), label

@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swayline.functions.clock import from_epoch_millis
+from swayline.folders import materialize
 from swayline.functions.csv_text import QUOTING, READ_OPTIONS, text_columns
 from swayline.functions.sensor import AXES, finite_or_null
 
-RAW_FIELDS = text_columns("row_no", "time", "pid", *AXES)
+_FIELDS = ("time", "pid", *AXES)
+# Spark's monotonically increasing ids count the rows of a task in their lowest 33 bits.
+_ROWS_PER_TASK = 1 << 33
 
 
-def read_raw_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
-    """Read row_no, time (epoch milliseconds), pid, x, y and z as typed columns.
+def read_raw_csv(
+    spark: SparkSession, path: str, number_rows: bool = False, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """Read the header ``row_no,time,pid,x,y,z`` as the typed columns of the raw table.
 
-    The task that opens a file checks its header, and fails unless it names these columns in this
-    order. Large files are split among tasks, unless their fields may hold ``quoted_line_breaks``.
+    With ``number_rows`` the files have no row_no, and rows get one that rises with the file's name
+    and their place in it. The task that opens a file checks its header, and fails unless it names
+    these columns in this order. Large files are split among tasks, unless their fields may hold
+    ``quoted_line_breaks``.
     """
-    options = READ_OPTIONS if quoted_line_breaks else QUOTING
-    text = spark.read.options(**options).csv(path, RAW_FIELDS, header=True, enforceSchema=False)
+    fields = text_columns(*_FIELDS) if number_rows else text_columns("row_no", *_FIELDS)
+    options = {**READ_OPTIONS, "multiLine": True} if quoted_line_breaks else QUOTING
+    text = spark.read.options(**options).csv(path, fields, header=True, enforceSchema=False)
+    if number_rows:
+        text = _in_file_order(text)
     return text.select(
         F.col("row_no").try_cast("bigint").alias("row_no"),
-        from_epoch_millis(F.col("time").try_cast("bigint")).alias("time"),
+        F.col("time").try_cast("bigint").alias("time_ms"),
         F.nullif(F.col("pid"), F.lit("")).alias("pid"),
         *(finite_or_null(F.col(axis).try_cast("double")).alias(axis) for axis in AXES),
     )
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Add row_no, with gaps. Only the files' splits are sorted, one row for each."""
+    split = ["file_path", "file_block_start"]
+    place = (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place")
+    placed = materialize(rows.select("*", *(f"_metadata.{name}" for name in split), place))
+    earlier_splits = F.row_number().over(Window.orderBy(*split)) - 1
+    splits = placed.select(*split).distinct().withColumn("start", earlier_splits * _ROWS_PER_TASK)
+    numbered = placed.join(materialize(splits), split)
+    return numbered.select((F.col("start") + F.col("place")).alias("row_no"), *rows.columns)

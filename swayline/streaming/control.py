@@ -66,14 +66,17 @@ def start(
     name: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query, or resume it from its checkpoint. Spark refuses a name that is in use."""
+    """Start a query, or resume it from its checkpoint. Spark refuses a name that is in use.
+
+    A stream pays for every state partition in every trigger, and triggers are sized by the core.
+    So unless told otherwise it gets one partition per core, whatever batch jobs use.
+    """
     spark = checkpoint.spark
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores(spark)}
-    if checkpoint.uri.startswith("file:"):
-        defaults.update(_MOUNTED_DEFAULTS)
-    required = {f"{_STREAMING}.noDataMicroBatches.enabled": pace.idle_triggers}
-    if state_partitions is not None:
-        required["spark.sql.shuffle.partitions"] = state_partitions
+    defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.uri.startswith("file:") else {})
+    required = {
+        f"{_STREAMING}.noDataMicroBatches.enabled": pace.idle_triggers,
+        "spark.sql.shuffle.partitions": state_partitions or cores(spark),
+    }
 
     if pace.interval_s is None:
         writer = writer.trigger(availableNow=True)

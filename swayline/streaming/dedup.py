@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
-from swayline.functions.clock import time_literal, to_epoch_micros
+from swayline.functions.clock import MICROS_PER_S, floor_div, to_epoch_micros
 from swayline.operators.magnitudes import with_magnitude
 from swayline.operators.updates import WINDOW
 from swayline.operators.windows import TUMBLING, Windows, sum_ticks
 from swayline.sinks.tables import LoadLog
 from swayline.streaming.outputs import AppendedUpdates
 
-# A trigger that touches more calendar months than this is compared with the whole output.
+# Spark skips row groups by the statistics of a whole number, but not by those of a zoneless time.
+_MINUTE = "epoch_minute"
+_MINUTES_PER_MONTH = 30 * 24 * 60
+# A trigger that touches more months than this is compared with the whole output.
 _MAX_SPANS = 24
 
 
@@ -41,16 +44,19 @@ class FirstArrivals(AppendedUpdates):
         folder: Folder,
         arrival: str | None = None,
     ):
-        super().__init__(rows.where(F.col(time).isNotNull()), folder)
-        self.keys = list(keys)
-        self.time = time
+        minute = floor_div(to_epoch_micros(F.col(time)), 60 * MICROS_PER_S)
+        super().__init__(rows.where(F.col(time).isNotNull()).withColumn(_MINUTE, minute), folder)
+        self.keys = [*keys, _MINUTE]
         others = (name for name in rows.columns if name not in keys)
         self._values = [F.min_by(name, arrival).alias(name) for name in others]
 
+    def read(self) -> DataFrame:
+        return super().read().drop(_MINUTE)
+
     def _land(self, rows: DataFrame, batch_id: int) -> None:
         candidates = rows.withColumn("_new", F.lit(True))
         if not self.table.is_new():
-            known = self.table.history().where(_overlaps(rows, self.time))
+            known = self.table.history().where(_overlaps(rows))
             known = known.select(*self.keys, F.lit(False).alias("_new"))
             candidates = candidates.unionByName(known, allowMissingColumns=True)
         firsts = candidates.groupBy(*self.keys).agg(F.every("_new").alias("_new"), *self._values)
@@ -83,14 +89,14 @@ class DistinctTickSums(FirstArrivals):
         self.additions.append_trigger(sum_ticks(fresh, self.windows), batch_id)
 
 
-def _overlaps(rows: DataFrame, time: str) -> Column:
-    """A condition, fit for Parquet's statistics, that holds for every time that the rows have.
+def _overlaps(rows: DataFrame) -> Column:
+    """A condition, fit for Parquet's statistics, that holds for every minute that the rows have.
 
-    It has one span per calendar month, so that a stray unset clock doesn't widen it by decades.
+    It has one span per month, so that a stray unset clock doesn't widen it by decades.
     """
-    extent = to_epoch_micros(F.min(time)), to_epoch_micros(F.max(time))
-    months = rows.groupBy(F.trunc(F.to_date(time), "month")).agg(*extent).take(_MAX_SPANS + 1)
-    if len(months) > _MAX_SPANS:
+    minute = F.col(_MINUTE)
+    months = rows.groupBy(floor_div(minute, _MINUTES_PER_MONTH)).agg(F.min(minute), F.max(minute))
+    spans = months.take(_MAX_SPANS + 1)
+    if len(spans) > _MAX_SPANS:
         return F.lit(True)
-    spans = (F.col(time).between(time_literal(low), time_literal(high)) for _, low, high in months)
-    return reduce(or_, spans, F.lit(False))
+    return reduce(or_, (minute.between(low, high) for _, low, high in spans), F.lit(False))

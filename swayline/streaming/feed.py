@@ -12,12 +12,13 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder
+from swayline.operators.skew import ordered_parts, scan_tasks
 from swayline.session import cores
 from swayline.streaming.control import TIME_LIMIT_S, Pace, finished_offset
 from swayline.streaming.outputs import Output
@@ -25,12 +26,12 @@ from swayline.streaming.outputs import Output
 # Idle triggers would move the watermark between two deliveries.
 PER_DELIVERY = Pace(0, idle_triggers=False)
 ROWS_PER_CORE = 5_000_000
+MAX_UNGROUPED_TASKS = 256
 
 _DELIVERY = "delivery"
 _POLL_S = 0.02
 # Small row groups let several tasks share a staged file, which may be all that a trigger has.
-_STAGED_PARQUET = {"parquet.block.row.count.limit": 250_000}
-_SAMPLE_ROWS_PER_PART = 2000
+_STAGED_PARQUET = {"parquet.block.row.count.limit": 250_000, "parquet.block.size": 4 << 20}
 
 
 class Feed:
@@ -99,8 +100,7 @@ def feed_by(rows: DataFrame, delivery: Column, work: Folder) -> Iterator[TableFe
     """Stage rows under their whole-number ``delivery``. The copy goes when the block ends."""
     with work.staging() as folder:
         feed = TableFeed(folder, rows.schema)
-        writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
-        writer.options(**_STAGED_PARQUET).parquet(feed.staged.path)
+        _delivery_writer(rows, delivery, "*").options(**_STAGED_PARQUET).parquet(feed.staged.path)
         yield feed
 
 
@@ -115,8 +115,7 @@ def feed_files(files: DataFrame, delivery: Column, work: Folder) -> Iterator[Fee
     text = F.concat(F.lit("\n"), "body")
     with work.staging() as folder:
         feed = Feed(folder)
-        writer = files.select(text, delivery.alias(_DELIVERY)).write.partitionBy(_DELIVERY)
-        writer.text(feed.staged.path)
+        _delivery_writer(files, delivery, text).text(feed.staged.path)
         yield feed
 
 
@@ -132,26 +131,15 @@ def ordered_deliveries(
     return ordered_parts(rows, order, count, total)
 
 
-def ordered_parts(rows: DataFrame, order: Column, count: int, total: int) -> Column:
-    """Number each of the ``total`` rows with one of ``count`` ranges of ``order``, nulls first.
+def _delivery_writer(rows: DataFrame, delivery: Column, *columns: Column | str) -> DataFrameWriter:
+    """Each task writes a file per delivery, so the rows of very many tasks are regrouped first.
 
-    As in Spark's range partitioning, a sample decides where the ranges meet, and nothing else.
+    Rebalancing splits a large delivery over as many tasks as its size calls for.
     """
-    if count < 2 or not total:
-        return F.lit(0)
-    sample = rows.sample(min(_SAMPLE_ROWS_PER_PART * count / total, 1.0), seed=0)
-    shares = [place / count for place in range(1, count)]
-    cuts = sample.agg(F.percentile_approx(order, shares, 20 * count)).first()[0]
-    return _place_among(order, sorted(set(cuts or [])), 0)
-
-
-def _place_among(value: Column, cuts: Sequence[int], first: int) -> Column:
-    """The number of cuts below the value, by binary search."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    above = _place_among(value, cuts[middle + 1 :], first + middle + 1)
-    return F.when(value > cuts[middle], above).otherwise(_place_among(value, cuts[:middle], first))
+    numbered = rows.select(*columns, delivery.alias(_DELIVERY))
+    if scan_tasks(rows) > MAX_UNGROUPED_TASKS:
+        numbered = numbered.hint("rebalance", _DELIVERY)
+    return numbered.write.partitionBy(_DELIVERY)
 
 
 def _await_offset(query: StreamingQuery, offset: int, deadline: float) -> None:

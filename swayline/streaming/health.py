@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import time
@@ -19,7 +20,6 @@ from pyspark.sql.types import StructType
 from swayline.folders import Folder
 from swayline.session import many_small_files
 from swayline.sinks.tables import LoadLog
-from swayline.streaming.control import finished_offset
 
 log = logging.getLogger(__name__)
 
@@ -136,8 +136,9 @@ def _files(stream: WatchedStream) -> DataFrame:
     spark = stream.inbox.spark
     landed = spark.read.load(stream.inbox.path, "binaryFile", recursiveFileLookup=True)
     files = landed.select(_bare("_metadata.file_path"), "length", F.lit(False).alias("done"))
-    offset = finished_offset(stream.query)
-    if offset >= 0:
+    if commits := (stream.checkpoint / "commits").names():
+        offsets = (stream.checkpoint / "offsets").read_note(max(commits, key=int))
+        offset = json.loads(offsets.splitlines()[-1])["logOffset"]
         source_log = (stream.checkpoint / "sources" / "0").path
         reader = spark.read.schema("path string, batchId bigint").option("ignoreMissingFiles", True)
         taken = reader.json(source_log).where(F.col("batchId") <= offset)

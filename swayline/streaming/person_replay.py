@@ -40,6 +40,8 @@ def replay_persons(
     """
     if batch_size < 1:
         raise ValueError("a batch holds at least one reading")
+    if any(not pid or "\n" in pid for pid in pids):
+        raise ValueError("a sensor line can't carry an empty pid or one with a line break")
     spark = work.spark
     chosen = readings.where(F.col("pid").isin(list(pids)))
     sizes = _stream_sizes(chosen, pids)
@@ -95,9 +97,11 @@ def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame
         rows = with_magnitude(stream_parquet(spark, inbox, replayed.schema))
         output = AppendedFiles(rows.select("run_id", "time", "pid", "mag"), attempt).catch_up()
 
+    # The files of runs that are no longer requested stay, but are not part of the result.
     has_older_runs = (work / "runs").exists()
     merge_magnitudes(output, counts.select("run_id"), work / "runs")
-    merged = read_merged_magnitudes(work / "runs")
+    with_line_breaks = runs.where(F.array_join("pids", "").contains("\n"))
+    merged = read_merged_magnitudes(work / "runs", not with_line_breaks.isEmpty())
     merged = merged.select(F.col("folder").cast("bigint").alias("run_id"), "time", "pid", "mag")
     return merged.join(counts, "run_id", "left_semi") if has_older_runs else merged
 

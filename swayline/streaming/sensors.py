@@ -11,6 +11,7 @@ from swayline.functions.sensor import magnitude
 from swayline.operators.lines import is_complete, type_sensor_text
 from swayline.operators.magnitudes import person_windows, with_magnitude
 from swayline.operators.windows import TUMBLING, Windows
+from swayline.session import cores
 from swayline.sources.sensor_files import stream_sensor_text
 from swayline.streaming.outputs import AppendedFiles, CurrentTable
 
@@ -40,15 +41,19 @@ def magnitude_csv(
 class PersonFanout(AppendedFiles):
     """All persons' magnitudes in one output, each person within a single subfolder.
 
-    Persons share a fixed number of subfolders, chosen by a hash of the pid. So the number of
-    files doesn't grow with the number of persons, and rows are written without a shuffle.
+    Persons share a fixed number of subfolders, chosen by a hash of the pid, so the number of files
+    doesn't grow with the number of persons. On a small cluster every task writes to every
+    subfolder, without a shuffle. On a large one that would give too many files, so each task takes
+    a range of persons; row_no splits a person who has more rows than one task should.
     """
 
     def __init__(self, readings: DataFrame, folder: Folder, buckets: int = PERSON_BUCKETS):
         self.buckets = buckets
         rows = with_magnitude(readings).withColumn("pid", F.nullif(F.col("pid"), F.lit("")))
-        rows = rows.select("time", "pid", "mag", self._bucket(F.col("pid")).alias("pid_bucket"))
-        super().__init__(rows, folder, partition_by=["pid_bucket"])
+        rows = rows.select("row_no", "time", "pid", "mag", self._bucket("pid").alias("pid_bucket"))
+        if cores(folder.spark) > buckets:
+            rows = rows.repartitionByRange("pid_bucket", "pid", "row_no")
+        super().__init__(rows.drop("row_no"), folder, partition_by=["pid_bucket"])
 
     def read_person(self, pid: str | None) -> DataFrame:
         """One person's rows, read from their subfolder only. None stands for rows without a pid."""
@@ -56,7 +61,7 @@ class PersonFanout(AppendedFiles):
         theirs = (F.col("pid_bucket") == self._bucket(wanted)) & F.col("pid").eqNullSafe(wanted)
         return self.read().where(theirs).drop("pid_bucket")
 
-    def _bucket(self, pid: Column) -> Column:
+    def _bucket(self, pid: Column | str) -> Column:
         return F.pmod(F.hash(pid), F.lit(self.buckets))
 
 

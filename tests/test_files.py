@@ -140,4 +140,17 @@ def test_the_intake_fails_if_any_header_lacks_a_column(spark, tmp_path, work):
     (raw / "b.csv").write_text("row_no,time,pid,x,y\n2,0,P,1,1\n")
     with pytest.raises(Exception, match="CSV header"):
         inspection.intake_raw_csv(spark, str(raw), work.path)
-    assert (work / "readings").names() == []
+    assert work.names() == []
+
+
+def test_files_without_row_numbers_are_replayed_in_file_order(spark, tmp_path, work):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    lines = [f"{START_MS - n},P,0.0,0.0,1.0\n" for n in range(400)]
+    for name, share in (("b.csv", lines[30:]), ("a.csv", lines[:30])):
+        (raw / name).write_text("time,pid,x,y,z\n" + "".join(share))
+    with required_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        inspection.intake_raw_csv(spark, str(raw), work.path, number_rows=True)
+
+    replays.replay_files_with_tail(spark, work.path, (work / "replay").path)
+    assert files_in(work / "replay" / "streams") == {"P/stream/1.csv": "".join(lines).encode()}

@@ -81,11 +81,12 @@ def test_each_run_gets_a_file_of_its_own_and_idle_runs_are_reported(spark, tmp_p
     assert files_in(work / "runs") == expected
 
 
-def test_one_person_is_read_from_one_subfolder(spark, tmp_path, work, capsys):
+@pytest.mark.parametrize("buckets", [32, 3], ids=["few cores", "many cores"])
+def test_one_person_is_read_from_one_subfolder(spark, tmp_path, work, capsys, buckets):
     rows = [reading(n, 0, pid) for n, pid in enumerate((*ODD_KEYS, None))]
     data_dir = write_table(tmp_path, "accel_readings", rows)
-    fanout = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work)
-    fanout.catch_up()
+    fanout = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work, buckets)
+    assert fanout.catch_up().count() == len(rows)
 
     assert bag(fanout.read_person("a/b")) == Counter([(at(0), "a/b", 1.0)])
     assert fanout.read_person(None).count() == 2

@@ -11,10 +11,11 @@ from swayline.operators import lateness
 from swayline.operators.updates import current_sums
 from swayline.operators.windows import SLIDING, TUMBLING, Watermark, sum_ticks
 from swayline.plans import counter_sums, live
+from swayline.session import required_settings
 from swayline.sources.tables import stream_table
 from swayline.streaming import control
 from swayline.streaming.dedup import DistinctTickSums
-from swayline.streaming.feed import PER_DELIVERY, feed_by, ordered_deliveries
+from swayline.streaming.feed import MAX_UNGROUPED_TASKS, PER_DELIVERY, feed_by, ordered_deliveries
 from swayline.streaming.late_ticks import LatenessLog
 from swayline.streaming.outputs import CurrentTable
 from swayline.streaming.tick_sums import named_sums, source_sums
@@ -117,6 +118,16 @@ def test_ordered_deliveries_grow_in_number_and_never_overlap(spark):
     assert all(high < low for high, low in zip(highs, lows[1:]))
 
 
+def test_a_wide_scan_is_staged_in_few_files_and_a_large_delivery_in_several(spark, work):
+    rows = spark.range(60_000, numPartitions=MAX_UNGROUPED_TASKS + 1)
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    is_rare = (F.col("id") % 100 == 0).cast("int")
+    with required_settings(spark, small_tasks), feed_by(rows, is_rare, work) as feed:
+        large, small = (len((feed.staged / name).names()) for name in feed.pending())
+        assert spark.read.parquet(feed.staged.path).count() == 60_000
+    assert small == 1 < large < 20
+
+
 def test_a_generated_counter_sums_to_known_totals(spark, work):
     options = {"rowsPerBatch": 20, "advanceMillisPerBatch": 20_000, "startTimestamp": 0}
     counter = spark.readStream.load(format="rate-micro-batch", **options)
