@@ -10,6 +10,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from swayline import plans
@@ -53,11 +54,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swayline").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
-    if output is None:
-        result.show(_ROWS_SHOWN, truncate=False)
-    else:
-        result.write.parquet(output)
+    try:
+        result = job(build_session(), **arguments)
+        if output is None:
+            result.show(_ROWS_SHOWN, truncate=False)
+        else:
+            result.write.parquet(output)
+    except (AnalysisException, FileExistsError) as refusal:
+        raise SystemExit(f"swayline: {refusal}") from refusal
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:

@@ -50,6 +50,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._hadoop_path)
         return self
@@ -137,7 +141,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts lineage in a way that outlives executors. It also tells Spark the rows' true size,
-    so a join broadcasts them only if they are small, and can otherwise split its skewed keys.
+    so a join broadcasts them only if they are small.
     """
     target = scratch(rows.sparkSession, "materialized") / "rows"
     rows.write.parquet(target.path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from swayline.folders import materialize
 from swayline.functions.sensor import AXES, length_of
+from swayline.operators.lookup import Lookup
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
 from swayline.session import cores
 
@@ -79,7 +80,7 @@ def _fit_across_tasks(points: DataFrame, iterations: int) -> DataFrame:
     improved = _vector(lambda axis: F.avg(_gap(point, offset, axis))).alias("offset")
     placed = points.withColumn("offset", _origin())
     for _ in range(iterations):
-        placed = points.join(materialize(placed.groupBy("pid").agg(improved)), "pid")
+        placed = Lookup(placed.groupBy("pid").agg(improved), ["pid"]).join(points)
     return placed.groupBy("pid", "offset").agg(
         F.count("*").alias("n_still"),
         F.avg(_squared_error(point, _origin())).alias("before"),

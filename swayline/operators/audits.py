@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swayline.folders import materialize
 from swayline.functions.sensor import AXES, has_finite_axes
 from swayline.operators.lines import is_complete
+from swayline.operators.lookup import Lookup
 from swayline.operators.ordered import MAX, MIN, distinct_steps, with_preceding
 
 # The end of the sensors' range, and the fewest equal readings that show a sensor to be stuck.
@@ -65,9 +66,9 @@ def audit_results(rows: DataFrame) -> DataFrame:
             F.count_if(F.col("mag_text").isNull()).alias("n_no_mag"),
         )
     )
-    fullest = materialize(persons.groupBy("work_dir").agg(F.max("n_rows").alias("most")))
+    fullest = Lookup(persons.groupBy("work_dir").agg(F.max("n_rows").alias("most")), ["work_dir"])
     shortfall = (F.col("most") - F.col("n_rows")).alias("shortfall")
-    return persons.join(fullest, "work_dir").select(*persons.columns, shortfall)
+    return fullest.join(persons).select(*persons.columns, shortfall)
 
 
 def audit_streams(readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swayline.folders import materialize
+from swayline.operators.lookup import Lookup
 from swayline.operators.magnitudes import intensity, window_start
 from swayline.operators.ordered import BLOCK_BITS, SUM, with_preceding
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
@@ -28,9 +29,9 @@ def motion_features(sound: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFra
         .agg(*_unordered(), F.median("mag").alias("mag_median"), F.sum("step").alias("path"))
     )
     if crowded is not None:
-        totals = materialize(crowded.groupBy(*_KEYS).agg(*_unordered()))
+        totals = Lookup(crowded.groupBy(*_KEYS).agg(*_unordered()), _KEYS)
         features = features.unionByName(
-            totals.join(_medians(crowded, totals), _KEYS).join(_path_lengths(crowded), _KEYS)
+            totals.table.join(_medians(crowded, totals), _KEYS).join(_path_lengths(crowded), _KEYS)
         )
     return features.select(
         "pid",
@@ -63,7 +64,7 @@ def _unordered() -> list[Column]:
     ]
 
 
-def _medians(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def _medians(rows: DataFrame, totals: Lookup) -> DataFrame:
     """Find the middle from running counts of the distinct magnitudes."""
     # The bits of a double that isn't negative, read as a whole number, sort as the double does.
     bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), "mag").cast("bigint")
@@ -72,12 +73,8 @@ def _medians(rows: DataFrame, totals: DataFrame) -> DataFrame:
     ranked = with_preceding(values, _KEYS, "bits", "n", SUM, "below").fillna({"below": 0})
     below, total = F.col("below"), F.col("n_readings")
     touches_middle = (2 * below <= total) & (2 * (below + F.col("n")) >= total)
-    return (
-        ranked.join(totals.select(*_KEYS, "n_readings"), _KEYS)
-        .where(touches_middle)
-        .groupBy(*_KEYS)
-        .agg(F.avg("mag").alias("mag_median"))
-    )
+    middle = totals.join(ranked).where(touches_middle)
+    return middle.groupBy(*_KEYS).agg(F.avg("mag").alias("mag_median"))
 
 
 def _path_lengths(rows: DataFrame) -> DataFrame:

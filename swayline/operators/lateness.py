@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from swayline.folders import materialize
 from swayline.functions.clock import MICROS_PER_S, floor_div, time_literal, to_epoch_micros
+from swayline.operators.lookup import Lookup
 from swayline.operators.windows import TUMBLING, Windows, sum_ticks
 
 CANDIDATE_DELAYS_S = (0, 5, 20, 60, 300, 3600)
@@ -74,8 +75,8 @@ def lateness_by_source(ticks: DataFrame, delay_s: int = 5, length_s: int = 30) -
     windows = materialize(_per_delivery_and_window(ticks, length_s, "source_id"))
     overdue_s = floor_div(F.col("clock_us") - F.col("end_us"), MICROS_PER_S)
     return (
-        windows.where(F.col("end_us").isNotNull())
-        .join(materialize(_clocks(windows)), "delivery_no")
+        Lookup(_clocks(windows), ["delivery_no"])
+        .join(windows.where(F.col("end_us").isNotNull()))
         .groupBy("source_id")
         .agg(
             F.sum("n").alias("n_ticks"),

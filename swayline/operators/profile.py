@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from swayline.folders import materialize
+from swayline.operators.lookup import Lookup
 from swayline.operators.ordered import with_row_number
 
 
@@ -46,5 +47,5 @@ def keys_by_appearance(rows: DataFrame, key: str, position: str) -> DataFrame:
 
 def rows_of_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``listed``, each once, in one pass however long the list is."""
-    keys = materialize(listed.select(key).distinct())
-    return rows.join(keys, key, "left_semi").select(*rows.columns)
+    keys = Lookup(listed.select(key).distinct(), [key])
+    return keys.join(rows, "left_semi").select(*rows.columns)

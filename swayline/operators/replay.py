@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from swayline.folders import materialize
 from swayline.functions.clock import floor_div
+from swayline.operators.lookup import Lookup
 from swayline.operators.ordered import leading_rows, with_row_number
 
 DEFAULT_BATCH_SIZE = 500
@@ -23,9 +24,9 @@ _RUNS_PER_LANE = 32
 
 def run_streams(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per run and distinct listed pid, with the number of readings that the pid has."""
-    sizes = materialize(readings.groupBy("pid").agg(F.count("*").alias("n_rows")))
+    sizes = Lookup(readings.groupBy("pid").agg(F.count("*").alias("n_rows")), ["pid"])
     streams = runs.select("run_id", "work_dir", _listed_pid())
-    return streams.join(sizes, "pid", "left").fillna({"n_rows": 0})
+    return sizes.join(streams, "left").fillna({"n_rows": 0})
 
 
 def stream_setup(streams: DataFrame) -> DataFrame:
@@ -78,10 +79,9 @@ def assign_batches(runs: DataFrame, readings: DataFrame, counts: DataFrame) -> D
         .select("run_id", "batch_size", "delay_s", quota, _listed_pid())
         .fillna({"delay_s": DEFAULT_DELAY_S})
     )
-    demand = materialize(
-        quotas.groupBy("pid").agg(F.max("quota").alias("count"), F.count("*").alias("n_runs"))
-    )
-    numbered = leading_rows(readings, ["pid"], "row_no", "place", demand)
+    needs = F.max("quota").alias("count"), F.count("*").alias("n_runs")
+    demand = Lookup(quotas.groupBy("pid").agg(*needs), ["pid"])
+    numbered = leading_rows(readings, ["pid"], "row_no", "place", demand.table)
     batched = _with_batch(_copy_to_runs(numbered, quotas, demand), F.col("batch_size"))
     due = ((F.col("batch_no") - 1) * F.col("delay_s")).alias("due_s")
     return batched.select("run_id", *readings.columns, "batch_no", "line_no", due)
@@ -110,7 +110,7 @@ def _with_batch(numbered: DataFrame, size: Column) -> DataFrame:
     return numbered.withColumns(batch).drop("place")
 
 
-def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: DataFrame) -> DataFrame:
+def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: Lookup) -> DataFrame:
     """Pair each run with the first ``quota`` readings of its persons.
 
     A join on pid alone would test every reading of a person against every run that lists them,
@@ -118,7 +118,7 @@ def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: DataFrame) ->
     popular person are dealt into lanes that each get their own copy of a stretch.
     """
     lane = F.pmod(F.xxhash64("run_id"), F.ceil(F.col("n_runs") / _RUNS_PER_LANE))
-    wanted = quotas.join(demand, "pid").select(*quotas.columns, lane.alias("lane"))
+    wanted = demand.join(quotas).select(*quotas.columns, lane.alias("lane"))
     wanted = _count_up_to(wanted, F.shiftright(F.col("quota") - 1, _STRETCH_BITS), "stretch")
     unit = ["pid", "stretch", "lane"]
     return (

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swayline.folders import materialize
 from swayline.functions.clock import floor_div, from_epoch_millis
+from swayline.operators.lookup import Lookup
 from swayline.operators.skew import GROUP_LIMIT, split_crowded
 
 _SECONDS_PER_SLICE = 3600
@@ -34,9 +34,8 @@ def smooth(sound: DataFrame, span_ms: int = 5000, group_limit: int = GROUP_LIMIT
         instants = crowded.groupBy("slice", "pid", "time_ms").agg(
             F.count("*").alias("n"), F.sum("mag").alias("mag")
         )
-        means = materialize(_by_panes(instants, span_ms).where(at_home))
-        shared = crowded.where(at_home).join(means, ["slice", "pid", "time_ms"])
-        smoothed = smoothed.unionByName(shared)
+        means = Lookup(_by_panes(instants, span_ms).where(at_home), ["slice", "pid", "time_ms"])
+        smoothed = smoothed.unionByName(means.join(crowded.where(at_home)))
     time = from_epoch_millis("time_ms").alias("time")
     return smoothed.select("row_no", "pid", time, "mag", "n_readings", "mag_smooth")
 

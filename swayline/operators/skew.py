@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import materialize
+from swayline.operators.lookup import Lookup
 from swayline.session import cores
 
 # The most rows of one group that a single task is given.
@@ -25,13 +25,12 @@ def split_crowded(
     ones to a method that spreads them over the cluster. ``also`` is an aggregate condition that
     sends further groups that way. Keys are not null.
     """
-    keys = list(keys)
     too_many = F.count("*") > limit
     verdict = (too_many if also is None else too_many | also).alias("_crowded")
-    crowded = materialize(rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys))
-    if crowded.isEmpty():
+    crowded = Lookup(rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys), keys)
+    if crowded.table.isEmpty():
         return rows, None
-    return rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
+    return crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi")
 
 
 def scan_tasks(rows: DataFrame) -> int:

@@ -25,9 +25,9 @@ from swayline.operators.windows import (
 )
 from swayline.plans.shared_sql import TICK_WINDOWS_SQL
 from swayline.sinks.exports import read_exported_updates
-from swayline.sources.counter import await_counter, live_counter
+from swayline.sources.counter import live_counter, seconds_processed
 from swayline.sources.tables import read_as_stored, read_table, stream_table
-from swayline.streaming.control import LIVE, Pace, report_active
+from swayline.streaming.control import LIVE, Pace, report_active, run_until
 from swayline.streaming.dedup import DistinctTickSums
 from swayline.streaming.feed import PER_DELIVERY, TableFeed, feed_by, ordered_deliveries
 from swayline.streaming.outputs import CurrentTable
@@ -132,7 +132,7 @@ def live_rate_window_sum(
     history = stream_table(spark, data_dir, "rate_ticks", at_once=True).select("ts", "tick_value")
     updates = named_sums(live_counter(spark).union(history), TUMBLING, watermark, "live_sums", work)
     with updates.running(Pace(min(trigger_s, live_s), idle_triggers=False)) as query:
-        await_counter(query, live_s)
+        run_until(query, lambda: seconds_processed(query) >= live_s)
     return current_sums(updates.read())
 
 

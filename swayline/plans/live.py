@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from contextlib import suppress
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,8 @@ from swayline.folders import Folder
 from swayline.operators.updates import current_sums
 from swayline.operators.windows import Watermark, Windows
 from swayline.session import cores, many_small_files
-from swayline.sources.counter import await_counter, live_counter
-from swayline.streaming.control import LIVE, Pace
+from swayline.sources.counter import live_counter, seconds_processed
+from swayline.streaming.control import LIVE, Pace, run_until
 from swayline.streaming.health import HealthMonitor, WatchedStream
 from swayline.streaming.sensors import FILES_PER_CORE, magnitude_csv
 from swayline.streaming.tick_sums import export_named_sums, named_sums
@@ -40,8 +40,8 @@ def sum_live_counter(
     windows = Windows(length_s, slide_s or length_s)
     ticks = live_counter(spark, rows_per_second)
     updates = named_sums(ticks, windows, Watermark(), name, Folder(spark, work_dir))
-    with updates.running(Pace(trigger_s)) as query, suppress(KeyboardInterrupt):
-        await_counter(query, run_s)
+    with updates.running(Pace(trigger_s)) as query:
+        run_until(query, lambda: seconds_processed(query) >= run_s)
     if export_dir is not None:
         export_named_sums(updates, Folder(spark, export_dir))
     return current_sums(updates.read())
@@ -65,10 +65,13 @@ def watch_sensor_folders(
     output = magnitude_csv(watched, work, FILES_PER_CORE * cores(spark))
     with many_small_files(spark), output.running(Pace(trigger_s)) as query:
         stream = WatchedStream("sensors", query, watched, output.checkpoint)
-        with suppress(KeyboardInterrupt):
-            HealthMonitor([stream], work / "health").watch(check_every_s, run_s)
-        if failure := query.exception():
-            raise failure
+        monitor, deadline = HealthMonitor([stream], work / "health"), time.monotonic() + run_s
+
+        def time_is_up() -> bool:
+            monitor.check_if_due(check_every_s)
+            return time.monotonic() >= deadline
+
+        run_until(query, time_is_up)
     return output.read()
 
 

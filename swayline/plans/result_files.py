@@ -69,4 +69,4 @@ def _compact(rows: DataFrame, target: Folder) -> DataFrame:
     folders = merge_groups(rows, "work_dir", line, F.col("file_id"), target, "csv")
     reader = target.spark.read.schema(RESULT_FIELDS).options(**READ_OPTIONS)
     merged = read_merged(reader, target, "csv")
-    return merged.join(folders, "folder").select("work_dir", *RESULT_FIELDS.names)
+    return folders.join(merged).select("work_dir", *RESULT_FIELDS.names)

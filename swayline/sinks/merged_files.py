@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder, materialize
+from swayline.folders import Folder
 from swayline.functions.names import folder_name, parent_folder_name
+from swayline.operators.lookup import Lookup
 from swayline.session import many_small_files
 from swayline.sinks.named_files import join_lines, write_pieces
 
@@ -23,20 +24,21 @@ def merge_groups(
     suffix: str,
     expected: DataFrame | None = None,
     rows_per_file: int = ROWS_PER_FILE,
-) -> DataFrame:
+) -> Lookup:
     """Write ``line`` for every row to ``<target>/<key>/merged.<suffix>``, replacing an older file.
 
     A group of more than ``rows_per_file`` rows continues in ``merged-1``, ``merged-2`` and so on,
     which are written in parallel. Its rows are dealt out by their ``origin``, such as the small
     file that they came from. The keys in ``expected`` get a file even if they have no rows. Keys
-    are not null. Returns the key, ``n_rows`` and ``folder`` of each group.
+    are not null. Returns the key and ``n_rows`` of each group, by the name of its ``folder``.
     """
     sizes = rows.select(key, F.lit(1).alias("n_rows"))
     if expected is not None:
         sizes = sizes.unionByName(expected.select(key, F.lit(0).alias("n_rows")))
     sizes = sizes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"))
     folder = folder_name(F.col(key).cast("string"))
-    groups = materialize(sizes.withColumn("folder", folder))
+    by_folder = Lookup(sizes.withColumn("folder", folder), ["folder"])
+    groups = by_folder.table
 
     dealt = _with_part(rows, key, origin, groups, rows_per_file)
     number = F.when(F.col("part") > 0, F.format_string("-%d", "part")).otherwise("")
@@ -49,7 +51,7 @@ def merge_groups(
     if target.exists():
         pieces = pieces.union(_older_continuations(groups, target, suffix))
     write_pieces(pieces, target.create().uri).write.save(format="noop", mode="append")
-    return groups
+    return by_folder
 
 
 def read_merged(reader: DataFrameReader, target: Folder, suffix: str) -> DataFrame:
@@ -68,7 +70,7 @@ def _with_part(
     oversized = groups.select(key, n_parts).where(F.col("n_parts") > 1)
     if oversized.isEmpty():
         return rows.withColumn("part", F.lit(0))
-    sized = rows.withColumn("part", F.hash(origin)).join(materialize(oversized), key, "left")
+    sized = Lookup(oversized, [key]).join(rows.withColumn("part", F.hash(origin)), "left")
     return sized.withColumn("part", F.pmod("part", F.coalesce("n_parts", F.lit(1))))
 
 

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swayline.functions.clock import from_instant
 
-_POLL_S = 0.1
-
 
 def live_counter(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """An endless stream of ticks: ``ts``, the current UTC time, and ``tick_value`` from 0 on."""
@@ -19,16 +15,11 @@ def live_counter(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     return rate.select(from_instant("timestamp").alias("ts"), F.col("value").alias("tick_value"))
 
 
-def await_counter(query: StreamingQuery, seconds: float) -> None:
-    """Wait until the query has processed that many seconds of its live counter, or is stopped."""
-    while query.isActive and _seconds_processed(query) < seconds:
-        time.sleep(_POLL_S)
-    if failure := query.exception():
-        raise failure
-
+def seconds_processed(query: StreamingQuery) -> int:
+    """How much of its live counter a query has read, over all its runs.
 
-def _seconds_processed(query: StreamingQuery) -> int:
-    """The counter's offset is a plain number of seconds; other sources' offsets are objects."""
+    The counter's offset is a plain number of seconds; other sources' offsets are objects.
+    """
     progress = query.lastProgress
     offsets = (source.endOffset for source in progress.sources) if progress else ()
     return next((int(offset) for offset in offsets if offset.isdigit()), 0)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swayline.folders import Folder, materialize
+from swayline.folders import Folder
 from swayline.functions.clock import from_epoch_millis
+from swayline.operators.lookup import Lookup
 from swayline.operators.magnitudes import sound_readings
 from swayline.operators.throttle import IMPACT_G, QUIET_MS, impact_instants, throttle
 from swayline.sinks.tables import KeyedTable, LoadLog
@@ -61,15 +62,15 @@ class ImpactAlerts(AppendedUpdates):
     def _revisions(self, fresh: DataFrame) -> DataFrame:
         """Alerts whose quiet period ended before a person's earliest new impact are settled."""
         time_ms, since_ms = F.col("time_ms"), F.col("since_ms")
-        unsettled = self._standing().join(_earliest(fresh), "pid")
+        unsettled = _earliest(fresh).join(self._standing())
         unsettled = unsettled.where(time_ms > since_ms - self.quiet_ms)
         restart = _earliest(fresh.unionByName(unsettled, allowMissingColumns=True))
-        recent = self.impacts.history().join(restart, "pid").where(time_ms >= since_ms)
+        recent = restart.join(self.impacts.history()).where(time_ms >= since_ms)
         return _changes(unsettled, throttle(impact_instants(recent), self.quiet_ms))
 
 
-def _earliest(rows: DataFrame) -> DataFrame:
-    return materialize(rows.groupBy("pid").agg(F.min("time_ms").alias("since_ms")))
+def _earliest(rows: DataFrame) -> Lookup:
+    return Lookup(rows.groupBy("pid").agg(F.min("time_ms").alias("since_ms")), ["pid"])
 
 
 def _changes(raised: DataFrame, due: DataFrame) -> DataFrame:

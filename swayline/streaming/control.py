@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import logging
 import re
+import signal
 import threading
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +21,7 @@ log = logging.getLogger(__name__)
 
 TIME_LIMIT_S = 24 * 3600
 
+_POLL_S = 0.1
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 # State lives on disk, not on the heap, and a commit uploads only what has changed.
@@ -102,6 +107,15 @@ def drain(query: StreamingQuery, time_limit_s: float = TIME_LIMIT_S) -> None:
         raise TimeoutError(f"query {query.name or query.id} was stopped before it had caught up")
 
 
+def run_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Wait until ``is_done()``, Ctrl-C, SIGTERM or the end of the query, and raise its failure."""
+    with _stop_request() as requested:
+        while query.isActive and not requested.is_set() and not is_done():
+            time.sleep(_POLL_S)
+    if failure := query.exception():
+        raise failure
+
+
 def finished_offset(query: StreamingQuery) -> int:
     """How far a file stream has got: it numbers the sets of new files that it finds from 0."""
     progress = query.lastProgress
@@ -120,3 +134,17 @@ def report_active(spark: SparkSession) -> list[QueryStatus]:
         log.info("active query %s: %s", query.name or query.id, status.message)
         statuses.append(status)
     return statuses
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """Note signals instead of raising, which would break off a call into the JVM halfway."""
+    requested = threading.Event()
+    in_main_thread = threading.current_thread() is threading.main_thread()
+    numbers = (signal.SIGINT, signal.SIGTERM) if in_main_thread else ()
+    handlers = {number: signal.signal(number, lambda *_: requested.set()) for number in numbers}
+    try:
+        yield requested
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

@@ -73,6 +73,7 @@ class HealthMonitor:
         self.stall_after_s = stall_after_s
         self.table = LoadLog(folder, StructType.fromDDL(_HEALTH_SCHEMA))
         self._last: dict[str, Health] = {}
+        self._checked = -math.inf
 
     def check(self) -> list[Health]:
         spark = self.table.folder.spark
@@ -89,15 +90,14 @@ class HealthMonitor:
         backlogs = {name: numbers for name, *numbers in counts.collect()}
         found = [self._assess(s, *backlogs.get(s.name, (0, 0, 0))) for s in self.streams]
         self._last = {health.stream: health for health in found}
+        self._checked = time.monotonic()
         rows = pa.Table.from_pylist([asdict(health) for health in found])
         self.table.append(spark.createDataFrame(rows, self.table.schema))
         return found
 
-    def watch(self, every_s: float, for_s: float = math.inf) -> None:
-        """Check at intervals until ``for_s`` seconds are over or no stream is active any more."""
-        deadline = time.monotonic() + for_s
-        while any(health.active for health in self.check()) and time.monotonic() < deadline:
-            time.sleep(max(min(every_s, deadline - time.monotonic()), 0))
+    def check_if_due(self, every_s: float) -> None:
+        if time.monotonic() >= self._checked + every_s:
+            self.check()
 
     def read(self) -> DataFrame:
         return self.table.history().select(*self.table.schema.names)

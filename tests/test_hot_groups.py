@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swayline.folders import materialize
 from swayline.models.calibration import fit_offsets, still_points
-from swayline.operators import ordered, replay
+from swayline.operators import lookup, ordered, replay
 from swayline.operators.diary import label_windows
 from swayline.operators.features import motion_features
 from swayline.operators.magnitudes import WINDOW_MS
@@ -20,6 +20,12 @@ from swayline.sources.tables import read_sound_readings
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import bag, table
 
+AS_ON_LARGE_DATA = {
+    "spark.sql.shuffle.partitions": 16,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="module")
 def series() -> dict[str, list[tuple[int, int | None]]]:
@@ -67,11 +73,7 @@ def test_leading_rows_take_each_keys_own_count(spark, series):
 
 def test_one_person_is_numbered_by_many_tasks(spark):
     readings = spark.range(1_500_000).select(F.col("id").alias("row_no"), F.lit("P").alias("pid"))
-    many = {
-        "spark.sql.shuffle.partitions": 16,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with required_settings(spark, many):
+    with required_settings(spark, AS_ON_LARGE_DATA):
         batched = replay.cut_into_batches(readings)
         misplaced = F.count_if(F.expr("(batch_no - 1) * 500 + line_no - 1 <> row_no"))
         tasks = batched.groupBy(F.spark_partition_id()).agg(F.count("*"), misplaced).collect()
@@ -79,6 +81,20 @@ def test_one_person_is_numbered_by_many_tasks(spark):
     assert max(size for _, size, _ in tasks) < 1_500_000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_keeps_frequent_keys_spread_out(spark, monkeypatch, how):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_FREQUENT_KEYS", 10)
+    # The keys 0 and 1 each have a third of the rows, and only even keys are in the table.
+    rows = spark.range(6000, numPartitions=8).selectExpr("IF(id % 3 < 2, id % 3, id) AS key", "id")
+    even = spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
+    with required_settings(spark, AS_ON_LARGE_DATA):
+        joined = lookup.Lookup(even, ["key"]).join(rows, how)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == bag(rows.join(even, "key", how))
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
 def test_a_popular_persons_readings_reach_every_run_once(spark):
     readings = spark.range(10_000).select(F.col("id").alias("row_no"), F.lit("P").alias("pid"))
     runs = table(spark, "replay_runs", [(n, "w", ["P"], 128, n, None) for n in range(1, 81)])

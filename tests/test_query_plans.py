@@ -4,9 +4,19 @@ import re
 
 import pytest
 
-from swayline.plans import audits, backfills, inspection, landed_files, motion, replays
+from swayline.operators import lookup
+from swayline.plans import (
+    audits,
+    backfills,
+    inspection,
+    landed_files,
+    motion,
+    replays,
+    result_files,
+)
 from swayline.session import required_settings
 from tests.comparison import assert_matches_sql
+from tests.test_jobs import SQL_OF_JOB
 
 
 @pytest.fixture
@@ -49,15 +59,17 @@ def test_scans_read_only_the_columns_and_rows_in_use(plan_of):
 
 
 @pytest.mark.parametrize(
-    "job, sql",
+    "job",
     [
-        (inspection.listed_person_readings, inspection.LISTED_READINGS_SQL),
-        (replays.replay_batch_assignment, replays.BATCH_ASSIGNMENT_SQL),
-        (audits.person_stream_quality, audits.STREAM_QUALITY_SQL),
+        inspection.listed_person_readings,
+        replays.replay_batch_assignment,
+        result_files.compact_sink_files,
+        motion.smoothed_magnitude,
+        audits.person_stream_quality,
     ],
-    ids=["list", "assignment", "quality"],
 )
-def test_no_join_insists_on_a_broadcast(spark, small_data, plan_of, job, sql):
+def test_jobs_stay_right_when_no_table_is_small(spark, awkward_data, monkeypatch, job):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_FREQUENT_KEYS", 6)
     with required_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert "Broadcast" not in plan_of(job)
-        assert_matches_sql(job(spark, small_data), sql, small_data)
+        assert_matches_sql(job(spark, awkward_data), SQL_OF_JOB[job], awkward_data)

@@ -1,5 +1,6 @@
 """Counter streams: named tables, watermarks, restarts and repeated triggers."""
 
+import signal
 from collections import Counter
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from swayline.operators.updates import current_sums
 from swayline.operators.windows import SLIDING, TUMBLING, Watermark, sum_ticks
 from swayline.plans import counter_sums, live
 from swayline.session import required_settings
+from swayline.sources.counter import live_counter
 from swayline.sources.tables import stream_table
 from swayline.streaming import control
 from swayline.streaming.dedup import DistinctTickSums
@@ -109,6 +111,15 @@ def test_waiting_for_input_has_a_time_limit(spark, work):
     assert spark.streams.active == []
 
 
+def test_an_interrupt_ends_the_wait_in_good_order(spark, work):
+    handler = signal.getsignal(signal.SIGINT)
+    sums = named_sums(live_counter(spark), TUMBLING, Watermark(), "interrupted", work)
+    with sums.running(control.LIVE) as query:
+        control.run_until(query, lambda: signal.raise_signal(signal.SIGINT))
+        assert query.isActive
+    assert signal.getsignal(signal.SIGINT) is handler
+
+
 def test_ordered_deliveries_grow_in_number_and_never_overlap(spark):
     rows = spark.range(40_000).select((F.col("id") * F.col("id")).alias("order"))
     delivery = ordered_deliveries(rows, F.col("order"), rows_per_core=2000)
