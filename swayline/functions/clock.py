@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 MICROS_PER_S = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def from_epoch_micros(micros: Column | str) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+def from_epoch_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def from_epoch_millis(millis: Column | str) -> Column:

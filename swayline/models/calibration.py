@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from swayline.folders import materialize
 from swayline.functions.sensor import AXES, length_of
 from swayline.operators.lookup import Lookup
-from swayline.operators.skew import GROUP_LIMIT, split_crowded
+from swayline.operators.skew import split_crowded
 from swayline.session import cores
 
 STILL_SD = 0.013
@@ -34,15 +34,13 @@ def still_points(sound: DataFrame) -> DataFrame:
     return windows.where(still).select("pid", "point")
 
 
-def fit_offsets(
-    points: DataFrame, iterations: int = ITERATIONS, group_limit: int = GROUP_LIMIT
-) -> DataFrame:
+def fit_offsets(points: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each person's offsets, and how far the points are from the sphere without and with them.
 
     Persons with few points are fitted within their own row, all iterations at once. The others
     are fitted by one distributed aggregation per iteration.
     """
-    calm, crowded = split_crowded(materialize(points), ["pid"], group_limit)
+    calm, crowded = split_crowded(materialize(points), ["pid"])
     fits = _fit_in_rows(calm, iterations)
     if crowded is not None:
         fits = fits.unionByName(_fit_across_tasks(crowded, iterations))

@@ -9,24 +9,24 @@ from swayline.folders import materialize
 from swayline.operators.lookup import Lookup
 from swayline.operators.magnitudes import intensity, window_start
 from swayline.operators.ordered import BLOCK_BITS, SUM, with_preceding
-from swayline.operators.skew import GROUP_LIMIT, split_crowded
+from swayline.operators.skew import split_crowded
 
 _KEYS = ["window_no", "pid"]
 
 
-def motion_features(sound: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def motion_features(sound: DataFrame) -> DataFrame:
     """One row of features per person and window.
 
     The median and the mean step need a window's readings in order. An ordinary window is sorted
     in one task. A crowded one gets the same exact values from methods that spread it out.
     """
     rows = sound.select(*_KEYS, "time_ms", "row_no", "mag")
-    calm, crowded = split_crowded(rows, _KEYS, group_limit)
+    calm, crowded = split_crowded(rows, _KEYS)
     before = F.lag("mag").over(Window.partitionBy(*_KEYS).orderBy("time_ms", "row_no"))
     features = (
         calm.withColumn("step", F.abs(F.col("mag") - before))
         .groupBy(*_KEYS)
-        .agg(*_unordered(), F.median("mag").alias("mag_median"), F.sum("step").alias("path"))
+        .agg(*_unordered(), _small_group_median(), F.sum("step").alias("path"))
     )
     if crowded is not None:
         totals = Lookup(crowded.groupBy(*_KEYS).agg(*_unordered()), _KEYS)
@@ -64,6 +64,13 @@ def _unordered() -> list[Column]:
     ]
 
 
+def _small_group_median() -> Column:
+    """Sorting a short list is cheaper than the table of counts that Spark's median builds."""
+    in_order, last = F.sort_array(F.collect_list("mag")), F.count("*") - 1
+    low, high = (F.get(in_order, nearest(last / 2).cast("int")) for nearest in (F.floor, F.ceil))
+    return ((low + high) / 2).alias("mag_median")
+
+
 def _medians(rows: DataFrame, totals: Lookup) -> DataFrame:
     """Find the middle from running counts of the distinct magnitudes."""
     # The bits of a double that isn't negative, read as a whole number, sort as the double does.

@@ -1,8 +1,9 @@
-"""Ordered computations per key that never put a whole key into one task.
+"""Ordered computations per key that never put a large key into one task.
 
-A plain window sorts all rows of a key in one task. These operators cut the order into blocks,
-work inside each block, and carry one summary value from block to block. The summaries are treated
-the same way, so no group has more than 2**24 rows, however large a key is.
+A plain window sorts all rows of a key in one task, so it is used only for keys with few rows. For
+the others, the order is cut into blocks. Each block is handled by itself, and one summary value is
+carried from block to block. The summaries are treated the same way, so no group has more than
+2**24 rows, however large a key is.
 
 A position is a whole number that is unique within its key. Keys and positions are not null.
 """
@@ -10,16 +11,20 @@ A position is a whole number that is unique within its key. Keys and positions a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swayline.folders import materialize
+from swayline.operators.skew import split_crowded
 
 # A block spans 2**16 positions and a group of blocks 2**24 blocks, which leaves 2**24 groups.
 BLOCK_BITS = (16, 24)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Fold(NamedTuple):
     """An associative aggregate, and the way to combine two of its nullable results."""
@@ -34,45 +39,19 @@ MIN = Fold(F.min, F.least)
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    value: str,
-    fold: Fold,
-    into: str,
-    block_bits: Sequence[int] = BLOCK_BITS,
-    choose_blocks: Callable[[DataFrame, Column], DataFrame] | None = None,
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, fold: Fold, into: str
 ) -> DataFrame:
-    """Add the fold of ``value`` over the key's rows at lower positions; null for the first row.
-
-    ``choose_blocks`` may filter the blocks by the value carried into them. The rows of the other
-    blocks are left out before anything sorts them, and if few blocks remain, before any shuffle.
-    """
-
-    def earlier(*partition: str) -> Column:
-        order = Window.partitionBy(*partition).orderBy(position)
-        return fold.aggregate(value).over(order.rowsBetween(Window.unboundedPreceding, -1))
-
-    if not block_bits:
-        return rows.withColumn(into, earlier(*keys))
-    block, carry = f"_block{len(block_bits)}", f"_carry{len(block_bits)}"
-    # With nothing left for Spark to infer about nulls, all levels share one scan for their totals.
-    number = F.shiftright(F.coalesce(F.col(position).cast("bigint"), F.lit(0)), block_bits[0])
-    blocked = rows.withColumn(block, number)
-    totals = blocked.groupBy(*keys, block).agg(fold.aggregate(value).alias(value))
-    carries = with_preceding(totals, keys, block, value, fold, carry, block_bits[1:])
-    if choose_blocks is not None:
-        carries = materialize(choose_blocks(carries, F.col(carry)))
-    return (
-        blocked.join(carries.drop(value), [block, *keys])
-        .withColumn(into, fold.combine(F.col(carry), earlier(block, *keys)))
-        .drop(block, carry)
-    )
+    """Add the fold of ``value`` over the key's rows at lower positions; null for the first row."""
+    running = _Running(keys, position, value, fold, into)
+    calm, crowded = split_crowded(rows, keys)
+    folded = running.in_blocks(calm, ())
+    return folded if crowded is None else folded.unionByName(running.in_blocks(crowded))
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], position: str, into: str) -> DataFrame:
     """Number each key's rows from 1, as bigint, in order of position."""
-    return _numbered(rows, keys, position, into, None)
+    ones = rows.withColumn("_one", F.lit(1))
+    return _from_one(with_preceding(ones, keys, position, "_one", SUM, into), into)
 
 
 def leading_rows(
@@ -81,21 +60,30 @@ def leading_rows(
     """The first rows of each key, numbered from 1.
 
     ``count`` is one number for all keys, or a table of the wanted keys with a column ``count``.
+    The blocks of a large key that lie beyond its count are left out before anything sorts them.
     """
 
-    def within_reach(blocks: DataFrame, rows_before: Column) -> DataFrame:
+    def with_count(few_per_key: DataFrame) -> DataFrame:
         if isinstance(count, DataFrame):
-            blocks = blocks.join(count.select(*keys, F.col("count").alias("_count")), list(keys))
-        else:
-            blocks = blocks.withColumn("_count", F.lit(count))
-        return blocks.where(F.coalesce(rows_before, F.lit(0)) < F.col("_count"))
+            return few_per_key.join(count.select(*keys, "count"), list(keys))
+        return few_per_key.withColumn("count", F.lit(count))
 
-    numbered = _numbered(rows, keys, position, into, within_reach)
-    return numbered.where(F.col(into) <= F.col("_count")).drop("_count")
+    in_reach = F.coalesce(into, F.lit(0)) < F.col("count")
+    running = _Running(keys, position, "_one", SUM, into)
+    calm, crowded = split_crowded(rows.withColumn("_one", F.lit(1)), keys)
+    counted = running.in_blocks(with_count(calm), ())
+    if crowded is not None:
+        counted = counted.unionByName(
+            running.in_blocks(crowded, choose=lambda blocks: with_count(blocks).where(in_reach))
+        )
+    return _from_one(counted.where(in_reach), into).drop("count")
 
 
 def distinct_steps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's distinct non-null values, each with the next lower one as ``previous``."""
+    """Each key's distinct non-null values, each with the next lower one as ``previous``.
+
+    Values are gathered in sets by block, so a set never has more than 2**16 of them.
+    """
     present = rows.where(F.col(value).isNotNull())
     blocks = present.groupBy(F.shiftright(value, BLOCK_BITS[0]).alias("_block"), *keys)
     sets = blocks.agg(F.sort_array(F.collect_set(value)).alias("_values"))
@@ -105,11 +93,45 @@ def distinct_steps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
         .select(*keys, value, F.get("_values", F.col("_place") - 1).alias("previous"))
     )
     ends = blocks.agg(F.min(value).alias(value), F.max(value).alias("_last"))
-    firsts = with_preceding(ends, keys, "_block", "_last", MAX, "previous", BLOCK_BITS[1:])
+    firsts = _Running(keys, "_block", "_last", MAX, "previous").in_blocks(ends, BLOCK_BITS[1:])
     return inner.unionByName(firsts.select(*inner.columns))
 
 
-def _numbered(rows: DataFrame, keys: Sequence[str], position: str, into: str, choose) -> DataFrame:
-    ones = rows.withColumn("_one", F.lit(1))
-    counted = with_preceding(ones, keys, position, "_one", SUM, into, choose_blocks=choose)
-    return counted.withColumn(into, F.coalesce(into, F.lit(0)) + 1).drop("_one")
+@dataclass(frozen=True)
+class _Running:
+    """The fold of ``value`` over a key's rows at lower positions, as the column ``into``."""
+
+    keys: Sequence[str]
+    position: str
+    value: str
+    fold: Fold
+    into: str
+
+    def in_blocks(
+        self, rows: DataFrame, bits: Sequence[int] = BLOCK_BITS, choose: Step | None = None
+    ) -> DataFrame:
+        """``choose`` may filter the blocks, whose ``into`` is the value carried into them."""
+        if not bits:
+            return rows.withColumn(self.into, self._within(*self.keys))
+        block = f"_block{len(bits)}"
+        # With nothing left for Spark to infer about nulls, all levels share one scan for totals.
+        position = F.coalesce(F.col(self.position).cast("bigint"), F.lit(0))
+        blocked = rows.withColumn(block, F.shiftright(position, bits[0]))
+        total = self.fold.aggregate(self.value).alias(self.value)
+        totals = blocked.groupBy(*self.keys, block).agg(total)
+
+        carries = replace(self, position=block).in_blocks(totals, bits[1:]).drop(self.value)
+        if choose is not None:
+            carries = materialize(choose(carries))
+        carried = blocked.join(carries, [block, *self.keys])
+        folded = self.fold.combine(F.col(self.into), self._within(block, *self.keys))
+        return carried.withColumn(self.into, folded).drop(block)
+
+    def _within(self, *group: str) -> Column:
+        order = Window.partitionBy(*group).orderBy(self.position)
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        return self.fold.aggregate(self.value).over(earlier)
+
+
+def _from_one(counted: DataFrame, name: str) -> DataFrame:
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_one")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swayline.functions.clock import floor_div, from_epoch_millis
 from swayline.operators.lookup import Lookup
-from swayline.operators.skew import GROUP_LIMIT, split_crowded
+from swayline.operators.skew import split_crowded
 
 _SECONDS_PER_SLICE = 3600
 _SPANS_PER_SLICE = 64
@@ -15,7 +15,7 @@ _SPANS_PER_SLICE = 64
 _WILD_G = 1000.0
 
 
-def smooth(sound: DataFrame, span_ms: int = 5000, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def smooth(sound: DataFrame, span_ms: int = 5000) -> DataFrame:
     """Add the count and the mean of the person's magnitudes in (time - span, time].
 
     Each slice of time is handled with a copy of the span before it. A slice that is crowded, as
@@ -26,7 +26,7 @@ def smooth(sound: DataFrame, span_ms: int = 5000, group_limit: int = GROUP_LIMIT
     home = floor_div(time_ms, slice_ms)
     reached = F.explode(F.sequence(home, floor_div(time_ms + (span_ms - 1), slice_ms)))
     rows = sound.select("row_no", "pid", "time_ms", "mag", reached.alias("slice"))
-    calm, crowded = split_crowded(rows, ["slice", "pid"], group_limit, F.max("mag") > _WILD_G)
+    calm, crowded = split_crowded(rows, ["slice", "pid"], also=F.max("mag") > _WILD_G)
 
     at_home = F.col("slice") == home
     smoothed = _by_differences(calm, span_ms).where(at_home)

@@ -17,15 +17,17 @@ _SAMPLE_ROWS_PER_PART = 2000
 
 
 def split_crowded(
-    rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT, also: Column | None = None
+    rows: DataFrame, keys: Sequence[str], also: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into groups of at most ``limit`` rows and the larger ones, if there are any.
+    """Split rows into groups of at most ``GROUP_LIMIT`` rows and the larger ones, if there are any.
 
     A caller handles each small group inside one task, which is fastest, and gives the crowded
     ones to a method that spreads them over the cluster. ``also`` is an aggregate condition that
-    sends further groups that way. Keys are not null.
+    sends further groups that way. Keys are not null; without keys, all rows are one group.
     """
-    too_many = F.count("*") > limit
+    if not keys:
+        return (rows, None) if rows.count() <= GROUP_LIMIT else (rows.where(F.lit(False)), rows)
+    too_many = F.count("*") > GROUP_LIMIT
     verdict = (too_many if also is None else too_many | also).alias("_crowded")
     crowded = Lookup(rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys), keys)
     if crowded.table.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swayline.folders import working_folder
 from swayline.operators.skew import ordered_parts
 from swayline.operators.updates import WINDOW, flatten_windows, has_window, roll_up
-from swayline.sinks.exports import export_updates, read_exported_updates
+from swayline.sinks.exports import export_tables, read_exported_updates
 from swayline.sinks.reports import write_report
 from swayline.sinks.tables import KeyedTable
 from swayline.sources.tables import read_table
@@ -24,7 +24,7 @@ def export_result_tables(
     window_start, window_end and sum_value.
     """
     target = working_folder(spark, work_dir, "window-export") / "export"
-    export_updates(_updates(spark, data_dir), target)
+    export_tables(_updates(spark, data_dir), target)
     return read_exported_updates(target)
 
 

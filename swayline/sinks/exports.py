@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
 from swayline.functions.csv_text import READ_OPTIONS, TIME_FORMAT, csv_line, quote
-from swayline.sinks.merged_files import merge_groups, read_merged
+from swayline.sinks.merged_files import ROWS_PER_FILE, merge_groups, read_merged
 
 MAGNITUDE_SCHEMA = "time timestamp_ntz, pid string, mag double"
+_JSON_OPTIONS = {"timestampNTZFormat": TIME_FORMAT}
+_RECORD = ("update_id", "query_name", "window", "sum_value")
 _UPDATE_SCHEMA = (
     "update_id bigint, query_name string, "
     "window struct<start: timestamp_ntz, end: timestamp_ntz>, sum_value bigint"
 )
 
 
-def export_updates(updates: DataFrame, target: Folder) -> None:
-    """Write each ``query_name``'s window updates as one file of JSON lines in a new folder.
+def export_table(updates: DataFrame, target: Folder) -> None:
+    """Write one table of window updates as a file of JSON lines in a new folder.
 
     ``updates`` has update_id, query_name, window_start, window_end and sum_value. The folder
-    appears only when the export is complete; if it exists, nothing is written.
+    appears only when the export is complete; if it exists, nothing is written. Only a table that
+    is too large for one task gets more than one file.
     """
-    window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
-    record = F.struct("update_id", "query_name", window.alias("window"), "sum_value")
-    line = F.concat(F.to_json(record, {"timestampNTZFormat": TIME_FORMAT}), F.lit("\n"))
     with target.publishing() as draft:
-        merge_groups(updates, "query_name", line, F.shiftright("update_id", 10), draft, "json")
+        files = max(math.ceil(updates.count() / ROWS_PER_FILE), 1)
+        _records(updates).repartition(files).write.options(**_JSON_OPTIONS).json(draft.path)
+
+
+def export_tables(updates: DataFrame, target: Folder) -> None:
+    """As :func:`export_table` for any number of tables at once, each in a subfolder of its own."""
+    line = F.concat(F.to_json(F.struct(*_RECORD), _JSON_OPTIONS), F.lit("\n"))
+    neighbours = F.shiftright("update_id", 10)
+    with target.publishing() as draft:
+        merge_groups(_records(updates), "query_name", line, neighbours, draft, "json")
 
 
 def read_exported_updates(target: Folder) -> DataFrame:
@@ -55,3 +66,8 @@ def read_merged_magnitudes(target: Folder, pids_have_line_breaks: bool = False)
     """Replayed readings always have a pid, so an empty field is the empty pid and not null."""
     reader = target.spark.read.options(**READ_OPTIONS, multiLine=pids_have_line_breaks)
     return read_merged(reader.schema(MAGNITUDE_SCHEMA), target, "csv").fillna({"pid": ""})
+
+
+def _records(updates: DataFrame) -> DataFrame:
+    window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
+    return updates.withColumn("window", window).select(*_RECORD)

@@ -56,7 +56,7 @@ def merge_groups(
 
 def read_merged(reader: DataFrameReader, target: Folder, suffix: str) -> DataFrame:
     """Read all merged files under ``target``, adding the name of each row's ``folder``."""
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"merged*.{suffix}")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
     with many_small_files(target.spark):
         rows = reader.load(target.path, format=suffix)
     return rows.withColumn("folder", parent_folder_name(F.col("_metadata.file_path")))

@@ -11,7 +11,7 @@ from swayline.folders import Folder
 from swayline.functions.clock import MICROS_PER_S, to_epoch_micros
 from swayline.operators.windows import Watermark, Windows, sum_ticks
 from swayline.session import cores
-from swayline.sinks.exports import export_updates
+from swayline.sinks.exports import export_table
 from swayline.streaming.outputs import CurrentTable, NamedUpdates
 
 SOURCE_WINDOW = ("source_id", "window_start")
@@ -36,7 +36,7 @@ def export_named_sums(updates: NamedUpdates, target: Folder) -> None:
     """Show the first rows of the named table, and export all of it as JSON to a new folder."""
     table = updates.read()
     table.orderBy("update_id", "window_start").show(20, truncate=False)
-    export_updates(table.withColumn("query_name", F.lit(updates.name)), target)
+    export_table(table.withColumn("query_name", F.lit(updates.name)), target)
 
 
 def watermark_for(history: DataFrame, delay_s: int = 5) -> Watermark:

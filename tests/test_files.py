@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from swayline.functions.names import folder_name
+from swayline.operators import skew
 from swayline.plans import inspection, replays, result_files, window_tables
 from swayline.session import required_settings
 from swayline.sinks.merged_files import merge_groups
@@ -103,7 +104,10 @@ def test_every_key_gets_a_safe_folder_name_of_its_own(spark):
         assert len(name) < 128 and not set(name) & set("/ =%*")
 
 
-def test_batch_files_keep_row_order_across_tasks_and_arrow_batches(spark, tmp_path, work):
+def test_batch_files_keep_row_order_across_tasks_and_arrow_batches(
+    spark, monkeypatch, tmp_path, work
+):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 10)
     # Row numbers lie so far apart that each batch is put together from several blocks.
     readings = [(n * 20_000, START_MS - n, "P", float(n), None, 0.1) for n in range(95)]
     data_dir = write_table(tmp_path, "accel_readings", readings[::-1])

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from swayline.folders import materialize
 from swayline.models.calibration import fit_offsets, still_points
-from swayline.operators import lookup, ordered, replay
+from swayline.operators import lookup, ordered, replay, skew
 from swayline.operators.diary import label_windows
-from swayline.operators.features import motion_features
 from swayline.operators.magnitudes import WINDOW_MS
-from swayline.operators.signal import smooth
-from swayline.plans import motion
+from swayline.plans import audits, inspection, motion, replays, result_files
 from swayline.session import required_settings
 from swayline.sources.tables import read_sound_readings
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import bag, table
+from tests.test_jobs import SQL_OF_JOB
 
 AS_ON_LARGE_DATA = {
     "spark.sql.shuffle.partitions": 16,
@@ -36,9 +35,9 @@ def series() -> dict[str, list[tuple[int, int | None]]]:
         key: [
             (centre + offset, chance.choice([None, *range(-50, 50, 7)]))
             for centre in centres
-            for offset in sorted(chance.sample(range(-20, 20), 8))
+            for offset in sorted(chance.sample(range(-20, 20), size))
         ]
-        for key in "abc"
+        for key, size in {"a": 8, "b": 8, "c": 8, "short": 1}.items()
     }
 
 
@@ -50,7 +49,8 @@ def as_rows(spark, series):
 @pytest.mark.parametrize(
     "fold, plain", [(ordered.SUM, sum), (ordered.MAX, max), (ordered.MIN, min)]
 )
-def test_preceding_values_are_folded_across_blocks(spark, series, fold, plain):
+def test_preceding_values_are_folded_across_blocks(spark, monkeypatch, series, fold, plain):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 20)
     expected = Counter()
     for key, points in series.items():
         for place, (position, value) in enumerate(points):
@@ -60,8 +60,9 @@ def test_preceding_values_are_folded_across_blocks(spark, series, fold, plain):
     assert bag(found.select("key", "position", "value", "f")) == expected
 
 
-def test_leading_rows_take_each_keys_own_count(spark, series):
-    wanted = {"a": 13, "b": 1000}
+def test_leading_rows_take_each_keys_own_count(spark, monkeypatch, series):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 20)
+    wanted = {"a": 13, "b": 1000, "short": 3}
     counts = spark.createDataFrame(list(wanted.items()), "key string, count bigint")
     found = ordered.leading_rows(as_rows(spark, series), ["key"], "position", "place", counts)
     assert bag(found.select("key", "position", "place")) == Counter(
@@ -105,21 +106,36 @@ def test_a_popular_persons_readings_reach_every_run_once(spark):
     assert bag(found) == Counter((n, quota, sum(range(quota))) for n, quota in quotas.items())
 
 
-def test_crowded_slices_are_smoothed_exactly(spark, awkward_data):
-    smoothed = smooth(read_sound_readings(spark, awkward_data), group_limit=20)
-    assert_matches_sql(smoothed, motion.SMOOTHED_MAGNITUDES_SQL, awkward_data)
-
-
-def test_crowded_windows_get_exact_medians_and_steps(spark, awkward_data):
-    features = motion_features(read_sound_readings(spark, awkward_data), group_limit=3)
-    assert_matches_sql(features, motion.MOTION_FEATURES_SQL, awkward_data)
+@pytest.mark.parametrize(
+    "job",
+    [
+        audits.folder_delivery_audit,
+        audits.person_stream_quality,
+        inspection.distinct_pids,
+        inspection.listed_person_readings,
+        motion.smoothed_magnitude,
+        motion.window_motion_features,
+        replays.replay_batch_assignment,
+        replays.two_person_magnitude_job,
+        result_files.compact_sink_files,
+    ],
+)
+def test_jobs_stay_exact_with_crowded_groups_and_no_small_table(
+    spark, monkeypatch, awkward_data, job
+):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 3)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_FREQUENT_KEYS", 6)
+    with required_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_matches_sql(job(spark, awkward_data), SQL_OF_JOB[job], awkward_data)
 
 
-def test_persons_with_many_still_windows_get_the_same_offsets(spark, awkward_data):
+def test_persons_with_many_still_windows_get_the_same_offsets(spark, monkeypatch, awkward_data):
     points = materialize(still_points(read_sound_readings(spark, awkward_data)))
     in_rows = fit_offsets(points, iterations=3).toArrow()
     assert min(in_rows["n_still"].to_pylist()) <= 5 < max(in_rows["n_still"].to_pylist())
-    assert_same_rows(fit_offsets(points, iterations=3, group_limit=5).toArrow(), in_rows)
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 5)
+    assert_same_rows(fit_offsets(points, iterations=3).toArrow(), in_rows)
 
 
 def test_tiled_diary_entries_label_like_a_comparison_of_all_pairs(spark):

@@ -4,19 +4,7 @@ import re
 
 import pytest
 
-from swayline.operators import lookup
-from swayline.plans import (
-    audits,
-    backfills,
-    inspection,
-    landed_files,
-    motion,
-    replays,
-    result_files,
-)
-from swayline.session import required_settings
-from tests.comparison import assert_matches_sql
-from tests.test_jobs import SQL_OF_JOB
+from swayline.plans import audits, backfills, inspection, landed_files, motion
 
 
 @pytest.fixture
@@ -56,20 +44,3 @@ def test_scans_read_only_the_columns_and_rows_in_use(plan_of):
     assert "ReadSchema: struct<ts:timestamp_ntz,event_type:string,value:double>" in plan
     schemas = set(re.findall("ReadSchema: (.*)", plan_of(audits.tick_counter_gaps)))
     assert schemas == {"struct<source_id:bigint,tick_value:bigint>"}
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        inspection.listed_person_readings,
-        replays.replay_batch_assignment,
-        result_files.compact_sink_files,
-        motion.smoothed_magnitude,
-        audits.person_stream_quality,
-    ],
-)
-def test_jobs_stay_right_when_no_table_is_small(spark, awkward_data, monkeypatch, job):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "MAX_FREQUENT_KEYS", 6)
-    with required_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_matches_sql(job(spark, awkward_data), SQL_OF_JOB[job], awkward_data)

@@ -13,6 +13,7 @@ from swayline.operators.updates import current_sums
 from swayline.operators.windows import SLIDING, TUMBLING, Watermark, sum_ticks
 from swayline.plans import counter_sums, live
 from swayline.session import required_settings
+from swayline.sinks.exports import read_exported_updates
 from swayline.sources.counter import live_counter
 from swayline.sources.tables import stream_table
 from swayline.streaming import control
@@ -158,7 +159,8 @@ def test_the_live_counter_loses_no_tick_and_is_exported(spark, work, capsys):
     sums = live.sum_live_counter(spark, work.path, slide_s=15, export_dir=export.path, **briefly)
     twice_a_prefix = [n * (n - 1) for n in range(9, 9000, 9)]
     assert sums.agg(F.sum("sum_value")).first()[0] in twice_a_prefix
-    assert list(files_in(export)) == ["counter_sums/merged.json"]
+    assert len(export.names()) == 1
+    assert bag(current_sums(read_exported_updates(export))) == bag(sums)
     assert "sum_value" in capsys.readouterr().out
 
 
