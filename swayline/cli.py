@@ -32,6 +32,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A job's docstring is its help text, so the two can't drift apart."""
     parser = argparse.ArgumentParser(prog="swayline", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -49,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the named job, and show its first rows or write all of them to ``--output``."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

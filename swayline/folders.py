@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 class Folder:
     """A path on any file system that Spark can reach. It need not exist yet."""
@@ -113,10 +116,26 @@ class Folder:
 def scratch(spark: SparkSession, purpose: str) -> Folder:
     """Make a new folder under the shared checkpoint folder; it goes when the application ends."""
     folder = (_shared_root(spark) / f"{purpose}-{uuid.uuid4().hex}").create()
-    folder._fs.deleteOnExit(folder._hadoop_path)
+    if (made := _made_in_scope.get(None)) is None:
+        folder._fs.deleteOnExit(folder._hadoop_path)
+    else:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so a stream doesn't amass them."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder._fs.delete(folder._hadoop_path, True)
+
+
 def working_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> Folder:
     """The folder that the caller names, or else a scratch folder."""
     return scratch(spark, purpose) if work_dir is None else Folder(spark, work_dir).create()

@@ -16,6 +16,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """Epoch microseconds as UTC time."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
@@ -31,6 +32,7 @@ def time_literal(micros: int | None) -> Column:
 
 
 def to_epoch_micros(utc_time: Column) -> Column:
+    """UTC time as epoch microseconds. An interval casts only to whole seconds, hence two parts."""
     since_epoch = utc_time - F.expr(_EPOCH)
     whole_s = since_epoch.cast("bigint")
     fraction = since_epoch - seconds(1) * whole_s
@@ -38,14 +40,17 @@ def to_epoch_micros(utc_time: Column) -> Column:
 
 
 def to_instant(utc_time: Column) -> Column:
+    """UTC time as the ``timestamp`` that a watermark needs."""
     return F.timestamp_micros(to_epoch_micros(utc_time))
 
 
 def from_instant(instant: Column | str) -> Column:
+    """A ``timestamp`` as UTC time."""
     return from_epoch_micros(F.unix_micros(instant))
 
 
 def seconds(amount: int) -> Column:
+    """A constant interval."""
     return F.expr(f"INTERVAL '{amount:d}' SECOND")
 
 

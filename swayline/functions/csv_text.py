@@ -33,6 +33,7 @@ _FIELD_AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 
 
 def text_columns(*names: str) -> StructType:
+    """A schema in which every field is untyped text."""
     return StructType([StructField(name, StringType()) for name in names])
 
 
@@ -42,6 +43,7 @@ def without_line_end(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only spaces; a tab is content."""
     return F.trim(line) == ""
 
 

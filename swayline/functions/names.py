@@ -21,4 +21,5 @@ def folder_name(key: Column) -> Column:
 
 
 def parent_folder_name(file_path: Column) -> Column:
+    """The name of the folder in which a file lies."""
     return F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)

@@ -48,15 +48,18 @@ def is_finite(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
+    """The number, with null in place of NaN and the infinities."""
     return F.when(is_finite(number), number)
 
 
 def has_finite_axes() -> Column:
+    """True if the row's x, y and z are all finite; otherwise false or null."""
     x, y, z = (is_finite(F.col(axis)) for axis in AXES)
     return x & y & z
 
 
 def length_of(x: Column, y: Column, z: Column) -> Column:
+    """The Euclidean length of a vector."""
     return F.sqrt(x * x + y * y + z * z)
 
 

@@ -31,6 +31,8 @@ def lagged_examples(windows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forecaster:
+    """The intercept, and the weights of the last window (lag1) and the one before (lag2)."""
+
     intercept: float
     lag1: float
     lag2: float

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swayline.folders import materialize, scratch
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 # A key is frequent if it has more than one in this many rows, so there are fewer such keys.
 MAX_FREQUENT_KEYS = 100_000
 

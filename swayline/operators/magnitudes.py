@@ -43,6 +43,7 @@ def sound_readings(readings: DataFrame) -> DataFrame:
 
 
 def window_start() -> Column:
+    """The UTC time at which the row's ``window_no`` starts."""
     return from_epoch_millis(F.col("window_no") * WINDOW_MS).alias("window_start")
 
 
@@ -52,6 +53,7 @@ def intensity() -> Column:
 
 
 def window_intensities(sound: DataFrame) -> DataFrame:
+    """The :func:`intensity` of each pid and window_no."""
     return sound.groupBy("pid", "window_no").agg(intensity())
 
 

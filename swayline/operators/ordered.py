@@ -87,11 +87,9 @@ def distinct_steps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     present = rows.where(F.col(value).isNotNull())
     blocks = present.groupBy(F.shiftright(value, BLOCK_BITS[0]).alias("_block"), *keys)
     sets = blocks.agg(F.sort_array(F.collect_set(value)).alias("_values"))
-    inner = (
-        sets.select(*keys, "_values", F.posexplode("_values").alias("_place", value))
-        .where(F.col("_place") > 0)
-        .select(*keys, value, F.get("_values", F.col("_place") - 1).alias("previous"))
-    )
+    n_steps = F.size("_values") - 1
+    later, earlier = (F.slice("_values", start, n_steps) for start in (2, 1))
+    inner = sets.select(*keys, F.inline(F.arrays_zip(later, earlier)).alias(value, "previous"))
     ends = blocks.agg(F.min(value).alias(value), F.max(value).alias("_last"))
     firsts = _Running(keys, "_block", "_last", MAX, "previous").in_blocks(ends, BLOCK_BITS[1:])
     return inner.unionByName(firsts.select(*inner.columns))

@@ -17,9 +17,9 @@ from swayline.operators.ordered import leading_rows, with_row_number
 DEFAULT_BATCH_SIZE = 500
 DEFAULT_DELAY_S = 10
 
-# One unit of fan-out work copies a stretch of 2**12 readings for about 32 runs.
+# One unit of fan-out work copies a stretch of 2**12 readings for the runs of one lane.
 _STRETCH_BITS = 12
-_RUNS_PER_LANE = 32
+_MIN_RUNS_PER_LANE = 32
 
 
 def run_streams(runs: DataFrame, readings: DataFrame) -> DataFrame:
@@ -115,11 +115,14 @@ def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: Lookup) -> Dat
 
     A join on pid alone would test every reading of a person against every run that lists them,
     in one task. So a run asks only for the stretches of readings that it needs, and the runs of a
-    popular person are dealt into lanes that each get their own copy of a stretch.
+    popular person are dealt into lanes that each get their own copy of a stretch. With as many
+    lanes as runs per lane, neither step copies a reading more often than the root of the runs.
     """
-    lane = F.pmod(F.xxhash64("run_id"), F.ceil(F.col("n_runs") / _RUNS_PER_LANE))
-    wanted = demand.join(quotas).select(*quotas.columns, lane.alias("lane"))
-    wanted = _count_up_to(wanted, F.shiftright(F.col("quota") - 1, _STRETCH_BITS), "stretch")
+    per_lane = F.greatest(F.sqrt("n_runs"), F.lit(_MIN_RUNS_PER_LANE))
+    lane = F.pmod(F.xxhash64("run_id"), F.ceil(F.col("n_runs") / per_lane))
+    last_stretch = F.shiftright(F.col("quota") - 1, _STRETCH_BITS)
+    in_lanes = demand.join(quotas).select(*quotas.columns, lane.alias("lane"))
+    wanted = materialize(_count_up_to(in_lanes, last_stretch, "stretch"))
     unit = ["pid", "stretch", "lane"]
     return (
         numbered.withColumn("stretch", F.shiftright(F.col("place") - 1, _STRETCH_BITS))

@@ -27,6 +27,7 @@ def flatten_windows(updates: DataFrame) -> DataFrame:
 
 
 def has_window() -> Column:
+    """Whether an update names both bounds of its window."""
     return F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
 
 

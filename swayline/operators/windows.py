@@ -81,6 +81,7 @@ def sum_ticks(
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold whole, decimal or floating-point numbers."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 

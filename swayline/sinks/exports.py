@@ -41,6 +41,7 @@ def export_tables(updates: DataFrame, target: Folder) -> None:
 
 
 def read_exported_updates(target: Folder) -> DataFrame:
+    """Read an export of one or many tables with its declared schema; a damaged line fails."""
     reader = target.spark.read.schema(_UPDATE_SCHEMA).option("mode", "FAILFAST")
     return read_merged(reader, target, "json").select(
         "update_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swayline.folders import Folder
+from swayline.folders import Folder, scratch_scope
 from swayline.functions.clock import from_epoch_millis
 from swayline.operators.lookup import Lookup
 from swayline.operators.magnitudes import sound_readings
@@ -53,11 +53,12 @@ class ImpactAlerts(AppendedUpdates):
     def _land(self, rows: DataFrame, batch_id: int) -> None:
         self.impacts.append_trigger(impact_instants(rows), batch_id)
         fresh = self.impacts.trigger(batch_id)
-        if self.table.is_new():
-            changes = throttle(fresh, self.quiet_ms).withColumn("stands", F.lit(True))
-        else:
-            changes = self._revisions(fresh)
-        super()._land(changes, batch_id)
+        with scratch_scope():
+            if self.table.is_new():
+                changes = throttle(fresh, self.quiet_ms).withColumn("stands", F.lit(True))
+            else:
+                changes = self._revisions(fresh)
+            super()._land(changes, batch_id)
 
     def _revisions(self, fresh: DataFrame) -> DataFrame:
         """Alerts whose quiet period ended before a person's earliest new impact are settled."""

@@ -58,6 +58,8 @@ CATCH_UP = Pace(None)
 
 @dataclass(frozen=True)
 class QueryStatus:
+    """What an active query is doing at the moment."""
+
     name: str | None
     message: str
     has_new_data: bool

@@ -7,7 +7,7 @@ import logging
 import math
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -53,12 +53,12 @@ class Health:
     input_rows_per_s: float | None
     processed_rows_per_s: float | None
     trigger_ms: int | None
-    files_done: int
-    backlog_files: int
-    backlog_bytes: int
-    stuck_s: float
-    stalled: bool
-    falling_behind: bool
+    files_done: int = 0
+    backlog_files: int = 0
+    backlog_bytes: int = 0
+    stuck_s: float = 0.0
+    stalled: bool = False
+    falling_behind: bool = False
 
 
 class HealthMonitor:
@@ -76,19 +76,14 @@ class HealthMonitor:
         self._checked = -math.inf
 
     def check(self) -> list[Health]:
+        """Take the state of every stream, log it, and add it to the table."""
         spark = self.table.folder.spark
+        # A status is taken along with its file listings, since counting them takes a while.
         with many_small_files(spark):
-            files = reduce(DataFrame.unionByName, map(_files, self.streams))
-        waiting = ~F.col("done")
-        waiting_bytes = F.when(waiting, F.col("length")).otherwise(0)
-        counts = (
-            files.groupBy("stream", "path")
-            .agg(F.max("done").alias("done"), F.max("length").alias("length"))
-            .groupBy("stream")
-            .agg(F.count_if("done"), F.count_if(waiting), F.sum(waiting_bytes))
-        )
-        backlogs = {name: numbers for name, *numbers in counts.collect()}
-        found = [self._assess(s, *backlogs.get(s.name, (0, 0, 0))) for s in self.streams]
+            seen = [(_files(stream), _status(stream)) for stream in self.streams]
+        backlogs = _backlogs(reduce(DataFrame.unionByName, (files for files, _ in seen)))
+        found = [self._assess(replace(now, **backlogs.get(now.stream, {}))) for _, now in seen]
+
         self._last = {health.stream: health for health in found}
         self._checked = time.monotonic()
         rows = pa.Table.from_pylist([asdict(health) for health in found])
@@ -96,41 +91,59 @@ class HealthMonitor:
         return found
 
     def check_if_due(self, every_s: float) -> None:
+        """Check unless the last check ended less than ``every_s`` seconds ago."""
         if time.monotonic() >= self._checked + every_s:
             self.check()
 
     def read(self) -> DataFrame:
+        """All checks so far, with the fields of :class:`Health` as columns."""
         return self.table.history().select(*self.table.schema.names)
 
-    def _assess(self, stream: WatchedStream, done: int, waiting: int, waiting_bytes: int) -> Health:
-        query, before = stream.query, self._last.get(stream.name)
-        now = datetime.now(UTC).replace(tzinfo=None)
+    def _assess(self, now: Health) -> Health:
+        before = self._last.get(now.stream)
         had_backlog = before is not None and before.backlog_files > 0
         stuck_s = 0.0
-        if had_backlog and waiting and done == before.files_done:
-            stuck_s = before.stuck_s + (now - before.checked_at).total_seconds()
-        trigger = next((p for p in reversed(query.recentProgress) if p.numInputRows), None)
-        health = Health(
-            stream=stream.name,
-            checked_at=now,
-            active=query.isActive,
-            status=query.status["message"],
-            batch_id=trigger and trigger.batchId,
-            input_rows_per_s=trigger and trigger.inputRowsPerSecond,
-            processed_rows_per_s=trigger and trigger.processedRowsPerSecond,
-            trigger_ms=trigger and trigger.batchDuration,
-            files_done=done,
-            backlog_files=waiting,
-            backlog_bytes=waiting_bytes,
+        if had_backlog and now.backlog_files and now.files_done == before.files_done:
+            stuck_s = before.stuck_s + (now.checked_at - before.checked_at).total_seconds()
+        health = replace(
+            now,
             stuck_s=stuck_s,
-            stalled=waiting > 0 and (not query.isActive or stuck_s > self.stall_after_s),
-            falling_behind=had_backlog and waiting > before.backlog_files,
+            stalled=now.backlog_files > 0 and (not now.active or stuck_s > self.stall_after_s),
+            falling_behind=had_backlog and now.backlog_files > before.backlog_files,
         )
         in_trouble = health.stalled or health.falling_behind
         log.log(logging.WARNING if in_trouble else logging.INFO, "%s", health)
         return health
 
 
+def _status(stream: WatchedStream) -> Health:
+    query = stream.query
+    trigger = next((p for p in reversed(query.recentProgress) if p.numInputRows), None)
+    return Health(
+        stream=stream.name,
+        checked_at=datetime.now(UTC).replace(tzinfo=None),
+        active=query.isActive,
+        status=query.status["message"],
+        batch_id=trigger and trigger.batchId,
+        input_rows_per_s=trigger and trigger.inputRowsPerSecond,
+        processed_rows_per_s=trigger and trigger.processedRowsPerSecond,
+        trigger_ms=trigger and trigger.batchDuration,
+    )
+
+
+def _backlogs(files: DataFrame) -> dict[str, dict[str, int]]:
+    waiting = ~F.col("done")
+    counts = F.struct(
+        F.count_if("done").alias("files_done"),
+        F.count_if(waiting).alias("backlog_files"),
+        F.sum(F.when(waiting, F.col("length")).otherwise(0)).alias("backlog_bytes"),
+    )
+    distinct = files.groupBy("stream", "path").agg(
+        F.max("done").alias("done"), F.max("length").alias("length")
+    )
+    return {name: row.asDict() for name, row in distinct.groupBy("stream").agg(counts).collect()}
+
+
 def _files(stream: WatchedStream) -> DataFrame:
     """The files that have landed, and those that the checkpoint lists for finished triggers."""
     spark = stream.inbox.spark

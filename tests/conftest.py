@@ -20,6 +20,9 @@ _OPTIONS = {
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
     ),
     "spark.driver.memory": "3g",
+    # Sessions and streams share their compiled code and their Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # No result may depend on the session's zone, so the tests run in one with daylight saving.
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -17,7 +17,7 @@ from swayline.session import required_settings
 from swayline.sources.tables import read_sound_readings
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import bag, table
-from tests.test_jobs import SQL_OF_JOB
+from tests.job_sql import SQL_OF_JOB
 
 AS_ON_LARGE_DATA = {
     "spark.sql.shuffle.partitions": 16,

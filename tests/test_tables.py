@@ -5,7 +5,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swayline.folders import CHECKPOINT_DIR, empty_working_folder, materialize
+from swayline.folders import (
+    CHECKPOINT_DIR,
+    empty_working_folder,
+    materialize,
+    scratch,
+    scratch_scope,
+    working_folder,
+)
 from swayline.operators.lateness import corrections
 from swayline.operators.windows import sum_ticks
 from swayline.plans import backfills, landed_files, window_tables
@@ -122,6 +129,13 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, work):
+    earlier = scratch(spark, "test")
+    with scratch_scope():
+        own, named = scratch(spark, "test"), working_folder(spark, work.path, "test")
+    assert earlier.exists() and named.exists() and not own.exists()
+
+
 def test_a_used_folder_is_refused_and_left_alone(spark, work):
     work.write_note("earlier-result", "keep me")
     with pytest.raises(FileExistsError):
