@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import materialize
 from swayline.functions.sensor import AXES, has_finite_axes
 from swayline.operators.lines import is_complete
 from swayline.operators.lookup import Lookup
-from swayline.operators.ordered import MAX, MIN, distinct_steps, with_preceding
+from swayline.operators.ordered import MAX, MIN, distinct_blocks, with_preceding
 
 # The end of the sensors' range, and the fewest equal readings that show a sensor to be stuck.
 CLIP_G = 4.0
@@ -88,13 +88,10 @@ def audit_streams(readings: DataFrame) -> DataFrame:
             F.greatest(F.max(lag), F.lit(0)).alias("max_lag_ms"),
         )
     )
-    by_time = (
-        distinct_steps(readings, ["pid"], "time_ms")
-        .groupBy("pid")
-        .agg(
-            F.count("*").alias("n_times"),
-            F.max(F.col("time_ms") - F.col("previous")).alias("longest_gap_ms"),
-        )
+    times = distinct_blocks(readings, ["pid"], "time_ms", _longest)
+    by_time = times.groupBy("pid").agg(
+        F.sum("n_values").alias("n_times"),
+        F.max(F.greatest("inner", _length(F.col("entry")))).alias("longest_gap_ms"),
     )
     return by_arrival.join(by_time, "pid", "left").select(
         "pid",
@@ -141,11 +138,24 @@ def upload_delays(lines: DataFrame) -> DataFrame:
 
 def counter_gaps(ticks: DataFrame) -> DataFrame:
     """The ranges of counter values that are missing between those a source has delivered."""
-    steps = distinct_steps(ticks, ["source_id"], "tick_value")
-    first, last = F.col("previous") + 1, F.col("tick_value") - 1
-    return steps.where(first < F.col("tick_value")).select(
+    blocks = distinct_blocks(ticks, ["source_id"], "tick_value", _skipping)
+    steps = _skipping(F.array_prepend("inner", F.col("entry")))
+    first, last = F.col("low") + 1, F.col("high") - 1
+    return blocks.select("source_id", F.inline(steps)).select(
         "source_id",
         first.alias("first_missing"),
         last.alias("last_missing"),
         (last - first + 1).alias("n_missing"),
     )
+
+
+def _length(step: Column) -> Column:
+    return step["high"] - step["low"]
+
+
+def _longest(steps: Column) -> Column:
+    return F.array_max(F.transform(steps, _length))
+
+
+def _skipping(steps: Column) -> Column:
+    return F.filter(steps, lambda step: step["low"] + 1 < step["high"])

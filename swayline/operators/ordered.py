@@ -23,7 +23,7 @@ from swayline.operators.skew import split_crowded
 # A block spans 2**16 positions and a group of blocks 2**24 blocks, which leaves 2**24 groups.
 BLOCK_BITS = (16, 24)
 
-Step = Callable[[DataFrame], DataFrame]
+Choice = Callable[[DataFrame], DataFrame]
 
 
 class Fold(NamedTuple):
@@ -79,20 +79,32 @@ def leading_rows(
     return _from_one(counted.where(in_reach), into).drop("count")
 
 
-def distinct_steps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's distinct non-null values, each with the next lower one as ``previous``.
+def distinct_blocks(
+    rows: DataFrame, keys: Sequence[str], value: str, summarise: Callable[[Column], Column]
+) -> DataFrame:
+    """Cut each key's distinct non-null values into blocks of at most 2**16, in one pass.
 
-    Values are gathered in sets by block, so a set never has more than 2**16 of them.
+    A step is a struct of two neighbouring values, ``low`` and ``high``. Each block has
+    ``n_values``, the step ``entry`` that leads into it (its low is null in the first block), and
+    ``inner``, which is what ``summarise`` makes of the array of the steps inside it.
     """
     present = rows.where(F.col(value).isNotNull())
-    blocks = present.groupBy(F.shiftright(value, BLOCK_BITS[0]).alias("_block"), *keys)
-    sets = blocks.agg(F.sort_array(F.collect_set(value)).alias("_values"))
-    n_steps = F.size("_values") - 1
-    later, earlier = (F.slice("_values", start, n_steps) for start in (2, 1))
-    inner = sets.select(*keys, F.inline(F.arrays_zip(later, earlier)).alias(value, "previous"))
-    ends = blocks.agg(F.min(value).alias(value), F.max(value).alias("_last"))
-    firsts = _Running(keys, "_block", "_last", MAX, "previous").in_blocks(ends, BLOCK_BITS[1:])
-    return inner.unionByName(firsts.select(*inner.columns))
+    sets = present.groupBy(F.shiftright(value, BLOCK_BITS[0]).alias("block"), *keys).agg(
+        F.sort_array(F.collect_set(value)).alias("values")
+    )
+    size = F.size("values")
+    lows, highs = (F.slice("values", start, size - 1) for start in (1, 2))
+    steps = F.arrays_zip(lows.alias("low"), highs.alias("high"))
+    blocks = sets.select(
+        *keys,
+        "block",
+        size.alias("n_values"),
+        F.array_min("values").alias("high"),
+        F.array_max("values").alias("last"),
+        summarise(steps).alias("inner"),
+    )
+    linked = with_preceding(materialize(blocks), keys, "block", "last", MAX, "low")
+    return linked.select(*keys, "n_values", F.struct("low", "high").alias("entry"), "inner")
 
 
 @dataclass(frozen=True)
@@ -106,7 +118,7 @@ class _Running:
     into: str
 
     def in_blocks(
-        self, rows: DataFrame, bits: Sequence[int] = BLOCK_BITS, choose: Step | None = None
+        self, rows: DataFrame, bits: Sequence[int] = BLOCK_BITS, choose: Choice | None = None
     ) -> DataFrame:
         """``choose`` may filter the blocks, whose ``into`` is the value carried into them."""
         if not bits:

@@ -125,7 +125,8 @@ def stream_health_monitor(
     """Share the folders among several magnitude streams, and log their health as files arrive.
 
     There is a check after each wave of files and one when all have been processed. Each check
-    gives a row per stream: status, rates, trigger duration, backlog, and two warning flags.
+    gives a row per stream: status, input and processing rates, trigger duration, the backlog in
+    bytes and in files (into which the archive is packed), and the flags stalled and falling_behind.
     """
     work = empty_working_folder(spark, work_dir, "watched-streams")
     files = read_table(spark, data_dir, "landed_files")

@@ -111,6 +111,7 @@ def test_a_popular_persons_readings_reach_every_run_once(spark):
     [
         audits.folder_delivery_audit,
         audits.person_stream_quality,
+        audits.tick_counter_gaps,
         inspection.distinct_pids,
         inspection.listed_person_readings,
         motion.smoothed_magnitude,

@@ -42,5 +42,9 @@ def test_scans_read_only_the_columns_and_rows_in_use(plan_of):
     plan = plan_of(backfills.sliding_sum_backfill)
     assert "PushedFilters: [IsNotNull(ts)]" in plan
     assert "ReadSchema: struct<ts:timestamp_ntz,event_type:string,value:double>" in plan
-    schemas = set(re.findall("ReadSchema: (.*)", plan_of(audits.tick_counter_gaps)))
-    assert schemas == {"struct<source_id:bigint,tick_value:bigint>"}
+    schemas = re.findall("ReadSchema: (.*)", plan_of(motion.daily_activity_summary))
+    assert schemas == ["struct<time_ms:bigint,pid:string,x:double,y:double,z:double>"]
+
+
+def test_the_gap_search_does_not_return_to_the_ticks_after_its_one_pass(plan_of):
+    assert "rate_ticks" not in plan_of(audits.tick_counter_gaps)
