@@ -37,7 +37,8 @@ def compact_result_folders(
 ) -> DataFrame:
     """Merge the ``part-*.csv`` files of each folder in ``root`` into one CSV file in ``merged``.
 
-    This is :func:`compact_sink_files` for working folders that still lie on the file system.
+    This is :func:`compact_sink_files` for working folders that still lie on the file system. It
+    goes by file names and not by a stream's commit log, so files of failed attempts count too.
     """
     rows = read_result_rows(Folder(spark, root))
     return _compact(rows, working_folder(spark, work_dir, "compaction") / "merged")

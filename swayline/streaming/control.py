@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 TIME_LIMIT_S = 24 * 3600
 
 _POLL_S = 0.1
+_GRACE_S = 3
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 # State lives on disk, not on the heap, and a commit uploads only what has changed.
@@ -110,10 +111,16 @@ def drain(query: StreamingQuery, time_limit_s: float = TIME_LIMIT_S) -> None:
 
 
 def run_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
-    """Wait until ``is_done()``, Ctrl-C, SIGTERM or the end of the query, and raise its failure."""
+    """Wait until ``is_done()``, Ctrl-C, SIGTERM or the end of the query, and raise its failure.
+
+    A trigger that is then under way gets a few seconds to end, so that it need not run again.
+    """
     with _stop_request() as requested:
         while query.isActive and not requested.is_set() and not is_done():
             time.sleep(_POLL_S)
+        grace_ends = time.monotonic() + _GRACE_S
+        while query.status["isTriggerActive"] and time.monotonic() < grace_ends:
+            time.sleep(_POLL_S)
     if failure := query.exception():
         raise failure
 
