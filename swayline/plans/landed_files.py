@@ -70,7 +70,7 @@ def magnitude_stream_restart(
     work = empty_working_folder(spark, work_dir, "restarted-stream")
     files = read_table(spark, data_dir, "landed_files")
     with feed_by(files, _waves(files), work) as feed:
-        rows = sensor_lines(feed.stream()).withColumn("mag", magnitude())
+        rows = sensor_lines(feed.stream(at_once=False)).withColumn("mag", magnitude())
         output = AppendedFiles(rows.select("time", "pid", "mag", "file_id"), work)
         for landed_meanwhile in feed.halves():
             for delivery in landed_meanwhile:

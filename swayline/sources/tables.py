@@ -64,10 +64,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool =
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, at_once: bool = False
+    spark: SparkSession, path: str, schema: StructType | str, at_once: bool = False, **options
 ) -> DataFrame:
     """Stream Parquet files in triggers whose size suits the cluster, or all that wait at once."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.options(maxFileAge=MAX_FILE_AGE, **options)
     if not at_once:
         reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES_PER_CORE * cores(spark))
-    return reader.parquet(path)
+    return reader.schema(schema).parquet(path)

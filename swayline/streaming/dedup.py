@@ -60,7 +60,8 @@ class FirstArrivals(AppendedUpdates):
             known = known.select(*self.keys, F.lit(False).alias("_new"))
             candidates = candidates.unionByName(known, allowMissingColumns=True)
         firsts = candidates.groupBy(*self.keys).agg(F.every("_new").alias("_new"), *self._values)
-        super()._land(firsts.where("_new"), batch_id)
+        # In time order, the few rows with stray times spoil the statistics of only one page.
+        super()._land(firsts.where("_new").sortWithinPartitions(_MINUTE), batch_id)
 
 
 def distinct_readings(readings: DataFrame, folder: Folder) -> FirstArrivals:

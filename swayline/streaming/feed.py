@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from swayline.folders import Folder
 from swayline.operators.skew import ordered_parts, scan_tasks
 from swayline.session import cores
+from swayline.sources.tables import stream_parquet
 from swayline.streaming.control import TIME_LIMIT_S, Pace, finished_offset
 from swayline.streaming.outputs import Output
 
@@ -42,6 +43,7 @@ class Feed:
         self.inbox = (folder / "inbox").create()
 
     def pending(self) -> list[str]:
+        """The deliveries that have yet to be released, in their order."""
         return sorted(self.staged.names(), key=lambda name: int(name.rpartition("=")[2]))
 
     def halves(self) -> tuple[list[str], list[str]]:
@@ -51,6 +53,7 @@ class Feed:
         return pending[:middle], pending[middle:]
 
     def release(self, delivery: str) -> None:
+        """Make all files of a delivery visible to the streams at a stroke."""
         (self.staged / delivery).move_to(self.inbox / delivery)
 
     def play(
@@ -84,9 +87,10 @@ class TableFeed(Feed):
         super().__init__(folder)
         self.schema = schema
 
-    def stream(self) -> DataFrame:
-        reader = self.inbox.spark.readStream.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.inbox.path)
+    def stream(self, at_once: bool = True) -> DataFrame:
+        """The released rows. :meth:`play` needs them ``at_once``, not in triggers of a set size."""
+        spark, path = self.inbox.spark, self.inbox.path
+        return stream_parquet(spark, path, self.schema, at_once, recursiveFileLookup=True)
 
     def flush(self, *queries: StreamingQuery) -> None:
         """Run a last trigger without rows, which closes the windows the watermark has passed."""

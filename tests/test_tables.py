@@ -1,4 +1,5 @@
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -129,6 +130,13 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, work):
     earlier = scratch(spark, "test")
     with scratch_scope():

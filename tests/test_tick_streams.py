@@ -30,6 +30,24 @@ def one_tick_per_delivery(spark, work, *seconds):
     return feed_by(table(spark, "rate_ticks", rows), F.col("delivery_no"), work)
 
 
+def test_the_sum_job_shows_and_exports_its_updates_once(spark, tmp_path, work, capsys):
+    ticks = [(1, at(second), 10**second, 1) for second in range(4)]
+    data_dir = write_table(tmp_path, "rate_ticks", ticks)
+    counter_sums.tumbling_sum_job(spark, data_dir, work.path, trigger_s=0.5)
+
+    export = work / "export"
+    updates = Counter([(11,), (1111,)])
+    assert "|1111 " in capsys.readouterr().out
+    assert bag(spark.sql("SELECT sum_value FROM tumbling_sums")) == updates
+    assert bag(read_exported_updates(export).select("sum_value")) == updates
+    assert len(export.names()) == 1
+
+    before = files_in(export)
+    with pytest.raises(FileExistsError):
+        counter_sums.tumbling_sum_job(spark, data_dir, work.path)
+    assert files_in(export) == before
+
+
 def test_a_named_table_is_queryable_while_running_and_after_the_stop(spark, work):
     def logged():
         query = "SELECT sum_value FROM probe ORDER BY update_id"
