@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swayline.folders import store, working_folder
+from swayline.llm.capture_index import capture_histories
 from swayline.llm.decontamination import find_contamination
+from swayline.llm.language_id import learn_languages
+from swayline.llm.language_model import train_language_model
 from swayline.llm.licenses import scan_licenses
 from swayline.llm.minhash import Similarity
 from swayline.llm.mixing import cyclic_weights, plan_mix
 from swayline.llm.near_duplicates import group_near_duplicates
+from swayline.llm.quality_classifier import TRAINING_WORDS, train_quality_classifier
 from swayline.llm.quality_rules import Policy, judge_quality
 from swayline.llm.repeated_passages import find_repeated_passages
 from swayline.llm.tables import read_corpus_table
 from swayline.llm.text import whole_text, words
+from swayline.llm.warc import write_archives
 
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_BUDGET = 1.5
@@ -23,6 +29,10 @@ MIX_BUDGET = 1.5
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _TEXT = "coalesce(text, '')"
 _LOWERED = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_ID_CRC32 = """xor(4294967295, list_reduce(
+    [(ord((doc_id::VARCHAR)[i // 8 + 1]) >> (i % 8))::BIGINT
+        FOR i IN range(8 * strlen(doc_id::VARCHAR))],
+    lambda crc, bit: xor(crc >> 1, 3988292384 * (xor(crc, bit) & 1)), 4294967295))"""
 
 SHINGLE_COMPONENTS_SQL = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS.format(_LOWERED)} AS w FROM documents),
@@ -112,6 +122,84 @@ def license_scan(spark: SparkSession, data_dir: str, containment: float = 0.9) -
     return scan_licenses(docs, containment=containment).drop("matches")
 
 
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, {_ID_CRC32} % 5 = 1 AS held_out,
+        unnest(list_append({_WORDS.format(_LOWERED)}, '')) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Score every document with a bigram model that learned from four fifths of them.
+
+    Returns doc_id, held_out, n_tokens, n_known, train_tokens; the log10 probabilities base_score,
+    under plain word counts, and score, under the model; and the model's perplexity.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = train_language_model(docs.where(~held_out), seed=seed)
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+PAYLOAD_REVISITS_SQL = """
+WITH hashed AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS hex,
+        nullif(min(page_id) OVER (PARTITION BY hex), page_id) AS refers_to
+    FROM pages)
+SELECT page_id, payload_bytes,
+    array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+        (('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5) & 31) + 1]
+        FOR i IN range(32)], '') AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM hashed
+"""
+
+
+def web_archive_round_trip(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
+    """Write the pages as WARC files to `archives`, read these back, and store their `index`.
+
+    Returns page_id, payload_bytes, payload_digest, record_type, refers_to (the page whose payload
+    a revisit repeats), url_key, and capture_no, the page's place in the history of that URL.
+    """
+    work = working_folder(spark, work_dir, "web-archive")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    write_archives(pages, work / "archives", min_revisit_bytes=min_revisit_bytes)
+    index = store(capture_histories(spark, (work / "archives").path), work / "index")
+    payload = "payload_bytes", "payload_digest"
+    return index.select("page_id", *payload, "record_type", "refers_to", "url_key", "capture_no")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from profiles learned on three quarters of them.
+
+    Returns doc_id, held_out, lang_pred (`und` without a letter) and score, from 0 to 1.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    predicted = learn_languages(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
+
+
+def quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, training_words: int = TRAINING_WORDS
+) -> DataFrame:
+    """Score every document with a classifier that learned from heuristics, without any labels.
+
+    Returns doc_id, score (the probability that the text is good) and kept.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return train_quality_classifier(docs, training_words).classify(docs, threshold)
+
+
 TEXT_MEASURES_SQL = rf"""
 WITH parted AS (
     SELECT doc_id, {_WORDS.format(_TEXT)} AS w,
@@ -189,3 +277,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
     return found.withColumn("leaks", F.to_json("leaks"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A row without a doc_id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
