@@ -166,7 +166,8 @@ class _Sampler:
         pairs = stored(count_pairs(self.texts, self.sweep.pairs)).withColumnRenamed("shard", "block")
         dishes = pairs.drop("keys", "repeated")
 
-        restaurants = self._seat_parent(words, map_batches(dishes, _first_seating, _SEATING), True)
+        seating = map_batches(dishes, _first_seating, _SEATING)
+        restaurants = self._seat_parent(words, seating, adapt=burn_in > 0)
         word_shards, seatings = words, []
         for number in range(1, burn_in + samples + 1):
             self.sweep = replace(self.sweep, number=number)

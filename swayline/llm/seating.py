@@ -82,5 +82,5 @@ def _draw_for_crowds(
         low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
     mean = weights / discount * (1 - s**discount)
     mean_less_variance = weights * s**discount * (1 - s) / (s + (1 - discount) * (1 - s))
-    trials = np.clip(np.ceil(mean**2 / np.maximum(mean_less_variance, 1e-200)), 1, customers - 1)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    trials = np.clip(np.rint(mean**2 / np.maximum(mean_less_variance, 1e-200)), np.ceil(mean), 1e15)
+    return np.minimum(1 + random.binomial(trials.astype(np.int64), mean / trials), customers)
