@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 
 from swayline.llm.tables import join_by_row, packed, row_key, stored, stored_result
 from swayline.llm.text import indices, let, numbered_spans, whole_text, words
+from swayline.operators.bloom import may_match
 
 # A run of letters and digits; in Chinese and Japanese, which have no spaces, a single character.
 TOKEN = r"[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 
-# The broadcast filter has at most 2 ** FILTER_SLOT_BITS rows of two integers.
-FILTER_SLOT_BITS = 21
-
 _SEGMENT_TOKENS = 256
 
 
@@ -140,12 +137,8 @@ def _likely_hits(docs: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFr
     places = docs.select(row_key(), "text").select("row_key", cut)
     places = places.withColumn("place", F.explode(indices(F.size(tokens))))
     seeds = F.explode(F.array(*(_seed(tokens, place, mask) for mask in overlap.masks)))
-    seeded = places.withColumn("seed", seeds).withColumn("slot", _filter_slot())
-
-    bloom = wanted.groupBy(_filter_slot().alias("slot")).agg(F.bit_or(_filter_bits()).alias("bits"))
-    probed = seeded.join(F.broadcast(bloom), "slot")
     lead = F.least(place, F.lit(reach))
-    return probed.where(F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits()).select(
+    return may_match(places.withColumn("seed", seeds), wanted, F.col("seed")).select(
         "row_key",
         "seed",
         (F.col("segment") * _SEGMENT_TOKENS + place).alias("at"),
@@ -162,12 +155,3 @@ def _seed(tokens: Column, start: Column, mask: str) -> Column:
     """Null where the mask runs over the end."""
     kept = (F.get(tokens, start + place) for place in _ones(mask))
     return F.when(start + len(mask) <= F.size(tokens), F.xxhash64(F.lit(int(mask, 2)), *kept))
-
-
-def _filter_slot() -> Column:
-    return F.shiftrightunsigned("seed", 64 - FILTER_SLOT_BITS)
-
-
-def _filter_bits() -> Column:
-    bits = (F.expr(f"shiftleft(1L, int(seed >> {shift} & 63))") for shift in (0, 6, 12))
-    return reduce(lambda some, bit: some.bitwiseOR(bit), bits)
