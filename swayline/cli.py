@@ -8,7 +8,8 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -21,21 +22,28 @@ Job = Callable[..., DataFrame]
 _ROWS_SHOWN = 20
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the modules in :mod:`swayline.plans`, by name."""
+    """The jobs of all modules in :mod:`swayline.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and name[0] != "_":
-                jobs[name] = member
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A job's docstring is its help text, so the two can't drift apart."""
     parser = argparse.ArgumentParser(prog="swayline", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace(":func:", "").replace("`", "")
         command = commands.add_parser(
             name,
@@ -49,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the named job, and show its first rows or write all of them to ``--output``."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swayline").setLevel(logging.INFO)
@@ -62,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(_ROWS_SHOWN, truncate=False)
         else:
             result.write.parquet(output)
-    except (AnalysisException, FileExistsError) as refusal:
+    except (AnalysisException, FileExistsError, ValueError) as refusal:
         raise SystemExit(f"swayline: {refusal}") from refusal
 
 

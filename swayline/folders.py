@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Object stores that rename a folder by copying its files one at a time.
+_WITHOUT_ATOMIC_RENAME = {"cos", "cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+_JOB_NOTE = "_job"
+
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
@@ -68,6 +73,25 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a pattern."""
+        found = self._fs.globStatus((self / pattern)._hadoop_path)
+        return [entry.getPath().toString() for entry in found or ()]
+
+    def touch(self) -> Folder:
+        """Make this path an empty file."""
+        self._fs.create(self._hadoop_path, False).close()
+        return self
+
+    def replace(self, target: Folder) -> None:
+        """Rename a file, even over an older one. Readers see either of the two whole."""
+        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._hadoop_path, target._hadoop_path, options)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that doesn't exist yet, so that readers see all of it or nothing."""
         if target.exists():
@@ -96,7 +120,14 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
-        """A new hidden subfolder to build something in; what is left of it is removed."""
+        """A new hidden subfolder to build something in; what is left of it is removed.
+
+        What is built is published by renaming it, so a store that can't do that atomically is
+        refused.
+        """
+        scheme, is_named, _ = self.path.partition("://")
+        if (scheme if is_named else self._fs.getUri().getScheme()) in _WITHOUT_ATOMIC_RENAME:
+            raise ValueError(f"{self} lies on a store that can't rename folders atomically")
         staged = self / f"_staging-{uuid.uuid4().hex}"
         try:
             yield staged
@@ -112,6 +143,15 @@ class Folder:
             yield draft
             draft.move_to(self)
 
+    @contextmanager
+    def emptied_on_success(self, fill: Callable[[Folder], None]) -> Iterator[None]:
+        """Publish this new folder as ``fill`` writes it. If the block fails, its content stays."""
+        with self.publishing() as draft:
+            fill(draft)
+        yield
+        for name in self.names():
+            self._fs.delete((self / name)._hadoop_path, True)
+
 
 def scratch(spark: SparkSession, purpose: str) -> Folder:
     """Make a new folder under the shared checkpoint folder; it goes when the application ends."""
@@ -142,13 +182,27 @@ def working_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> F
 
 
 def empty_working_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> Folder:
-    """A working folder for a job whose input would be counted twice on an earlier checkpoint."""
+    """A working folder for a job that can't build on what an earlier run has left."""
     folder = working_folder(spark, work_dir, purpose)
     if folder.names():
         raise FileExistsError(f"{folder} is not empty")
     return folder
 
 
+def resumable_folder(
+    spark: SparkSession, work_dir: str | None, purpose: str, *parameters: object
+) -> Folder:
+    """A working folder that is empty, or that the same job has used with the same parameters."""
+    folder, job = working_folder(spark, work_dir, purpose), json.dumps([purpose, *map(str, parameters)])
+    if work_dir is None:
+        return folder
+    if not folder.names():
+        folder.write_note(_JOB_NOTE, job)
+    if not (folder / _JOB_NOTE).exists() or folder.read_note(_JOB_NOTE) != job:
+        raise FileExistsError(f"{folder} is not empty, and holds no earlier run of {job}")
+    return folder
+
+
 def store(rows: DataFrame, target: Folder) -> DataFrame:
     """Write rows as a new Parquet table, which appears only when complete, and read them back."""
     with target.publishing() as draft:

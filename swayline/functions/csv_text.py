@@ -70,6 +70,6 @@ def quote(text: Column) -> Column:
 
 
 def csv_line(*fields: Column) -> Column:
-    """Join fields into a line with its line end. Free text must go through :func:`quote` first."""
+    """Join fields into a line, without its end. Free text must go through :func:`quote` first."""
     cells = (F.coalesce(field.cast("string"), F.lit("")) for field in fields)
-    return F.concat(F.concat_ws(",", *cells), F.lit("\n"))
+    return F.concat_ws(",", *cells)

@@ -13,6 +13,7 @@ AXES = ("x", "y", "z")
 _EPOCH_MILLIS = r"\A\d{13}\z"
 _CALENDAR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
@@ -29,10 +30,18 @@ def parse_time(text: Column) -> Column:
 
 
 def format_time(millis: Column) -> Column:
-    """Spell epoch milliseconds so that :func:`parse_time` reads them, an unset clock's 0 too."""
-    has_13_digits = millis.between(10**12, 10**13 - 1)
+    """Spell epoch milliseconds so that :func:`parse_time` reads them, an unset clock's 0 too.
+
+    Outside the years 1 to 9999 they stay a number, which only :func:`parse_replayed_time` reads.
+    """
+    as_calendar = millis.between(*_CALENDAR_MILLIS) & ~millis.between(10**12, 10**13 - 1)
     calendar_time = from_epoch_millis(millis).cast("string")
-    return F.when(has_13_digits, millis.cast("string")).otherwise(calendar_time)
+    return F.when(as_calendar, calendar_time).otherwise(millis.cast("string"))
+
+
+def parse_replayed_time(text: Column) -> Column:
+    """Read all that :func:`format_time` writes: here any whole number is epoch milliseconds."""
+    return F.coalesce(from_epoch_millis(text.try_cast("bigint")), parse_time(text))
 
 
 def parse_axis(text: Column) -> Column:

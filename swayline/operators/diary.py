@@ -1,53 +1,88 @@
-"""Labelling windows from diary entries without comparing every window with every entry."""
+"""Labelling windows and readings from diary entries, without comparing each with every entry."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayline.folders import materialize
 from swayline.functions.clock import floor_div
+from swayline.operators.lookup import Lookup
 from swayline.operators.magnitudes import WINDOW_MS
 
-# A tile of level n is an aligned stretch of 16**n windows.
+# A tile of level n is an aligned stretch of 16**n units of time.
 _LEVEL_BITS = 4
 _FAN = 1 << _LEVEL_BITS
+_WINDOW = ["pid", "window_no"]
 
 
-def label_windows(windows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``label``: the activity of the lowest label_id that covers the whole window, or null.
+class Diary:
+    """Entries, indexed by the whole units of ``unit_ms`` that they cover.
 
     An entry is laid out as a few aligned tiles, coarse in its middle and fine at its ends, and
-    each tile keeps its best entry. A window then looks up the one tile per level that holds it.
-    Entries may overlap heavily or span centuries without multiplying the work.
+    each tile keeps a summary of its entries. A unit then looks up the one tile per level that holds
+    it. Entries may overlap heavily or span centuries without multiplying the work.
+    """
+
+    def __init__(self, entries: DataFrame, unit_ms: int):
+        self.entries = entries.dropna(subset=["pid", "start_ms", "end_ms", "activity"])
+        start, end = F.col("start_ms"), F.col("end_ms")
+        first = floor_div(start, unit_ms) + (start % unit_ms != 0).cast("bigint")
+        spans = self.entries.withColumns({"first": first, "stop": floor_div(end, unit_ms)})
+        spans = spans.where("first < stop")
+        longest = spans.agg(F.max(F.col("stop").cast("decimal(20)") - F.col("first"))).first()[0]
+        levels = range(0, int(longest or 1).bit_length(), _LEVEL_BITS)
+        self._shifts = F.explode(F.lit(list(levels)))
+
+        low = F.expr("(first >> shift) + IF(first = first >> shift << shift, 0, 1)")
+        high = F.expr("(stop >> shift) - 1")
+        at_the_ends = F.array_union(
+            F.sequence(low, F.least(F.try_add(low, F.lit(_FAN - 1)), high)),
+            F.sequence(F.greatest(F.try_subtract(high, F.lit(_FAN - 1)), low), high),
+        )
+        tile = ["pid", "shift", "tile"]
+        self._tiles = Lookup(
+            spans.withColumn("shift", self._shifts)
+            .withColumn("tile", F.explode(F.when(low <= high, at_the_ends)))
+            .groupBy(*tile)
+            .agg(
+                F.min(F.struct("label_id", "activity")).alias("entry"),
+                F.min("activity").alias("least"),
+                F.max("activity").alias("greatest"),
+            ),
+            tile,
+        )
+
+    def covering(self, units: DataFrame, unit: str) -> DataFrame:
+        """Per covered pid and ``unit``: the lowest label_id, its activity, and ``disputed``."""
+        levels = units.select("pid", unit, self._shifts.alias("shift"))
+        found = self._tiles.join(levels.withColumn("tile", F.expr(f"{unit} >> shift")))
+        disputed = (F.min("least") != F.max("greatest")).alias("disputed")
+        best = found.groupBy("pid", unit).agg(F.min("entry").alias("entry"), disputed)
+        return best.select("pid", unit, "entry.*", "disputed")
+
+
+def label_windows(windows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``label``: the activity of the lowest label_id that covers the whole window, or null."""
+    covered = Diary(entries, WINDOW_MS).covering(windows, "window_no")
+    return windows.join(covered.select(*_WINDOW, F.col("activity").alias("label")), _WINDOW, "left")
+
+
+def tag_readings(sound: DataFrame, diary: Diary) -> DataFrame:
+    """Add the label_id, activity and disputed of each reading's instant, by a diary of 1 ms units.
+
+    Within a window the answer changes only where an entry starts or ends. So just those instants
+    and the windows' starts are looked up, and a reading takes the last one up to its own time.
     """
-    start, end = F.col("start_ms"), F.col("end_ms")
-    first = floor_div(start, WINDOW_MS) + (start % WINDOW_MS != 0).cast("bigint")
-    spans = entries.where(F.col("pid").isNotNull() & F.col("activity").isNotNull()).select(
-        "pid",
-        first.alias("first"),
-        floor_div(end, WINDOW_MS).alias("stop"),
-        F.struct("label_id", "activity").alias("entry"),
-    )
-    longest = spans.agg(F.max(F.col("stop") - F.col("first"))).first()[0] or 1
-    shifts = F.explode(F.lit(list(range(0, max(longest, 1).bit_length(), _LEVEL_BITS))))
-
-    low, high = F.expr("-shiftright(-first, shift)"), F.expr("shiftright(stop, shift) - 1")
-    at_the_ends = F.array_union(
-        F.sequence(low, F.least(low + _FAN - 1, high)),
-        F.sequence(F.greatest(high - _FAN + 1, low), high),
-    )
-    tiles = materialize(
-        spans.withColumn("shift", shifts)
-        .withColumn("tile", F.explode(F.when(low <= high, at_the_ends)))
-        .groupBy("pid", "shift", "tile")
-        .agg(F.min("entry").alias("entry"))
-    )
-    labels = (
-        windows.select("pid", "window_no", shifts.alias("shift"))
-        .withColumn("tile", F.expr("shiftright(window_no, shift)"))
-        .join(tiles, ["pid", "shift", "tile"])
-        .groupBy("pid", "window_no")
-        .agg(F.min("entry")["activity"].alias("label"))
-    )
-    return windows.join(labels, ["pid", "window_no"], "left")
+    windows = Lookup(sound.select(*_WINDOW).distinct(), _WINDOW)
+    edges = diary.entries.select("pid", F.explode(F.array("start_ms", "end_ms")).alias("since"))
+    edges = windows.join(edges.withColumn("window_no", floor_div(F.col("since"), WINDOW_MS)))
+    starts = windows.table.withColumn("since", F.col("window_no") * WINDOW_MS)
+    instants = starts.unionByName(edges).distinct()
+
+    states = instants.join(diary.covering(instants, "since"), ["pid", "since"], "left")
+    state = F.struct("since", "label_id", "activity", "disputed")
+    by_window = states.fillna({"disputed": False}).groupBy(*_WINDOW)
+    timelines = Lookup(by_window.agg(F.collect_list(state).alias("states")), _WINDOW)
+    current = F.array_max(F.filter("states", lambda one: one.since <= F.col("time_ms")))
+    tagged = timelines.join(sound).withColumn("state", current)
+    return tagged.select(*sound.columns, "state.label_id", "state.activity", "state.disputed")

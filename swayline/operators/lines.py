@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,10 +40,12 @@ def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     return split.select(*lines.columns, _once(fields))
 
 
-def type_sensor_text(rows: DataFrame) -> DataFrame:
+def type_sensor_text(
+    rows: DataFrame, read_time: Callable[[Column], Column] = parse_time
+) -> DataFrame:
     """Type the text columns time, x, y and z. An unreadable field becomes null."""
     axes = (parse_axis(F.col(axis)).alias(axis) for axis in AXES)
-    typed = F.struct(parse_time(F.col("time")).alias("time"), *axes)
+    typed = F.struct(read_time(F.col("time")).alias("time"), *axes)
     others = (name for name in rows.columns if name not in ("time", *AXES))
     return rows.select(*others, _once(typed))
 

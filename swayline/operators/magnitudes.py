@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swayline.functions.clock import floor_div, from_epoch_millis
 from swayline.functions.sensor import AXES, has_finite_axes, length_of, magnitude
-from swayline.operators.windows import Watermark, Windows, aggregate_windows
+from swayline.operators.windows import Windows, aggregate_windows
 
 WINDOW_S = 30
 WINDOW_MS = WINDOW_S * 1000
@@ -57,13 +57,8 @@ def window_intensities(sound: DataFrame) -> DataFrame:
     return sound.groupBy("pid", "window_no").agg(intensity())
 
 
-def person_windows(
-    magnitudes: DataFrame, windows: Windows, watermark: Watermark | None = None
-) -> DataFrame:
-    """Count, sum and extremes of ``mag``, and the first and last time, per person and window.
-
-    A stream that may drop very late readings passes a watermark, which bounds its state.
-    """
+def person_windows(magnitudes: DataFrame, windows: Windows) -> DataFrame:
+    """Count, sum and extremes of ``mag``, and the first and last time, per person and window."""
     summary = [
         F.count("*").alias("n_readings"),
         F.sum("mag").alias("mag_sum"),
@@ -72,8 +67,17 @@ def person_windows(
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     ]
-    summed = aggregate_windows(magnitudes, "time", windows, summary, ["pid"], watermark)
-    return summed.withColumn("mag_mean", F.col("mag_sum") / F.col("n_readings"))
+    return _with_mean(aggregate_windows(magnitudes, "time", windows, summary, ["pid"]))
+
+
+def merge_windows(parts: DataFrame) -> DataFrame:
+    """Combine the :func:`person_windows` of separate sets of readings."""
+    merged = parts.groupBy("pid", "window_start", "window_end").agg(
+        *(F.sum(name).alias(name) for name in ("n_readings", "mag_sum")),
+        *(F.min(name).alias(name) for name in ("mag_min", "first_time")),
+        *(F.max(name).alias(name) for name in ("mag_max", "last_time")),
+    )
+    return _with_mean(merged)
 
 
 def cohort_levels(windows: DataFrame) -> DataFrame:
@@ -105,3 +109,7 @@ def with_silence(newest: DataFrame) -> DataFrame:
         "n_readings",
         (now_ms - F.col("time_ms")).alias("silent_ms"),
     )
+
+
+def _with_mean(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("mag_mean", F.col("mag_sum") / F.col("n_readings"))

@@ -55,12 +55,18 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], position: str, into: s
 
 
 def leading_rows(
-    rows: DataFrame, keys: Sequence[str], position: str, into: str, count: int | DataFrame
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    into: str,
+    count: int | DataFrame,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The first rows of each key, numbered from 1.
 
     ``count`` is one number for all keys, or a table of the wanted keys with a column ``count``.
     The blocks of a large key that lie beyond its count are left out before anything sorts them.
+    ``sizes`` may give each key's n_rows, which saves counting them.
     """
 
     def with_count(few_per_key: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def leading_rows(
 
     in_reach = F.coalesce(into, F.lit(0)) < F.col("count")
     running = _Running(keys, position, "_one", SUM, into)
-    calm, crowded = split_crowded(rows.withColumn("_one", F.lit(1)), keys)
+    calm, crowded = split_crowded(rows.withColumn("_one", F.lit(1)), keys, sizes=sizes)
     counted = running.in_blocks(with_count(calm), ())
     if crowded is not None:
         counted = counted.unionByName(

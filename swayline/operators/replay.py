@@ -6,6 +6,8 @@ streams has no whole batch left or its batch limit is reached.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,37 +68,56 @@ def batch_counts(runs: DataFrame, streams: DataFrame) -> DataFrame:
     )
 
 
-def assign_batches(runs: DataFrame, readings: DataFrame, counts: DataFrame) -> DataFrame:
+def assign_batches(
+    runs: DataFrame, readings: DataFrame, streams: DataFrame, counts: DataFrame
+) -> DataFrame:
     """One row per run and replayed reading, with run_id, batch_no, line_no and due_s added.
 
-    ``counts`` comes from :func:`batch_counts`. Each person is numbered once, only as far as the
-    most demanding run needs, and the numbered readings are then copied to the runs.
+    ``streams`` and ``counts`` come from :func:`run_streams` and :func:`batch_counts`. Each person
+    is numbered once, only as far as the most demanding run needs. The numbered readings are copied
+    to the runs where they lie, unless many runs list the person.
     """
     quota = (F.col("batches") * F.col("batch_size")).alias("quota")
     quotas = materialize(
         counts.where(F.col("batches") > 0)
-        .join(runs.select("run_id", "pids", "delay_s"), "run_id")
-        .select("run_id", "batch_size", "delay_s", quota, _listed_pid())
+        .join(runs.select("run_id", "delay_s"), "run_id")
+        .join(streams, "run_id")
+        .select("run_id", "batch_size", "delay_s", quota, "pid", "n_rows")
         .fillna({"delay_s": DEFAULT_DELAY_S})
     )
     needs = F.max("quota").alias("count"), F.count("*").alias("n_runs")
-    demand = Lookup(quotas.groupBy("pid").agg(*needs), ["pid"])
-    numbered = leading_rows(readings, ["pid"], "row_no", "place", demand.table)
-    batched = _with_batch(_copy_to_runs(numbered, quotas, demand), F.col("batch_size"))
+    demand = Lookup(quotas.groupBy("pid", "n_rows").agg(*needs), ["pid"])
+    quotas, is_popular = quotas.drop("n_rows"), F.col("n_runs") > _MIN_RUNS_PER_LANE
+    popular, others = demand.table.where(is_popular), demand.table.where(~is_popular)
+
+    def numbered(persons: DataFrame) -> DataFrame:
+        return leading_rows(readings, ["pid"], "row_no", "place", persons, sizes=persons)
+
+    copies = [numbered(others).join(quotas, "pid").where(F.col("place") <= F.col("quota"))]
+    if not popular.isEmpty():
+        copies.append(_copy_to_runs(numbered(popular), demand.join(quotas).where(is_popular)))
+    batched = _with_batch(reduce(DataFrame.unionByName, copies), F.col("batch_size"))
     due = ((F.col("batch_no") - 1) * F.col("delay_s")).alias("due_s")
     return batched.select("run_id", *readings.columns, "batch_no", "line_no", due)
 
 
 def cut_into_batches(
-    readings: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, batches: int | None = None
+    rows: DataFrame,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    batches: int | None = None,
+    key: str = "pid",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add batch_no and line_no per pid: for the first ``batches``, or for all rows and the tail."""
+    """Add batch_no and line_no per key: for the first ``batches``, or for all rows and the tail.
+
+    A caller that has counted each key's n_rows to find ``batches`` passes these ``sizes`` on.
+    """
     if batch_size < 1:
         raise ValueError("a batch holds at least one reading")
     if batches is None:
-        numbered = with_row_number(readings, ["pid"], "row_no", "place")
+        numbered = with_row_number(rows, [key], "row_no", "place")
     else:
-        numbered = leading_rows(readings, ["pid"], "row_no", "place", batches * batch_size)
+        numbered = leading_rows(rows, [key], "row_no", "place", batches * batch_size, sizes)
     return _with_batch(numbered, F.lit(batch_size))
 
 
@@ -110,7 +131,7 @@ def _with_batch(numbered: DataFrame, size: Column) -> DataFrame:
     return numbered.withColumns(batch).drop("place")
 
 
-def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: Lookup) -> DataFrame:
+def _copy_to_runs(numbered: DataFrame, quotas: DataFrame) -> DataFrame:
     """Pair each run with the first ``quota`` readings of its persons.
 
     A join on pid alone would test every reading of a person against every run that lists them,
@@ -121,7 +142,7 @@ def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: Lookup) -> Dat
     per_lane = F.greatest(F.sqrt("n_runs"), F.lit(_MIN_RUNS_PER_LANE))
     lane = F.pmod(F.xxhash64("run_id"), F.ceil(F.col("n_runs") / per_lane))
     last_stretch = F.shiftright(F.col("quota") - 1, _STRETCH_BITS)
-    in_lanes = demand.join(quotas).select(*quotas.columns, lane.alias("lane"))
+    in_lanes = quotas.select("run_id", "batch_size", "delay_s", "quota", "pid", lane.alias("lane"))
     wanted = materialize(_count_up_to(in_lanes, last_stretch, "stretch"))
     unit = ["pid", "stretch", "lane"]
     return (
@@ -130,6 +151,7 @@ def _copy_to_runs(numbered: DataFrame, quotas: DataFrame, demand: Lookup) -> Dat
         .repartition(*unit)
         .join(wanted, unit)
         .where(F.col("place") <= F.col("quota"))
+        .drop("stretch", "lane")
     )
 
 

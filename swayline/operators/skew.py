@@ -13,25 +13,33 @@ from swayline.session import cores
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 100_000
 
-_SAMPLE_ROWS_PER_PART = 2000
+_FEW_KEYS = 1000
+_QUANTILES = 1024
 
 
 def split_crowded(
-    rows: DataFrame, keys: Sequence[str], also: Column | None = None
+    rows: DataFrame, keys: Sequence[str], also: Column | None = None, sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into groups of at most ``GROUP_LIMIT`` rows and the larger ones, if there are any.
 
     A caller handles each small group inside one task, which is fastest, and gives the crowded
     ones to a method that spreads them over the cluster. ``also`` is an aggregate condition that
-    sends further groups that way. Keys are not null; without keys, all rows are one group.
+    sends further groups that way. A caller that knows each key's ``n_rows`` passes these ``sizes``
+    and saves the count. Keys are not null; without keys, all rows are one group.
     """
     if not keys:
         return (rows, None) if rows.count() <= GROUP_LIMIT else (rows.where(F.lit(False)), rows)
-    too_many = F.count("*") > GROUP_LIMIT
-    verdict = (too_many if also is None else too_many | also).alias("_crowded")
-    crowded = Lookup(rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys), keys)
-    if crowded.table.isEmpty():
+    if sizes is None:
+        too_many = F.count("*") > GROUP_LIMIT
+        verdict = (too_many if also is None else too_many | also).alias("_crowded")
+        found = rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys)
+    else:
+        found = sizes.where(F.col("n_rows") > GROUP_LIMIT).select(*keys)
+    if not len(few := found.limit(_FEW_KEYS + 1).toArrow()):
         return rows, None
+    if len(few) <= _FEW_KEYS:
+        found = rows.sparkSession.createDataFrame(few, found.schema).coalesce(1)
+    crowded = Lookup(found, keys)
     return crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi")
 
 
@@ -46,18 +54,21 @@ def spread(rows: DataFrame, unique_id: str) -> DataFrame:
     return rows if scan_tasks(rows) >= wanted else rows.repartition(wanted, unique_id)
 
 
-def ordered_parts(rows: DataFrame, order: Column, count: int, total: int) -> Column:
-    """Number each of the ``total`` rows with one of ``count`` even ranges of ``order``.
+class Distribution:
+    """The ``total`` of rows, and the ``least`` value and quantiles of a whole number, in one pass."""
 
-    Nulls come first. As in Spark's range partitioning, a sample decides where the ranges meet,
-    and nothing else.
-    """
-    if count < 2 or not total:
-        return F.lit(0)
-    sample = rows.sample(min(_SAMPLE_ROWS_PER_PART * count / total, 1.0), seed=0)
-    shares = [place / count for place in range(1, count)]
-    cuts = sample.agg(F.percentile_approx(order, shares, 20 * count)).first()[0]
-    return _place_among(order, sorted(set(cuts or [])), 0)
+    def __init__(self, rows: DataFrame, value: Column):
+        self.spark, self.value = rows.sparkSession, value
+        shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
+        summary = F.count("*"), F.min("value"), F.percentile_approx("value", shares, _QUANTILES)
+        values = rows.select(value.alias("value"))
+        self.total, self.least, self._quantiles = values.agg(*summary).first()
+
+    def parts(self, count: int) -> Column:
+        """Number each row with one of up to ``count`` even ranges of the value. Nulls come first."""
+        places = range(1, count if self._quantiles else 0)
+        cuts = {self._quantiles[place * _QUANTILES // count] for place in places}
+        return _place_among(self.value, sorted(cuts), 0)
 
 
 def _place_among(value: Column, cuts: Sequence[int], first: int) -> Column:

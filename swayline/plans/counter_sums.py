@@ -2,22 +2,26 @@
 
 These jobs run captured ticks through the same streaming queries that serve a live counter. Windows
 are aligned to the Unix epoch and exclude their end, and a tick without a time lies in none.
+A job that broke off goes on from its checkpoint when it is called again with the same ``work_dir``.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder, empty_working_folder
+from swayline.folders import Folder, resumable_folder
 from swayline.functions.clock import to_epoch_micros
+from swayline.operators.skew import Distribution
 from swayline.operators.updates import current_sums, summarise_log
 from swayline.operators.windows import (
     SLIDING,
     TUMBLING,
+    Watermark,
     Windows,
     count_sources,
     numeric_columns,
@@ -25,13 +29,19 @@ from swayline.operators.windows import (
 )
 from swayline.plans.shared_sql import TICK_WINDOWS_SQL
 from swayline.sinks.exports import read_exported_updates
-from swayline.sources.counter import live_counter, seconds_processed
+from swayline.sources.counter import live_counter
 from swayline.sources.tables import read_as_stored, read_table, stream_table
 from swayline.streaming.control import LIVE, Pace, report_active, run_until
 from swayline.streaming.dedup import DistinctTickSums
 from swayline.streaming.feed import PER_DELIVERY, TableFeed, feed_by, ordered_deliveries
 from swayline.streaming.outputs import CurrentTable
-from swayline.streaming.tick_sums import export_named_sums, named_sums, source_sums, watermark_for
+from swayline.streaming.tick_sums import (
+    export_named_sums,
+    named_sums,
+    source_sums,
+    watermark_for,
+    watermark_from,
+)
 
 
 def tumbling_sum_job(
@@ -78,15 +88,14 @@ def concurrent_window_queries(
     """Run the queries ``tumbling`` and ``sliding`` side by side, stop them and summarise each.
 
     Each has its own table and checkpoint, and a name that is already active is refused. The job
-    logs the active queries with their status, and fails if they haven't read all ticks within
+    prints the active queries with their status, and fails if they haven't read all ticks within
     ``time_limit_s``. Both tables can still be queried by name afterwards.
 
     One row per query: query_name, n_windows, first_start, last_end and the total of its final sums.
     """
-    work = empty_working_folder(spark, work_dir, "concurrent-sums")
-    ticks = read_table(spark, data_dir, "rate_ticks")
-    watermark = watermark_for(ticks)
-    with _in_time_order(ticks, work) as feed, ExitStack() as stack:
+    work = resumable_folder(spark, work_dir, "concurrent-sums", data_dir)
+    ticks = read_table(spark, data_dir, "rate_ticks").select("ts", "tick_value")
+    with _in_time_order(ticks, work) as (feed, watermark), ExitStack() as stack:
         logs = [
             named_sums(feed.stream(), windows, watermark, name, work)
             for name, windows in (("tumbling", TUMBLING), ("sliding", SLIDING))
@@ -117,27 +126,32 @@ def live_rate_window_sum(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    live_s: float = 1,
+    live_triggers: float = 1,
     trigger_s: float = LIVE.interval_s,
 ) -> DataFrame:
     """Catch up on the captured ticks, then sum a live counter of one row per second with them.
 
-    The live counter runs for ``live_s`` seconds, or until the query ``live_sums`` is stopped. A run
-    that is shorter than the trigger interval triggers at its own length instead. Returns the
-    current window_start, window_end and sum_value of every 30-second window, past and live.
+    The first trigger takes the history, and the others fire every ``trigger_s`` seconds. The job
+    ends when ``live_triggers`` of these have brought ticks, which ``inf`` never does, or when the
+    query ``live_sums`` is stopped. Returns the current window_start, window_end and sum_value of
+    every 30-second window, past and live.
     """
-    work = empty_working_folder(spark, work_dir, "live-sums")
+    work = resumable_folder(spark, work_dir, "live-sums", data_dir)
     watermark = watermark_for(read_table(spark, data_dir, "rate_ticks"))
     # The history comes in one trigger, as the first live tick moves the watermark to the present.
     history = stream_table(spark, data_dir, "rate_ticks", at_once=True).select("ts", "tick_value")
     updates = named_sums(live_counter(spark).union(history), TUMBLING, watermark, "live_sums", work)
-    with updates.running(Pace(min(trigger_s, live_s), idle_triggers=False)) as query:
-        run_until(query, lambda: seconds_processed(query) >= live_s)
+    before = len(updates.table.folder.names())
+    with updates.running(Pace(trigger_s, idle_triggers=False)) as query:
+        run_until(query, lambda: len(updates.table.folder.names()) > before + live_triggers)
     return current_sums(updates.read())
 
 
 def window_sum_restart(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each source's 30-second sums in a table, across a stop halfway through the ticks.
 
@@ -145,12 +159,11 @@ def window_sum_restart(
     state from the checkpoint, so the table ends as after an unbroken run. Returns that table:
     source_id, window_start, window_end, n_ticks and sum_value.
     """
-    work = empty_working_folder(spark, work_dir, "source-sums")
-    ticks = read_table(spark, data_dir, "rate_ticks")
-    watermark = watermark_for(ticks)
-    with _in_time_order(ticks, work) as feed:
+    work = resumable_folder(spark, work_dir, "source-sums", data_dir)
+    ticks = read_table(spark, data_dir, "rate_ticks").drop("delivery_no")
+    with _in_time_order(ticks, work) as (feed, watermark):
         for half in feed.halves():
-            sums = source_sums(feed.stream(), TUMBLING, watermark, work)
+            sums = source_sums(feed.stream(), TUMBLING, watermark, work, state_partitions)
             with sums.running(PER_DELIVERY) as query:
                 feed.play(query, deliveries=half)
     return sums.read()
@@ -173,9 +186,10 @@ def deduplicated_tick_sums(
     and none is dropped for being late. One row per window, with sources pooled: window_start,
     window_end, n_ticks and sum_value.
     """
-    work = empty_working_folder(spark, work_dir, "distinct-sums")
+    work = resumable_folder(spark, work_dir, "distinct-sums", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks")
-    with feed_by(ticks, ordered_deliveries(ticks, F.col("delivery_no")), work) as feed:
+    deliveries = ordered_deliveries(Distribution(ticks, F.col("delivery_no")))
+    with feed_by(ticks, deliveries, work) as feed:
         return feed.run(DistinctTickSums(feed.stream(), work))
 
 
@@ -195,10 +209,10 @@ def active_sources_approx(
     fixed size in place of its sources. One row per window: window_start, window_end, the exact
     n_ticks, and n_sources, which is exact for small numbers and otherwise off by about 1%.
     """
-    work = empty_working_folder(spark, work_dir, "active-sources")
+    work = resumable_folder(spark, work_dir, "active-sources", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks").select("source_id", "ts")
-    with _in_time_order(ticks, work) as feed:
-        counts = count_sources(feed.stream(), SLIDING, watermark_for(ticks))
+    with _in_time_order(ticks, work) as (feed, watermark):
+        counts = count_sources(feed.stream(), SLIDING, watermark)
         return feed.run(CurrentTable(counts, ["window_start"], work))
 
 
@@ -215,11 +229,11 @@ def numeric_sums_stream(
     The events are streamed in time order under a 5-second watermark. One row per window:
     window_start, window_end and ``sum_<column>`` for each numeric column.
     """
-    work = empty_working_folder(spark, work_dir, "numeric-sums")
+    work = resumable_folder(spark, work_dir, "numeric-sums", data_dir, length_s, slide_s)
     events = read_as_stored(spark, data_dir, "events")
     events = events.select("ts", *numeric_columns(events))
-    with _in_time_order(events, work) as feed:
-        windows, watermark = Windows(length_s, slide_s), watermark_for(events)
+    with _in_time_order(events, work) as (feed, watermark):
+        windows = Windows(length_s, slide_s)
         sums = sum_numeric_columns(feed.stream(), "ts", windows, watermark=watermark)
         return feed.run(CurrentTable(sums, ["window_start"], work))
 
@@ -241,15 +255,20 @@ def _window_sum_job(
     work_dir: str | None,
     trigger_s: float,
 ) -> DataFrame:
-    work = empty_working_folder(spark, work_dir, name)
-    ticks = read_table(spark, data_dir, "rate_ticks")
-    with _in_time_order(ticks, work) as feed:
-        updates = named_sums(feed.stream(), windows, watermark_for(ticks), name, work)
+    work = resumable_folder(spark, work_dir, name, data_dir)
+    if (work / "export").exists():
+        raise FileExistsError(f"{work / 'export'} already exists")
+    ticks = read_table(spark, data_dir, "rate_ticks").select("ts", "tick_value")
+    with _in_time_order(ticks, work) as (feed, watermark):
+        updates = named_sums(feed.stream(), windows, watermark, name, work)
         with updates.running(Pace(trigger_s, idle_triggers=False)) as query:
             feed.play(query)
     export_named_sums(updates, work / "export")
     return current_sums(read_exported_updates(work / "export"))
 
 
-def _in_time_order(ticks: DataFrame, work: Folder) -> AbstractContextManager[TableFeed]:
-    return feed_by(ticks, ordered_deliveries(ticks, to_epoch_micros(F.col("ts"))), work)
+@contextmanager
+def _in_time_order(ticks: DataFrame, work: Folder) -> Iterator[tuple[TableFeed, Watermark]]:
+    times = Distribution(ticks, to_epoch_micros(F.col("ts")))
+    with feed_by(ticks, ordered_deliveries(times), work) as feed:
+        yield feed, watermark_from(times.least)

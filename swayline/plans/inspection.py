@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import store, working_folder
+from swayline.folders import materialize, store, working_folder
 from swayline.functions.clock import from_epoch_millis
 from swayline.functions.sensor import AXES
 from swayline.operators.profile import first_rows, keys_by_appearance, profile_columns, rows_of_keys
-from swayline.sources.raw_csv import read_raw_csv
+from swayline.sources.raw_csv import RawExports
 from swayline.sources.tables import read_as_stored, read_table
 
-_PIDS_SHOWN = 50
-
 
 def intake_raw_csv(
     spark: SparkSession,
@@ -24,27 +22,55 @@ def intake_raw_csv(
 ) -> DataFrame:
     """Load raw CSV files as the table ``accel_readings``; show its profile, first rows and persons.
 
-    Every file starts with the header ``row_no,time,pid,x,y,z``, and the load fails on any other.
-    With ``number_rows`` the header has no row_no, and rows are numbered in file order. Time is
-    given in epoch milliseconds. An empty pid and an axis that isn't a finite number become null,
-    and no row is left out.
+    Every file starts with a header that names row_no, time, pid, x, y and z, in any order and among
+    any other columns; the load fails if one is lacking. With ``number_rows`` no row_no is needed,
+    and rows are numbered in file order. Time is given in epoch milliseconds. An empty pid and an
+    axis that isn't a finite number become null, and no row is left out.
 
-    The text is parsed once, and the reports come from the table. ``work_dir`` also gets the full
-    list of ``persons``, and can then be the ``data_dir`` of other jobs. Returns row_no, time, pid,
-    x, y and z.
+    The reports come from the table, and list every pid. ``work_dir`` also gets that list as the
+    table ``persons``, and can then be the ``data_dir`` of other jobs. Returns row_no, time, pid, x,
+    y and z.
     """
     work = working_folder(spark, work_dir, "intake")
-    raw = read_raw_csv(spark, csv_path, number_rows, quoted_line_breaks)
-    time = from_epoch_millis("time_ms").alias("time")
-    readings = store(raw, work / "accel_readings.parquet").select("row_no", time, "pid", *AXES)
+    exports = RawExports(spark, csv_path, number_rows, quoted_line_breaks)
+    exports.require_all_columns()
+    raw = store(exports.read().drop("file_path", "lacking"), work / "accel_readings.parquet")
+    readings = raw.select("row_no", *_typed_values())
     persons = store(keys_by_appearance(readings, "pid", "row_no"), work / "persons.parquet")
 
     profile_columns(readings).show(truncate=False)
     first_rows(readings, "row_no").show(truncate=False)
-    persons.orderBy("appearance_no").show(_PIDS_SHOWN, truncate=False)
+    print(f"{persons.count()} distinct pids by appearance_no, stored in {work / 'persons.parquet'}:")
+    for person in persons.orderBy("appearance_no").toLocalIterator():
+        print(person.appearance_no, repr(person.pid))
     return readings
 
 
+def load_raw_exports(
+    spark: SparkSession,
+    csv_path: str,
+    work_dir: str | None = None,
+    number_rows: bool = False,
+    quoted_line_breaks: bool = False,
+) -> DataFrame:
+    """Load raw CSV files whose headers differ, and quarantine the files that lack a column.
+
+    Files are read as by :func:`intake_raw_csv`, but a faulty one doesn't fail the others. Its rows
+    go to the table ``quarantine``, with their file_path and the columns that are lacking, and the
+    rest to ``accel_readings``. Returns both tables: row_no, status (``loaded`` or ``quarantined``),
+    time, pid, x, y and z.
+    """
+    work = working_folder(spark, work_dir, "mixed-exports")
+    rows = materialize(RawExports(spark, csv_path, number_rows, quoted_line_breaks).read())
+    is_faulty = F.size("lacking") > 0
+    sound = rows.where(~is_faulty).drop("file_path", "lacking")
+    loaded = store(sound, work / "accel_readings.parquet")
+    quarantined = store(rows.where(is_faulty), work / "quarantine.parquet")
+    status = F.when(is_faulty, "quarantined").otherwise("loaded").alias("status")
+    both = loaded.unionByName(quarantined, allowMissingColumns=True)
+    return both.select("row_no", status, *_typed_values())
+
+
 def readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the raw table with its type, and how many of its values are present.
 
@@ -101,3 +127,7 @@ def listed_person_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 LISTED_READINGS_SQL = """
 SELECT * FROM accel_readings WHERE pid IN (SELECT unnest(pids) FROM replay_runs)
 """
+
+
+def _typed_values() -> list[Column | str]:
+    return [from_epoch_millis("time_ms").alias("time"), "pid", *AXES]

@@ -2,6 +2,10 @@
 
 A line is ``time,pid,x,y,z``. The time is 13 digits of epoch milliseconds or a calendar time, which
 is UTC unless it names an offset. A field that can't be read is null, and never fails a job.
+
+The streams land each archived file as a file again. With ``pack_files`` they join them into a few
+large ones, which is much faster for a large archive. A stream that broke off goes on when its job
+is called again with the same ``work_dir``.
 """
 
 from __future__ import annotations
@@ -11,21 +15,30 @@ from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from swayline.folders import empty_working_folder, working_folder
+from swayline.folders import empty_working_folder, resumable_folder, working_folder
 from swayline.functions.clock import to_epoch_micros
 from swayline.functions.sensor import magnitude
 from swayline.operators.lines import SENSOR_FIELDS, sensor_lines
+from swayline.operators.skew import Distribution
 from swayline.plans.shared_sql import READINGS_SQL, SENSOR_LINES_SQL
+from swayline.session import cores
+from swayline.sinks.exports import publish_magnitudes
 from swayline.sinks.readings import ReadingsTable, ValidatedLines
 from swayline.sinks.reports import write_report
+from swayline.sinks.tables import LOAD, LoadLog
+from swayline.sources.sensor_files import Inbox
 from swayline.sources.tables import read_landed_files, read_table
 from swayline.streaming import control
-from swayline.streaming.feed import feed_by, feed_files, ordered_deliveries
+from swayline.streaming.corrections import CorrectedWindows
+from swayline.streaming.feed import Feed, feed_by, feed_files, file_id_of, ordered_deliveries
 from swayline.streaming.health import HealthMonitor, WatchedStream
 from swayline.streaming.outputs import AppendedFiles
 from swayline.streaming.sensors import FILES_PER_CORE, LandedWindows, magnitude_csv
 
+_PUBLICATION = "month date, pid string, n_rows bigint, n_mag bigint, mag_sum double"
+
 
 def typed_sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every landed file as a typed row that names its file and line.
@@ -41,7 +54,7 @@ TYPED_LINES_SQL = f"WITH {SENSOR_LINES_SQL} SELECT file_id, line_no, time, pid,
 
 
 def folder_magnitude_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pack_files: bool = False
 ) -> DataFrame:
     """Land the files in a watched folder, and append each line's time, pid and mag to CSV files.
 
@@ -49,15 +62,49 @@ def folder_magnitude_stream(
     every file is read. Nothing is filtered: a header or a junk line gives a row with nulls. Returns
     the output's time, pid and mag.
     """
-    work = empty_working_folder(spark, work_dir, "folder-stream")
+    work = resumable_folder(spark, work_dir, "folder-stream", data_dir)
     files = read_table(spark, data_dir, "landed_files")
-    with feed_files(files, _waves(files, at_least=1), work) as feed:
-        return feed.run(magnitude_csv(feed.inbox, work))
+    with feed_files(files, _waves(files, at_least=1), work, pack_files) as feed:
+        return feed.run(magnitude_csv(Inbox(feed.inbox).sensor_lines(), work))
 
 
 LINE_MAGNITUDES_SQL = f"WITH {SENSOR_LINES_SQL} SELECT time, pid, mag FROM typed"
 
 
+def watched_folders_to_csv_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pack_files: bool = False
+) -> DataFrame:
+    """Stream the files month by month, and after each publish all magnitudes as one CSV file.
+
+    The query keeps running while its committed output replaces ``merged/magnitudes/merged.csv``,
+    and stops after the last month. One row per publication and pid, counted from that file: month
+    (its first day), pid, n_rows, n_mag and mag_sum.
+    """
+    work = resumable_folder(spark, work_dir, "published-magnitudes", data_dir)
+    files = read_table(spark, data_dir, "landed_files")
+    first_of_month = F.unix_date(F.trunc(F.col("landed_at").cast("date"), "month"))
+    publications = LoadLog(work / "publications", StructType.fromDDL(_PUBLICATION))
+    totals = F.count("*").alias("n_rows"), F.count("mag").alias("n_mag"), F.sum("mag").alias("mag_sum")
+    with feed_files(files, first_of_month, work, pack_files) as feed:
+        output = magnitude_csv(_lines(feed), work)
+        with output.running(control.AS_FILES_ARRIVE) as query:
+            for day in feed.one_by_one():
+                control.drain(query)
+                month = F.date_from_unix_date(F.lit(day)).alias("month")
+                published = publish_magnitudes(output.read(), work)
+                publications.append_trigger(published.groupBy(month, "pid").agg(*totals), day)
+    return publications.history().drop(LOAD)
+
+
+PUBLISHED_TOTALS_SQL = f"""
+WITH {SENSOR_LINES_SQL}
+SELECT month, pid, count(*) AS n_rows, count(mag) AS n_mag, sum(mag) AS mag_sum
+FROM typed JOIN (SELECT DISTINCT date_trunc('month', landed_at)::DATE AS month FROM landed_files)
+    ON date_trunc('month', landed_at) <= month
+GROUP BY ALL
+"""
+
+
 def magnitude_stream_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -67,11 +114,11 @@ def magnitude_stream_restart(
     restart reads only those, and a last restart finds nothing left to do. One row per file_id,
     counted from the output: n_rows, n_timed, n_mag and mag_sum.
     """
-    work = empty_working_folder(spark, work_dir, "restarted-stream")
+    work = resumable_folder(spark, work_dir, "restarted-stream", data_dir)
     files = read_table(spark, data_dir, "landed_files")
-    with feed_by(files, _waves(files), work) as feed:
-        rows = sensor_lines(feed.stream(at_once=False)).withColumn("mag", magnitude())
-        output = AppendedFiles(rows.select("time", "pid", "mag", "file_id"), work)
+    added = {"mag": magnitude(), "file_id": file_id_of(F.col("file_name"))}
+    with feed_files(files, _waves(files), work) as feed:
+        output = AppendedFiles(_lines(feed).withColumns(added).select("time", "pid", *added), work)
         for landed_meanwhile in feed.halves():
             for delivery in landed_meanwhile:
                 feed.release(delivery)
@@ -94,7 +141,7 @@ FROM typed GROUP BY file_id
 
 
 def landed_window_magnitude(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pack_files: bool = False
 ) -> DataFrame:
     """Keep a current table of each person's magnitude per 30-second window as files arrive.
 
@@ -102,10 +149,10 @@ def landed_window_magnitude(
     any of their five values are left out and counted in the report. One row per pid and
     window_start: n_readings, mag_sum and mag_max.
     """
-    work = empty_working_folder(spark, work_dir, "landed-windows")
+    work = resumable_folder(spark, work_dir, "landed-windows", data_dir)
     files = read_table(spark, data_dir, "landed_files")
-    with feed_files(files, _waves(files), work) as feed:
-        output = LandedWindows(feed.inbox, work)
+    with feed_files(files, _waves(files), work, pack_files) as feed:
+        output = LandedWindows(Inbox(feed.inbox).sensor_lines(), work)
         windows = feed.run(output)
     write_report(work, lines_left_out=output.lines_left_out())
     return windows.select("pid", "window_start", "n_readings", "mag_sum", "mag_max")
@@ -120,28 +167,34 @@ FROM complete GROUP BY ALL
 
 
 def stream_health_monitor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, streams: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    streams: int = 2,
+    trigger_s: float = 0,
+    stall_after_s: float = 60,
 ) -> DataFrame:
     """Share the folders among several magnitude streams, and log their health as files arrive.
 
     There is a check after each wave of files and one when all have been processed. Each check
-    gives a row per stream: status, input and processing rates, trigger duration, the backlog in
-    bytes and in files (into which the archive is packed), and the flags stalled and falling_behind.
+    gives a row per stream: status, input and processing rates, trigger duration, the files done,
+    the backlog in files and bytes, and two flags: falling_behind if the backlog has grown, and
+    stalled if no waiting file was finished for ``stall_after_s``.
     """
-    work = empty_working_folder(spark, work_dir, "watched-streams")
+    work = resumable_folder(spark, work_dir, "watched-streams", data_dir, streams)
     files = read_table(spark, data_dir, "landed_files")
     waves, share = _waves(files), F.pmod(F.hash("folder"), F.lit(streams))
     with ExitStack() as stack:
         feeds, watched = [], []
         for number in range(streams):
             name = f"sensors_{number}"
-            feed = stack.enter_context(feed_files(files.where(share == number), waves, work))
-            output = magnitude_csv(feed.inbox, work / name)
-            query = stack.enter_context(output.running(control.AS_FILES_ARRIVE))
+            feed = stack.enter_context(feed_files(files.where(share == number), waves, work / name))
+            output = magnitude_csv(_lines(feed), work / name)
+            query = stack.enter_context(output.running(control.Pace(trigger_s)))
             feeds.append(feed)
             watched.append(WatchedStream(name, query, feed.inbox, output.checkpoint))
 
-        monitor = HealthMonitor(watched, work / "health")
+        monitor = HealthMonitor(watched, work / "health", stall_after_s)
         for wave in zip_longest(*(feed.pending() for feed in feeds)):
             for feed, delivery in zip(feeds, wave):
                 if delivery is not None:
@@ -212,6 +265,36 @@ FROM stored FULL JOIN landed USING (pid, time)
 """
 
 
+def corrected_window_refresh_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Build each person's window magnitudes from the raw readings, and refresh them as files land.
+
+    Per pid and time the complete line that landed last wins, or else the last sound raw row. A
+    replaced reading no longer counts, so even an old window's sum and maximum may fall. One row
+    per pid and window_start, from the final table: n_readings, mag_sum and mag_max.
+    """
+    work = resumable_folder(spark, work_dir, "corrected-windows", data_dir)
+    files = read_table(spark, data_dir, "landed_files").select("file_id", "landed_at", "body")
+    with feed_by(files, _waves(files, at_least=3), work) as feed:
+        windows = CorrectedWindows(feed.stream(), work)
+        windows.load_history(read_table(spark, data_dir, "accel_readings"))
+        return feed.run(windows)
+
+
+CORRECTED_WINDOWS_SQL = f"""
+SELECT pid, time_bucket(INTERVAL 30 SECOND, time) AS window_start, count(*) AS n_readings,
+       sum(mag) AS mag_sum, max(mag) AS mag_max
+FROM (SELECT *, sqrt(x * x + y * y + z * z) AS mag FROM ({MERGED_READINGS_SQL})) GROUP BY ALL
+"""
+
+
 def _waves(files: DataFrame, at_least: int = 2) -> Column:
     """The number of the wave in which an archived file lands again, in order of arrival."""
-    return ordered_deliveries(files, to_epoch_micros(F.col("landed_at")), at_least, FILES_PER_CORE)
+    arrivals = Distribution(files, to_epoch_micros(F.col("landed_at")))
+    return ordered_deliveries(arrivals, at_least, FILES_PER_CORE)
+
+
+def _lines(feed: Feed) -> DataFrame:
+    """The typed lines of a feed, in triggers of bounded size however many files wait."""
+    return Inbox(feed.inbox, FILES_PER_CORE * cores(feed.inbox.spark)).sensor_lines()

@@ -2,6 +2,7 @@
 
 A tick is late for a window that ended at least 5 seconds before the newest event time that the
 stream had seen two triggers earlier. That is the rule by which Spark's watermark drops rows.
+A stream that broke off goes on when its job is called again with the same ``work_dir``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import Folder, empty_working_folder
+from swayline.folders import Folder, resumable_folder
 from swayline.operators import lateness
 from swayline.operators.windows import SLIDING, TUMBLING, sum_ticks
 from swayline.plans.shared_sql import TICK_WINDOWS_SQL
@@ -46,7 +47,7 @@ def tumbling_update_changelog(
     it by name during the run and afterwards. One row per delivery and window that took a tick from
     it: delivery_no, window_start, window_end and sum_value so far.
     """
-    work = empty_working_folder(spark, work_dir, "changelog")
+    work = resumable_folder(spark, work_dir, "changelog", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks").drop("source_id")
     # A window is emitted when it gets a tick, so its newest delivery is the trigger's own.
     delivery = F.max("delivery_no").alias("delivery_no")
@@ -75,7 +76,7 @@ def sliding_sums_with_late_ticks(
     state of closed windows is released. One row per window, with sources pooled: window_start,
     window_end, n_ticks and sum_value.
     """
-    work = empty_working_folder(spark, work_dir, "sliding-sums")
+    work = resumable_folder(spark, work_dir, "sliding-sums", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks").drop("source_id")
     with _by_delivery(ticks, work) as feed:
         sums = sum_ticks(feed.stream(), SLIDING, watermark=watermark_for(ticks))
@@ -93,7 +94,10 @@ WHERE cutoff IS NULL OR window_end > cutoff GROUP BY ALL
 
 
 def closed_windows_append(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each source's 30-second sum to files once, when the watermark has closed it.
 
@@ -101,11 +105,12 @@ def closed_windows_append(
     end stay in the checkpoint and give no row. Returns the files' rows: source_id, window_start,
     window_end, n_ticks and sum_value.
     """
-    work = empty_working_folder(spark, work_dir, "closed-windows")
+    work = resumable_folder(spark, work_dir, "closed-windows", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks")
     with _by_delivery(ticks, work) as feed:
         sums = sum_ticks(feed.stream(), TUMBLING, ["source_id"], watermark_for(ticks))
-        return _run_and_close_windows(feed, AppendedFiles(sums, work))
+        output = AppendedFiles(sums, work, state_partitions=state_partitions)
+        return _run_and_close_windows(feed, output)
 
 
 CLOSED_WINDOWS_SQL = f"""
@@ -127,7 +132,7 @@ def late_tick_quarantine(
     unchanged, with the reason, ``no_time`` or ``late``, and for late ones the watermark that they
     missed.
     """
-    work = empty_working_folder(spark, work_dir, "tick-quarantine")
+    work = resumable_folder(spark, work_dir, "tick-quarantine", data_dir)
     with _by_delivery(read_table(spark, data_dir, "rate_ticks"), work) as feed:
         return feed.run(LatenessLog(feed.stream(), lateness.rejected_ticks, work))
 
@@ -149,7 +154,7 @@ def trigger_progress_log(
     One row per delivery: delivery_no, n_input, n_no_time, its own max_ts, the late_cutoff (null in
     the first two triggers), n_late and n_windows_updated.
     """
-    work = empty_working_folder(spark, work_dir, "trigger-progress")
+    work = resumable_folder(spark, work_dir, "trigger-progress", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks").select("ts", "delivery_no")
     with _by_delivery(ticks, work) as feed:
         return feed.run(LatenessLog(feed.stream(), lateness.trigger_summary, work))
@@ -213,7 +218,10 @@ FROM judged GROUP BY source_id
 
 
 def late_tick_repair_merge(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream per-source sums into a table, then correct the windows that lost late ticks.
 
@@ -222,12 +230,13 @@ def late_tick_repair_merge(
     source_id, window_start, streamed_sum, the repaired sum_value, and the action: ``unchanged``,
     ``updated``, or ``inserted`` if the stream had missed the whole window.
     """
-    work = empty_working_folder(spark, work_dir, "repaired-sums")
+    work = resumable_folder(spark, work_dir, "repaired-sums", data_dir)
     ticks = read_table(spark, data_dir, "rate_ticks")
     as_streamed = {"streamed_sum": F.col("sum_value"), "action": F.lit("unchanged")}
     with _by_delivery(ticks, work) as feed:
         sums = sum_ticks(feed.stream(), TUMBLING, ["source_id"], watermark_for(ticks))
-        output = CurrentTable(sums.withColumns(as_streamed), SOURCE_WINDOW, work)
+        sums = sums.withColumns(as_streamed)
+        output = CurrentTable(sums, SOURCE_WINDOW, work, state_partitions=state_partitions)
         streamed = feed.run(output)
     output.table.upsert(lateness.corrections(streamed, ticks))
     return output.read().select(*SOURCE_WINDOW, "streamed_sum", "sum_value", "action")

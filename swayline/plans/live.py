@@ -11,7 +11,9 @@ from swayline.folders import Folder
 from swayline.operators.updates import current_sums
 from swayline.operators.windows import Watermark, Windows
 from swayline.session import cores, many_small_files
+from swayline.sinks.exports import publish_magnitudes
 from swayline.sources.counter import live_counter, seconds_processed
+from swayline.sources.sensor_files import Inbox
 from swayline.streaming.control import LIVE, Pace, run_until
 from swayline.streaming.health import HealthMonitor, WatchedStream
 from swayline.streaming.sensors import FILES_PER_CORE, magnitude_csv
@@ -28,6 +30,7 @@ def sum_live_counter(
     trigger_s: float = LIVE.interval_s,
     run_s: float = math.inf,
     export_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Sum a live counter in windows, under a 5-second watermark, into the table ``name``.
 
@@ -39,7 +42,8 @@ def sum_live_counter(
         raise FileExistsError(f"{export_dir} already exists")
     windows = Windows(length_s, slide_s or length_s)
     ticks = live_counter(spark, rows_per_second)
-    updates = named_sums(ticks, windows, Watermark(), name, Folder(spark, work_dir))
+    work = Folder(spark, work_dir)
+    updates = named_sums(ticks, windows, Watermark(), name, work, state_partitions)
     with updates.running(Pace(trigger_s)) as query:
         run_until(query, lambda: seconds_processed(query) >= run_s)
     if export_dir is not None:
@@ -54,34 +58,63 @@ def watch_sensor_folders(
     trigger_s: float = 1,
     check_every_s: float = 60,
     run_s: float = math.inf,
+    publish_every_s: float | None = None,
+    archive_dir: str | None = None,
+    max_age_days: int | None = None,
 ) -> DataFrame:
     """Append the magnitudes of CSV files that land below ``inbox`` to ``<work_dir>/output``.
 
     Senders should write a file under a name that starts with a dot and then rename it. The
-    stream's health is logged, and added to the table ``<work_dir>/health``, at every check. The
-    job runs for ``run_s`` seconds or until it is interrupted, and returns time, pid and mag.
+    stream's health is logged, and added to the table ``<work_dir>/health``, at every check. With
+    ``publish_every_s``, all committed rows replace ``merged/magnitudes/merged.csv`` that often and
+    at the end. The job runs for ``run_s`` seconds or until it is interrupted, and returns time, pid
+    and mag.
+
+    So that listing stays cheap, files that have been read can be moved to ``archive_dir``, and
+    their names forgotten after ``max_age_days``; a file that lands as old as that is skipped.
     """
-    watched, work = Folder(spark, inbox).create(), Folder(spark, work_dir)
-    output = magnitude_csv(watched, work, FILES_PER_CORE * cores(spark))
+    watched, work = _inbox(spark, inbox, archive_dir, max_age_days), Folder(spark, work_dir)
+    watched.folder.create()
+    output = magnitude_csv(watched.sensor_lines(), work)
     with many_small_files(spark), output.running(Pace(trigger_s)) as query:
-        stream = WatchedStream("sensors", query, watched, output.checkpoint)
-        monitor, deadline = HealthMonitor([stream], work / "health"), time.monotonic() + run_s
+        stream = WatchedStream("sensors", query, watched.folder, output.checkpoint)
+        monitor = HealthMonitor([stream], work / "health")
+        began = published = time.monotonic()
 
         def time_is_up() -> bool:
+            nonlocal published
             monitor.check_if_due(check_every_s)
-            return time.monotonic() >= deadline
+            if publish_every_s is not None and time.monotonic() >= published + publish_every_s:
+                publish_magnitudes(output.read(), work)
+                published = time.monotonic()
+            return time.monotonic() >= began + run_s
 
         run_until(query, time_is_up)
-    return output.read()
+    return output.read() if publish_every_s is None else publish_magnitudes(output.read(), work)
 
 
-def catch_up_sensor_folders(spark: SparkSession, inbox: str, work_dir: str) -> DataFrame:
+def catch_up_sensor_folders(
+    spark: SparkSession,
+    inbox: str,
+    work_dir: str,
+    publish: bool = False,
+    archive_dir: str | None = None,
+    max_age_days: int | None = None,
+) -> DataFrame:
     """Append the magnitudes of the files that have landed since the last run, then stop.
 
     This is :func:`watch_sensor_folders` for a scheduler; the two can take turns on one
-    ``work_dir``. Returns the time, pid and mag of the whole output.
+    ``work_dir``. Returns the time, pid and mag of the whole output, which with ``publish`` also
+    replaces ``merged/magnitudes/merged.csv``.
     """
-    files_per_trigger = FILES_PER_CORE * cores(spark)
-    output = magnitude_csv(Folder(spark, inbox), Folder(spark, work_dir), files_per_trigger)
+    watched, work = _inbox(spark, inbox, archive_dir, max_age_days), Folder(spark, work_dir)
     with many_small_files(spark):
-        return output.catch_up()
+        committed = magnitude_csv(watched.sensor_lines(), work).catch_up()
+    return publish_magnitudes(committed, work) if publish else committed
+
+
+def _inbox(
+    spark: SparkSession, path: str, archive_dir: str | None, max_age_days: int | None
+) -> Inbox:
+    archive = None if archive_dir is None else Folder(spark, archive_dir)
+    return Inbox(Folder(spark, path), FILES_PER_CORE * cores(spark), archive, max_age_days)

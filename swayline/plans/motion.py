@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swayline.operators.activity import daily_activity
 from swayline.operators.features import magnitude_quantiles, motion_features
+from swayline.operators.rhythm import dominant_frequencies
 from swayline.operators.signal import resample, smooth
 from swayline.plans.shared_sql import INTENSITIES_SQL, READINGS_SQL
 from swayline.sources.tables import read_sound_readings
@@ -104,6 +105,34 @@ GROUP BY pid, window_start
 """
 
 
+def window_dominant_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the strongest rhythm, such as the step rate, per person and 30-second window.
+
+    The candidates run from 0.5 to 4 Hz in whole cycles per window, and need more than two readings
+    per cycle. Readings count at their true times, so nothing is resampled. One row per pid and
+    window_start with at least 31 readings: n_readings, the greatest amplitude, and peak_hz, the
+    lowest frequency that has it. A constant signal has amplitude 0 and no peak.
+    """
+    return dominant_frequencies(read_sound_readings(spark, data_dir))
+
+
+DOMINANT_FREQUENCIES_SQL = f"""
+WITH {READINGS_SQL},
+centred AS (
+    SELECT pid, window_start, count(*) OVER w AS n_readings, mag - avg(mag) OVER w AS swing,
+           2 * pi() * (time_ms - epoch_ms(window_start)) / 30000 AS angle
+    FROM sound WINDOW w AS (PARTITION BY pid, window_start)),
+spectrum AS (
+    SELECT pid, window_start, n_readings, k, 2 / n_readings
+           * sqrt(sum(swing * cos(k * angle)) ** 2 + sum(swing * sin(k * angle)) ** 2) AS a
+    FROM centred, range(15, 121) AS cycles(k) WHERE 2 * k < n_readings GROUP BY 1, 2, 3, 4)
+SELECT pid, window_start, n_readings, if(top < 1e-9, 0, top) AS amplitude,
+       min(k / 30) FILTER (top >= 1e-9 AND a >= top - 1e-9) AS peak_hz
+FROM (SELECT *, max(a) OVER (PARTITION BY pid, window_start) AS top FROM spectrum)
+GROUP BY pid, window_start, n_readings, top
+"""
+
+
 def magnitude_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the 90th and 99th percentile of each person's magnitude.
 

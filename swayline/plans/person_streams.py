@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swayline.folders import empty_working_folder, working_folder
+from swayline.folders import resumable_folder, working_folder
 from swayline.operators import magnitudes
 from swayline.operators.activity import sessions
+from swayline.operators.skew import Distribution
 from swayline.operators.windows import SLIDING, TUMBLING, Windows
 from swayline.plans.shared_sql import READINGS_SQL
 from swayline.sources.tables import read_table, stream_table
@@ -20,21 +21,23 @@ from swayline.streaming.alerts import ImpactAlerts
 from swayline.streaming.dedup import distinct_readings
 from swayline.streaming.feed import feed_by, ordered_deliveries
 from swayline.streaming.outputs import CurrentTable
-from swayline.streaming.sensors import PersonFanout
+from swayline.streaming.sensors import PersonFanout, PersonWindows
+from swayline.streaming.tagging import TaggedReadings
 
 
 def person_fanout_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Stream all persons into one output that is split by person, and count each person in it.
 
     One query serves any number of persons, and ``PersonFanout.read_person`` gets one of them back
-    from a single subfolder. Rows with a null or empty pid are kept together under null. One row per
-    pid, counted from the output: n_rows, n_mag, mag_sum, first_time and last_time.
+    from one of its ``buckets``, 32 unless the first run names more. Rows with a null or empty pid
+    are kept together under null. One row per pid, counted from the output: n_rows, n_mag, mag_sum,
+    first_time and last_time.
     """
     work = working_folder(spark, work_dir, "fanout")
-    written = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work).catch_up()
-    return written.groupBy("pid").agg(
+    fanout = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work, buckets)
+    return fanout.catch_up().groupBy("pid").agg(
         F.count("*").alias("n_rows"),
         F.count("mag").alias("n_mag"),
         F.sum("mag").alias("mag_sum"),
@@ -60,9 +63,10 @@ def reading_dedup_stream(
     row_no, and the first stands even if a later copy has other axes. Those without pid or time are
     dropped. Returns the output: pid, time, row_no and mag.
     """
-    work = empty_working_folder(spark, work_dir, "distinct-readings")
+    work = resumable_folder(spark, work_dir, "distinct-readings", data_dir)
     readings = read_table(spark, data_dir, "accel_readings")
-    with feed_by(readings, ordered_deliveries(readings, F.col("row_no")), work) as feed:
+    deliveries = ordered_deliveries(Distribution(readings, F.col("row_no")))
+    with feed_by(readings, deliveries, work) as feed:
         return feed.run(distinct_readings(feed.stream(), work))
 
 
@@ -122,7 +126,7 @@ def recording_sessions(
 ) -> DataFrame:
     """Cut each person's stream into sessions at pauses of more than 30 seconds.
 
-    The stream keeps 30-second windows, not sessions: their state spreads evenly over the cluster,
+    The stream keeps 30-second windows, not sessions: they spread evenly over the cluster,
     and a late reading that bridges two sessions changes just one of them. One row per session, open
     ones included: pid, first_time, last_time, n_readings, mag_mean and mag_max.
     """
@@ -144,7 +148,10 @@ FROM numbered GROUP BY pid, session
 
 
 def latest_reading_per_person(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each person's newest magnitude in a table, and show how long each has been silent.
 
@@ -154,8 +161,9 @@ def latest_reading_per_person(
     """
     work = working_folder(spark, work_dir, "newest-readings")
     sound = magnitudes.sound_readings(stream_table(spark, data_dir, "accel_readings"))
-    newest = CurrentTable(magnitudes.newest_readings(sound), ["pid"], work).catch_up()
-    return magnitudes.with_silence(newest)
+    newest = magnitudes.newest_readings(sound)
+    table = CurrentTable(newest, ["pid"], work, state_partitions=state_partitions)
+    return magnitudes.with_silence(table.catch_up())
 
 
 NEWEST_READINGS_SQL = f"""
@@ -191,10 +199,33 @@ QUALIFY row_number() OVER (PARTITION BY pid, alert_ms ORDER BY time_ms, row_no)
 """
 
 
+def diary_tagged_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Append each reading with the activity that its person's diary gives for that moment.
+
+    An entry covers the readings from its start up to, but not at, its end. Entries overlap, so the
+    one with the lowest label_id counts. Returns the output: row_no, pid, time, mag, label_id and
+    activity (null without an entry), and disputed, which is true if the entries disagree.
+    """
+    work = working_folder(spark, work_dir, "tagged-readings")
+    readings = stream_table(spark, data_dir, "accel_readings")
+    return TaggedReadings(readings, read_table(spark, data_dir, "activity_labels"), work).catch_up()
+
+
+TAGGED_READINGS_SQL = f"""
+WITH {READINGS_SQL}
+SELECT row_no, sound.pid, time, mag, min(label_id) AS label_id,
+       arg_min(activity, label_id) AS activity, count(DISTINCT activity) > 1 AS disputed
+FROM sound LEFT JOIN (FROM activity_labels WHERE activity IS NOT NULL) AS entries
+    ON sound.pid = entries.pid AND start_ms <= time_ms AND time_ms < end_ms
+GROUP BY row_no, sound.pid, time, mag
+"""
+
+
 def _streamed_windows(
     spark: SparkSession, data_dir: str, work_dir: str | None, windows: Windows
 ) -> DataFrame:
-    work = working_folder(spark, work_dir, "person-windows") / f"every_{windows.slide_s}s"
+    work = working_folder(spark, work_dir, "person-windows") / f"summaries_every_{windows.slide_s}s"
     sound = magnitudes.sound_readings(stream_table(spark, data_dir, "accel_readings"))
-    summaries = magnitudes.person_windows(sound, windows)
-    return CurrentTable(summaries, ["pid", "window_start"], work).catch_up()
+    return PersonWindows(sound, windows, work).catch_up()

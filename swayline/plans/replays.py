@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from swayline.folders import empty_working_folder, working_folder
 from swayline.operators import replay
 from swayline.plans.shared_sql import READINGS_SQL
-from swayline.sinks.batch_files import write_batch_files
-from swayline.sources.tables import read_table
+from swayline.sinks.batch_files import sensor_line, write_batch_files
+from swayline.sources.tables import read_as_stored, read_table
+from swayline.streaming.batch_replay import Batching, replay_table
 from swayline.streaming.person_replay import replay_persons, replay_runs
 
 # The study's long-term wearers.
@@ -65,7 +66,7 @@ def two_person_magnitude_job(
     """
     work = working_folder(spark, work_dir, "two-persons")
     readings = read_table(spark, data_dir, "accel_readings")
-    return replay_persons(readings, pids, work, batch_size, max_batches, delay_s)
+    return replay_persons(readings, pids, work, Batching(batch_size, max_batches, delay_s))
 
 
 TWO_PERSON_MAGNITUDES_SQL = f"""
@@ -91,7 +92,7 @@ def five_person_magnitude_job(
     """
     work = working_folder(spark, work_dir, "five-persons")
     readings = read_table(spark, data_dir, "accel_readings")
-    return replay_persons(readings, WEARERS, work, max_batches=max_batches, delay_s=delay_s)
+    return replay_persons(readings, WEARERS, work, Batching(limit=max_batches, delay_s=delay_s))
 
 
 FIVE_PERSON_MAGNITUDES_SQL = f"""
@@ -103,6 +104,47 @@ SELECT time, pid, mag FROM replayed
 """
 
 
+def replay_by_column_job(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    table: str = "lineitem",
+    column: str = "l_returnflag",
+    values: Sequence[str] = ("A", "N", "R"),
+    order_by: Sequence[str] = (),
+    batch_size: int = replay.DEFAULT_BATCH_SIZE,
+    max_batches: int | None = None,
+    delay_s: float = 0,
+) -> DataFrame:
+    """Replay any table as CSV streams, one per value of a column, into one typed output.
+
+    Each of the ``values`` gets a watched folder. Its rows are ordered by ``order_by``, then by all
+    columns from the left, nulls first, and land as numbered, headerless files of whole batches.
+    Batches follow each other at once; ``delay_s=10`` is the pace of a live run. Returns the output:
+    batch_no and the table's columns, unchanged except that empty text is null.
+    """
+    work = working_folder(spark, work_dir, "table-replay")
+    rows, batching = read_as_stored(spark, data_dir, table), Batching(batch_size, max_batches, delay_s)
+    return replay_table(rows, column, values, order_by, work, batching)
+
+
+REPLAYED_ITEMS_SQL = """
+WITH numbered AS (
+    SELECT (row_number() OVER (PARTITION BY l_returnflag ORDER BY
+        l_orderkey NULLS FIRST, l_partkey NULLS FIRST, l_suppkey NULLS FIRST,
+        l_linenumber NULLS FIRST, l_quantity NULLS FIRST, l_extendedprice NULLS FIRST,
+        l_discount NULLS FIRST, l_tax NULLS FIRST, l_linestatus NULLS FIRST, l_shipdate NULLS FIRST
+    ) - 1) // 500 + 1 AS batch_no, *
+    FROM lineitem WHERE l_returnflag IN ('A', 'N', 'R')),
+sizes AS (
+    SELECT count(batch_no) AS n
+    FROM unnest(['A', 'N', 'R']) AS flags(flag) LEFT JOIN numbered ON flag = l_returnflag
+    GROUP BY flag)
+SELECT * REPLACE (nullif(l_linestatus, '') AS l_linestatus)
+FROM numbered WHERE batch_no <= (SELECT min(n) // 500 FROM sizes)
+"""
+
+
 def configured_runs_magnitude_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -173,8 +215,9 @@ def replay_batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     due_s, the seconds after the run's start at which the batch is sent.
     """
     runs, readings = _runs_and_readings(spark, data_dir)
-    counts = replay.batch_counts(runs, replay.run_streams(runs, readings))
-    return replay.assign_batches(runs, readings.select("row_no", "pid"), counts)
+    streams = replay.run_streams(runs, readings)
+    counts = replay.batch_counts(runs, streams)
+    return replay.assign_batches(runs, readings.select("row_no", "pid"), streams, counts)
 
 
 BATCH_ASSIGNMENT_SQL = f"""
@@ -200,7 +243,8 @@ def replay_files_with_tail(
     work = empty_working_folder(spark, work_dir, "batch-files")
     readings = read_table(spark, data_dir, "accel_readings").where(F.col("pid") != "")
     batched = replay.cut_into_batches(readings, batch_size)
-    return write_batch_files(batched, work / "streams", work / "manifest").drop("path")
+    files = write_batch_files(batched, "pid", sensor_line(), work / "streams", work / "manifest")
+    return files.drop("path")
 
 
 BATCH_FILES_SQL = """

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from swayline.folders import Folder, working_folder
 from swayline.functions.csv_text import READ_OPTIONS, csv_line, quote
+from swayline.functions.names import folder_name
 from swayline.operators.audits import audit_results
 from swayline.operators.lines import RESULT_FIELDS
+from swayline.operators.lookup import Lookup
 from swayline.plans.shared_sql import RESULT_LINES_SQL
 from swayline.sinks.merged_files import merge_groups, read_merged
 from swayline.sources.result_files import archived_result_rows, read_result_rows
@@ -25,8 +27,9 @@ def compact_sink_files(
     Fields are copied as text, and an older merged file is replaced. Returns the merged rows:
     work_dir, time_text, pid and mag_text.
     """
-    rows = archived_result_rows(read_table(spark, data_dir, "sink_files"))
-    return _compact(rows, working_folder(spark, work_dir, "compaction") / "merged")
+    files = read_table(spark, data_dir, "sink_files")
+    target = working_folder(spark, work_dir, "compaction") / "merged"
+    return _compact(archived_result_rows(files), files.select("work_dir").distinct(), target)
 
 
 RESULT_ROWS_SQL = f"WITH {RESULT_LINES_SQL} SELECT work_dir, time_text, pid, mag_text FROM results"
@@ -37,11 +40,13 @@ def compact_result_folders(
 ) -> DataFrame:
     """Merge the ``part-*.csv`` files of each folder in ``root`` into one CSV file in ``merged``.
 
-    This is :func:`compact_sink_files` for working folders that still lie on the file system. It
-    goes by file names and not by a stream's commit log, so files of failed attempts count too.
+    This is :func:`compact_sink_files` for working folders that still lie on the file system. Where
+    a folder has its stream's commit log, the files of failed attempts are left out.
     """
-    rows = read_result_rows(Folder(spark, root))
-    return _compact(rows, working_folder(spark, work_dir, "compaction") / "merged")
+    results = Folder(spark, root)
+    work_dirs = spark.createDataFrame(list(zip(results.names())), "work_dir string")
+    target = working_folder(spark, work_dir, "compaction") / "merged"
+    return _compact(read_result_rows(results), work_dirs, target)
 
 
 def sink_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +69,11 @@ FROM results GROUP BY work_dir, pid
 """
 
 
-def _compact(rows: DataFrame, target: Folder) -> DataFrame:
+def _compact(rows: DataFrame, work_dirs: DataFrame, target: Folder) -> DataFrame:
     """Write the rows' fields as they are, replacing older merged files, and read them back."""
     line = csv_line(*(quote(F.col(name)) for name in RESULT_FIELDS.names))
-    folders = merge_groups(rows, "work_dir", line, F.col("file_id"), target, "csv")
+    folders = merge_groups(rows, "work_dir", line, target, "csv")
     reader = target.spark.read.schema(RESULT_FIELDS).options(**READ_OPTIONS)
-    merged = read_merged(reader, target, "csv")
-    return folders.join(merged).select("work_dir", *RESULT_FIELDS.names)
+    merged = read_merged(reader, target, "csv", folders)
+    named = Lookup(work_dirs.withColumn("folder", folder_name(F.col("work_dir"))), ["folder"])
+    return named.join(merged).select("work_dir", *RESULT_FIELDS.names)

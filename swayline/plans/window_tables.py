@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayline.folders import working_folder
-from swayline.operators.skew import ordered_parts
+from swayline.operators.skew import Distribution
 from swayline.operators.updates import WINDOW, flatten_windows, has_window, roll_up
 from swayline.sinks.exports import export_tables, read_exported_updates
 from swayline.sinks.reports import write_report
@@ -50,7 +50,7 @@ def window_table_upsert(
     write_report(work, accepted_updates=accepted, rejected_updates=total - accepted)
 
     table = KeyedTable(work / "current_windows", updates.schema, [*WINDOW, "query_name"])
-    load_no = ordered_parts(updates, F.col("update_id"), loads, total)
+    load_no = Distribution(updates, F.col("update_id")).parts(loads)
     for number in range(max(loads, 1)):
         table.merge(updates.where(has_window() & (load_no == number)), version=["update_id"])
     table.compact()

@@ -31,6 +31,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The shuffle partitions that the session asks for, or else one for each core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores(spark))
+
+
 @contextmanager
 def required_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Enforce SQL settings during a short block, one thread at a time, then restore the old."""

@@ -1,4 +1,4 @@
-"""Numbered CSV batch files, in one watched folder per person."""
+"""Numbered CSV batch files, in one watched folder per stream."""
 
 from __future__ import annotations
 
@@ -12,22 +12,28 @@ from swayline.functions.sensor import AXES, format_time
 from swayline.sinks.named_files import join_lines, write_pieces
 
 
-def stream_folder(pid: Column) -> Column:
-    """A person's watched folder, relative to the folder of all streams."""
-    return F.concat(folder_name(pid), F.lit("/stream"))
+def stream_folder(key: Column) -> Column:
+    """A stream's watched folder, relative to the folder of all streams."""
+    return F.concat(folder_name(key), F.lit("/stream"))
 
 
-def write_batch_files(batched: DataFrame, streams: Folder, manifest: Folder) -> DataFrame:
-    """Write each batch as ``<streams>/<pid>/stream/<batch_no>.csv``: time, pid, x, y, z.
+def sensor_line() -> Column:
+    """A raw reading as the CSV line that a device would send: time, pid, x, y, z."""
+    return csv_line(format_time(F.col("time_ms")), quote(F.col("pid")), *map(F.col, AXES))
 
-    ``batched`` has raw readings with their batch_no and line_no. Returns the new table
-    ``manifest``: the path, pid, batch_no, n_rows, first_row_no and last_row_no of each file.
+
+def write_batch_files(
+    batched: DataFrame, key: str, line: Column, streams: Folder, manifest: Folder
+) -> DataFrame:
+    """Write the ``line`` of each row to ``<streams>/<key>/stream/<batch_no>.csv``.
+
+    ``batched`` has row_no, batch_no and line_no. Returns the new table ``manifest``: the path, key,
+    batch_no, n_rows, first_row_no and last_row_no of each file.
     """
-    line = csv_line(format_time(F.col("time_ms")), quote(F.col("pid")), *map(F.col, AXES))
-    pieces = join_lines(batched, ["pid", "batch_no"], line, "line_no", "row_no")
-    path = F.format_string("%s/%d.csv", stream_folder(F.col("pid")), "batch_no")
+    pieces = join_lines(batched, [key, "batch_no"], line, "line_no", "row_no")
+    path = F.format_string("%s/%d.csv", stream_folder(F.col(key)), "batch_no")
     written = write_pieces(pieces.withColumn("path", path), streams.uri)
-    files = written.groupBy("path", "pid", "batch_no").agg(
+    files = written.groupBy("path", key, "batch_no").agg(
         F.sum("n_rows").alias("n_rows"),
         F.min("first_id").alias("first_row_no"),
         F.max("last_id").alias("last_row_no"),

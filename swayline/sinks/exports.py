@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
 from swayline.functions.csv_text import READ_OPTIONS, TIME_FORMAT, csv_line, quote
-from swayline.sinks.merged_files import ROWS_PER_FILE, merge_groups, read_merged
+from swayline.sinks.merged_files import merge_groups, read_merged
 
 MAGNITUDE_SCHEMA = "time timestamp_ntz, pid string, mag double"
 _JSON_OPTIONS = {"timestampNTZFormat": TIME_FORMAT}
@@ -21,23 +19,20 @@ _UPDATE_SCHEMA = (
 
 
 def export_table(updates: DataFrame, target: Folder) -> None:
-    """Write one table of window updates as a file of JSON lines in a new folder.
+    """Write one table of window updates as one file of JSON lines in a new folder.
 
     ``updates`` has update_id, query_name, window_start, window_end and sum_value. The folder
-    appears only when the export is complete; if it exists, nothing is written. Only a table that
-    is too large for one task gets more than one file.
+    appears only when the export is complete; if it exists, nothing is written.
     """
     with target.publishing() as draft:
-        files = max(math.ceil(updates.count() / ROWS_PER_FILE), 1)
-        _records(updates).repartition(files).write.options(**_JSON_OPTIONS).json(draft.path)
+        _records(updates).repartition(1).write.options(**_JSON_OPTIONS).json(draft.path)
 
 
 def export_tables(updates: DataFrame, target: Folder) -> None:
     """As :func:`export_table` for any number of tables at once, each in a subfolder of its own."""
-    line = F.concat(F.to_json(F.struct(*_RECORD), _JSON_OPTIONS), F.lit("\n"))
-    neighbours = F.shiftright("update_id", 10)
+    line = F.to_json(F.struct(*_RECORD), _JSON_OPTIONS)
     with target.publishing() as draft:
-        merge_groups(_records(updates), "query_name", line, neighbours, draft, "json")
+        merge_groups(_records(updates), "query_name", line, draft, "json")
 
 
 def read_exported_updates(target: Folder) -> DataFrame:
@@ -52,21 +47,26 @@ def read_exported_updates(target: Folder) -> DataFrame:
     )
 
 
-def merge_magnitudes(output: DataFrame, keys: DataFrame, target: Folder) -> None:
+def merge_magnitudes(
+    output: DataFrame, keys: DataFrame, target: Folder, pids_have_line_breaks: bool = False
+) -> DataFrame:
     """Write time, pid and mag as one headerless CSV file for each value of the column in ``keys``.
 
-    ``output`` is read from a stream's files. A key without rows gets an empty file, so that no
-    older result is left standing.
+    A key without rows gets an empty file, so that no older result is left standing. Returns the
+    rows of these files, with the name of their ``folder``. An empty pid comes back null.
     """
     (key,) = keys.columns
     line = csv_line(F.col("time"), quote(F.col("pid")), F.col("mag"))
-    merge_groups(output, key, line, F.col("_metadata.file_name"), target, "csv", expected=keys)
+    folders = merge_groups(output, key, line, target, "csv", expected=keys)
+    reader = target.spark.read.options(**READ_OPTIONS, multiLine=pids_have_line_breaks)
+    return read_merged(reader.schema(MAGNITUDE_SCHEMA), target, "csv", folders)
 
 
-def read_merged_magnitudes(target: Folder, pids_have_line_breaks: bool = False) -> DataFrame:
-    """Replayed readings always have a pid, so an empty field is the empty pid and not null."""
-    reader = target.spark.read.options(**READ_OPTIONS, multiLine=pids_have_line_breaks)
-    return read_merged(reader.schema(MAGNITUDE_SCHEMA), target, "csv").fillna({"pid": ""})
+def publish_magnitudes(output: DataFrame, work: Folder) -> DataFrame:
+    """Replace ``<work>/merged/magnitudes/merged.csv`` by all of ``output``, and read it back."""
+    result = F.lit("magnitudes").alias("result")
+    only_key = work.spark.range(1, numPartitions=1).select(result)
+    return merge_magnitudes(output.select("*", result), only_key, work / "merged").drop("folder")
 
 
 def _records(updates: DataFrame) -> DataFrame:

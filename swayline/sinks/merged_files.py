@@ -1,88 +1,69 @@
-"""Merging the rows of each group into one text file in the group's own folder."""
+"""Merging the rows of each group into exactly one text file in the group's own folder."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
 from swayline.functions.names import folder_name, parent_folder_name
-from swayline.operators.lookup import Lookup
-from swayline.session import many_small_files
-from swayline.sinks.named_files import join_lines, write_pieces
+from swayline.session import many_small_files, shuffle_width
 
-# About a gigabyte of sensor lines: the most that a single task is asked to write or read.
-ROWS_PER_FILE = 20_000_000
+_RENAMING_THREADS = 8
 
 
 def merge_groups(
     rows: DataFrame,
     key: str,
     line: Column,
-    origin: Column,
     target: Folder,
     suffix: str,
     expected: DataFrame | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> Lookup:
-    """Write ``line`` for every row to ``<target>/<key>/merged.<suffix>``, replacing an older file.
+) -> list[str]:
+    """Write ``line`` for every row to ``<target>/<key>/merged.<suffix>``, whatever their number.
 
-    A group of more than ``rows_per_file`` rows continues in ``merged-1``, ``merged-2`` and so on,
-    which are written in parallel. Its rows are dealt out by their ``origin``, such as the small
-    file that they came from. The keys in ``expected`` get a file even if they have no rows. Keys
-    are not null. Returns the key and ``n_rows`` of each group, by the name of its ``folder``.
+    Lines are formatted where the rows lie, so the task that owns a file only copies bytes. Spark
+    writes and commits all files aside, and one rename then puts each in the place of an older one.
+    The keys in ``expected`` get a file even if they have no rows. Keys are not null. Returns the
+    names of the groups' folders.
     """
-    sizes = rows.select(key, F.lit(1).alias("n_rows"))
-    if expected is not None:
-        sizes = sizes.unionByName(expected.select(key, F.lit(0).alias("n_rows")))
-    sizes = sizes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"))
-    folder = folder_name(F.col(key).cast("string"))
-    by_folder = Lookup(sizes.withColumn("folder", folder), ["folder"])
-    groups = by_folder.table
-
-    dealt = _with_part(rows, key, origin, groups, rows_per_file)
-    number = F.when(F.col("part") > 0, F.format_string("-%d", "part")).otherwise("")
-    path = F.format_string(f"%s/merged%s.{suffix}", folder, number)
-    pieces = join_lines(dealt, [key, "part"], line).select(path.alias("path"), "line_no", "text")
-
-    if expected is not None:
-        first_file = F.concat("folder", F.lit(f"/merged.{suffix}"))
-        pieces = pieces.union(_empty_pieces(groups, first_file))
-    if target.exists():
-        pieces = pieces.union(_older_continuations(groups, target, suffix))
-    write_pieces(pieces, target.create().uri).write.save(format="noop", mode="append")
-    return by_folder
-
-
-def read_merged(reader: DataFrameReader, target: Folder, suffix: str) -> DataFrame:
-    """Read all merged files under ``target``, adding the name of each row's ``folder``."""
+    spark, file_name = rows.sparkSession, f"merged.{suffix}"
+    folder = folder_name(F.col(key).cast("string")).alias("folder")
+    lines = rows.select(folder, line).repartition(shuffle_width(spark), "folder")
+    older = set(target.create().names())
+
+    with target.staging() as draft:
+        writer = lines.write.options(compression="none", maxRecordsPerFile=0)
+        writer.partitionBy("folder").text(draft.path)
+        written = draft.glob("*/part-*")
+        parts = {path.split("/")[-2].removeprefix("folder="): path for path in written}
+
+        def publish(name: str) -> None:
+            group = draft / f"folder={name}"
+            file = Folder(spark, parts[name]) if name in parts else (group / "empty").touch()
+            if name in older:
+                file.replace(target / name / file_name)
+            else:
+                file.replace(group / file_name)
+                group.move_to(target / name)
+
+        wanted = [] if expected is None else expected.select(folder).toArrow()["folder"].to_pylist()
+        names = sorted({*parts, *wanted})
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(publish, names))
+    return names
+
+
+def read_merged(
+    reader: DataFrameReader, target: Folder, suffix: str, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the merged files of some ``folders`` or of all, adding each row's ``folder``."""
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
+    takes_all = folders is None or target.names() == list(folders)
+    paths = [target.path] if takes_all else [(target / name).path for name in folders]
     with many_small_files(target.spark):
-        rows = reader.load(target.path, format=suffix)
+        rows = reader.load(paths, format=suffix)
     return rows.withColumn("folder", parent_folder_name(F.col("_metadata.file_path")))
-
-
-def _with_part(
-    rows: DataFrame, key: str, origin: Column, groups: DataFrame, rows_per_file: int
-) -> DataFrame:
-    """Add the number of each row's file. Only the oversized groups, which are few, are joined."""
-    n_parts = F.ceil(F.col("n_rows") / rows_per_file).alias("n_parts")
-    oversized = groups.select(key, n_parts).where(F.col("n_parts") > 1)
-    if oversized.isEmpty():
-        return rows.withColumn("part", F.lit(0))
-    sized = Lookup(oversized, [key]).join(rows.withColumn("part", F.hash(origin)), "left")
-    return sized.withColumn("part", F.pmod("part", F.coalesce("n_parts", F.lit(1))))
-
-
-def _older_continuations(groups: DataFrame, target: Folder, suffix: str) -> DataFrame:
-    """An empty piece for each continuation file of an older merge, so that it is replaced too."""
-    reader = target.spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"merged-*.{suffix}")
-    with many_small_files(target.spark):
-        older = reader.load(target.path)
-    older = older.join(groups, parent_folder_name(older.path) == groups.folder, "left_semi")
-    return _empty_pieces(older, F.substring_index("path", "/", -2))
-
-
-def _empty_pieces(rows: DataFrame, path: Column) -> DataFrame:
-    return rows.select(path.alias("path"), F.lit(0).alias("line_no"), F.lit(b"").alias("text"))

@@ -58,7 +58,7 @@ def join_lines(
         *keys,
         (F.col(line_no) if numbered else F.lit(0)).cast("long").alias("line_no"),
         (F.col(row_id) if row_id else F.lit(0)).cast("long").alias("row_id"),
-        line.cast("binary").alias("text"),
+        F.concat(line, F.lit("\n")).cast("binary").alias("text"),
     )
     schema = StructType([lines.schema[key] for key in keys])
     for name, data_type in _PIECE_TYPES.items():

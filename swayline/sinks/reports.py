@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import json
-import logging
 
 from swayline.folders import Folder
 
-log = logging.getLogger(__name__)
-
 
 def write_report(work: Folder, **figures: object) -> None:
-    """Log the figures, and keep them as the next JSON file in ``<work>/reports``."""
+    """Print the figures, and keep them as the next JSON file in ``<work>/reports``."""
     reports = work / "reports"
     name, text = f"{len(reports.names()):06d}.json", json.dumps(figures)
     reports.write_note(name, text)
-    log.info("%s: %s", reports / name, text)
+    print(f"{reports / name}: {text}")
 
 
 def last_report(work: Folder) -> dict[str, object]:

@@ -7,7 +7,8 @@ any moment leaves the table readable, and a reader is never disturbed by the tab
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import and_
 
@@ -26,9 +27,10 @@ _SNAPSHOT = "snapshot"
 class LoadLog:
     """A table that only grows: every load adds its rows."""
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     def append(self, rows: DataFrame) -> None:
         self._commit(rows, "rows")
@@ -62,7 +64,7 @@ class LoadLog:
     def _commit(self, rows: DataFrame, label: str) -> None:
         number = max(self._numbers.values(), default=-1) + 1
         with self.folder.staging() as draft:
-            rows.select(*self.schema.names).write.parquet(draft.path)
+            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(draft.path)
             draft.move_to(self.folder / _load_name(number, label))
         self._numbers[label] = number
 
@@ -78,7 +80,44 @@ class LoadLog:
             return reader.option("basePath", self.folder.path).parquet(*paths)
 
 
-class KeyedTable(LoadLog):
+class SnapshotTable(LoadLog, ABC):
+    """A table whose content follows from its last snapshot and the loads since."""
+
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The table's content."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._commit(rows, _SNAPSHOT)
+
+    def compact(self) -> None:
+        self.replace(self.current())
+
+    def superseded(self) -> list[Folder]:
+        """The loads before the last snapshot, which a retention policy may remove."""
+        loads = self.folder.names()
+        return [self.folder / load for load in loads[: _last_snapshot(loads)]]
+
+    def _live_loads(self) -> list[str]:
+        loads = self.folder.names()
+        return loads[_last_snapshot(loads) :]
+
+
+class FoldedTable(SnapshotTable):
+    """A table of summaries that merge: ``fold`` combines those that several loads have of a key."""
+
+    def __init__(self, folder: Folder, schema: StructType, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(folder, schema)
+        self.fold = fold
+
+    def current(self) -> DataFrame:
+        loads = self._live_loads()
+        rows = self._read(loads)
+        return (self.fold(rows) if len(loads) > 1 else rows).select(*self.schema.names)
+
+
+class KeyedTable(SnapshotTable):
     """A table with one current row per key: a row replaces those of earlier loads.
 
     An upsert writes only the rows it is given, however large the table is. :meth:`compact` folds
@@ -114,28 +153,15 @@ class KeyedTable(LoadLog):
         wins = F.col("old_version").isNull() | (F.struct(*version) > F.col("old_version"))
         self.upsert(new.join(old, self.keys, "left").where(wins))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows, _SNAPSHOT)
-
-    def compact(self) -> None:
-        self.replace(self.current())
-
     def current(self) -> DataFrame:
         """One row per key. The snapshot is only filtered; just the later changes are grouped."""
-        loads = self.folder.names()
-        loads = loads[_last_snapshot(loads) :]
+        loads = self._live_loads()
         if len(loads) < 2 or _number_and_label(loads[0])[1] != _SNAPSHOT:
             return self._newest(loads)
         snapshot, changed = self._newest(loads[:1]), self._read(loads[1:])
         same_key = reduce(and_, (snapshot[key].eqNullSafe(changed[key]) for key in self.keys))
         return snapshot.join(changed, same_key, "left_anti").unionByName(self._newest(loads[1:]))
 
-    def superseded(self) -> list[Folder]:
-        """The loads before the last snapshot, which a retention policy may remove."""
-        loads = self.folder.names()
-        return [self.folder / load for load in loads[: _last_snapshot(loads)]]
-
     def _newest(self, loads: Sequence[str]) -> DataFrame:
         rows = self._read(loads)
         if len(loads) > 1:

@@ -6,43 +6,89 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swayline.folders import materialize
-from swayline.functions.csv_text import QUOTING, READ_OPTIONS, text_columns
+from swayline.functions.csv_text import (
+    QUOTING,
+    READ_OPTIONS,
+    field_value,
+    is_blank,
+    split_fields,
+    text_columns,
+)
 from swayline.functions.sensor import AXES, finite_or_null
+from swayline.operators.lookup import Lookup
 
 _FIELDS = ("time", "pid", *AXES)
+_SPLIT = ["file_path", "file_block_start"]
 # Spark's monotonically increasing ids count the rows of a task in their lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, number_rows: bool = False, quoted_line_breaks: bool = False
-) -> DataFrame:
-    """Read the header ``row_no,time,pid,x,y,z`` as the typed columns of the raw table.
+class RawExports:
+    """CSV files whose columns row_no, time, pid, x, y and z are found by each file's own header.
 
-    With ``number_rows`` the files have no row_no, and rows get one that rises with the file's name
-    and their place in it. The task that opens a file checks its header, and fails unless it names
-    these columns in this order. Large files are split among tasks, unless their fields may hold
-    ``quoted_line_breaks``.
+    Names must match exactly, in any order, and other columns are ignored. With ``number_rows`` the
+    files need no row_no, and rows get one that rises with the file's name and their place in it.
+    Large files are split among tasks, unless their fields may hold ``quoted_line_breaks``.
     """
-    fields = text_columns(*_FIELDS) if number_rows else text_columns("row_no", *_FIELDS)
-    options = {**READ_OPTIONS, "multiLine": True} if quoted_line_breaks else QUOTING
-    text = spark.read.options(**options).csv(path, fields, header=True, enforceSchema=False)
-    if number_rows:
-        text = _in_file_order(text)
-    return text.select(
-        F.col("row_no").try_cast("bigint").alias("row_no"),
-        F.col("time").try_cast("bigint").alias("time_ms"),
-        F.nullif(F.col("pid"), F.lit("")).alias("pid"),
-        *(finite_or_null(F.col(axis).try_cast("double")).alias(axis) for axis in AXES),
-    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        number_rows: bool = False,
+        quoted_line_breaks: bool = False,
+    ):
+        self.spark, self.path, self.number_rows = spark, path, number_rows
+        self.fields = list(_FIELDS) if number_rows else ["row_no", *_FIELDS]
+        self.options = {**READ_OPTIONS, "multiLine": True} if quoted_line_breaks else QUOTING
+        self.headers = Lookup(self._headers(), ["file_path"])
+
+    def require_all_columns(self) -> None:
+        """Fail, before any row is loaded, if a file lacks a column."""
+        if faulty := self.headers.table.where(F.size("lacking") > 0).orderBy("file_path").first():
+            raise ValueError(f"the CSV header of {faulty.file_path} lacks {faulty.lacking}")
+
+    def read(self) -> DataFrame:
+        """The typed columns of the raw table, with file_path and the columns that it is ``lacking``.
+
+        All files are read in one scan by position, however many layouts they have.
+        """
+        width = self.headers.table.agg(F.max("width")).first()[0] or 1
+        cells = text_columns(*(f"cell_{place}" for place in range(width)))
+        text = self.spark.read.options(**self.options).csv(self.path, cells, header=True)
+        rows = text.select(F.array(*cells.names).alias("cells"), *(f"_metadata.{n}" for n in _SPLIT))
+        if self.number_rows:
+            rows = _in_file_order(rows)
+        by_name = {name: F.get("cells", F.col("places")[i]) for i, name in enumerate(self.fields)}
+        return self.headers.join(rows).withColumns(by_name).select(
+            F.col("row_no").try_cast("bigint").alias("row_no"),
+            F.col("time").try_cast("bigint").alias("time_ms"),
+            F.nullif(F.col("pid"), F.lit("")).alias("pid"),
+            *(finite_or_null(F.col(axis).try_cast("double")).alias(axis) for axis in AXES),
+            "file_path",
+            "lacking",
+        )
+
+    def _headers(self) -> DataFrame:
+        """Per file: its ``width``, the ``places`` of our fields, and those that it is lacking."""
+        lines = self.spark.read.text(self.path).select("value", *(f"_metadata.{n}" for n in _SPLIT))
+        opening = lines.where((F.col("file_block_start") == 0) & ~is_blank(F.col("value")))
+        placed = opening.withColumn("place", F.monotonically_increasing_id())
+        headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+        named = headers.withColumn("names", F.transform(split_fields(F.col("header")), field_value))
+        places = (F.array_position("names", field).cast("int") - 1 for field in self.fields)
+        return named.select(
+            "file_path",
+            F.size("names").alias("width"),
+            F.array(*places).alias("places"),
+            F.array_except(F.lit(self.fields), "names").alias("lacking"),
+        )
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
     """Add row_no, with gaps. Only the files' splits are sorted, one row for each."""
-    split = ["file_path", "file_block_start"]
-    place = (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place")
-    placed = materialize(rows.select("*", *(f"_metadata.{name}" for name in split), place))
-    earlier_splits = F.row_number().over(Window.orderBy(*split)) - 1
-    splits = placed.select(*split).distinct().withColumn("start", earlier_splits * _ROWS_PER_TASK)
-    numbered = placed.join(materialize(splits), split)
+    placed = materialize(rows.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK))
+    earlier_splits = F.row_number().over(Window.orderBy(*_SPLIT)) - 1
+    splits = placed.select(*_SPLIT).distinct().withColumn("start", earlier_splits * _ROWS_PER_TASK)
+    numbered = placed.join(materialize(splits), _SPLIT)
     return numbered.select((F.col("start") + F.col("place")).alias("row_no"), *rows.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from posixpath import basename
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +26,22 @@ def archived_result_rows(files: DataFrame) -> DataFrame:
 
 
 def read_result_rows(root: Folder) -> DataFrame:
-    """The same rows from ``<root>/<work_dir>/part-*.csv``; a file's path is its ``file_id``."""
+    """The same rows from ``<root>/<work_dir>/part-*.csv``; a file's path is its ``file_id``.
+
+    Where a stream has kept a commit log, the files that it doesn't list are left out: they come
+    from failed attempts.
+    """
     path = F.col("_metadata.file_path")
     work_dir = F.url_decode(F.replace(parent_folder_name(path), F.lit("+"), F.lit("%2B")))
-    lines = root.spark.read.text(f"{root}/*/part-*.csv", lineSep="\n").select(
-        path.alias("file_id"), work_dir.alias("work_dir"), F.col("value").alias("line")
-    )
+    text = root.spark.read.text(f"{root}/*/part-*.csv", lineSep="\n")
+    if failed := list(_uncommitted(root)):
+        text = text.where(~F.concat_ws("/", work_dir, "_metadata.file_name").isin(failed))
+    lines = text.select(path, work_dir, "value").toDF("file_id", "work_dir", "line")
     return with_fields(clean_lines(lines), RESULT_FIELDS).drop("line", "n_fields")
+
+
+def _uncommitted(root: Folder) -> Iterator[str]:
+    for log in root.glob("*/_spark_metadata"):
+        name = log.split("/")[-2]
+        committed = set(map(basename, root.spark.read.text((root / name).path).inputFiles()))
+        yield from (f"{name}/{file}" for file in (root / name).names() if file not in committed)

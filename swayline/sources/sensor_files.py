@@ -1,26 +1,51 @@
-"""Watched folders of headerless sensor CSV files."""
+"""Watched folders of headerless CSV files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from swayline.folders import Folder
-from swayline.operators.lines import SENSOR_FIELDS, clean_lines, with_fields
+from swayline.functions.sensor import parse_time
+from swayline.operators.lines import SENSOR_FIELDS, clean_lines, type_sensor_text, with_fields
 from swayline.sources.tables import MAX_FILE_AGE
 
 
-def stream_sensor_text(folder: Folder, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the lines of all files below ``folder`` as five declared text columns.
+@dataclass(frozen=True)
+class Inbox:
+    """The files that land below ``folder``.
 
-    The columns are time, pid, x, y and z, besides the ``line`` itself and its ``file_name``.
-    Files are cut into lines before they are cut into fields, so that a stray CR or quote can't
-    change the number of rows, and streams agree with batch jobs on every line.
+    A stream lists the whole folder at each trigger, and remembers each name. Two options keep both
+    from growing: files that have been read are moved to ``archive``, and names are forgotten once
+    they are ``max_age_days`` older than the newest file. A file that lands with a modification
+    time as old as that is skipped.
     """
-    reader = folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = reader.text(folder.path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
-    return with_fields(clean_lines(lines), SENSOR_FIELDS)
+
+    folder: Folder
+    files_per_trigger: int | None = None
+    archive: Folder | None = None
+    max_age_days: int | None = None
+
+    def reader(self) -> DataStreamReader:
+        age = MAX_FILE_AGE if self.max_age_days is None else f"{self.max_age_days}d"
+        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge=age)
+        if self.files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
+        if self.archive is not None:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive.path)
+        return reader
+
+    def sensor_lines(self, read_time: Callable[[Column], Column] = parse_time) -> DataFrame:
+        """Stream the files' lines as five declared text columns, and type these.
+
+        The columns are time, pid, x, y and z, besides the ``line`` itself and its ``file_name``.
+        Files are cut into lines before they are cut into fields, so that a stray CR or quote can't
+        change the number of rows, and streams agree with batch jobs on every line.
+        """
+        text = self.reader().text(self.folder.path, lineSep="\n")
+        lines = text.select("_metadata.file_name", F.col("value").alias("line"))
+        return type_sensor_text(with_fields(clean_lines(lines), SENSOR_FIELDS), read_time)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import math
 import re
 import signal
 import threading
@@ -15,11 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swayline.folders import Folder
-from swayline.session import cores, default_settings, required_settings
-
-log = logging.getLogger(__name__)
-
-TIME_LIMIT_S = 24 * 3600
+from swayline.session import default_settings, required_settings, shuffle_width
 
 _POLL_S = 0.1
 _GRACE_S = 3
@@ -76,14 +72,14 @@ def start(
 ) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint. Spark refuses a name that is in use.
 
-    A stream pays for every state partition in every trigger, and triggers are sized by the core.
-    So unless told otherwise it gets one partition per core, whatever batch jobs use.
+    Its first start fixes the number of state partitions for good: ``state_partitions``, or the
+    session's own ``spark.sql.shuffle.partitions``, or else one for each core.
     """
     spark = checkpoint.spark
     defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.uri.startswith("file:") else {})
     required = {
         f"{_STREAMING}.noDataMicroBatches.enabled": pace.idle_triggers,
-        "spark.sql.shuffle.partitions": state_partitions or cores(spark),
+        "spark.sql.shuffle.partitions": state_partitions or shuffle_width(spark),
     }
 
     if pace.interval_s is None:
@@ -95,9 +91,9 @@ def start(
         return writer.option("checkpointLocation", checkpoint.path).start(queryName=name)
 
 
-def drain(query: StreamingQuery, time_limit_s: float = TIME_LIMIT_S) -> None:
+def drain(query: StreamingQuery, time_limit_s: float = math.inf) -> None:
     """Wait until a running query has processed all input so far; at the limit, stop it and fail."""
-    limit = threading.Timer(time_limit_s, query.stop)
+    limit = threading.Timer(min(time_limit_s, threading.TIMEOUT_MAX), query.stop)
     limit.daemon = True
     limit.start()
     try:
@@ -133,14 +129,14 @@ def finished_offset(query: StreamingQuery) -> int:
 
 
 def report_active(spark: SparkSession) -> list[QueryStatus]:
-    """Log and return the status of every active query of the session."""
+    """Print and return the status of every active query of the session."""
     statuses = []
     for query in spark.streams.active:
         state = query.status
         status = QueryStatus(
             query.name, state["message"], state["isDataAvailable"], state["isTriggerActive"]
         )
-        log.info("active query %s: %s", query.name or query.id, status.message)
+        print(f"active query {query.name or query.id}: {status.message}")
         statuses.append(status)
     return statuses
 

@@ -8,32 +8,25 @@ They look repeats up in their own output, and read only the part of it that the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder
-from swayline.functions.clock import MICROS_PER_S, floor_div, to_epoch_micros
 from swayline.operators.magnitudes import with_magnitude
 from swayline.operators.updates import WINDOW
 from swayline.operators.windows import TUMBLING, Windows, sum_ticks
 from swayline.sinks.tables import LoadLog
+from swayline.streaming.history import MINUTE, same_minutes, with_minute
 from swayline.streaming.outputs import AppendedUpdates
 
-# Spark skips row groups by the statistics of a whole number, but not by those of a zoneless time.
-_MINUTE = "epoch_minute"
-_MINUTES_PER_MONTH = 30 * 24 * 60
-# A trigger that touches more months than this is compared with the whole output.
-_MAX_SPANS = 24
-
 
 class FirstArrivals(AppendedUpdates):
     """Appends one row per key, in the trigger that first brings the key.
 
-    ``time`` is one of the ``keys``; rows without it are dropped, while in the other keys null
-    equals null. Within a trigger, the row with the lowest ``arrival`` gives the other columns.
+    The first of the ``keys`` tells who sent the row, and ``time`` is another. Rows without a time
+    are dropped, while in the other keys null equals null. Within a trigger, the row with the lowest
+    ``arrival`` gives the other columns.
     """
 
     def __init__(
@@ -44,24 +37,23 @@ class FirstArrivals(AppendedUpdates):
         folder: Folder,
         arrival: str | None = None,
     ):
-        minute = floor_div(to_epoch_micros(F.col(time)), 60 * MICROS_PER_S)
-        super().__init__(rows.where(F.col(time).isNotNull()).withColumn(_MINUTE, minute), folder)
-        self.keys = [*keys, _MINUTE]
+        super().__init__(with_minute(rows.where(F.col(time).isNotNull()), time), folder)
+        self.keys = [*keys, MINUTE]
         others = (name for name in rows.columns if name not in keys)
         self._values = [F.min_by(name, arrival).alias(name) for name in others]
 
     def read(self) -> DataFrame:
-        return super().read().drop(_MINUTE)
+        return super().read().drop(MINUTE)
 
     def _land(self, rows: DataFrame, batch_id: int) -> None:
         candidates = rows.withColumn("_new", F.lit(True))
         if not self.table.is_new():
-            known = self.table.history().where(_overlaps(rows))
+            known = same_minutes(self.table.history(), rows, self.keys[0])
             known = known.select(*self.keys, F.lit(False).alias("_new"))
             candidates = candidates.unionByName(known, allowMissingColumns=True)
         firsts = candidates.groupBy(*self.keys).agg(F.every("_new").alias("_new"), *self._values)
         # In time order, the few rows with stray times spoil the statistics of only one page.
-        super()._land(firsts.where("_new").sortWithinPartitions(_MINUTE), batch_id)
+        super()._land(firsts.where("_new").sortWithinPartitions(MINUTE), batch_id)
 
 
 def distinct_readings(readings: DataFrame, folder: Folder) -> FirstArrivals:
@@ -88,16 +80,3 @@ class DistinctTickSums(FirstArrivals):
         super()._land(rows, batch_id)
         fresh = self.table.trigger(batch_id)
         self.additions.append_trigger(sum_ticks(fresh, self.windows), batch_id)
-
-
-def _overlaps(rows: DataFrame) -> Column:
-    """A condition, fit for Parquet's statistics, that holds for every minute that the rows have.
-
-    It has one span per month, so that a stray unset clock doesn't widen it by decades.
-    """
-    minute = F.col(_MINUTE)
-    months = rows.groupBy(floor_div(minute, _MINUTES_PER_MONTH)).agg(F.min(minute), F.max(minute))
-    spans = months.take(_MAX_SPANS + 1)
-    if len(spans) > _MAX_SPANS:
-        return F.lit(True)
-    return reduce(or_, (minute.between(low, high) for _, low, high in spans), F.lit(False))

@@ -2,14 +2,17 @@
 
 One Spark job sorts the rows into numbered deliveries, each a folder with any number of files.
 A delivery enters the watched folder by a single rename, and the next follows when the queries
-have processed it. So each delivery is exactly one trigger, on any cluster.
+have processed it. So each delivery is exactly one trigger.
+
+The deliveries lie in ``<work>/feed``. A job that finds them there goes on with them, from where
+an earlier run broke off.
 """
 
 from __future__ import annotations
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -18,10 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder
-from swayline.operators.skew import ordered_parts, scan_tasks
-from swayline.session import cores
+from swayline.functions.names import folder_name
+from swayline.operators.skew import Distribution, scan_tasks
+from swayline.session import cores, many_small_files
+from swayline.sinks.named_files import write_pieces
 from swayline.sources.tables import stream_parquet
-from swayline.streaming.control import TIME_LIMIT_S, Pace, finished_offset
+from swayline.streaming.control import Pace, drain, finished_offset
 from swayline.streaming.outputs import Output
 
 # Idle triggers would move the watermark between two deliveries.
@@ -30,6 +35,7 @@ ROWS_PER_CORE = 5_000_000
 MAX_UNGROUPED_TASKS = 256
 
 _DELIVERY = "delivery"
+_FLUSH = "flush"
 _POLL_S = 0.02
 # Small row groups let several tasks share a staged file, which may be all that a trigger has.
 _STAGED_PARQUET = {"parquet.block.row.count.limit": 250_000, "parquet.block.size": 4 << 20}
@@ -44,7 +50,7 @@ class Feed:
 
     def pending(self) -> list[str]:
         """The deliveries that have yet to be released, in their order."""
-        return sorted(self.staged.names(), key=lambda name: int(name.rpartition("=")[2]))
+        return sorted(self.staged.names(), key=delivery_number)
 
     def halves(self) -> tuple[list[str], list[str]]:
         """The earlier and the later half of the pending deliveries."""
@@ -56,19 +62,27 @@ class Feed:
         """Make all files of a delivery visible to the streams at a stroke."""
         (self.staged / delivery).move_to(self.inbox / delivery)
 
+    def one_by_one(self) -> Iterator[int]:
+        """Release each delivery and yield its number, starting with one that was broken off."""
+        if released := self.inbox.names():
+            yield max(map(delivery_number, released))
+        for delivery in self.pending():
+            self.release(delivery)
+            yield delivery_number(delivery)
+
     def play(
         self,
         *queries: StreamingQuery,
         deliveries: Sequence[str] | None = None,
-        time_limit_s: float = TIME_LIMIT_S,
+        time_limit_s: float = math.inf,
     ) -> None:
-        """Release the given deliveries, or all that are pending, one trigger at a time.
-
-        The queries have read every earlier delivery of this feed in a trigger of its own.
-        """
-        deadline = time.monotonic() + time_limit_s
+        """Release the given deliveries, or all that are pending, one trigger at a time."""
+        deadline, released = time.monotonic() + time_limit_s, len(self.inbox.names())
+        for query in queries:
+            if finished_offset(query) < released - 1:
+                drain(query, time_limit_s)
         deliveries = self.pending() if deliveries is None else deliveries
-        for offset, delivery in enumerate(deliveries, start=len(self.inbox.names())):
+        for offset, delivery in enumerate(deliveries, start=released):
             self.release(delivery)
             for query in queries:
                 _await_offset(query, offset, deadline)
@@ -87,52 +101,85 @@ class TableFeed(Feed):
         super().__init__(folder)
         self.schema = schema
 
-    def stream(self, at_once: bool = True) -> DataFrame:
-        """The released rows. :meth:`play` needs them ``at_once``, not in triggers of a set size."""
+    def stream(self) -> DataFrame:
+        """The released rows. A trigger takes all that wait, as :meth:`play` requires."""
         spark, path = self.inbox.spark, self.inbox.path
-        return stream_parquet(spark, path, self.schema, at_once, recursiveFileLookup=True)
+        return stream_parquet(spark, path, self.schema, at_once=True, recursiveFileLookup=True)
 
     def flush(self, *queries: StreamingQuery) -> None:
         """Run a last trigger without rows, which closes the windows the watermark has passed."""
-        nothing = self.inbox.spark.read.schema(self.schema).parquet()
-        nothing.write.parquet((self.staged / "flush").path)
-        self.play(*queries, deliveries=["flush"])
+        if self.staged.exists() and _FLUSH not in self.inbox.names():
+            with (self.inbox / _FLUSH).publishing() as draft:
+                self.inbox.spark.read.schema(self.schema).parquet().write.parquet(draft.path)
+        self.play(*queries)
 
 
 @contextmanager
 def feed_by(rows: DataFrame, delivery: Column, work: Folder) -> Iterator[TableFeed]:
-    """Stage rows under their whole-number ``delivery``. The copy goes when the block ends."""
-    with work.staging() as folder:
-        feed = TableFeed(folder, rows.schema)
-        _delivery_writer(rows, delivery, "*").options(**_STAGED_PARQUET).parquet(feed.staged.path)
-        yield feed
+    """Stage rows under their whole-number ``delivery``."""
+
+    def stage(target: Folder) -> None:
+        _delivery_writer(rows, delivery, "*").options(**_STAGED_PARQUET).parquet(target.path)
+
+    with _staged_once(work, stage) as folder:
+        yield TableFeed(folder, rows.schema)
 
 
 @contextmanager
-def feed_files(files: DataFrame, delivery: Column, work: Folder) -> Iterator[Feed]:
-    """Stage the ``body`` of archived CSV files as text again. The copy goes when the block ends.
+def feed_files(
+    files: DataFrame, delivery: Column, work: Folder, packed: bool = False
+) -> Iterator[Feed]:
+    """Stage the ``body`` of each archived file as a file again: ``<folder>.<file_id>.csv``.
 
-    Each task packs its share of a delivery into one file, line for line. A stream lists, logs and
-    opens every file, which for small uploads takes several times as long as parsing them.
+    A stream lists, logs and opens every file, which for small uploads takes longer than parsing
+    them. If ``packed``, each task joins its share of a delivery into one file, line for line.
     """
     # Behind a blank line, a byte order mark stays part of the text wherever its body lands.
-    text = F.concat(F.lit("\n"), "body")
-    with work.staging() as folder:
-        feed = Feed(folder)
-        _delivery_writer(files, delivery, text).text(feed.staged.path)
-        yield feed
+    body = F.coalesce("body", F.lit(""))
+    text = F.when(body.startswith("﻿"), F.concat(F.lit("\n"), body)).otherwise(body)
+
+    def stage_packs(target: Folder) -> None:
+        _delivery_writer(files, delivery, text).text(target.path)
+
+    def stage_files(target: Folder) -> None:
+        name = f"{_DELIVERY}=%d/%s.%d.csv"
+        path = F.format_string(name, delivery, folder_name(F.col("folder")), "file_id")
+        pieces = files.select(path, F.lit(0), text.cast("binary")).toDF("path", "line_no", "text")
+        write_pieces(pieces, target.create().uri).write.save(format="noop", mode="append")
+
+    with _staged_once(work, stage_packs if packed else stage_files) as folder:
+        with many_small_files(work.spark):
+            yield Feed(folder)
+
+
+def file_id_of(file_name: Column) -> Column:
+    """The file_id in the name that :func:`feed_files` gave to a file."""
+    return F.split_part(file_name, F.lit("."), F.lit(-2)).cast("bigint")
+
+
+def delivery_number(delivery: str) -> int:
+    return int(delivery.removeprefix(f"{_DELIVERY}="))
 
 
 def ordered_deliveries(
-    rows: DataFrame, order: Column, at_least: int = 2, rows_per_core: int = ROWS_PER_CORE
+    order: Distribution, at_least: int = 2, rows_per_core: int = ROWS_PER_CORE
 ) -> Column:
-    """Number deliveries of about equal size so that a later one never holds a lower ``order``.
+    """Number deliveries of about equal size so that a later one never holds a lower value.
 
     Their number grows with the table, which bounds the size of a trigger.
     """
-    total = rows.count()
-    count = max(at_least, math.ceil(total / (rows_per_core * cores(rows.sparkSession))))
-    return ordered_parts(rows, order, count, total)
+    return order.parts(max(at_least, math.ceil(order.total / (rows_per_core * cores(order.spark)))))
+
+
+@contextmanager
+def _staged_once(work: Folder, stage: Callable[[Folder], None]) -> Iterator[Folder]:
+    """A run that staged the copy frees it when it has succeeded. The empty feed then stays."""
+    folder = work / "feed"
+    if folder.exists():
+        yield folder
+    else:
+        with folder.emptied_on_success(lambda draft: stage(draft / "staged")):
+            yield folder
 
 
 def _delivery_writer(rows: DataFrame, delivery: Column, *columns: Column | str) -> DataFrameWriter:

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swayline.folders import Folder
 from swayline.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
-from swayline.sinks.tables import LOAD, LOAD_NUMBER_SQL, KeyedTable, LoadLog
-from swayline.streaming.control import CATCH_UP, TIME_LIMIT_S, Pace, start
+from swayline.sinks.tables import LOAD, LOAD_NUMBER_SQL, KeyedTable, LoadLog, SnapshotTable
+from swayline.streaming.control import CATCH_UP, Pace, start
 
 
 class Output(ABC):
@@ -57,28 +57,20 @@ class Output(ABC):
         finally:
             query.stop()
 
-    def catch_up(self, time_limit_s: float = TIME_LIMIT_S) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process the input that has arrived since the last run, stop, and read the output."""
         with self.running(CATCH_UP) as query:
-            if not query.awaitTermination(time_limit_s):
-                raise TimeoutError(f"query {query.name or query.id} ran over {time_limit_s} s")
+            query.awaitTermination()
         return self.read()
 
 
 class AppendedFiles(Output):
     """Final rows, each written exactly once to Parquet or headerless CSV files."""
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        folder: Folder,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(rows, folder)
+    def __init__(self, rows: DataFrame, folder: Folder, file_format: str = "parquet", **options):
+        super().__init__(rows, folder, **options)
         self.files = folder / "output"
         self.file_format = file_format
-        self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
         """The committed rows; Spark's commit log hides the files of failed attempts."""
@@ -87,8 +79,8 @@ class AppendedFiles(Output):
 
     def _writer(self) -> DataStreamWriter:
         options = WRITE_OPTIONS if self.file_format == "csv" else {}
-        writer = self.rows.writeStream.format(self.file_format).partitionBy(*self.partition_by)
-        return writer.outputMode("append").options(path=self.files.path, **options)
+        writer = self.rows.writeStream.format(self.file_format).outputMode("append")
+        return writer.options(path=self.files.path, **options)
 
 
 class AppendedUpdates(Output):
@@ -108,22 +100,21 @@ class AppendedUpdates(Output):
         self.table.append_trigger(rows, batch_id)
 
 
-class CurrentTable(AppendedUpdates):
-    """A streaming aggregate whose changed rows are upserted into a table at each trigger.
+class CompactedTable(AppendedUpdates):
+    """Lands each trigger in a table that is compacted after every ``compact_every`` triggers.
 
-    The table is compacted after every ``compact_every`` triggers, so that reading it doesn't get
-    slower the longer the stream runs.
+    So reading the table doesn't get slower the longer the stream runs.
     """
 
     def __init__(
         self,
         rows: DataFrame,
-        keys: Sequence[str],
         folder: Folder,
+        table: SnapshotTable,
         compact_every: int = 500,
         **options,
     ):
-        super().__init__(rows, folder, KeyedTable(folder / "table", rows.schema, keys), **options)
+        super().__init__(rows, folder, table, **options)
         self.compact_every = compact_every
 
     def read(self) -> DataFrame:
@@ -135,6 +126,13 @@ class CurrentTable(AppendedUpdates):
             self.table.compact()
 
 
+class CurrentTable(CompactedTable):
+    """A streaming aggregate whose changed rows are upserted into a table at each trigger."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], folder: Folder, **options):
+        super().__init__(rows, folder, KeyedTable(folder / "table", rows.schema, keys), **options)
+
+
 class NamedUpdates(AppendedUpdates):
     """A log of updates that SQL can query by name, while its query runs and after it has stopped.
 

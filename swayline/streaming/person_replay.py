@@ -3,74 +3,44 @@
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.folders import Folder, store
+from swayline.functions.sensor import parse_replayed_time
 from swayline.operators import replay
 from swayline.operators.magnitudes import with_magnitude
-from swayline.session import cores, many_small_files
-from swayline.sinks.batch_files import stream_folder, write_batch_files
-from swayline.sinks.exports import merge_magnitudes, read_merged_magnitudes
+from swayline.sinks.batch_files import sensor_line
+from swayline.sinks.exports import merge_magnitudes, publish_magnitudes
 from swayline.sinks.reports import write_report
+from swayline.sources.sensor_files import Inbox
 from swayline.sources.tables import stream_parquet
-from swayline.streaming import control
-from swayline.streaming.outputs import AppendedFiles
-from swayline.streaming.sensors import FILES_PER_CORE, magnitude_csv
+from swayline.streaming.batch_replay import Batching, new_attempt, replay_streams
+from swayline.streaming.outputs import AppendedFiles, Output
+from swayline.streaming.sensors import magnitude_csv
 
 log = logging.getLogger(__name__)
 
 
 def replay_persons(
-    readings: DataFrame,
-    pids: Sequence[str],
-    work: Folder,
-    batch_size: int = replay.DEFAULT_BATCH_SIZE,
-    max_batches: int | None = None,
-    delay_s: float = replay.DEFAULT_DELAY_S,
+    readings: DataFrame, pids: Sequence[str], work: Folder, batching: Batching = Batching()
 ) -> DataFrame:
     """Send equally many batches of each person through the magnitude stream, and merge its output.
 
     Every call has a new subfolder of ``work`` for its watched folders, checkpoint and output, and
     replaces ``<work>/merged/magnitudes/merged.csv``. Returns that file's time, pid and mag.
     """
-    if batch_size < 1:
-        raise ValueError("a batch holds at least one reading")
     if any(not pid or "\n" in pid for pid in pids):
         raise ValueError("a sensor line can't carry an empty pid or one with a line break")
-    spark = work.spark
-    chosen = readings.where(F.col("pid").isin(list(pids)))
-    sizes = _stream_sizes(chosen, pids)
-    batches = min(sizes.values(), default=0) // batch_size
-    if max_batches is not None:
-        batches = max(min(batches, max_batches), 0)
-    batched = replay.cut_into_batches(chosen, batch_size, batches)
 
-    attempt = _new_attempt(work)
-    watched = (attempt / "streams").create()
-    for folder in sizes:
-        (watched / folder).create()
-    output = magnitude_csv(watched, attempt, FILES_PER_CORE * cores(spark))
-    with many_small_files(spark), output.running(control.AS_FILES_ARRIVE) as query:
-        if delay_s:
-            with attempt.staging() as waiting:
-                write_batch_files(batched, waiting, attempt / "manifest")
-                _release_in_turn(waiting, watched, list(sizes), batches, delay_s)
-        else:
-            write_batch_files(batched, watched, attempt / "manifest")
-        control.report_active(spark)
-        control.drain(query)
+    def listen(inbox: Inbox, attempt: Folder) -> Output:
+        return magnitude_csv(inbox.sensor_lines(parse_replayed_time), attempt)
 
-    result = F.lit("magnitudes").alias("result")
-    merge_magnitudes(
-        output.read().select("*", result), spark.range(1).select(result), work / "merged"
-    )
-    write_report(work, folder=attempt.path, streams=len(sizes), batches=batches)
-    return read_merged_magnitudes(work / "merged" / "magnitudes").drop("folder")
+    chosen = readings.where(F.col("pid").isin(list(pids)))
+    output = replay_streams(chosen, "pid", pids, sensor_line(), listen, work, batching)
+    return publish_magnitudes(output, work)
 
 
 def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame:
@@ -81,9 +51,10 @@ def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame
     each run replayed. Returns run_id, time, pid and mag from the merged files.
     """
     spark = work.spark
-    attempt = _new_attempt(work)
+    attempt = new_attempt(work)
     plan = attempt / "plan"
-    counts = store(replay.batch_counts(runs, replay.run_streams(runs, readings)), plan)
+    streams = replay.run_streams(runs, readings)
+    counts = store(replay.batch_counts(runs, streams), plan)
     idle = counts.where(F.col("batches") == 0).count()
     write_report(work, plan=plan.path, runs_without_batches=idle)
     if idle:
@@ -91,39 +62,15 @@ def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame
 
     with attempt.staging() as staged:
         inbox = (staged / "inbox").path
-        replayed = replay.assign_batches(runs, readings, counts)
+        replayed = replay.assign_batches(runs, readings, streams, counts)
         replayed = replayed.select("run_id", *readings.drop("row_no").columns)
         replayed.write.parquet(inbox)
         rows = with_magnitude(stream_parquet(spark, inbox, replayed.schema))
         output = AppendedFiles(rows.select("run_id", "time", "pid", "mag"), attempt).catch_up()
 
     # The files of runs that are no longer requested stay, but are not part of the result.
-    has_older_runs = (work / "runs").exists()
-    merge_magnitudes(output, counts.select("run_id"), work / "runs")
-    with_line_breaks = runs.where(F.array_join("pids", "").contains("\n"))
-    merged = read_merged_magnitudes(work / "runs", not with_line_breaks.isEmpty())
-    merged = merged.select(F.col("folder").cast("bigint").alias("run_id"), "time", "pid", "mag")
-    return merged.join(counts, "run_id", "left_semi") if has_older_runs else merged
-
-
-def _new_attempt(work: Folder) -> Folder:
-    return work / f"replay-{uuid.uuid4().hex}"
-
-
-def _stream_sizes(chosen: DataFrame, pids: Sequence[str]) -> dict[str, int]:
-    """The number of readings for the watched folder of each listed pid."""
-    listed = F.explode(F.lit(list(pids)).cast("array<string>")).alias("pid")
-    none_yet = chosen.sparkSession.range(1, numPartitions=1).select(listed, F.lit(0).alias("n"))
-    sizes = none_yet.union(chosen.select("pid", F.lit(1))).groupBy("pid").agg(F.sum("n").alias("n"))
-    return dict(sizes.select(stream_folder(F.col("pid")), "n").collect())
-
-
-def _release_in_turn(
-    waiting: Folder, watched: Folder, folders: Sequence[str], batches: int, delay_s: float
-) -> None:
-    """Every ``delay_s`` seconds, move each stream's next batch file into its watched folder."""
-    began = time.monotonic()
-    for batch_no in range(1, batches + 1):
-        time.sleep(max(began + (batch_no - 1) * delay_s - time.monotonic(), 0))
-        for name in (f"{folder}/{batch_no}.csv" for folder in folders):
-            (waiting / name).move_to(watched / name)
+    has_line_breaks = not runs.where(F.array_join("pids", "").contains("\n")).isEmpty()
+    merged = merge_magnitudes(output, counts.select("run_id"), work / "runs", has_line_breaks)
+    run_id = F.col("folder").cast("bigint").alias("run_id")
+    # A replayed reading always has a pid, so an empty field is the empty pid.
+    return merged.select(run_id, "time", "pid", "mag").fillna({"pid": ""})

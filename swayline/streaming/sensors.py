@@ -8,78 +8,92 @@ from pyspark.sql import functions as F
 from swayline.folders import Folder
 from swayline.functions.clock import from_epoch_micros
 from swayline.functions.sensor import magnitude
-from swayline.operators.lines import is_complete, type_sensor_text
-from swayline.operators.magnitudes import person_windows, with_magnitude
+from swayline.operators.lines import is_complete
+from swayline.operators.magnitudes import merge_windows, person_windows, with_magnitude
 from swayline.operators.windows import TUMBLING, Windows
-from swayline.session import cores
-from swayline.sources.sensor_files import stream_sensor_text
-from swayline.streaming.outputs import AppendedFiles, CurrentTable
+from swayline.sinks.tables import FoldedTable, LoadLog
+from swayline.streaming.outputs import AppendedFiles, AppendedUpdates, CompactedTable
 
 PERSON_BUCKETS = 32
 # About a million lines of typical uploads: one core's share of a trigger.
 FILES_PER_CORE = 10_000
 
 
-def line_magnitudes(watched: Folder, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the typed lines of all sensor files below a folder, with their magnitude."""
-    text = stream_sensor_text(watched, files_per_trigger)
-    return type_sensor_text(text).withColumn("mag", magnitude())
-
-
-def magnitude_csv(
-    watched: Folder, work: Folder, files_per_trigger: int | None = None
-) -> AppendedFiles:
-    """Append the time, pid and mag of every landed line to headerless CSV files.
+def magnitude_csv(lines: DataFrame, work: Folder) -> AppendedFiles:
+    """Append the time, pid and mag of every typed line to headerless CSV files.
 
     A single query reads all persons' folders. Several queries can't share one output: they would
     take each other's batch numbers for their own and silently skip rows.
     """
-    rows = line_magnitudes(watched, files_per_trigger).select("time", "pid", "mag")
-    return AppendedFiles(rows, work, "csv")
+    return AppendedFiles(lines.select("time", "pid", magnitude().alias("mag")), work, "csv")
 
 
-class PersonFanout(AppendedFiles):
-    """All persons' magnitudes in one output, each person within a single subfolder.
+class PersonFanout(AppendedUpdates):
+    """All persons' magnitudes in one output, in which each person can be found without the others.
 
-    Persons share a fixed number of subfolders, chosen by a hash of the pid, so the number of files
-    doesn't grow with the number of persons. On a small cluster every task writes to every
-    subfolder, without a shuffle. On a large one that would give too many files, so each task takes
-    a range of persons; row_no splits a person who has more rows than one task should.
+    Persons share a number of ``buckets``, chosen by a hash of the pid, so the number of files
+    doesn't grow with the number of persons. That number is stored with the output, and a later run
+    or reader need not name it. Files are sorted by pid, so their statistics skip the other persons
+    of a bucket. A bucket with more rows than one task should write is split.
     """
 
-    def __init__(self, readings: DataFrame, folder: Folder, buckets: int = PERSON_BUCKETS):
-        self.buckets = buckets
+    def __init__(self, readings: DataFrame, folder: Folder, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise ValueError("an output needs at least one bucket")
+        folder.write_note("buckets", str(buckets or PERSON_BUCKETS))
+        self.buckets = int(folder.read_note("buckets"))
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"{folder} already has {self.buckets} buckets")
         rows = with_magnitude(readings).withColumn("pid", F.nullif(F.col("pid"), F.lit("")))
-        rows = rows.select("row_no", "time", "pid", "mag", self._bucket("pid").alias("pid_bucket"))
-        if cores(folder.spark) > buckets:
-            rows = rows.repartitionByRange("pid_bucket", "pid", "row_no")
-        super().__init__(rows.drop("row_no"), folder, partition_by=["pid_bucket"])
+        rows = rows.select("time", "pid", "mag", self._bucket("pid").alias("pid_bucket"))
+        super().__init__(rows, folder, LoadLog(folder / "output", rows.schema, ["pid_bucket"]))
 
     def read_person(self, pid: str | None) -> DataFrame:
-        """One person's rows, read from their subfolder only. None stands for rows without a pid."""
+        """One person's rows, read from their bucket only. None stands for rows without a pid."""
         wanted = F.lit(pid or None).cast("string")
         theirs = (F.col("pid_bucket") == self._bucket(wanted)) & F.col("pid").eqNullSafe(wanted)
         return self.read().where(theirs).drop("pid_bucket")
 
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        by_bucket = rows.hint("rebalance", "pid_bucket").sortWithinPartitions("pid_bucket", "pid")
+        super()._land(by_bucket, batch_id)
+
     def _bucket(self, pid: Column | str) -> Column:
         return F.pmod(F.hash(pid), F.lit(self.buckets))
 
 
-class LandedWindows(CurrentTable):
-    """Each person's magnitude per window, from the complete lines of landed files.
+class PersonWindows(CompactedTable):
+    """Each person's magnitude per window, however late a reading comes, without any state.
+
+    Counts, sums and extremes all merge. So each trigger appends the summaries of its own readings,
+    and reading or compacting the table folds them together.
+    """
+
+    def __init__(self, magnitudes: DataFrame, windows: Windows, folder: Folder, **options):
+        self.windows = windows
+        schema = person_windows(magnitudes, windows).schema
+        table = FoldedTable(folder / "table", schema, merge_windows)
+        super().__init__(magnitudes.select("pid", "time", "mag"), folder, table, **options)
+
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        super()._land(person_windows(rows, self.windows), batch_id)
+
+
+class LandedWindows(PersonWindows):
+    """The windows of the complete lines of landed files.
 
     The other lines are counted under a null pid, so their number is as exact and as durable as
     the windows are.
     """
 
-    def __init__(self, watched: Folder, folder: Folder, windows: Windows = TUMBLING):
+    def __init__(self, lines: DataFrame, folder: Folder, windows: Windows = TUMBLING):
         complete = is_complete()
-        rows = line_magnitudes(watched).select(
+        rows = lines.select(
             F.when(complete, F.col("pid")).alias("pid"),
             F.when(complete, F.col("time")).otherwise(from_epoch_micros(F.lit(0))).alias("time"),
-            "mag",
+            magnitude().alias("mag"),
         )
-        super().__init__(person_windows(rows, windows), ["pid", "window_start"], folder)
+        super().__init__(rows, windows, folder)
 
     def read(self) -> DataFrame:
         return super().read().where(F.col("pid").isNotNull())

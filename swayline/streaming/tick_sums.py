@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swayline.folders import Folder
 from swayline.functions.clock import MICROS_PER_S, to_epoch_micros
 from swayline.operators.windows import Watermark, Windows, sum_ticks
-from swayline.session import cores
+from swayline.session import shuffle_width
 from swayline.sinks.exports import export_table
 from swayline.streaming.outputs import CurrentTable, NamedUpdates
 
@@ -18,18 +18,29 @@ SOURCE_WINDOW = ("source_id", "window_start")
 
 
 def named_sums(
-    ticks: DataFrame, windows: Windows, watermark: Watermark, name: str, work: Folder
+    ticks: DataFrame,
+    windows: Windows,
+    watermark: Watermark,
+    name: str,
+    work: Folder,
+    state_partitions: int | None = None,
 ) -> NamedUpdates:
     """Pool all sources, and log each window's sum under ``name`` whenever a trigger changes it."""
     sums = sum_ticks(ticks, windows, watermark=watermark).drop("n_ticks")
-    return NamedUpdates(sums, name, work / name, state_partitions=pooled_partitions(work.spark))
+    stores = state_partitions or pooled_partitions(work.spark)
+    return NamedUpdates(sums, name, work / name, state_partitions=stores)
 
 
 def source_sums(
-    ticks: DataFrame, windows: Windows, watermark: Watermark, work: Folder
+    ticks: DataFrame,
+    windows: Windows,
+    watermark: Watermark,
+    work: Folder,
+    state_partitions: int | None = None,
 ) -> CurrentTable:
     """Keep the current count and sum of every source and window."""
-    return CurrentTable(sum_ticks(ticks, windows, ["source_id"], watermark), SOURCE_WINDOW, work)
+    sums = sum_ticks(ticks, windows, ["source_id"], watermark)
+    return CurrentTable(sums, SOURCE_WINDOW, work, state_partitions=state_partitions)
 
 
 def export_named_sums(updates: NamedUpdates, target: Folder) -> None:
@@ -39,12 +50,15 @@ def export_named_sums(updates: NamedUpdates, target: Folder) -> None:
     export_table(table.withColumn("query_name", F.lit(updates.name)), target)
 
 
-def watermark_for(history: DataFrame, delay_s: int = 5) -> Watermark:
+def watermark_for(history: DataFrame) -> Watermark:
     """A watermark that starts early enough for every tick of a stored history."""
-    earliest_us = history.agg(to_epoch_micros(F.min("ts"))).first()[0] or 0
-    return Watermark(delay_s, min(earliest_us // MICROS_PER_S, 0))
+    return watermark_from(history.agg(to_epoch_micros(F.min("ts"))).first()[0])
+
+
+def watermark_from(earliest_us: int | None) -> Watermark:
+    return Watermark(origin_s=min((earliest_us or 0) // MICROS_PER_S, 0))
 
 
 def pooled_partitions(spark: SparkSession) -> int:
     """Pooled windows are few and reach their state already summed, so few stores are enough."""
-    return math.isqrt(cores(spark))
+    return math.isqrt(shuffle_width(spark))

@@ -71,6 +71,7 @@ def all_tables() -> dict[str, list[tuple]]:
         "activity_labels": _labels(),
         "events": _events(),
         "landed_files": _landed_files(),
+        "lineitem": _items(random.Random(4)),
         "rate_ticks": _ticks(random.Random(2)),
         "replay_runs": _runs(),
         "sink_files": _sink_files(),
@@ -171,6 +172,26 @@ def _landed_files() -> list[tuple]:
     return [(file_id, *file) for file_id, file in enumerate(files, start=-2)]
 
 
+def _items(chance: random.Random) -> list[tuple]:
+    numbers = (None, nan, inf, -inf, 5e-324, 0.1 + 0.2, -1e22)
+    times = (None, at(0.000001), datetime(1, 1, 1), datetime(1582, 10, 10), datetime.max)
+    rows = [
+        (
+            chance.choice([-(2**63), 0, 7]),
+            chance.choice([None, 1]),
+            chance.randrange(2**62),
+            chance.choice([None, 2**31 - 1]),
+            *chance.choices(numbers, k=4),
+            flag,
+            chance.choice((None, *ODD_KEYS, "a\r\nb")),
+            chance.choice(times),
+        )
+        for flag, count in (("A", 1010), ("N", 1600), ("R", 990), ("a", 600), ("A ", 9), (None, 9))
+        for _ in range(count)
+    ]
+    return rows + rows[::50]
+
+
 def _ticks(chance: random.Random) -> list[tuple]:
     rows = []
     for place, delivery_no in enumerate([-4, 0, 2, 10, 2**31 - 1]):

@@ -23,6 +23,12 @@ COLUMNS = {
     ),
     "events": dict(event_id=_LONG, ts=_TIME, user_id=_LONG, event_type=_TEXT, value=_REAL),
     "landed_files": dict(file_id=_LONG, folder=_TEXT, file_no=_INT, landed_at=_TIME, body=_TEXT),
+    "lineitem": {
+        **dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey"], _LONG),
+        "l_linenumber": _INT,
+        **dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], _REAL),
+        **dict(l_returnflag=_TEXT, l_linestatus=_TEXT, l_shipdate=_TIME),
+    },
     "rate_ticks": dict(source_id=_LONG, ts=_TIME, tick_value=_LONG, delivery_no=_INT),
     "replay_runs": dict(
         run_id=_LONG,
@@ -75,9 +81,10 @@ def bag(rows: DataFrame) -> Counter:
 
 
 def files_in(folder: Folder) -> dict[str, bytes]:
-    """The content of every file below a folder, by its relative path."""
+    """The content of every file below a folder, by its relative path, without checksums."""
     root = Path(folder.path)
-    return {str(f.relative_to(root)): f.read_bytes() for f in root.rglob("*") if f.is_file()}
+    files = (file for file in root.rglob("*") if file.is_file() and file.suffix != ".crc")
+    return {str(file.relative_to(root)): file.read_bytes() for file in files}
 
 
 def forget_last_commit(checkpoint: Folder) -> None:

@@ -36,10 +36,12 @@ SQL_OF_JOB = {
     inspection.listed_person_readings: inspection.LISTED_READINGS_SQL,
     landed_files.typed_sensor_rows: landed_files.TYPED_LINES_SQL,
     landed_files.folder_magnitude_stream: landed_files.LINE_MAGNITUDES_SQL,
+    landed_files.watched_folders_to_csv_job: landed_files.PUBLISHED_TOTALS_SQL,
     landed_files.magnitude_stream_restart: landed_files.FILE_TOTALS_SQL,
     landed_files.landed_window_magnitude: landed_files.LANDED_WINDOWS_SQL,
     landed_files.landed_line_quarantine: landed_files.REJECTED_LINES_SQL,
     landed_files.readings_upsert: landed_files.MERGED_READINGS_SQL,
+    landed_files.corrected_window_refresh_job: landed_files.CORRECTED_WINDOWS_SQL,
     late_ticks.tumbling_update_changelog: late_ticks.UPDATE_CHANGELOG_SQL,
     late_ticks.sliding_sums_with_late_ticks: late_ticks.KEPT_SLIDING_SUMS_SQL,
     late_ticks.closed_windows_append: late_ticks.CLOSED_WINDOWS_SQL,
@@ -55,6 +57,7 @@ SQL_OF_JOB = {
     motion.smoothed_magnitude: motion.SMOOTHED_MAGNITUDES_SQL,
     motion.resampled_magnitude: motion.RESAMPLED_MAGNITUDES_SQL,
     motion.window_motion_features: motion.MOTION_FEATURES_SQL,
+    motion.window_dominant_frequency: motion.DOMINANT_FREQUENCIES_SQL,
     person_streams.person_fanout_stream: person_streams.PERSON_TOTALS_SQL,
     person_streams.reading_dedup_stream: person_streams.FIRST_ARRIVALS_SQL,
     person_streams.person_sliding_magnitude: person_streams.SLIDING_MAGNITUDES_SQL,
@@ -62,8 +65,10 @@ SQL_OF_JOB = {
     person_streams.recording_sessions: person_streams.SESSIONS_SQL,
     person_streams.latest_reading_per_person: person_streams.NEWEST_READINGS_SQL,
     person_streams.impact_alerts: person_streams.IMPACT_ALERTS_SQL,
+    person_streams.diary_tagged_stream: person_streams.TAGGED_READINGS_SQL,
     replays.two_person_magnitude_job: replays.TWO_PERSON_MAGNITUDES_SQL,
     replays.five_person_magnitude_job: replays.FIVE_PERSON_MAGNITUDES_SQL,
+    replays.replay_by_column_job: replays.REPLAYED_ITEMS_SQL,
     replays.configured_runs_magnitude_job: replays.RUN_MAGNITUDES_SQL,
     replays.stream_setup_report: replays.STREAM_SETUP_SQL,
     replays.replay_batch_counts: replays.BATCH_COUNTS_SQL,

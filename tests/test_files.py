@@ -20,7 +20,7 @@ from tests.helpers import START_MS, at, bag, files_in, write_table
 
 
 def numbered_line():
-    return F.format_string("%d\n", "id")
+    return F.col("id").cast("string")
 
 
 def test_an_export_has_one_json_file_per_table_and_never_overwrites(spark, tmp_path, work):
@@ -59,17 +59,15 @@ def test_compaction_replaces_the_merged_file_and_spares_the_sources(spark, work)
     assert sorted(content.splitlines()) == [b"t0, p ,", b"t1, p ,"]
 
 
-def test_an_oversized_group_continues_in_further_files_that_a_later_merge_empties(spark, work):
-    def merge(count):
-        rows = spark.range(count).withColumn("key", F.expr("IF(id < 5, 'small', 'large')"))
-        merge_groups(rows, "key", numbered_line(), F.col("id"), work, "csv", rows_per_file=100)
-        files = {name: content.split() for name, content in files_in(work).items() if content}
-        assert sorted(int(line) for lines in files.values() for line in lines) == [*range(count)]
-        return files
-
-    files = merge(1005)
-    assert len(files) == 11 and max(map(len, files.values())) < 150
-    assert sorted(merge(50)) == ["large/merged.csv", "small/merged.csv"]
+def test_a_hot_group_gets_exactly_one_file_that_every_later_merge_replaces(spark, work):
+    for count in (1005, 300_000, 50):
+        rows = spark.range(count).withColumn("key", F.expr("IF(id < 5, 'small', 'hot')"))
+        with required_settings(spark, {"spark.sql.files.maxRecordsPerFile": 100}):
+            assert merge_groups(rows, "key", numbered_line(), work, "csv") == ["hot", "small"]
+        assert {name: sorted(map(int, text.split())) for name, text in files_in(work).items()} == {
+            "small/merged.csv": [*range(5)],
+            "hot/merged.csv": [*range(5, count)],
+        }
 
 
 def test_a_task_that_dies_after_writing_leaves_whole_files_and_no_doubles(spark, work):
@@ -137,6 +135,32 @@ def test_the_intake_reports_what_it_loaded(spark, tmp_path, work, capsys):
     assert all(heading in shown for heading in ("n_present", "|row_no|time", "appearance_no"))
 
 
+def test_the_intake_finds_columns_by_name_and_lists_every_pid(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("\ufeffrow_no,time,pid,x,y,z\n-1,,first,1,2,3\n")
+    lines = "".join(f'3,"a, b",P{n},2,{n},1,{START_MS}\n' for n in range(70))
+    (tmp_path / "b c.csv").write_text(f'\nz,note,"pid",y,row_no,x,time\n{lines}')
+    (tmp_path / "empty.csv").touch()
+
+    loaded = inspection.intake_raw_csv(spark, str(tmp_path))
+    expected = [(-1, None, "first"), *((n, at(0), f"P{n}") for n in range(70))]
+    assert bag(loaded) == Counter((*row, 1.0, 2.0, 3.0) for row in expected)
+    shown = capsys.readouterr().out
+    assert "71 distinct pids" in shown and all(repr(pid) in shown for *_, pid in expected)
+
+
+def test_a_file_that_lacks_a_column_is_quarantined_and_the_others_load(spark, tmp_path, work):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "a.csv").write_text(f"x,y,z,pid,time,row_no\n1,2,3,P,{START_MS},1\n")
+    (raw / "b.csv").write_text("row_no,time,PID,x,y\n2,,Q,4,5\n")
+    assert sorted(inspection.load_raw_exports(spark, str(raw), work.path).collect()) == [
+        (1, "loaded", at(0), "P", 1.0, 2.0, 3.0),
+        (2, "quarantined", None, None, 4.0, 5.0, None),
+    ]
+    (held,) = spark.read.parquet((work / "quarantine.parquet").path).collect()
+    assert held.file_path.endswith("/b.csv") and held.lacking == ["pid", "z"]
+
+
 def test_the_intake_fails_if_any_header_lacks_a_column(spark, tmp_path, work):
     raw = tmp_path / "raw"
     raw.mkdir()

@@ -12,7 +12,7 @@ from swayline.models.calibration import fit_offsets, still_points
 from swayline.operators import lookup, ordered, replay, skew
 from swayline.operators.diary import label_windows
 from swayline.operators.magnitudes import WINDOW_MS
-from swayline.plans import audits, inspection, motion, replays, result_files
+from swayline.plans import audits, inspection, motion, person_streams, replays, result_files
 from swayline.session import required_settings
 from swayline.sources.tables import read_sound_readings
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -99,8 +99,8 @@ def test_a_large_lookup_keeps_frequent_keys_spread_out(spark, monkeypatch, how):
 def test_a_popular_persons_readings_reach_every_run_once(spark):
     readings = spark.range(10_000).select(F.col("id").alias("row_no"), F.lit("P").alias("pid"))
     runs = table(spark, "replay_runs", [(n, "w", ["P"], 128, n, None) for n in range(1, 81)])
-    counts = replay.batch_counts(runs, replay.run_streams(runs, readings))
-    assigned = replay.assign_batches(runs, readings, counts)
+    streams = replay.run_streams(runs, readings)
+    assigned = replay.assign_batches(runs, readings, streams, replay.batch_counts(runs, streams))
     found = assigned.groupBy("run_id").agg(F.count("*"), F.sum("row_no"))
     quotas = {n: min(n, 78) * 128 for n in range(1, 81)}
     assert bag(found) == Counter((n, quota, sum(range(quota))) for n, quota in quotas.items())
@@ -116,7 +116,9 @@ def test_a_popular_persons_readings_reach_every_run_once(spark):
         inspection.listed_person_readings,
         motion.smoothed_magnitude,
         motion.window_motion_features,
+        person_streams.diary_tagged_stream,
         replays.replay_batch_assignment,
+        replays.replay_by_column_job,
         replays.two_person_magnitude_job,
         result_files.compact_sink_files,
     ],

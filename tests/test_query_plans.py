@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from swayline.plans import audits, backfills, inspection, landed_files, motion
+from swayline.operators import ordered
+from swayline.plans import (
+    audits,
+    backfills,
+    counter_sums,
+    inspection,
+    landed_files,
+    motion,
+    replays,
+)
 
 
 @pytest.fixture
@@ -48,3 +57,28 @@ def test_scans_read_only_the_columns_and_rows_in_use(plan_of):
 
 def test_the_gap_search_does_not_return_to_the_ticks_after_its_one_pass(plan_of):
     assert "rate_ticks" not in plan_of(audits.tick_counter_gaps)
+
+
+@pytest.mark.parametrize("job", [replays.two_person_magnitude_job, replays.replay_batch_assignment])
+def test_a_replay_numbers_its_rows_without_counting_them_again(spark, monkeypatch, small_data, job):
+    known, split_crowded = [], ordered.split_crowded
+
+    def recording(rows, keys, sizes=None):
+        known.append(sizes is not None and "accel_readings" not in str(sizes.inputFiles()))
+        return split_crowded(rows, keys, sizes=sizes)
+
+    monkeypatch.setattr(ordered, "split_crowded", recording)
+    job(spark, small_data)
+    assert known and all(known)
+
+
+def test_pooled_sums_stage_only_the_columns_in_use(spark, monkeypatch, small_data):
+    staged, feed_by = [], counter_sums.feed_by
+
+    def recording(rows, *arguments):
+        staged.append(rows.columns)
+        return feed_by(rows, *arguments)
+
+    monkeypatch.setattr(counter_sums, "feed_by", recording)
+    counter_sums.tumbling_sum_job(spark, small_data)
+    assert staged == [["ts", "tick_value"]]

@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from swayline.plans import landed_files, live, person_streams, replays
+from swayline.operators.magnitudes import person_windows, sound_readings
+from swayline.operators.windows import SLIDING
+from swayline.plans import landed_files, live, person_streams, replays, result_files
 from swayline.sinks.reports import last_report
-from swayline.sources.tables import stream_table
+from swayline.sources.sensor_files import Inbox
+from swayline.sources.tables import read_sound_readings, read_table, stream_table
 from swayline.streaming import control
 from swayline.streaming.dedup import distinct_readings
 from swayline.streaming.health import HealthMonitor, WatchedStream
-from swayline.streaming.sensors import LandedWindows, PersonFanout, magnitude_csv
+from swayline.streaming.sensors import LandedWindows, PersonFanout, PersonWindows, magnitude_csv
 from tests.awkward_tables import ODD_KEYS
+from tests.comparison import assert_same_rows
 from tests.helpers import START_MS, at, bag, files_in, forget_last_commit, write_table
 
 DAY_MS = 24 * 3600 * 1000
@@ -56,8 +60,8 @@ def test_a_paced_replay_delivers_whole_batches_and_replaces_its_result(spark, tm
 
     merged = replay(["A", "b/c", "A"], delay_s=0.5)
     assert sorted(row.mag for row in merged.collect()) == [*range(10), 12, 15]
-    streams = Path(last_report(work)["folder"]) / "streams"
-    batches = {file.name: file.read_text() for file in (streams / "A" / "stream").iterdir()}
+    attempt = Path(last_report(work)["folder"])
+    batches = {file.name: file.read_text() for file in attempt.rglob("streams/A/stream/*")}
     assert {name: text.count("\n") for name, text in batches.items()} == {"1.csv": 3, "2.csv": 3}
     assert list(files_in(work / "merged")) == ["magnitudes/merged.csv"]
 
@@ -81,12 +85,16 @@ def test_each_run_gets_a_file_of_its_own_and_idle_runs_are_reported(spark, tmp_p
     assert files_in(work / "runs") == expected
 
 
-@pytest.mark.parametrize("buckets", [32, 3], ids=["few cores", "many cores"])
-def test_one_person_is_read_from_one_subfolder(spark, tmp_path, work, capsys, buckets):
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_one_person_is_read_from_one_bucket(spark, tmp_path, work, capsys, buckets):
     rows = [reading(n, 0, pid) for n, pid in enumerate((*ODD_KEYS, None))]
     data_dir = write_table(tmp_path, "accel_readings", rows)
-    fanout = PersonFanout(stream_table(spark, data_dir, "accel_readings"), work, buckets)
-    assert fanout.catch_up().count() == len(rows)
+    person_streams.person_fanout_stream(spark, data_dir, work.path, buckets)
+    stream = stream_table(spark, data_dir, "accel_readings")
+    fanout = PersonFanout(stream, work)
+    assert fanout.buckets == (buckets or 32) and fanout.catch_up().count() == len(rows)
+    with pytest.raises(ValueError, match="already has"):
+        PersonFanout(stream, work, 5)
 
     assert bag(fanout.read_person("a/b")) == Counter([(at(0), "a/b", 1.0)])
     assert fanout.read_person(None).count() == 2
@@ -127,7 +135,7 @@ def test_a_late_reading_never_replaces_a_newer_one(spark, tmp_path, work):
 def test_landed_windows_count_the_lines_they_leave_out(spark, work):
     for name in ("1.csv", "2.csv"):
         land(work / "inbox", name, f"time,pid,x,y,z\n{START_MS},P,1,0,0\n{START_MS},P,1,0\n")
-        output = LandedWindows(work / "inbox", work)
+        output = LandedWindows(Inbox(work / "inbox").sensor_lines(), work)
         windows = output.catch_up()
     assert bag(windows.select("pid", "n_readings")) == Counter([("P", 2)])
     assert output.lines_left_out() == 4
@@ -135,7 +143,7 @@ def test_landed_windows_count_the_lines_they_leave_out(spark, work):
 
 def test_the_monitor_flags_a_stream_whose_files_pile_up(spark, work):
     inbox, line = (work / "in box").create(), f"{START_MS},P,1,0,0\n"
-    output = magnitude_csv(inbox, work)
+    output = magnitude_csv(Inbox(inbox).sensor_lines(), work)
     land(inbox, "P/1.csv", line)
     with output.running(control.Pace(10**6)) as query:
         while query.lastProgress is None:
@@ -158,7 +166,68 @@ def test_the_monitor_flags_a_stream_whose_files_pile_up(spark, work):
 
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_monitored_streams_end_without_a_backlog(spark, request, data):
-    checks = landed_files.stream_health_monitor(spark, request.getfixturevalue(data))
+    data_dir = request.getfixturevalue(data)
+    checks = landed_files.stream_health_monitor(spark, data_dir)
+    done = dict(checks.groupBy("stream").max("files_done").collect())
+    assert sum(done.values()) == read_table(spark, data_dir, "landed_files").count()
     state = F.struct("active", "backlog_files", "stalled", "falling_behind")
     last = checks.groupBy("stream").agg(F.max_by(state, "checked_at").alias("state"))
     assert bag(last.select("state.*")) == Counter({(True, 0, False, False): 2})
+
+
+def test_the_monitoring_job_raises_both_flags_for_a_slow_stream(spark, monkeypatch, tmp_path):
+    files = [(n, "P", n, at(n), f"{START_MS},P,1,0,0") for n in range(16)]
+    data_dir = write_table(tmp_path, "landed_files", files)
+    monkeypatch.setattr(landed_files, "FILES_PER_CORE", 1)
+    monkeypatch.setattr(control, "drain", lambda query: None)
+    slow = {"streams": 1, "trigger_s": 10**6, "stall_after_s": 0}
+    checks = landed_files.stream_health_monitor(spark, data_dir, **slow)
+    assert not checks.where("stalled AND falling_behind").isEmpty()
+    assert checks.agg(F.max(F.col("files_done") + F.col("backlog_files"))).first()[0] == 16
+
+
+def test_only_committed_output_is_merged(spark, work):
+    inbox, run = work / "inbox", work / "run"
+    land(inbox, "A/1.csv", f"{START_MS},A,3,4,0\n")
+    live.catch_up_sensor_folders(spark, inbox.path, run.path, publish=True)
+    land(run / "output", "part-00000-failed-attempt.csv", "2024-01-01T00:00:00,ghost,1.0\n")
+    land(inbox, "B/1.csv", f"{START_MS},B,0,0,2\n")
+    live.catch_up_sensor_folders(spark, inbox.path, run.path)
+    live.watch_sensor_folders(spark, inbox.path, run.path, run_s=0, publish_every_s=0)
+
+    ((name, content),) = files_in(run / "merged").items()
+    assert name == "magnitudes/merged.csv"
+    assert sorted(content.split(b"\n")[:-1]) == [
+        b"2024-03-10 02:00:00,A,5.0",
+        b"2024-03-10 02:00:00,B,2.0",
+    ]
+    compacted = result_files.compact_result_folders(spark, run.path)
+    assert bag(compacted.select("pid")) == Counter([("A",), ("B",)])
+
+
+def test_a_replay_keeps_times_that_no_calendar_spells(spark, tmp_path):
+    times_ms = [1_714_953_628_100_000, -70_000_000_000_000, 0]
+    data_dir = write_table(tmp_path, "accel_readings", [reading(t, t - START_MS) for t in times_ms])
+    merged = replays.two_person_magnitude_job(spark, data_dir, pids=["P"], batch_size=1)
+    assert sorted(merged.toArrow()["time"].cast("int64").to_numpy() // 1000) == sorted(times_ms)
+
+
+def test_any_table_is_replayed_by_any_column_in_any_order(spark, tmp_path):
+    events = [(n, at(-n), n % 3, f'"type",\n{n}', n / 7) for n in range(14)]
+    data_dir = write_table(tmp_path, "events", events)
+    split = {"table": "events", "column": "user_id", "values": ["0", "2"], "order_by": ["ts"]}
+    replayed = replays.replay_by_column_job(spark, data_dir, **split, batch_size=2, delay_s=0.1)
+    batches = {1: (12, 9, 11, 8), 2: (6, 3, 5, 2)}
+    assert bag(replayed) == Counter((no, *events[n]) for no, ids in batches.items() for n in ids)
+
+
+def test_person_windows_take_late_readings_over_many_triggers_without_state(spark, tmp_path, work):
+    for trigger in range(5):
+        rows = [reading(0, (7 * n - 11 * trigger) * 1000, x=n / 3 + trigger) for n in range(9)]
+        data_dir = write_table(tmp_path, "accel_readings", rows)
+        sound = sound_readings(stream_table(spark, data_dir, "accel_readings"))
+        streamed = PersonWindows(sound, SLIDING, work, compact_every=3).catch_up()
+        forget_last_commit(work / "checkpoint")
+    at_once = person_windows(read_sound_readings(spark, data_dir), SLIDING)
+    assert_same_rows(streamed.toArrow(), at_once.toArrow())
+    assert "state" not in (work / "checkpoint").names()

@@ -1,5 +1,6 @@
 """Counter streams: named tables, watermarks, restarts and repeated triggers."""
 
+import json
 import signal
 from collections import Counter
 from datetime import timedelta
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from swayline.functions.clock import from_instant
 from swayline.operators import lateness
+from swayline.operators.skew import Distribution
 from swayline.operators.updates import current_sums
 from swayline.operators.windows import SLIDING, TUMBLING, Watermark, sum_ticks
 from swayline.plans import counter_sums, live
@@ -16,7 +18,7 @@ from swayline.session import required_settings
 from swayline.sinks.exports import read_exported_updates
 from swayline.sources.counter import live_counter
 from swayline.sources.tables import stream_table
-from swayline.streaming import control
+from swayline.streaming import control, dedup
 from swayline.streaming.dedup import DistinctTickSums
 from swayline.streaming.feed import MAX_UNGROUPED_TASKS, PER_DELIVERY, feed_by, ordered_deliveries
 from swayline.streaming.late_ticks import LatenessLog
@@ -141,7 +143,7 @@ def test_an_interrupt_ends_the_wait_in_good_order(spark, work):
 
 def test_ordered_deliveries_grow_in_number_and_never_overlap(spark):
     rows = spark.range(40_000).select((F.col("id") * F.col("id")).alias("order"))
-    delivery = ordered_deliveries(rows, F.col("order"), rows_per_core=2000)
+    delivery = ordered_deliveries(Distribution(rows, F.col("order")), rows_per_core=2000)
     extents = rows.groupBy(delivery).agg(F.min("order"), F.max("order"), F.count("*"))
     _, lows, highs, sizes = zip(*sorted(extents.collect()))
     assert len(sizes) == 5 and max(sizes) < 10_000
@@ -182,8 +184,39 @@ def test_the_live_counter_loses_no_tick_and_is_exported(spark, work, capsys):
     assert "sum_value" in capsys.readouterr().out
 
 
-def test_the_live_sum_follows_the_captured_history(spark, tmp_path):
+def test_the_live_sum_follows_the_history_and_waits_for_its_20_second_trigger(spark, tmp_path, work):
     data_dir = write_table(tmp_path, "rate_ticks", [(1, at(1), 4, 1), (2, at(2), 5, 9)])
-    past, *present = sorted(counter_sums.live_rate_window_sum(spark, data_dir).collect())
+    past, *present = sorted(counter_sums.live_rate_window_sum(spark, data_dir, work.path).collect())
     assert tuple(past) == (at(0), at(30), 9)
-    assert present and all(row.window_start > at(3600) for row in present)
+
+    offsets = work / "live_sums" / "checkpoint" / "offsets"
+    _, trigger, seconds, _ = offsets.read_note("1").splitlines()
+    first_ms = json.loads(offsets.read_note("0").splitlines()[1])["batchTimestampMs"]
+    assert offsets.names() == ["0", "1"]
+    assert json.loads(trigger)["batchTimestampMs"] // 20_000 > first_ms // 20_000
+    assert present and sum(row.sum_value for row in present) == sum(range(int(seconds)))
+
+
+@pytest.mark.parametrize("asked, expected", [(None, 5), (2, 2)])
+def test_state_has_as_many_partitions_as_the_caller_asks(spark, tmp_path, work, asked, expected):
+    data_dir = write_table(tmp_path, "rate_ticks", [(1, at(1), 4, 1)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5)
+    counter_sums.window_sum_restart(session, data_dir, work.path, asked)
+    assert len((work / "checkpoint" / "state" / "0").names()) == expected
+
+
+def test_a_trigger_meets_only_the_earlier_ticks_of_its_sources_and_minutes(spark, monkeypatch, work):
+    met, same_minutes = [], dedup.same_minutes
+
+    def counting(*arguments):
+        met.append((earlier := same_minutes(*arguments)).count())
+        return earlier
+
+    monkeypatch.setattr(dedup, "same_minutes", counting)
+    ticks = [(source, at(20 * n), n, source) for source in range(12) for n in range(90)]
+    repeats = [(source, at(0), 0, source + 1) for source in range(11)]
+    with feed_by(table(spark, "rate_ticks", ticks + repeats), F.col("delivery_no"), work) as feed:
+        sums = feed.run(DistinctTickSums(feed.stream(), work))
+    assert sums.agg(F.sum("n_ticks")).first()[0] == len(ticks)
+    assert met == [3] * 11
