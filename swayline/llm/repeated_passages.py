@@ -12,6 +12,7 @@ under their hash, so a passage may stand in any share of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -93,15 +94,28 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select(row_key(), "text")
     copies = Window.partitionBy("hash", "check")
 
-    anchors = map_texts(texts, partial(_anchors, window=window, period=period), _POSTINGS)
+    anchors = _postings(texts, partial(_anchors, window=window, period=period))
     is_shared = F.min("doc_id").over(copies) < F.max("doc_id").over(copies)
     reach = merged_spans(_around(anchors, is_shared, before=period - 1, after=1))
 
-    windows = map_texts(join_by_row(texts, reach), partial(_extend, window=window), _POSTINGS)
+    windows = _postings(join_by_row(texts, reach), partial(_extend, window=window))
     is_later = F.col("doc_id") > F.min("doc_id").over(copies)
     return merged_spans(_around(windows, is_later, before=0, after=window))
 
 
+def _postings(texts: DataFrame, kernel: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    """Give `kernel` slices of distinct rows, in order of doc_id.
+
+    Where a posting is sent depends on its slice, so a task that runs again must cut the same ones.
+    """
+
+    def without_repeats(docs: pa.RecordBatch) -> Columns:
+        return kernel(docs.filter(changes(*map(np.asarray, docs["row_key"].flatten()))))
+
+    in_order = texts.sortWithinPartitions("row_key.doc_id", "row_key.content")
+    return map_texts(in_order, without_repeats, _POSTINGS)
+
+
 def _around(postings: DataFrame, matches: Column, before: int, after: int) -> DataFrame:
     """A span around each start of the postings that match, in their own slice or across slices."""
     found = postings.withColumn("matched", F.col("matched") | matches).where("matched")
@@ -111,7 +125,6 @@ def _around(postings: DataFrame, matches: Column, before: int, after: int) -> Da
 
 
 def _anchors(docs: pa.RecordBatch, window: int, period: int) -> Columns:
-    docs = _distinct_in_order(docs)
     texts, length = Words(docs["text"]), window - period + 1
     row, start = expand(np.maximum(texts.counts - length + 1, 0))
     on_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])[start % period]
@@ -125,7 +138,6 @@ def _anchors(docs: pa.RecordBatch, window: int, period: int) -> Columns:
 
 def _extend(docs: pa.RecordBatch, window: int) -> Columns:
     """Post the windows that start within the `spans` of each row and fit into its text."""
-    docs = _distinct_in_order(docs)
     texts, spans = Words(docs["text"]), docs["spans"].flatten()
     owner = pc.list_parent_indices(docs["spans"]).to_numpy()
     first = np.maximum(spans.field("start").to_numpy(), 0)
@@ -135,12 +147,6 @@ def _extend(docs: pa.RecordBatch, window: int) -> Columns:
     return _post(docs, row, start, *(texts.run_hashes(row, start, window, seed) for seed in (0, 1)))
 
 
-def _distinct_in_order(docs: pa.RecordBatch) -> pa.RecordBatch:
-    doc_id, content = (part.to_numpy() for part in docs["row_key"].flatten())
-    order = np.lexsort((content, doc_id))
-    return docs.take(order[changes(doc_id[order], content[order])])
-
-
 def _post(
     docs: pa.RecordBatch, row: np.ndarray, start: np.ndarray, hashes: np.ndarray, checks: np.ndarray
 ) -> dict:
