@@ -95,7 +95,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     allowed = F.when(length == overlap.window, overlap.substitutions).otherwise(0)
     verified = hits.where(F.when(fits, F.size(F.array_remove(differs, False)) <= allowed))
     start = F.col("at") - F.col("shift")
-    spans = verified.select("row_key", start.alias("start"), (start + length).alias("end"), "item_id")
+    bounds = start.alias("start"), (start + length).alias("end")
+    spans = verified.select("row_key", *bounds, "item_id")
 
     items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     leak = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), items)

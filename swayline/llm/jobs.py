@@ -65,7 +65,8 @@ def near_duplicate_groups(
 
 WORDS_LEFT_SQL = f"""
 WITH worded AS (SELECT doc_id, {_WORDS.format(_TEXT)} AS w FROM documents),
-placed AS (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i, len(w) AS n FROM worded),
+placed AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i, len(w) AS n FROM worded),
 windows AS (
     SELECT *, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
@@ -215,7 +216,8 @@ covered AS (
     SELECT doc_id, count(DISTINCT i + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY 1)
 SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
     n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM parted LEFT JOIN covered USING (doc_id)
 """
 

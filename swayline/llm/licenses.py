@@ -69,11 +69,12 @@ def scan_licenses(
 def _scan(docs: DataFrame, templates: list[_Template], phrases: Mapping[str, str]) -> DataFrame:
     sentences = F.split(ascii_lower(whole_text()), BLOCK_END)
     parted = docs.select("doc_id", F.transform(sentences, lambda s: words(s, TOKEN)).alias("parts"))
+    n_words = F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + F.size(part))
     scanned = stored(
         parted.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
-            F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + F.size(p)).alias("n_words"),
+            n_words.alias("n_words"),
             let(F.flatten("parts"), lambda tokens: _phrase_places(tokens, phrases)).alias("base"),
             _blocks(F.col("parts"), templates).alias("blocks"),
         )

@@ -155,7 +155,8 @@ def _boundary_buckets(rows: DataFrame, shift: int) -> DataFrame:
     )
     before = F.sum("words").over(Window.partitionBy(*_QUOTA).orderBy("low")) - F.col("words")
     left = (F.col("wanted") - before).alias("left")
-    return histogram.select(*_QUOTA, "low", "high", "words", left).where("left > 0 AND left <= words")
+    buckets = histogram.select(*_QUOTA, "low", "high", "words", left)
+    return buckets.where("left > 0 AND left <= words")
 
 
 def _for_each_budget(rows: DataFrame, quotas: DataFrame) -> DataFrame:

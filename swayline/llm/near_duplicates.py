@@ -32,6 +32,7 @@ TILE_VALUES = 128 * 1024
 
 _KEY = "struct<doc_id: long, content: long>"
 _SKETCH = f"row_key {_KEY}, n_shingles long, set_key binary, signature array<long>"
+_CENTRAL_FIRST = [(name, "descending") for name in ("centrality", "doc_id", "content")]
 # Small enough for the shingles to stay in the processor's cache over all coordinates.
 _SKETCH_BYTES = 512 * 1024
 
@@ -205,7 +206,7 @@ class _InvertedJoin:
         similarity, min_collisions = self.similarity, self.similarity.min_collisions
 
         def link(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([(key, "descending") for key in ("centrality", "doc_id", "content")])
+            tile = tile.sort_by(_CENTRAL_FIRST)
             roots = tile["row_key"].take(link_tile(tile, similarity, min_collisions))
             return tile.select(["tile", "row_key"]).append_column("root", roots)
 

@@ -65,7 +65,7 @@ def write_archives(
     with scratch_scope(), target.publishing() as draft:
         rows = Lookup(repeated, ["sha1"]).join(hashed, "left").drop("sha1")
         members = map_texts(rows, partial(_members, now=datetime.now(UTC)), "member binary")
-        # Spark's text writer commits the files. As its line end it restores each member's last byte.
+        # Spark's text writer commits the files. Its line end restores each member's last byte.
         writer = members.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", records_per_archive).text(draft.path, "none", "\0")
         for name in draft.names():

@@ -38,7 +38,8 @@ def test_a_cosine_estimates_the_overlap_of_trigrams(spark):
     known = prose("known", 60)
     texts = [known, f"{known[:150]} {prose(1, 30)}", prose(2, 60, "cfghjpqvwxyz")]
     profile = learn_languages(documents(spark, [Doc(0, known)]))
-    found = sorted(profile.identify(documents(spark, [Doc(*row) for row in enumerate(texts)])).collect())
+    probes = documents(spark, [Doc(*row) for row in enumerate(texts)])
+    found = sorted(profile.identify(probes).collect())
     ours = trigrams(known)
     exact = [len(ours & t) / (len(ours) * len(t)) ** 0.5 for t in map(trigrams, texts)]
     assert [row.score for row in found] == pytest.approx(exact, abs=0.06)

@@ -40,7 +40,8 @@ def test_every_budget_is_met_within_half_a_document_and_the_mixes_are_nested(spa
         taken[row.source, row.budget, row.target] += row.taken
         copies[row.doc_id].append(row.copies)
     assert all(abs(words - target) <= 2 for (_, _, target), words in taken.items())
-    assert all(len(some) == 4 and some == sorted(some) and some[-1] <= 2 for some in copies.values())
+    for by_budget in copies.values():
+        assert len(by_budget) == 4 and by_budget == sorted(by_budget) and by_budget[-1] <= 2
 
     again = plan_mix(documents(spark, docs[::-1], parts=1), weights, [0.7])
     assert bag(again) == Counter(tuple(row) for row in rows if row.budget == 0.7)

@@ -80,7 +80,7 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_prove(spark, bor
         over = {cutoff: sum(count / 100 > cutoff for count in counts) for cutoff in CUTOFFS}
         return min(c for c in CUTOFFS if binomial_cdf(over[c], len(counts), 0.1) <= 0.1 / 4)
 
-    cutoff_of = {source: strictest(counts) for source, counts in symbols.items() if source != "tiny"}
+    cutoff_of = {source: strictest(symbols[source]) for source in symbols if source != "tiny"}
     assert cutoff_of == {"prose": 0.05, "code": 0.2, None: 0.3}
     cutoff_of["tiny"] = strictest([count for _, count in rows]) if borrow else None
     source_of = {doc.doc_id: doc.source for doc in docs + disputed}
@@ -93,7 +93,7 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_prove(spark, bor
 
 def test_rejected_rows_go_and_the_others_keep_their_columns(spark):
     docs = [Doc(n, prose(n, 60)) for n in range(400)]
-    junk = [Doc(1, prose(1, 60).upper()), Doc(None, prose(2, 60).replace(" ", " | ")), Doc(2, "few")]
+    junk = [Doc(1, prose(1, 60).upper()), Doc(None, prose(2, 60).replace(" ", " | ")), Doc(2, "a")]
     given = documents(spark, docs + junk + [Doc(None, prose(3, 60), None)])
     kept = drop_low_quality(given, labels(spark, [(n, 1) for n in range(3, 400)]))
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(400), None])

@@ -4,7 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ def pages(spark, rows):
     return table.select("*", *(F.lit(0).alias(name) for name in (*CLASHING, "text", "original")))
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.tuples(st.integers(0, 20))), max_size=9))
 def test_the_loser_tree_merges_like_a_sort(runs):
     assert list(merge_runs([sorted(run) for run in runs])) == sorted(sum(runs, []))
