@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swayline.cli import main
 from swayline.llm.decontamination import drop_contaminated
 from swayline.llm.jobs import MIX_BUDGET, SOURCE_WEIGHTS
 from swayline.llm.mixing import cyclic_weights, mix_sources
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
