@@ -193,9 +193,10 @@ def resumable_folder(
     spark: SparkSession, work_dir: str | None, purpose: str, *parameters: object
 ) -> Folder:
     """A working folder that is empty, or that the same job has used with the same parameters."""
-    folder, job = working_folder(spark, work_dir, purpose), json.dumps([purpose, *map(str, parameters)])
+    folder = working_folder(spark, work_dir, purpose)
     if work_dir is None:
         return folder
+    job = json.dumps([purpose, *map(str, parameters)])
     if not folder.names():
         folder.write_note(_JOB_NOTE, job)
     if not (folder / _JOB_NOTE).exists() or folder.read_note(_JOB_NOTE) != job:

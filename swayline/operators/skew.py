@@ -55,7 +55,7 @@ def spread(rows: DataFrame, unique_id: str) -> DataFrame:
 
 
 class Distribution:
-    """The ``total`` of rows, and the ``least`` value and quantiles of a whole number, in one pass."""
+    """The rows' ``total``, and a whole number's ``least`` value and quantiles, in one pass."""
 
     def __init__(self, rows: DataFrame, value: Column):
         self.spark, self.value = rows.sparkSession, value
@@ -65,7 +65,7 @@ class Distribution:
         self.total, self.least, self._quantiles = values.agg(*summary).first()
 
     def parts(self, count: int) -> Column:
-        """Number each row with one of up to ``count`` even ranges of the value. Nulls come first."""
+        """Number each row with one of up to ``count`` even ranges of the value, nulls first."""
         places = range(1, count if self._quantiles else 0)
         cuts = {self._quantiles[place * _QUANTILES // count] for place in places}
         return _place_among(self.value, sorted(cuts), 0)

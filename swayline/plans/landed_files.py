@@ -84,15 +84,15 @@ def watched_folders_to_csv_job(
     files = read_table(spark, data_dir, "landed_files")
     first_of_month = F.unix_date(F.trunc(F.col("landed_at").cast("date"), "month"))
     publications = LoadLog(work / "publications", StructType.fromDDL(_PUBLICATION))
-    totals = F.count("*").alias("n_rows"), F.count("mag").alias("n_mag"), F.sum("mag").alias("mag_sum")
+    totals = F.count("*"), F.count("mag"), F.sum("mag")
     with feed_files(files, first_of_month, work, pack_files) as feed:
         output = magnitude_csv(_lines(feed), work)
         with output.running(control.AS_FILES_ARRIVE) as query:
             for day in feed.one_by_one():
                 control.drain(query)
-                month = F.date_from_unix_date(F.lit(day)).alias("month")
                 published = publish_magnitudes(output.read(), work)
-                publications.append_trigger(published.groupBy(month, "pid").agg(*totals), day)
+                counted = published.groupBy(F.date_from_unix_date(F.lit(day)), "pid").agg(*totals)
+                publications.append_trigger(counted.toDF(*publications.schema.names), day)
     return publications.history().drop(LOAD)
 
 

@@ -124,7 +124,8 @@ def replay_by_column_job(
     batch_no and the table's columns, unchanged except that empty text is null.
     """
     work = working_folder(spark, work_dir, "table-replay")
-    rows, batching = read_as_stored(spark, data_dir, table), Batching(batch_size, max_batches, delay_s)
+    rows = read_as_stored(spark, data_dir, table)
+    batching = Batching(batch_size, max_batches, delay_s)
     return replay_table(rows, column, values, order_by, work, batching)
 
 

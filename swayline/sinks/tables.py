@@ -64,7 +64,7 @@ class LoadLog:
     def _commit(self, rows: DataFrame, label: str) -> None:
         number = max(self._numbers.values(), default=-1) + 1
         with self.folder.staging() as draft:
-            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(draft.path)
+            rows.select(*self.schema.names).write.parquet(draft.path, partitionBy=self.partition_by)
             draft.move_to(self.folder / _load_name(number, label))
         self._numbers[label] = number
 

@@ -19,6 +19,7 @@ from swayline.operators.lookup import Lookup
 
 _FIELDS = ("time", "pid", *AXES)
 _SPLIT = ["file_path", "file_block_start"]
+_SPLIT_METADATA = [f"_metadata.{name}" for name in _SPLIT]
 # Spark's monotonically increasing ids count the rows of a task in their lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
@@ -49,14 +50,14 @@ class RawExports:
             raise ValueError(f"the CSV header of {faulty.file_path} lacks {faulty.lacking}")
 
     def read(self) -> DataFrame:
-        """The typed columns of the raw table, with file_path and the columns that it is ``lacking``.
+        """The raw table's typed columns, with file_path and the columns that it is ``lacking``.
 
         All files are read in one scan by position, however many layouts they have.
         """
         width = self.headers.table.agg(F.max("width")).first()[0] or 1
         cells = text_columns(*(f"cell_{place}" for place in range(width)))
         text = self.spark.read.options(**self.options).csv(self.path, cells, header=True)
-        rows = text.select(F.array(*cells.names).alias("cells"), *(f"_metadata.{n}" for n in _SPLIT))
+        rows = text.select(F.array(*cells.names).alias("cells"), *_SPLIT_METADATA)
         if self.number_rows:
             rows = _in_file_order(rows)
         by_name = {name: F.get("cells", F.col("places")[i]) for i, name in enumerate(self.fields)}
@@ -71,7 +72,7 @@ class RawExports:
 
     def _headers(self) -> DataFrame:
         """Per file: its ``width``, the ``places`` of our fields, and those that it is lacking."""
-        lines = self.spark.read.text(self.path).select("value", *(f"_metadata.{n}" for n in _SPLIT))
+        lines = self.spark.read.text(self.path).select("value", *_SPLIT_METADATA)
         opening = lines.where((F.col("file_block_start") == 0) & ~is_blank(F.col("value")))
         placed = opening.withColumn("place", F.monotonically_increasing_id())
         headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))

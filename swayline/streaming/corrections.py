@@ -37,7 +37,8 @@ class CorrectedWindows(CompactedTable):
         """Start both tables from the raw readings, unless an earlier run has."""
         if self.versions.is_new():
             raw = with_minute(sound_readings(readings), "time").withColumnRenamed("row_no", "place")
-            self.versions.append(raw.to(self.versions.schema.toNullable()).sortWithinPartitions(MINUTE))
+            padded = raw.to(self.versions.schema.toNullable())
+            self.versions.append(padded.sortWithinPartitions(MINUTE))
         if self.table.is_new():
             self.table.replace(_windows(self.versions.history()))
 

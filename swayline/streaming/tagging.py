@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder, scratch_scope
+from swayline.functions.sensor import AXES
 from swayline.operators.diary import Diary, tag_readings
 from swayline.operators.magnitudes import sound_readings
 from swayline.sinks.tables import LoadLog
@@ -22,8 +23,7 @@ class TaggedReadings(AppendedUpdates):
 
     def __init__(self, readings: DataFrame, entries: DataFrame, folder: Folder):
         table = LoadLog(folder / "output", StructType.fromDDL(_TAGGED))
-        rows = sound_readings(readings).select("row_no", "pid", "time", "mag", "time_ms", "window_no")
-        super().__init__(rows, folder, table)
+        super().__init__(sound_readings(readings).drop(*AXES), folder, table)
         self.diary = Diary(entries, unit_ms=1)
 
     def _land(self, rows: DataFrame, batch_id: int) -> None:

@@ -96,7 +96,10 @@ ANSWERS = {
     audits.tick_counter_gaps: [(1, 3, 4, 2)],
     audits.folder_delivery_audit: [("P", 3, 1, 1, 2, 1, 1, at(MONTH_S))],
     audits.upload_delay_report: [("P", 2, 2, 1, 0, 98, 3998)],
-    audits.person_stream_quality: [("P", 3, 0, 0, 0, 0, 0, 29_000), ("Q", 4, 1, 1, 1, 1, 1000, 1000)],
+    audits.person_stream_quality: [
+        ("P", 3, 0, 0, 0, 0, 0, 29_000),
+        ("Q", 4, 1, 1, 1, 1, 1000, 1000),
+    ],
     audits.sensor_fault_report: [("P", 3, 0, 0, 2, 0), ("Q", 3, 1, 2, 1, 0)],
     window_tables.window_table_rollup: [
         ("q", "hour", at(0), 1, 7),

@@ -58,5 +58,7 @@ def test_a_finished_job_frees_its_copy_and_its_folder_serves_no_other(spark, awk
 
 
 def test_a_store_without_atomic_renames_is_refused(spark):
-    with pytest.raises(ValueError, match="atomically"), Folder(spark, "s3a://bucket/work").staging():
+    # The bucket is made up for the test, and is never contacted.
+    on_object_store = Folder(spark, "s3a://bucket/work")
+    with pytest.raises(ValueError, match="atomically"), on_object_store.staging():
         pass

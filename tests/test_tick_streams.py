@@ -184,7 +184,7 @@ def test_the_live_counter_loses_no_tick_and_is_exported(spark, work, capsys):
     assert "sum_value" in capsys.readouterr().out
 
 
-def test_the_live_sum_follows_the_history_and_waits_for_its_20_second_trigger(spark, tmp_path, work):
+def test_the_live_sum_follows_the_history_and_keeps_its_20_second_trigger(spark, tmp_path, work):
     data_dir = write_table(tmp_path, "rate_ticks", [(1, at(1), 4, 1), (2, at(2), 5, 9)])
     past, *present = sorted(counter_sums.live_rate_window_sum(spark, data_dir, work.path).collect())
     assert tuple(past) == (at(0), at(30), 9)
@@ -206,7 +206,7 @@ def test_state_has_as_many_partitions_as_the_caller_asks(spark, tmp_path, work,
     assert len((work / "checkpoint" / "state" / "0").names()) == expected
 
 
-def test_a_trigger_meets_only_the_earlier_ticks_of_its_sources_and_minutes(spark, monkeypatch, work):
+def test_a_trigger_meets_only_earlier_ticks_of_its_sources_and_minutes(spark, monkeypatch, work):
     met, same_minutes = [], dedup.same_minutes
 
     def counting(*arguments):
