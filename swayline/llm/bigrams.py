@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from swayline.llm.batches import Columns, Words, flat, hash_strings, map_texts, mix
-from swayline.llm.shards import Sharding, one_row, per_shard
+from swayline.llm.batches import Columns, Words, arrow_schema, changes, hash_strings, map_texts, mix
+from swayline.llm.shards import Sharding, counts_in, hashes_in, one_row, pack
+from swayline.llm.tables import stored
 
-TOKENS_SCHEMA = "vocabulary array<long>, codes binary, lengths array<long>"
+TOKENS_SCHEMA = "vocabulary binary, codes binary, lengths binary"
+# Among a shard's million bigrams, one lookup in 300 million finds a wrong one.
+PAIR_KEY_BYTES = 6
 
-_PAIR_COUNTS = "shard long, contexts array<long>, words array<long>, counts array<int>"
-_PAIR_SHARD = (
-    "keys binary, repeated array<int>, customers array<long>,"
-    " vocabulary array<long>, contexts array<int>, dishes array<int>"
+_PARTIAL_COUNTS = (
+    "shard long, keys binary, word_counts binary, contexts binary, words binary, counts binary"
+)
+_SHARD_COUNTS = (
+    "shard long, word_keys binary, counts binary, n_words long, n_tokens long, pair_keys binary,"
+    " repeated binary, customers binary, vocabulary binary, contexts binary, dishes binary"
 )
 
 
@@ -42,7 +47,7 @@ class Tokens:
 
     @classmethod
     def from_row(cls, row: pa.Table | pa.RecordBatch) -> Tokens:
-        lengths = flat(row["lengths"])
+        lengths = counts_in(row["lengths"])
         planes = pa.decompress(row["codes"][0].as_buffer(), 4 * lengths.sum(), "zstd")
         codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
         return cls(hashes_in(row["vocabulary"]), codes, lengths)
@@ -51,87 +56,78 @@ class Tokens:
         """Codes are compressed byte plane by byte plane, to less than half their size."""
         planes = self.codes.view(np.uint8).reshape(-1, 4).T.tobytes()
         codes = pa.compress(planes, "zstd", asbytes=True)
-        return one_row(vocabulary=self.vocabulary.view(np.int64), codes=codes, lengths=self.lengths)
+        return one_row(vocabulary=self.vocabulary, codes=codes, lengths=self.lengths)
 
     @property
     def contexts(self) -> np.ndarray:
         return np.roll(self.codes, 1)
 
     def pair_hashes(self) -> np.ndarray:
-        return _pair_hashes(self.vocabulary[self.contexts], self.vocabulary[self.codes])
-
-
-def hashes_in(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return flat(column).view(np.uint64)
-
-
-def rows_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for row in range(len(batch)))
-
-
-def count_words(texts: DataFrame, sharding: Sharding) -> DataFrame:
-    """Per shard: the sorted `keys` of its words, and their `counts`."""
+        return mix(self.vocabulary)[self.contexts] + self.vocabulary[self.codes]
 
-    def count(docs: pa.RecordBatch) -> Columns:
-        tokens = Tokens.of(docs["text"])
-        order = np.argsort(tokens.vocabulary)
-        counts = np.bincount(tokens.codes)[order]
-        return sharding.scatter(0, tokens.vocabulary[order], counts=counts)
 
-    def total(parts: pa.Table) -> Columns:
-        keys, word = np.unique(sharding.unpack(*parts["keys"].to_pylist()), return_inverse=True)
-        return one_row(keys=sharding.pack(keys), counts=sum_by(word, flat(parts["counts"])))
+def count_words_and_pairs(texts: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables with a row per shard, from one pass over the texts.
 
-    counted = map_texts(texts, count, "shard long, keys binary, counts array<int>")
-    return per_shard(counted, total, "keys binary, counts array<long>")
-
-
-def count_pairs(texts: DataFrame, sharding: Sharding) -> DataFrame:
-    """Per shard: the sorted `keys` of its bigrams, and the places of those that are `repeated`.
-
-    Only these have a seating to sample, so only they keep their count, `customers`, and their two
-    words, as `contexts` and `dishes` in the shard's own sorted `vocabulary`. Shards go by the hash
-    of the whole bigram, which spreads even the most frequent word evenly.
+    The first has the sorted `keys` of the words, their `counts`, n_words and n_tokens. The second
+    has the sorted `keys` of the bigrams, and the places of those that are `repeated`. Only these
+    have a seating to sample, so only they keep their count, `customers`, and their two words, as
+    `contexts` and `dishes` in the shard's own sorted `vocabulary`. Bigrams go by their own hash,
+    which spreads even the most frequent word evenly.
     """
+    types = arrow_schema(_SHARD_COUNTS)
 
-    def count(docs: pa.RecordBatch) -> Columns:
-        tokens = Tokens.of(docs["text"])
-        hashes, pair, example = _distinct(tokens.pair_hashes())
-        signed = tokens.vocabulary.view(np.int64)
-        contexts, words = signed[tokens.contexts[example]], signed[tokens.codes[example]]
-        return sharding.scatter(0, hashes, contexts=contexts, words=words, counts=np.bincount(pair))
-
-    def total(parts: pa.Table) -> Columns:
-        contexts, words = hashes_in(parts["contexts"]), hashes_in(parts["words"])
-        shortened = sharding.unpack(sharding.pack(_pair_hashes(contexts, words)))
-        keys, pair, example = _distinct(shortened)
-        counts = sum_by(pair, flat(parts["counts"]))
-        repeated = np.flatnonzero(counts > 1)
-        both = np.append(contexts[example[repeated]], words[example[repeated]])
-        vocabulary, codes = np.unique(both, return_inverse=True)
-        return one_row(
-            keys=sharding.pack(keys),
-            repeated=repeated,
-            customers=counts[repeated],
-            vocabulary=vocabulary.view(np.int64),
-            contexts=codes[: len(repeated)],
-            dishes=codes[len(repeated) :],
-        )
-
-    return per_shard(map_texts(texts, count, _PAIR_COUNTS), total, _PAIR_SHARD)
+    def total(parts: pa.Table) -> pa.Table:
+        return pa.table({"shard": parts["shard"][:1], **_words(parts), **_pairs(parts)}, types)
+
+    parts = map_texts(texts, partial(_count_slice, sharding=Sharding(shards)), _PARTIAL_COUNTS)
+    both = stored(parts.groupBy("shard").applyInArrow(total, _SHARD_COUNTS))
+    of_words = "word_keys", "counts", "n_words", "n_tokens"
+    words = both.select("shard", *of_words).withColumnRenamed("word_keys", "keys")
+    return words, both.drop(*of_words).withColumnRenamed("pair_keys", "keys")
 
 
 def sum_by(group: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarray:
     return np.bincount(group, values, groups).astype(np.int64)
 
 
-def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts) + words)
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, each value's place among them, and an example's place for each."""
-    distinct, places = np.unique(values, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[places] = np.arange(len(values))
-    return distinct, places, examples
+def _count_slice(docs: pa.RecordBatch, sharding: Sharding) -> Columns:
+    tokens = Tokens.of(docs["text"])
+    order = np.argsort(tokens.vocabulary)
+    word_counts = np.bincount(tokens.codes)[order]
+    of_words = sharding.scatter(0, tokens.vocabulary[order], word_counts=word_counts)
+
+    hashes, example, counts = _tally(tokens.pair_hashes(), np.ones_like(tokens.codes))
+    contexts, words = (tokens.vocabulary[side[example]] for side in (tokens.contexts, tokens.codes))
+    of_pairs = sharding.scatter(0, hashes, contexts=contexts, words=words, counts=counts)
+    tables = [pa.table(of_words), pa.table(of_pairs).drop_columns("keys")]
+    both = pa.concat_tables(tables, promote_options="default")
+    return {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def _words(parts: pa.Table) -> Columns:
+    keys, _, counts = _tally(hashes_in(parts["keys"]), counts_in(parts["word_counts"]))
+    return one_row(word_keys=keys, counts=counts, n_words=len(keys), n_tokens=counts.sum())
+
+
+def _pairs(parts: pa.Table) -> Columns:
+    contexts, words = hashes_in(parts["contexts"]), hashes_in(parts["words"])
+    shortened = (mix(contexts) + words) & (256**PAIR_KEY_BYTES - 1)
+    keys, example, counts = _tally(shortened, counts_in(parts["counts"]))
+    repeated = np.flatnonzero(counts > 1)
+    both = np.append(contexts[example[repeated]], words[example[repeated]])
+    vocabulary, codes = np.unique(both, return_inverse=True)
+    return {"pair_keys": pack(keys, [len(keys)], PAIR_KEY_BYTES)} | one_row(
+        repeated=repeated,
+        customers=counts[repeated],
+        vocabulary=vocabulary,
+        contexts=codes[: len(repeated)],
+        dishes=codes[len(repeated) :],
+    )
+
+
+def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, the place of one example of each, and the sum of its counts."""
+    order = np.argsort(keys)
+    heads = np.flatnonzero(changes(keys[order]))
+    return keys[order[heads]], order[heads], np.add.reduceat(counts[order], heads)

@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayline.llm.batches import Columns, flat, map_batches, map_texts, offsets
+from swayline.llm.batches import Columns, changes, map_batches, map_texts, offsets
 from swayline.llm.bigrams import (
+    PAIR_KEY_BYTES,
     TOKENS_SCHEMA,
     Tokens,
-    count_pairs,
-    count_words,
-    hashes_in,
-    rows_of,
+    count_words_and_pairs,
     sum_by,
 )
 from swayline.llm.seating import (
@@ -37,24 +35,22 @@ from swayline.llm.seating import (
     draw_tables,
     strength_evidence,
 )
-from swayline.llm.shards import Sharding, gather, meet, one_row
+from swayline.llm.shards import Sharding, counts_in, floats_in, hashes_in, meet, one_row
 from swayline.llm.tables import stored, stored_result
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
 
-# Among a shard's million bigrams, one lookup in 300 million finds a wrong one.
-_PAIR_KEY_BYTES = 6
 _PARENT_STRENGTH = 1.0
 
 _REQUESTS = "block long, shard long, keys binary"
-_SEATING = (
-    "block long, tables array<long>,"
-    " vocabulary array<long>, joined_in array<long>, joined_for array<long>"
-)
+_JOINED = "joined_in binary, joined_for binary"
+_SEATING = f"shard long, tables binary, vocabulary binary, {_JOINED}"
 _RESTAURANTS = (
-    "shard long, keys binary, tables array<long>, own array<float>,"
+    "shard long, keys binary, tables binary, sent_up binary, tables_up binary,"
     " parent_customers long, parent_tables long, evidence array<double>"
 )
+# Of a word: the tables in its own restaurant, and its customers and tables in the parent.
+_SAMPLED = ("tables", "sent_up", "tables_up")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -77,7 +73,7 @@ class Sweep:
 
     @property
     def pairs(self) -> Sharding:
-        return Sharding(self.shards, _PAIR_KEY_BYTES)
+        return Sharding(self.shards, PAIR_KEY_BYTES)
 
     def random(self, step: int, shard: int = 0) -> np.random.Generator:
         """The same numbers for a task that runs again."""
@@ -87,7 +83,7 @@ class Sweep:
         """Of words with this `own` weight: customers less the discount for each table."""
         new_table = _PARENT_STRENGTH + self.discount * self.parent_tables
         total = _PARENT_STRENGTH + self.parent_customers
-        return (own.astype(np.float64) + new_table / (self.known_words + 1)) / total
+        return (own + new_table / (self.known_words + 1)) / total
 
 
 @dataclass(frozen=True)
@@ -115,8 +111,8 @@ class LanguageModel:
         blocks = stored(encoded.withColumn("block", F.monotonically_increasing_id()))
         last = self.samples[-1]
 
-        words = self.shards.where("length = 1").drop("length", "own")
-        pairs = self.shards.where("length = 2").select("shard", "keys", "own")
+        words = self.shards.where("length = 1").drop("length", "customers", "joined")
+        pairs = self.shards.where("length = 2").select("shard", "keys", "customers", "joined")
         for_pairs = stored(last.pairs.lookup(pairs, _requests(blocks, last.pairs, _distinct_pairs)))
         asking = _requests(blocks.select("block", "vocabulary"), last.words, _sorted_vocabulary)
         for_words = stored(last.words.lookup(words, asking))
@@ -159,14 +155,14 @@ class _Sampler:
         self.train_tokens = 0
 
     def run(self, burn_in: int, samples: int) -> DataFrame:
-        words = stored(count_words(self.texts, self.sweep.words))
-        counts = words.select(F.explode("counts").alias("n"))
-        known, self.train_tokens = counts.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        words, pairs = count_words_and_pairs(self.texts, self.sweep.shards)
+        totals = words.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+        known, self.train_tokens = (total or 0 for total in totals)
         self.sweep = replace(self.sweep, known_words=known, parent_tables=known)
-        pairs = stored(count_pairs(self.texts, self.sweep.pairs)).withColumnRenamed("shard", "block")
-        dishes = pairs.drop("keys", "repeated")
+        words = words.select("shard", "keys", "counts")
+        dishes = pairs.drop("keys", "repeated").withColumnRenamed("shard", "block")
 
-        seating = map_batches(dishes, _first_seating, _SEATING)
+        seating = stored(_map_rows(dishes, _first_seating, _SEATING))
         restaurants = self._seat_parent(words, seating, adapt=burn_in > 0)
         word_shards, seatings = words, []
         for number in range(1, burn_in + samples + 1):
@@ -174,33 +170,33 @@ class _Sampler:
             seating = stored(self._seat_contexts(dishes, restaurants))
             restaurants = self._seat_parent(words, seating, adapt=number <= burn_in)
             if number > burn_in:
-                names = "shard", f"tables_{number}", f"own_{number}"
-                sample = restaurants.select("shard", "tables", "own").toDF(*names)
+                numbered = (F.col(name).alias(f"{name}_{number}") for name in _SAMPLED)
+                sample = restaurants.select("shard", *numbered)
                 word_shards = word_shards.join(sample.hint("merge"), "shard")
-                seatings.append(seating.select("block", "tables"))
+                seatings.append(seating.select("shard", "tables"))
                 self.kept.append(self.sweep)
 
         pair_shards = meet(
-            pairs.select("block", "keys", "repeated", "customers"),
+            pairs.select("shard", "keys", "repeated", "customers"),
             reduce(DataFrame.union, seatings),
-            "block",
-            partial(_mean_own_weights, sweep=self.sweep),
-            "shard long, keys binary, own array<float>",
+            "shard",
+            _all_pairs,
+            "shard long, keys binary, customers binary, joined binary",
         )
         unigrams = word_shards.withColumn("length", F.lit(1))
         return unigrams.unionByName(pair_shards.withColumn("length", F.lit(2)), True)
 
     def _seat_contexts(self, dishes: DataFrame, restaurants: DataFrame) -> DataFrame:
         sweep = self.sweep
-        schema = "shard long, keys binary, openness array<float>, popularity array<float>"
-        factors = map_batches(restaurants, partial(_draw_factors, sweep=sweep), schema)
+        schema = "shard long, keys binary, openness binary, popularity binary"
+        factors = _map_rows(restaurants, partial(_draw_factors, sweep=sweep), schema)
         asking = _requests(dishes.select("block", "vocabulary"), sweep.words, _sorted_vocabulary)
-        replies = sweep.words.lookup(factors, asking)
+        replies = sweep.words.lookup(factors, asking, floats_in)
         return meet(dishes, replies, "block", partial(_reseat_dishes, sweep=sweep), _SEATING)
 
     def _seat_parent(self, words: DataFrame, seating: DataFrame, adapt: bool) -> DataFrame:
-        schema = f"{_REQUESTS}, joined_in array<long>, joined_for array<long>"
-        reports = map_batches(seating.drop("tables"), partial(_report, sweep=self.sweep), schema)
+        schema = f"{_REQUESTS}, {_JOINED}"
+        reports = _map_rows(seating.drop("tables"), partial(_report, sweep=self.sweep), schema)
         kernel = partial(_reseat_parent, sweep=self.sweep)
         restaurants = stored(meet(words, reports, "shard", kernel, _RESTAURANTS))
 
@@ -214,13 +210,22 @@ class _Sampler:
         return restaurants
 
 
+def _map_rows(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    def row_by_row(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return (kernel(batch.slice(row, 1)) for row in range(len(batch)))
+
+    return map_batches(rows, row_by_row, schema)
+
+
 def _requests(
     blocks: DataFrame, sharding: Sharding, hashes: Callable[[pa.RecordBatch], np.ndarray]
 ) -> DataFrame:
-    def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (sharding.scatter(row["block"][0].as_py(), hashes(row)) for row in rows_of(batch))
+    def ask(row: pa.RecordBatch) -> Columns:
+        return sharding.scatter(row["block"][0].as_py(), hashes(row))
 
-    return map_batches(blocks, ask, _REQUESTS)
+    return _map_rows(blocks, ask, _REQUESTS)
 
 
 def _sorted_vocabulary(block: pa.RecordBatch) -> np.ndarray:
@@ -228,79 +233,88 @@ def _sorted_vocabulary(block: pa.RecordBatch) -> np.ndarray:
 
 
 def _distinct_pairs(block: pa.RecordBatch) -> np.ndarray:
-    return np.unique_counts(Tokens.from_row(block).pair_hashes()).values
+    hashes = np.sort(Tokens.from_row(block).pair_hashes())
+    return hashes[changes(hashes)]
 
 
-def _first_seating(batch: pa.RecordBatch) -> Iterator[Columns]:
-    return (_seating(row, np.ones_like(flat(row["customers"]))) for row in rows_of(batch))
+def _first_seating(block: pa.RecordBatch) -> Columns:
+    return _seating(block, lambda customers, contexts, dishes: np.ones_like(customers))
 
 
 def _reseat_dishes(block: pa.Table, replies: pa.Table, sweep: Sweep) -> Columns:
-    openness = gather(replies, "openness")[flat(block["contexts"])].astype(np.float64)
-    weights = openness * gather(replies, "popularity")[flat(block["dishes"])]
+    openness, popularity = floats_in(replies["openness"]), floats_in(replies["popularity"])
     random = sweep.random(1, block["block"][0].as_py())
-    return _seating(block, draw_tables(flat(block["customers"]), weights, sweep.discount, random))
 
+    def draw(customers: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+        weights = openness[contexts] * popularity[dishes]
+        return draw_tables(customers, weights, sweep.discount, random)
+
+    return _seating(block, draw)
 
-def _seating(block: pa.Table | pa.RecordBatch, tables: np.ndarray) -> Columns:
-    """The tables, and the customers who joined an open table, by their context and by their dish."""
-    vocabulary, joined = flat(block["vocabulary"]), flat(block["customers"]) - tables
+
+def _seating(block: pa.Table | pa.RecordBatch, seat: Callable[..., np.ndarray]) -> Columns:
+    """The tables, and the customers who joined an open table, by context and by dish."""
+    customers, contexts, dishes = (counts_in(block[n]) for n in ("customers", "contexts", "dishes"))
+    vocabulary, tables = hashes_in(block["vocabulary"]), seat(customers, contexts, dishes)
     return one_row(
-        block=block["block"][0].as_py(),
+        shard=block["block"][0].as_py(),
         tables=tables,
         vocabulary=vocabulary,
-        joined_in=sum_by(flat(block["contexts"]), joined, len(vocabulary)),
-        joined_for=sum_by(flat(block["dishes"]), joined, len(vocabulary)),
+        joined_in=sum_by(contexts, customers - tables, len(vocabulary)),
+        joined_for=sum_by(dishes, customers - tables, len(vocabulary)),
     )
 
 
-def _report(seatings: pa.RecordBatch, sweep: Sweep) -> Iterator[Columns]:
-    for row in rows_of(seatings):
-        joined = {name: flat(row[name]) for name in ("joined_in", "joined_for")}
-        yield sweep.words.scatter(0, hashes_in(row["vocabulary"]), **joined)
+def _report(seating: pa.RecordBatch, sweep: Sweep) -> Columns:
+    joined = {name: counts_in(seating[name]) for name in ("joined_in", "joined_for")}
+    return sweep.words.scatter(0, hashes_in(seating["vocabulary"]), **joined)
 
 
 def _reseat_parent(words: pa.Table, reports: pa.Table, sweep: Sweep) -> Columns:
     """A word is as often a context as a dish. Whoever joined no table opened one."""
-    shard, keys, counts = words["shard"][0].as_py(), words["keys"][0].as_py(), flat(words["counts"])
-    reported = sweep.words.unpack(*reports["keys"].to_pylist())
-    word = np.searchsorted(sweep.words.unpack(keys), reported)
-    tables = counts - sum_by(word, flat(reports["joined_in"]), len(counts))
-    sent_up = counts - sum_by(word, flat(reports["joined_for"]), len(counts))
+    shard = words["shard"][0].as_py()
+    keys, counts = hashes_in(words["keys"]), counts_in(words["counts"])
+    word = np.searchsorted(keys, hashes_in(reports["keys"]))
+    tables = counts - sum_by(word, counts_in(reports["joined_in"]), len(counts))
+    sent_up = counts - sum_by(word, counts_in(reports["joined_for"]), len(counts))
 
     openness = draw_openness(sweep.parent_tables, sweep.discount, _PARENT_STRENGTH, sweep.random(2))
     weights = np.full(len(counts), openness / (sweep.known_words + 1))
-    parent_tables = draw_tables(sent_up, weights, sweep.discount, sweep.random(3, shard))
+    tables_up = draw_tables(sent_up, weights, sweep.discount, sweep.random(3, shard))
     return one_row(
         shard=shard,
         keys=keys,
         tables=tables,
-        own=sent_up - sweep.discount * parent_tables,
+        sent_up=sent_up,
+        tables_up=tables_up,
         parent_customers=sent_up.sum(),
-        parent_tables=parent_tables.sum(),
-        evidence=strength_evidence(counts, tables, sweep.discount),
+        parent_tables=tables_up.sum(),
+        evidence=pa.array(strength_evidence(counts, tables, sweep.discount)),
     )
 
 
-def _draw_factors(restaurants: pa.RecordBatch, sweep: Sweep) -> Iterator[Columns]:
+def _draw_factors(words: pa.RecordBatch, sweep: Sweep) -> Columns:
     """Per word: how readily its restaurant opens a table, and its probability in the parent."""
-    for row in rows_of(restaurants):
-        shard = row["shard"][0].as_py()
-        random = sweep.random(4, shard)
-        yield one_row(
-            shard=shard,
-            keys=row["keys"][0].as_py(),
-            openness=draw_openness(flat(row["tables"]), sweep.discount, sweep.strength, random),
-            popularity=sweep.parent_probability(random.gamma(flat(row["own"]))),
-        )
+    shard = words["shard"][0].as_py()
+    tables, sent_up, tables_up = (counts_in(words[name]) for name in _SAMPLED)
+    random = sweep.random(4, shard)
+    return one_row(
+        shard=shard,
+        keys=words["keys"][0].as_py(),
+        openness=draw_openness(tables, sweep.discount, sweep.strength, random),
+        popularity=sweep.parent_probability(random.gamma(sent_up - sweep.discount * tables_up)),
+    )
 
 
-def _mean_own_weights(pairs: pa.Table, seatings: pa.Table, sweep: Sweep) -> Columns:
-    keys = pairs["keys"][0].as_py()
-    own = np.full(len(keys) // sweep.pairs.key_bytes, 1 - sweep.discount, np.float32)
-    tables = flat(seatings["tables"]).reshape(len(seatings), -1).mean(axis=0)
-    own[flat(pairs["repeated"])] = flat(pairs["customers"]) - sweep.discount * tables
-    return one_row(shard=pairs["block"][0].as_py(), keys=keys, own=own)
+def _all_pairs(pairs: pa.Table, seatings: pa.Table) -> Columns:
+    """Each bigram's customers, and those of them who joined a table, summed over the samples."""
+    keys, repeated = pairs["keys"][0].as_py(), counts_in(pairs["repeated"])
+    customers = np.ones(len(keys) // PAIR_KEY_BYTES, np.int64)
+    customers[repeated] = counts_in(pairs["customers"])
+    tables = counts_in(seatings["tables"]).reshape(len(seatings), -1)
+    joined = np.zeros_like(customers)
+    joined[repeated] = (customers[repeated] - tables).sum(axis=0)
+    return one_row(shard=pairs["shard"][0].as_py(), keys=keys, customers=customers, joined=joined)
 
 
 def _encode(docs: pa.RecordBatch) -> Columns:
@@ -310,16 +324,19 @@ def _encode(docs: pa.RecordBatch) -> Columns:
 def _score_block(
     block: pa.Table, replies: pa.Table, samples: Sequence[Sweep], train_tokens: int
 ) -> Columns:
+    """P(w | u) = (c(u, w) - d t(u, w) + (strength + d t(u)) P(w)) / (strength + c(u))."""
     tokens, last = Tokens.from_row(block), samples[-1]
     ranks = np.argsort(np.argsort(tokens.vocabulary))
     word, context = ranks[tokens.codes], ranks[tokens.contexts]
-    counts = gather(replies, "counts")
+    counts, customers = counts_in(replies["counts"]), counts_in(replies["customers"])
 
-    weight = gather(replies, "own")[np.unique_inverse(tokens.pair_hashes())[1]].astype(np.float64)
+    mean_tables = customers - counts_in(replies["joined"]) / len(samples)
+    _, pair = np.unique(tokens.pair_hashes(), return_inverse=True)
+    weight = (customers - last.discount * mean_tables)[pair]
     for sweep in samples:
-        new_table = sweep.strength + sweep.discount * gather(replies, f"tables_{sweep.number}")
-        parent = sweep.parent_probability(gather(replies, f"own_{sweep.number}"))
-        weight += new_table[context] * parent[word] / len(samples)
+        tables, sent_up, tables_up = (counts_in(replies[f"{n}_{sweep.number}"]) for n in _SAMPLED)
+        parent = sweep.parent_probability(sent_up - sweep.discount * tables_up) / len(samples)
+        weight += (sweep.strength + sweep.discount * tables)[context] * parent[word]
     unigram = np.log10((counts + 0.5) / (train_tokens + 0.5 * (last.known_words + 1)))
 
     by_text = partial(np.add.reduceat, indices=offsets(tokens.lengths)[:-1])

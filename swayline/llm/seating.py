@@ -55,7 +55,8 @@ def draw_tables(
 
 def draw_index(log_odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Draw an index along the last axis."""
-    return np.argmax(log_odds + random.gumbel(size=log_odds.shape), axis=-1)
+    totals = np.exp(log_odds - log_odds.max(axis=-1, keepdims=True)).cumsum(axis=-1)
+    return (totals < random.uniform(0, totals[..., -1:])).sum(axis=-1)
 
 
 def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
@@ -64,7 +65,7 @@ def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float
 
 
 def _log_rising(bases: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each base, the sum over `lengths` of log(base * (base + 1) * ...) with so many factors."""
+    """For each base, the summed logarithms of its rising factorials of these `lengths`."""
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
     distinct, repeats = np.unique(lengths, return_counts=True)
     return (log_gamma(bases[:, None] + distinct) - log_gamma(bases)[:, None]) @ repeats

@@ -1,8 +1,11 @@
-"""Tables of hashed keys that are too many for a row each: a row holds a shard's keys as arrays."""
+"""Tables of hashed keys that are too many for a row each: a row holds packed arrays of them.
+
+Hashes and floats are packed at a fixed width, and counts, which are mostly small, as varints.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +13,57 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from swayline.llm.batches import Columns, arrow_schema, changes, flat, lists, offsets
+from swayline.llm.batches import Columns, arrow_schema, changes, lists, offsets
+
+Packed = pa.Array | pa.ChunkedArray
+
+
+def pack(values: np.ndarray, sizes: Sequence[int], hash_bytes: int = 8) -> pa.Array:
+    """Consecutive groups of these `sizes` as one binary each. Unsigned values are hashes."""
+    if values.dtype.kind == "i":
+        data, starts = _varints(values)
+        bounds = starts[offsets(sizes)]
+    elif values.dtype.kind == "f":
+        data, bounds = values.astype("<f4"), 4 * offsets(sizes)
+    else:
+        data = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :hash_bytes]
+        bounds = hash_bytes * offsets(sizes)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def hashes_in(column: Packed, hash_bytes: int = 8) -> np.ndarray:
+    data = _joined(column)
+    overlapping = np.ndarray(len(data) // hash_bytes, "<u8", data + bytes(8), strides=hash_bytes)
+    return overlapping & (256**hash_bytes - 1)
+
+
+def floats_in(column: Packed) -> np.ndarray:
+    return np.frombuffer(_joined(column), "<f4").astype(np.float64)
+
+
+def counts_in(column: Packed) -> np.ndarray:
+    data = np.frombuffer(_joined(column), np.uint8)
+    goes_on = data >= 128
+    at = np.flatnonzero(~goes_on)
+    values = data[at].astype(np.int64)
+    longer = np.flatnonzero(goes_on[at - 1])
+    at = at[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[at] & 127
+        longer, at = longer[goes_on[at - 1]], at[goes_on[at - 1]] - 1
+    return values
+
+
+def one_row(**values: object) -> Columns:
+    """The columns of a single row. NumPy arrays are packed, and Arrow arrays become lists."""
+
+    def column(value: object) -> object:
+        if isinstance(value, np.ndarray):
+            return pack(value, [len(value)])
+        return lists(value, [len(value)]) if isinstance(value, pa.Array) else [value]
+
+    return {name: column(value) for name, value in values.items()}
 
 
 @dataclass(frozen=True)
@@ -26,48 +79,38 @@ class Sharding:
 
     def scatter(self, block: int, hashes: np.ndarray, **values: np.ndarray) -> Columns:
         """One row per shard for the ascending `hashes` of a block: block, shard, keys, values."""
-        shards = ((hashes >> 32) * self.count >> 32).astype(np.int64)
+        shards = ((hashes >> 32) * self.count >> 32).view(np.int64)
         heads = np.flatnonzero(changes(shards))
         sizes = np.diff(heads, append=len(hashes))
-        ends = (offsets(sizes) * self.key_bytes).astype(np.int32)
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(self.pack(hashes))]
         return {
             "block": np.full(len(heads), block),
             "shard": shards[heads],
-            "keys": pa.Array.from_buffers(pa.binary(), len(heads), buffers),
-            **{name: lists(column, sizes) for name, column in values.items()},
+            "keys": pack(hashes, sizes, self.key_bytes),
+            **{name: pack(column, sizes) for name, column in values.items()},
         }
 
-    def pack(self, hashes: np.ndarray) -> bytes:
-        return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes].tobytes()
-
-    def unpack(self, *packed: bytes) -> np.ndarray:
-        short = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, self.key_bytes)
-        return np.pad(short, ((0, 0), (0, 8 - self.key_bytes))).view("<u8").ravel()
-
-    def lookup(self, table: DataFrame, requests: DataFrame) -> DataFrame:
-        """Answer scattered requests from a table of shard, sorted keys, and arrays of values.
+    def lookup(
+        self,
+        table: DataFrame,
+        requests: DataFrame,
+        unpack: Callable[[Packed], np.ndarray] = counts_in,
+    ) -> DataFrame:
+        """Answer scattered requests from a table of shard, sorted keys, and columns of values.
 
         Returns block, shard and the values in the order asked for. An unknown key gets zeros.
         """
         values = table.drop("shard", "keys").schema
 
         def answer(asked: pa.Table, known: pa.Table) -> Columns:
-            wanted, keys = (self.unpack(*side["keys"].to_pylist()) for side in (asked, known))
-            places = np.searchsorted(keys, wanted)
-            places[np.pad(keys, (0, 1))[places] != wanted] = len(keys)
+            wanted, keys = (hashes_in(side["keys"], self.key_bytes) for side in (asked, known))
+            places = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
             sizes = pc.binary_length(asked["keys"]).to_numpy() // self.key_bytes
-            found = {n: lists(np.pad(flat(known[n]), (0, 1))[places], sizes) for n in values.names}
+            found = {n: pack(np.append(unpack(known[n]), 0)[places], sizes) for n in values.names}
             return {"block": asked["block"], "shard": asked["shard"], **found}
 
         return meet(requests, table, "shard", answer, f"block long, shard long, {values.toDDL()}")
 
 
-def gather(replies: pa.Table, name: str) -> np.ndarray:
-    """The values that came back to one block, in the order of the hashes that it scattered."""
-    return flat(replies.select(["shard", name]).sort_by("shard")[name])
-
-
 def meet(
     left: DataFrame,
     right: DataFrame,
@@ -75,29 +118,34 @@ def meet(
     kernel: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
-    """Run `kernel` on the rows of both sides for each value of `key` that the left side has."""
+    """Run `kernel` on the rows of both sides for each value of `key` that the left side has.
+
+    The right side comes in order of shard, so a block's replies follow the hashes it scattered.
+    """
     types = arrow_schema(schema)
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        return pa.table(kernel(ours, theirs), types) if len(ours) else types.empty_table()
+        if not len(ours):
+            return types.empty_table()
+        return pa.table(kernel(ours, theirs.sort_by("shard")), types)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
 
 
-def per_shard(rows: DataFrame, kernel: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Make one row of each shard's rows: shard, and the columns of `schema`."""
-    schema = f"shard long, {schema}"
-    types = arrow_schema(schema)
-
-    def run(group: pa.Table) -> pa.Table:
-        return pa.table({"shard": group["shard"][:1], **kernel(group)}, types)
-
-    return rows.groupBy("shard").applyInArrow(run, schema)
+def _joined(column: Packed) -> bytes:
+    return b"".join(column.drop_null().to_numpy(zero_copy_only=False))
 
 
-def one_row(**values: object) -> Columns:
-    """The columns of a single row, in which arrays become lists."""
-    return {
-        name: lists(value, [len(value)]) if isinstance(value, np.ndarray | pa.Array) else [value]
-        for name, value in values.items()
-    }
+def _varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seven bits a byte, low ones first, with the top bit set in all but a value's last byte."""
+    widths = np.ones(len(values), np.uint8)
+    large = np.flatnonzero(values >= 128)
+    widths[large] = np.searchsorted(128 ** np.arange(9), values[large], side="right")
+    starts = offsets(widths)
+    data = np.repeat(values.astype(np.uint8), widths)
+    rest, at = values[large], starts[large]
+    while len(rest):
+        goes_on = rest >= 128
+        data[at] = rest & 127 | goes_on << 7
+        rest, at = rest[goes_on] >> 7, at[goes_on] + 1
+    return data, starts

@@ -5,9 +5,12 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from swayline.llm.language_model import train_language_model
 from swayline.llm.seating import STRENGTHS, draw_tables, strength_evidence
+from swayline.llm.shards import counts_in, pack
 from tests.llm.corpus import Doc, ascii_lower, documents, odd_docs, words_of
 
 
@@ -20,6 +23,13 @@ def markov_text(seed):
     return " ".join(f"w{state}" for state in states)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1))))
+def test_packed_counts_come_back_group_by_group(groups):
+    packed = pack(np.array(sum(groups, []), np.int64), list(map(len, groups)))
+    assert [counts_in(packed[n : n + 1]).tolist() for n in range(len(groups))] == groups
+
+
 def test_tables_are_drawn_as_often_as_their_seatings_weigh():
     customers, weight, discount = 5, 1.5, 0.6
     exact = np.zeros(customers + 1)
@@ -65,19 +75,25 @@ def test_a_corpus_with_one_possible_seating_is_scored_as_by_hand(spark):
 def test_sampled_predictions_add_up_to_one_over_several_shards(spark):
     chance = random.Random(0)
     docs = [Doc(n, " ".join(chance.choices("aaaabbc", k=n % 9))) for n in range(600)]
-    model = train_language_model(documents(spark, docs), burn_in=1, samples=2, shard_text_bytes=2000)
+    table = documents(spark, docs)
+    model = train_language_model(table, burn_in=1, samples=2, shard_text_bytes=2000)
     probes = ["", "?", "? ?", *(f"{word} ?" for word in "abc"), *(f"? {word} ?" for word in "abc")]
     rows = model.score(documents(spark, [Doc(*row) for row in enumerate(probes)])).collect()
     p = {probes[row.doc_id]: 10**row.score for row in rows}
 
     # After the unknown word only the parent speaks, which lets the common factors be divided out.
-    parent = model.shards.where("length = 1").select("own_2", "own_3", "counts").collect()
+    shards = model.shards.where("length = 1").toArrow()
     count_of = Counter(word for doc in docs for word in [*doc.text.split(), ""])
-    own = {count: weights for row in parent for *weights, count in zip(*row)}
 
     def in_parent(word):
-        weights = own.get(count_of[word], (0, 0))
-        return np.mean([s.parent_probability(np.array(w)) for s, w in zip(model.samples, weights)])
+        def of_word(name):
+            return counts_in(shards[name])[counts_in(shards["counts"]) == count_of[word]].sum()
+
+        def in_sample(sweep):
+            customers, tables = (of_word(f"{n}_{sweep.number}") for n in ("sent_up", "tables_up"))
+            return sweep.parent_probability(customers - sweep.discount * tables)
+
+        return np.mean(list(map(in_sample, model.samples)))
 
     opens_unknown = p["?"] / in_parent("")
     opens = [p[f"{word} ?"] / p[f"? {word} ?"] * opens_unknown * in_parent(word) for word in "abc"]
