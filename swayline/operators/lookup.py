@@ -48,3 +48,10 @@ class Lookup:
         common = rows.join(frequent, keys, "left_semi").join(for_frequent, keys, how)
         rare = rows.join(frequent, keys, "left_anti").join(self.table, keys, how)
         return common.unionByName(rare)
+
+    def join_in_one_pass(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The same join for rows that are costly to read, and aren't grouped by the keys next.
+
+        There Spark does split the frequent keys of a shuffled join, so they need not be found.
+        """
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
