@@ -132,7 +132,8 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
 
     entries = literal_table(blocks.sparkSession, _prefix_index(templates, ranks), _INDEX_FIELDS)
     by_rank = entries.groupBy("rank").agg(F.collect_list("template").alias("templates"))
-    met = Lookup(by_rank, ["rank"]).join(probes).select(*probes.columns, F.inline("templates"))
+    listed = Lookup(by_rank, ["rank"]).join_in_one_pass(probes)
+    met = listed.select(*probes.columns, F.inline("templates"))
     size, needed = F.size("ranks"), F.col("needed")
     candidates = met.where(size >= needed).where(size - F.col("place") >= needed)
 

@@ -143,7 +143,7 @@ def train_quality_classifier(
     """Fit the label model on all rows that have words, and the scorer on a bounded sample.
 
     The sample takes whole, distinct texts by their hash, at the rate that gives `training_words`
-    words on average. It is all that reaches the driver, beside the counts of the vote patterns.
+    words on average. It is all that is collected, beside the counts of the vote patterns.
     Without any words to learn from, every text scores 0.5.
     """
     texts = docs.select("text")

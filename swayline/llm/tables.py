@@ -48,8 +48,7 @@ def packed(docs: DataFrame, *also: str) -> DataFrame:
 
 def join_by_row(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Join on `row_key`. Findings that prove small are broadcast, so that no text has to move."""
-    lookup = Lookup(findings, ["row_key"])
-    return rows.join(F.broadcast(lookup.table) if lookup.is_small else lookup.table, "row_key", how)
+    return Lookup(findings, ["row_key"]).join_in_one_pass(rows, how)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:

@@ -63,7 +63,7 @@ def write_archives(
     repeated = large.groupBy("sha1").agg(least, F.count("*").alias("n")).where("n > 1").drop("n")
 
     with scratch_scope(), target.publishing() as draft:
-        rows = Lookup(repeated, ["sha1"]).join(hashed, "left").drop("sha1")
+        rows = Lookup(repeated, ["sha1"]).join_in_one_pass(hashed, "left").drop("sha1")
         members = map_texts(rows, partial(_members, now=datetime.now(UTC)), "member binary")
         # Spark's text writer commits the files. Its line end restores each member's last byte.
         writer = members.select(F.col("member").cast("string")).write

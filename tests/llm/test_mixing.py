@@ -23,7 +23,7 @@ def test_the_excess_of_full_sources_is_reshared_until_none_is_over(spark):
     assert targets(plan.where("budget = 9")) == {"a": 200, "b": 2000, "c": 800, "d": 0}
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(spark):
+def test_weights_repeat_in_code_point_order_with_null_last(spark):
     names = [None, "\U0001f600", "～", "a", "B"]
     docs = documents(spark, [Doc(1, "word " * 100, name) for name in names])
     found = targets(plan_mix(docs, cyclic_weights([3, 1, 2]), [0.2]))
