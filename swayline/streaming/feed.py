@@ -136,7 +136,7 @@ def feed_files(
     """
     # Behind a blank line, a byte order mark stays part of the text wherever its body lands.
     body = F.coalesce("body", F.lit(""))
-    text = F.when(body.startswith("﻿"), F.concat(F.lit("\n"), body)).otherwise(body)
+    text = F.when(body.startswith("\ufeff"), F.concat(F.lit("\n"), body)).otherwise(body)
 
     def stage_packs(target: Folder) -> None:
         _delivery_writer(files, delivery, text).text(target.path)
