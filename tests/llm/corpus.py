@@ -61,8 +61,8 @@ def odd_docs() -> list[Doc]:
         Doc(-3, " \t\r\n\v\f "),
         Doc(-4, "one"),
         Doc(-5, "ONE", None, None),
-        Doc(-6, "Éa b \x1c \U0001f600 \x00 K İ 中文", "\U0001f600"),
-        Doc(-7, "same " * 300, "～"),
+        Doc(-6, "Éa\u00a0b \x1c \U0001f600 \x00 \u212a \u0130 中文", "\U0001f600"),
+        Doc(-7, "same " * 300, "\uff5e"),
         Doc(-(2**63), "same " * 120, ""),
         Doc(2**63 - 1, prose("long", 30_000)),
         Doc(-8, "x" * 200_000),

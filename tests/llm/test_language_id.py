@@ -53,7 +53,7 @@ def test_profiles_ignore_partitioning_and_rows_without_language_or_letters(spark
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
-    docs = [*odd_docs(), Doc(1, "12 ́ ²_"), Doc(2, "7a")]
+    docs = [*odd_docs(), Doc(1, "12 \u0301 ²_"), Doc(2, "7a")]
     rows = profiles.identify(documents(spark, docs)).collect()
     assert Counter((row.doc_id, row.lang_pred != "und") for row in rows) == Counter(
         (doc.doc_id, any(map(str.isalpha, doc.text or ""))) for doc in docs

@@ -41,7 +41,7 @@ def test_phrases_are_located_and_notices_add_their_labels(spark):
     expected = {
         "MIT-License. x mit\nlicense": (5, 2, 0, 3, "mit", "mit", 0.0),
         "a General. Public license; APACHE license": (6, 2, 1, 4, "apache,gpl", "apache,gpl", 0.0),
-        "submit license, mit licenses, mit license mit": (6, 0, None, None, "", "", 0.0),
+        "submit license, mit licenses, mit\u00a0license mit": (6, 0, None, None, "", "", 0.0),
         "Licensed under CC BY-NC 4.0.": (7, 0, None, None, "", "cc-by-nc", 1.0),
         "GNU Lesser General\n# Public License": (5, 1, 2, 2, "gpl", "gpl,lgpl", 1.0),
         "All of it. Rights are reserved.": (6, 0, None, None, "", "", 0.0),

@@ -24,7 +24,7 @@ def test_the_excess_of_full_sources_is_reshared_until_none_is_over(spark):
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    names = [None, "\U0001f600", "～", "a", "B"]
+    names = [None, "\U0001f600", "\uff5e", "a", "B"]
     docs = documents(spark, [Doc(1, "word " * 100, name) for name in names])
     found = targets(plan_mix(docs, cyclic_weights([3, 1, 2]), [0.2]))
     assert found == pytest.approx(dict(zip(reversed(names), [30, 10, 20, 30, 10])))

@@ -40,7 +40,7 @@ def test_spellings_of_an_address_share_a_key(url, key):
 
 def test_pages_come_back_byte_for_byte_and_repeats_become_revisits(spark, work):
     # A page that imitates the start of a record, made up for the test.
-    tricky = "﻿é\x00\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    tricky = "\ufeffé\x00\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [
         (7, "http://a/é \r\nPage-ID: 1", tricky),
         (3, "http://a/", tricky),
