@@ -50,10 +50,10 @@ class Similarity:
         return self.coordinates - self.min_collisions + 1
 
 
-def sketch(docs: pa.RecordBatch, shingle_words: int, coordinates: int) -> Columns:
-    """Per row: its hashed shingles, a 128-bit key of that set, and its first `coordinates`."""
-    shingles, sizes = _shingle_sets(docs["text"], shingle_words)
-    bounds = offsets(sizes)
+def sketch(docs: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Per row: its hashed shingles, a 128-bit key of that set, and its signature if it has any."""
+    shingles, sizes = _shingle_sets(docs["text"], similarity.shingle_words)
+    bounds, coordinates = offsets(sizes), similarity.coordinates
     filled = np.flatnonzero(sizes)
     signatures = np.zeros((len(filled), coordinates), np.uint64)
     for coordinate, factor in enumerate(mix(np.arange(coordinates)) | 1):

@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents, by an inverted join on the coordinates of MinHash signatures.
 
-1. Documents are posted under each (coordinate, value) of their signature. One that stands alone in
-   too many lists can't reach the match threshold with any other, and is done.
-2. Documents with equal shingle sets are represented by one of them.
-3. Each orders its lists from short to long. The first few, its prefix, hold all its candidates.
+1. Documents are posted under each (coordinate, value) of their signature.
+2. Each orders its lists from short to long. The first few, its prefix, hold all its candidates.
+   Most documents stand alone in these, and are done.
+3. Documents with equal shingle sets are represented by one of them.
 4. Each is compared with its leader, the most central document of those lists, and with a bounded
    tile of that leader's other followers. This connects a group of any size in linear time.
 5. Documents that share a prefix list, and are neither compared nor connected yet, meet in further
@@ -30,8 +30,6 @@ from swayline.operators.lookup import Lookup
 # About so many shingles and coordinates make one side of a tile.
 TILE_VALUES = 128 * 1024
 
-_KEY = "struct<doc_id: long, content: long>"
-_SKETCH = f"row_key {_KEY}, n_shingles long, set_key binary, signature array<long>"
 _CENTRAL_FIRST = [(name, "descending") for name in ("centrality", "doc_id", "content")]
 # Small enough for the shingles to stay in the processor's cache over all coordinates.
 _SKETCH_BYTES = 512 * 1024
@@ -78,119 +76,133 @@ def drop_near_duplicates(
 def _roots(docs: DataFrame, similarity: Similarity, tile_values: int) -> DataFrame:
     """Per row: row_key, n_shingles, and root, the least row_key of its group."""
     texts = docs.select(row_key(), "text")
-    screened = min(similarity.coordinates, similarity.prefix_length * 4 // 3)
-    sketches = stored(_sketches(texts, similarity, screened, _SKETCH))
-    suspects = _with_company(sketches.where("row_key.doc_id IS NOT NULL"), similarity)
-    classes = stored(suspects.groupBy("set_key").agg(F.min("row_key").alias("row_key")))
-
-    chosen = join_by_row(texts, classes.select("row_key"), "left_semi").dropDuplicates(["row_key"])
-    schema = f"{_SKETCH}, shingles array<long>"
-    sets = stored(_sketches(chosen, similarity, similarity.coordinates, schema).drop("set_key"))
-    components = connected_components(_InvertedJoin(sets, similarity, tile_values).links())
-
-    linked = classes.join(components.withColumnRenamed("node", "row_key"), "row_key", "left")
-    root = F.coalesce("root", "row_key").alias("root")
-    roots = Lookup(linked.select("set_key", root), ["set_key"])
+    sketched = _sketches(texts, similarity, "n_shingles long, set_key binary")
+    sketches = stored(sketched.withColumn("number", F.monotonically_increasing_id()))
+    comparable = sketches.where("n_shingles > 0 AND row_key.doc_id IS NOT NULL")
+    first = F.min(F.struct("row_key", "number", "n_shingles")).alias("first")
+    classes = stored(comparable.groupBy("set_key").agg(first, F.count("*").alias("copies")))
+
+    join = _InvertedJoin(similarity, tile_values, comparable, classes.select("first.*"), texts)
+    components = connected_components(join.links())
+    linked = classes.join(components, F.col("first.row_key") == F.col("node"), "left")
+    shared = linked.where("copies > 1 OR root IS NOT NULL")
+    root = F.coalesce("root", "first.row_key").alias("root")
+    roots = Lookup(shared.select("set_key", root), ["set_key"])
     found = roots.join(sketches.drop("signature"), "left")
     identified = F.when(F.isnotnull("row_key.doc_id"), F.col("root"))
     return found.select("row_key", "n_shingles", F.coalesce(identified, "row_key").alias("root"))
 
 
-def _sketches(texts: DataFrame, similarity: Similarity, coordinates: int, schema: str) -> DataFrame:
-    kernel = partial(sketch, shingle_words=similarity.shingle_words, coordinates=coordinates)
-    return map_texts(texts, kernel, schema, _SKETCH_BYTES)
-
-
-def _postings(sketches: DataFrame) -> DataFrame:
-    posted = sketches.select("row_key", F.posexplode("signature").alias("coordinate", "value"))
-    return posted.select("row_key", "coordinate", F.xxhash64("coordinate", "value").alias("list"))
-
-
-def _with_company(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the rows that are alone in a whole prefix's worth of lists."""
-    only_row = F.struct(*(F.min(f"row_key.{part}").alias(part) for part in ("doc_id", "content")))
-    lists = _postings(sketches).groupBy("list").agg(only_row.alias("row_key"), F.count("*"))
-    alone = lists.toDF("list", "row_key", "length").where("length = 1").groupBy("row_key").count()
-    loners = alone.where(F.col("count") >= similarity.prefix_length)
-    return sketches.where("n_shingles > 0").join(loners, "row_key", "left_anti")
+def _sketches(texts: DataFrame, similarity: Similarity, columns: str) -> DataFrame:
+    schema = f"row_key struct<doc_id: long, content: long>, signature array<long>, {columns}"
+    return map_texts(texts, partial(sketch, similarity=similarity), schema, _SKETCH_BYTES)
 
 
 class _InvertedJoin:
-    """Finds links that connect the same distinct `sets` as all similar pairs would."""
-
-    def __init__(self, sets: DataFrame, similarity: Similarity, tile_values: int):
-        self.sets, self.similarity, self.tile_values = sets, similarity, tile_values
-        self.prefixes = stored(self._prefixes())
+    """Finds links that connect the same `representatives` as all similar pairs would."""
+
+    def __init__(
+        self,
+        similarity: Similarity,
+        tile_values: int,
+        sketches: DataFrame,
+        representatives: DataFrame,
+        texts: DataFrame,
+    ):
+        self.similarity, self.tile_values = similarity, tile_values
+        self.prefixes = stored(self._prefixes(sketches, representatives))
+        self.followers = stored(self._followers())
+        needed = join_by_row(texts, self.followers.select("row_key"), "left_semi")
+        once = needed.dropDuplicates(["row_key"])
+        self.sets = stored(_sketches(once, similarity, "shingles array<long>"))
 
     def links(self) -> DataFrame:
-        followers = stored(self._followers())
-        near_leaders = stored(self._link(self._leader_tiles(followers)))
-        is_core = F.col("root") == F.col("tile.leader")
-        standing = near_leaders.select("row_key", "tile.leader", is_core.alias("is_core"))
-        family = F.struct("leader", "is_core", (F.col("slices") > 1).alias("is_split"))
-        placed = followers.join(standing.distinct(), ["row_key", "leader"])
-        families = placed.select("row_key", family.alias("family"))
-        across = self._link(self._family_tiles(stored(self._meetings(families))))
+        near_leaders = stored(self._link(self._leader_tiles()))
+        visits = stored(self._visits(self._families(near_leaders)))
+        across = self._link(self._visiting_tiles(visits))
         return near_leaders.select("row_key", "root").union(across.select("row_key", "root"))
 
-    def _prefixes(self) -> DataFrame:
-        """Per set: its shortest shared lists, and its collisions with all others, `centrality`."""
-        postings = _postings(self.sets)
-        lengths = Lookup(postings.groupBy("list").count().where("count > 1"), ["list"])
+    def _prefixes(self, sketches: DataFrame, representatives: DataFrame) -> DataFrame:
+        """Per set: its shortest shared lists, and their total length as its `centrality`."""
+        posted = sketches.select("number", F.posexplode("signature").alias("coordinate", "value"))
+        postings = posted.withColumn("list", F.xxhash64("coordinate", "value"))
+        lengths = stored(postings.groupBy("list").count().where("count > 1"))
+        # Nothing reuses this join's partitioning, so Spark splits the lists of a large group.
+        shared = postings.join(lengths.hint("merge"), "list").repartition("number")
         shortest_first = F.sort_array(F.collect_list(F.struct("count", "list", "coordinate")))
-        shared = lengths.join(postings).repartition("row_key").groupBy("row_key")
-        ordered = shared.agg(shortest_first.alias("lists"), F.sum("count").alias("centrality"))
+        ordered = shared.groupBy("number").agg(shortest_first.alias("lists"))
         length = F.size("lists") - self.similarity.min_collisions + 1
-        weight = F.col("n_shingles") + self.similarity.coordinates
-        return (
-            ordered.where(length > 0)
-            .select("row_key", "centrality", F.slice("lists", 1, length).alias("prefix"))
-            .join(self.sets.select("row_key", weight.alias("weight")), "row_key")
+        cut = ordered.where(length > 0).withColumn("prefix", F.slice("lists", 1, length))
+        return cut.join(representatives, "number").select(
+            "row_key",
+            "prefix",
+            F.expr("aggregate(prefix.count, 0L, (total, n) -> total + n)").alias("centrality"),
+            (F.col("n_shingles") + self.similarity.coordinates).alias("weight"),
         )
 
     def _followers(self) -> DataFrame:
-        """Each set's leader, and the number of slices that the leader's followers fill."""
+        """Each set's leader, and the number of slices that the leader's followers fill.
+
+        The leader is the best set in the lists of the best set in its own lists. That second step
+        unites a large group even if no one member stands in all of its lists.
+        """
         rank = F.struct("centrality", "row_key").alias("rank")
         posted = self.prefixes.select(rank, "weight", F.explode("prefix.list").alias("list"))
-        heads = Lookup(posted.groupBy("list").agg(F.max("rank").alias("head")), ["list"])
+        lists = posted.groupBy("list").agg(F.max("rank").alias("head"), F.count("*").alias("n"))
+        heads = Lookup(lists.where("n > 1").drop("n"), ["list"])
         by_set = heads.join(posted).groupBy("rank.row_key", "weight")
-        led = stored(by_set.agg(F.max("head")["row_key"].alias("leader")))
+        best = stored(by_set.agg(F.max("head")["row_key"].alias("best")))
+        onward = Lookup(best.select("row_key", "best").toDF("best", "leader"), ["best"])
+        led = onward.join(best).drop("best")
         return Lookup(led.groupBy("leader").agg(self._slices()), ["leader"]).join(led)
 
-    def _leader_tiles(self, followers: DataFrame) -> DataFrame:
+    def _leader_tiles(self) -> DataFrame:
         """One tile for each slice of followers, with their leader in it."""
-        members = followers.select("row_key", "leader", F.array(_own_slice()).alias("parts"))
+        members = self.followers.select("row_key", "leader", F.array(_own_slice()).alias("parts"))
         all_slices = F.sequence(F.lit(0), F.col("slices") - 1)
-        leaders = followers.select("leader", "slices").distinct()
+        leaders = self.followers.select("leader", "slices").distinct()
         seats = members.union(leaders.select("leader", "leader", all_slices))
         filled = self._with_sets(seats).withColumn("part", F.explode("parts"))
         return filled.withColumns({"tile": F.struct("leader", "part"), "side": F.lit(0)})
 
-    def _meetings(self, families: DataFrame) -> DataFrame:
-        """For each set, the families in its prefix lists that it must still be compared with.
+    def _families(self, near_leaders: DataFrame) -> DataFrame:
+        """Part each leader's followers into those that are `settled` among themselves and the rest.
+
+        They are if they all shared one tile, or are all connected with the leader.
+        """
+        connected = (F.col("root") == F.col("tile.leader")).alias("connected")
+        standing = near_leaders.select("row_key", "tile.leader", connected).distinct()
+        settled = (F.col("connected") | (F.col("slices") == 1)).alias("settled")
+        family = F.struct("slices", "leader", settled).alias("family")
+        return self.followers.join(standing, ["row_key", "leader"]).select("row_key", family)
+
+    def _visits(self, families: DataFrame) -> DataFrame:
+        """Per `host` family: its guests, on side -1, and its members whom they meet, on side 1.
 
-        A leader has two families: its core, which is connected with it, and its other followers.
+        A set visits the larger families in its prefix lists, and its own unless that is settled.
+        So a large family is sent for once, however many small ones resemble it.
         """
         members = self.prefixes.join(families, "row_key")
-        posted = stored(members.select("row_key", "weight", "family", F.explode("prefix.list")))
-        present = posted.select("col", F.col("family").alias("other")).distinct()
-        both_core = F.col("family.is_core") & F.col("other.is_core")
-        is_open = F.expr("family.leader != other.leader") | F.col("family.is_split") & ~both_core
-        met = posted.join(present, "col").where(is_open)
-        return met.select("row_key", "weight", "family", "other").distinct()
-
-    def _family_tiles(self, meetings: DataFrame) -> DataFrame:
-        """One tile for each slice of a family and each slice of a family that it meets."""
-        pair = ["family", "other"]
-        own = meetings.groupBy(*pair).agg(self._slices())
-        sizes = own.join(own.toDF("other", "family", "other_slices"), pair)
-        seats = self._with_sets(Lookup(sizes, pair).join(meetings))
-        facing = F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1))
-        here = F.struct("family", _own_slice().alias("part"))
-        there = F.struct(F.col("other").alias("family"), "part")
-        tile = F.struct(F.least(here, there).alias("low"), F.greatest(here, there).alias("high"))
-        side = F.when(here < there, -1).when(here > there, 1).otherwise(0)
-        return seats.withColumn("part", facing).withColumns({"tile": tile, "side": side})
+        lists = F.explode("prefix.list").alias("list")
+        posted = stored(members.select("row_key", "weight", "family", lists))
+        present = posted.select("list", F.col("family").alias("host")).distinct()
+        is_due = "host > family OR host = family AND NOT family.settled"
+        guests = stored(posted.join(present, "list").where(is_due).drop("family"))
+        visited = guests.select("list", "host").distinct()
+        hosts = posted.withColumnRenamed("family", "host").join(visited, visited.columns, "semi")
+        both = guests.withColumn("side", F.lit(-1)).unionByName(hosts.withColumn("side", F.lit(1)))
+        return both.drop("list").distinct()
+
+    def _visiting_tiles(self, visits: DataFrame) -> DataFrame:
+        """One tile for each slice of a host's guests and each slice of its members."""
+        party = ["host", "side"]
+        own = visits.groupBy(*party).agg(self._slices())
+        facing = own.select("host", -F.col("side"), "slices").toDF(*party, "facing_slices")
+        seats = self._with_sets(Lookup(own.join(facing, party), party).join(visits))
+        seats = seats.withColumn("part", F.explode(F.expr("sequence(0, facing_slices - 1)")))
+        parts = F.array(_own_slice(), "part")
+        guests_first = F.when(F.col("side") < 0, parts).otherwise(F.reverse(parts))
+        return seats.withColumn("tile", F.struct("host", guests_first.alias("parts")))
 
     def _slices(self) -> Column:
         needed = F.ceil(F.sum("weight") / self.tile_values)
