@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.llm.batches import Columns, changes, flat, lists, map_texts, mix, offsets
+from swayline.llm.text import valid_text
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
@@ -45,7 +46,7 @@ class LanguageProfiles:
         first wins.
         """
         schema = "doc_id long, lang_pred string, score double"
-        return map_texts(docs.select("doc_id", "text"), self._nearest, schema, _SLICE_BYTES)
+        return map_texts(docs.select("doc_id", valid_text()), self._nearest, schema, _SLICE_BYTES)
 
     def _nearest(self, docs: pa.RecordBatch) -> Columns:
         trigrams = _Trigrams(docs["text"])
@@ -64,7 +65,7 @@ def learn_languages(docs: DataFrame) -> LanguageProfiles:
     Rows without a language or without a letter add nothing. The sums are integers, so they don't
     depend on how the rows are partitioned.
     """
-    labelled = docs.where(F.isnotnull("lang")).select("lang", "text")
+    labelled = docs.where(F.isnotnull("lang")).select("lang", valid_text())
     parts = map_texts(labelled, _bundle_by_language, "lang string, sums array<long>", _SLICE_BYTES)
     cells = parts.select("lang", F.posexplode("sums")).groupBy("lang", "pos").sum("col")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "total"))).total

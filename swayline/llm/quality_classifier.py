@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayline.llm.batches import Columns, Words, changes, flat, hash_strings, lists, map_texts, mix
+from swayline.llm.text import valid_text
 from swayline.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model, sigmoid
 
 FEATURES = 2**18
@@ -127,7 +128,7 @@ class QualityClassifier:
         Only the text counts, so ids may be null or repeated. A null or wordless text scores 0.
         A score that equals the threshold is kept.
         """
-        rows = docs.select("doc_id", "text")
+        rows = docs.select("doc_id", valid_text())
         scores = map_texts(rows, self._score, "doc_id long, score double", _SLICE_BYTES)
         return scores.withColumn("kept", F.col("score") >= threshold)
 
@@ -146,7 +147,7 @@ def train_quality_classifier(
     words on average. It is all that is collected, beside the counts of the vote patterns.
     Without any words to learn from, every text scores 0.5.
     """
-    texts = docs.select("text")
+    texts = docs.select(valid_text())
     voted = map_texts(texts, _vote, "votes array<byte>, n_words long", _SLICE_BYTES)
     totals = F.count("*").alias("n"), F.sum("n_words").alias("n_words")
     tally = voted.where("n_words > 0").groupBy("votes").agg(*totals).toArrow()

@@ -16,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The column `text`, with bytes that are no UTF-8 replaced, so that Python can decode it."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

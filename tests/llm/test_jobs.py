@@ -1,8 +1,12 @@
 """The jobs on stored tables: against their SQL in DuckDB, and against what they never saw."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from swayline import cli
 from swayline.llm import jobs
 from tests.comparison import assert_same_rows, run_sql
 
@@ -52,3 +56,38 @@ def test_documents_that_quote_an_item_are_flagged(spark, medium_data):
     found = jobs.benchmark_contamination(spark, medium_data).where("contaminated").collect()
     assert verbatim <= {row.doc_id for row in found}
     assert 0 < len(found) <= 1.2 * len(verbatim)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.license_scan, jobs.quality_rule_verdicts, jobs.source_mix, jobs.benchmark_contamination],
+)
+def test_every_step_stays_in_the_jvm_and_pairs_only_by_key(
+    spark, monkeypatch, capsys, small_data, job
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    job(spark, small_data).explain()
+    plans = capsys.readouterr().out
+    assert "documents.parquet" in plans
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize("job", [jobs.language_predictions, jobs.quality_scores])
+def test_bytes_that_are_no_utf8_fail_no_model(spark, tmp_path, job):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, string(x'6120fffe20c3') AS text, 'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row.doc_id for row in job(spark, str(tmp_path)).collect()] == [1]
+
+
+@pytest.mark.parametrize("name", cli.jobs_in(jobs))
+def test_every_job_explains_itself(name, capsys):
+    with pytest.raises(SystemExit) as stop:
+        cli.main([name, "--help"], cli.jobs_in(jobs))
+    assert stop.value.code == 0 and "--data-dir" in capsys.readouterr().out
