@@ -19,7 +19,7 @@ TOKENS_SCHEMA = "vocabulary binary, codes binary, lengths binary"
 PAIR_KEY_BYTES = 6
 
 _PARTIAL_COUNTS = (
-    "shard long, keys binary, word_counts binary, contexts binary, words binary, counts binary"
+    "shard int, keys binary, word_counts binary, contexts binary, words binary, counts binary"
 )
 _SHARD_COUNTS = (
     "shard long, word_keys binary, counts binary, n_words long, n_tokens long, pair_keys binary,"
@@ -81,7 +81,8 @@ def count_words_and_pairs(texts: DataFrame, shards: int) -> tuple[DataFrame, Dat
         return pa.table({"shard": parts["shard"][:1], **_words(parts), **_pairs(parts)}, types)
 
     parts = map_texts(texts, partial(_count_slice, sharding=Sharding(shards)), _PARTIAL_COUNTS)
-    both = stored(parts.groupBy("shard").applyInArrow(total, _SHARD_COUNTS))
+    one_per_task = parts.repartitionById(shards, "shard").groupBy("shard")
+    both = stored(one_per_task.applyInArrow(total, _SHARD_COUNTS))
     of_words = "word_keys", "counts", "n_words", "n_tokens"
     words = both.select("shard", *of_words).withColumnRenamed("word_keys", "keys")
     return words, both.drop(*of_words).withColumnRenamed("pair_keys", "keys")

@@ -5,7 +5,7 @@ Each table sends one customer to the parent restaurant that all contexts share,
 tables draw from a uniform distribution over the known words and one unknown word. The seating is
 sampled by blocked Gibbs sweeps, and a text is scored by the mean prediction of the last few.
 
-No word or bigram is pruned. The model stays in shards, and the driver sees only their totals.
+No word or bigram is pruned. The model stays in shards, and only their totals are collected.
 """
 
 from __future__ import annotations
@@ -94,14 +94,19 @@ class LanguageModel:
     samples: Sequence[Sweep]
     train_tokens: int
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, portions: int = 2) -> DataFrame:
         """Per row: doc_id, n_tokens, n_known, base_score, score and perplexity.
 
         `score` is the log10 probability of the text's words and its end, and `base_score` the same
         under word counts with a half added. A null text is empty, which leaves the end as its only
         token. Each row is scored by itself, whatever its doc_id.
+
+        The lookups take twice the text's size in scratch space. Rows are scored in `portions` that
+        use this space in turn, at the price of reading the model for each.
         """
-        scores = stored_result(docs.sparkSession, lambda: self._scores(docs))
+        portion = F.pmod(F.xxhash64("doc_id"), F.lit(portions))
+        steps = (partial(self._scores, docs.where(portion == n)) for n in range(portions))
+        scores = reduce(DataFrame.union, (stored_result(docs.sparkSession, s) for s in steps))
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _scores(self, docs: DataFrame) -> DataFrame:
