@@ -50,8 +50,11 @@ def with_preceding(
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], position: str, into: str) -> DataFrame:
     """Number each key's rows from 1, as bigint, in order of position."""
-    ones = rows.withColumn("_one", F.lit(1))
-    return _from_one(with_preceding(ones, keys, position, "_one", SUM, into), into)
+    calm, crowded = split_crowded(rows, keys)
+    numbered = calm.withColumn(into, _row_number(keys, position))
+    if crowded is None:
+        return numbered
+    return numbered.unionByName(_number_in_blocks(crowded, keys, position, into))
 
 
 def leading_rows(
@@ -74,15 +77,14 @@ def leading_rows(
             return few_per_key.join(count.select(*keys, "count"), list(keys))
         return few_per_key.withColumn("count", F.lit(count))
 
-    in_reach = F.coalesce(into, F.lit(0)) < F.col("count")
-    running = _Running(keys, position, "_one", SUM, into)
-    calm, crowded = split_crowded(rows.withColumn("_one", F.lit(1)), keys, sizes=sizes)
-    counted = running.in_blocks(with_count(calm), ())
+    def in_reach(blocks: DataFrame) -> DataFrame:
+        return with_count(blocks).where(F.coalesce(into, F.lit(0)) < F.col("count"))
+
+    calm, crowded = split_crowded(rows, keys, sizes=sizes)
+    numbered = with_count(calm).withColumn(into, _row_number(keys, position))
     if crowded is not None:
-        counted = counted.unionByName(
-            running.in_blocks(crowded, choose=lambda blocks: with_count(blocks).where(in_reach))
-        )
-    return _from_one(counted.where(in_reach), into).drop("count")
+        numbered = numbered.unionByName(_number_in_blocks(crowded, keys, position, into, in_reach))
+    return numbered.where(F.col(into) <= F.col("count")).drop("count")
 
 
 def distinct_blocks(
@@ -149,5 +151,13 @@ class _Running:
         return self.fold.aggregate(self.value).over(earlier)
 
 
-def _from_one(counted: DataFrame, name: str) -> DataFrame:
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_one")
+def _row_number(keys: Sequence[str], position: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(position)).cast("bigint")
+
+
+def _number_in_blocks(
+    rows: DataFrame, keys: Sequence[str], position: str, into: str, choose: Choice | None = None
+) -> DataFrame:
+    ones = rows.withColumn("_one", F.lit(1))
+    counted = _Running(keys, position, "_one", SUM, into).in_blocks(ones, choose=choose)
+    return counted.withColumn(into, F.coalesce(into, F.lit(0)) + 1).drop("_one")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +36,11 @@ def split_crowded(
         found = rows.groupBy(*keys).agg(verdict).where("_crowded").select(*keys)
     else:
         found = sizes.where(F.col("n_rows") > GROUP_LIMIT).select(*keys)
-    if not len(few := found.limit(_FEW_KEYS + 1).toArrow()):
+    if not (few := found.take(_FEW_KEYS + 1)):
         return rows, None
     if len(few) <= _FEW_KEYS:
-        found = rows.sparkSession.createDataFrame(few, found.schema).coalesce(1)
+        listed = pa.Table.from_pylist([key.asDict() for key in few])
+        found = rows.sparkSession.createDataFrame(listed, found.schema).coalesce(1)
     crowded = Lookup(found, keys)
     return crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi")
 
