@@ -41,6 +41,7 @@ def intake_raw_csv(
     profile_columns(readings).show(truncate=False)
     first_rows(readings, "row_no").show(truncate=False)
     print(f"{persons.count()} distinct pids, also stored in {work / 'persons.parquet'}:")
+    print("appearance_no pid")
     for person in persons.orderBy("appearance_no").toLocalIterator():
         print(person.appearance_no, repr(person.pid))
     return readings
