@@ -147,7 +147,9 @@ def _backlogs(files: DataFrame) -> dict[str, dict[str, int]]:
 def _files(stream: WatchedStream) -> DataFrame:
     """The files that have landed, and those that the checkpoint lists for finished triggers."""
     spark = stream.inbox.spark
-    landed = spark.read.load(stream.inbox.path, "binaryFile", recursiveFileLookup=True)
+    # A file that has been read may be archived between being listed and being counted.
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+    landed = spark.read.load(stream.inbox.path, "binaryFile", **options)
     files = landed.select(_bare("_metadata.file_path"), "length", F.lit(False).alias("done"))
     if commits := (stream.checkpoint / "commits").names():
         offsets = (stream.checkpoint / "offsets").read_note(max(commits, key=int))

@@ -12,7 +12,7 @@ from swayline.plans import landed_files, live, person_streams, replays, result_f
 from swayline.sinks.reports import last_report
 from swayline.sources.sensor_files import Inbox
 from swayline.sources.tables import read_sound_readings, read_table, stream_table
-from swayline.streaming import control
+from swayline.streaming import control, health
 from swayline.streaming.dedup import distinct_readings
 from swayline.streaming.health import HealthMonitor, WatchedStream
 from swayline.streaming.sensors import LandedWindows, PersonFanout, PersonWindows, magnitude_csv
@@ -47,8 +47,8 @@ def test_each_landed_line_reaches_the_output_once_across_restarts(spark, work):
     output = live.watch_sensor_folders(spark, inbox.path, work.path, run_s=1)
     assert bag(output) == Counter([(at(0), "A", 5.0), (at(0), "B", 2.0), (None, None, None)])
     assert files_in(work / "output") == before
-    health = spark.read.parquet((work / "health").path)
-    assert set(bag(health.select("files_done", "backlog_files"))) == {(2, 0)}
+    checks = spark.read.parquet((work / "health").path)
+    assert set(bag(checks.select("files_done", "backlog_files"))) == {(2, 0)}
 
 
 def test_a_paced_replay_delivers_whole_batches_and_replaces_its_result(spark, tmp_path, work):
@@ -186,6 +186,20 @@ def test_the_monitoring_job_raises_both_flags_for_a_slow_stream(spark, monkeypat
     assert checks.agg(F.max(F.col("files_done") + F.col("backlog_files"))).first()[0] == 16
 
 
+def test_a_file_may_be_archived_in_the_middle_of_a_health_check(spark, monkeypatch, work):
+    inbox, backlogs = work / "inbox", health._backlogs
+    land(inbox, "1.csv", f"{START_MS},P,1,0,0\n")
+    live.catch_up_sensor_folders(spark, inbox.path, work.path)
+
+    def archive_and_count(files):
+        (inbox / "1.csv").move_to(work / "archived.csv")
+        return backlogs(files)
+
+    monkeypatch.setattr(health, "_backlogs", archive_and_count)
+    assert live.watch_sensor_folders(spark, inbox.path, work.path, run_s=0).count() == 1
+    assert spark.read.parquet((work / "health").path).first().files_done == 1
+
+
 def test_only_committed_output_is_merged(spark, work):
     inbox, run = work / "inbox", work / "run"
     land(inbox, "A/1.csv", f"{START_MS},A,3,4,0\n")
