@@ -6,6 +6,7 @@ streams has no whole batch left or its batch limit is reached.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -69,13 +70,18 @@ def batch_counts(runs: DataFrame, streams: DataFrame) -> DataFrame:
 
 
 def assign_batches(
-    runs: DataFrame, readings: DataFrame, streams: DataFrame, counts: DataFrame
+    runs: DataFrame,
+    readings: DataFrame,
+    streams: DataFrame,
+    counts: DataFrame,
+    relay: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per run and replayed reading, with run_id, batch_no, line_no and due_s added.
 
     ``streams`` and ``counts`` come from :func:`run_streams` and :func:`batch_counts`. Each person
     is numbered once, only as far as the most demanding run needs. The numbered readings are copied
-    to the runs where they lie, unless many runs list the person.
+    to the runs where they lie, unless many runs list the person. A ``relay`` may turn them into a
+    stream before they are copied, and the result is then a stream too.
     """
     quota = (F.col("batches") * F.col("batch_size")).alias("quota")
     quotas = materialize(
@@ -91,7 +97,8 @@ def assign_batches(
     popular, others = demand.table.where(is_popular), demand.table.where(~is_popular)
 
     def numbered(persons: DataFrame) -> DataFrame:
-        return leading_rows(readings, ["pid"], "row_no", "place", persons, sizes=persons)
+        rows = leading_rows(readings, ["pid"], "row_no", "place", persons, sizes=persons)
+        return relay(rows) if relay else rows
 
     copies = [numbered(others).join(quotas, "pid").where(F.col("place") <= F.col("quota"))]
     if not popular.isEmpty():

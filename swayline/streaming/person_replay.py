@@ -46,9 +46,10 @@ def replay_persons(
 def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame:
     """Carry out all requested runs in one stream, and merge each into a CSV file of its own.
 
-    Rows carry their run_id and the files lie in ``<work>/runs/<run_id>``, so runs that share
-    persons or a work_dir stay apart. The table ``plan`` in the call's subfolder tells how much
-    each run replayed. Returns run_id, time, pid and mag from the merged files.
+    A reading enters the stream once and is copied there to each run that replays it. Rows carry
+    their run_id and the files lie in ``<work>/runs/<run_id>``, so runs that share persons or a
+    work_dir stay apart. The table ``plan`` in the call's subfolder tells how much each run
+    replayed. Returns run_id, time, pid and mag from the merged files.
     """
     spark = work.spark
     attempt = new_attempt(work)
@@ -61,11 +62,13 @@ def replay_runs(runs: DataFrame, readings: DataFrame, work: Folder) -> DataFrame
         log.warning("%d runs replay nothing; they have 0 batches in %s", idle, plan)
 
     with attempt.staging() as staged:
-        inbox = (staged / "inbox").path
-        replayed = replay.assign_batches(runs, readings, streams, counts)
-        replayed = replayed.select("run_id", *readings.drop("row_no").columns)
-        replayed.write.parquet(inbox)
-        rows = with_magnitude(stream_parquet(spark, inbox, replayed.schema))
+
+        def as_stream(needed: DataFrame) -> DataFrame:
+            inbox = staged / f"inbox-{len(staged.names())}"
+            needed.write.parquet(inbox.path)
+            return stream_parquet(spark, inbox.path, needed.schema)
+
+        rows = with_magnitude(replay.assign_batches(runs, readings, streams, counts, as_stream))
         output = AppendedFiles(rows.select("run_id", "time", "pid", "mag"), attempt).catch_up()
 
     # The files of runs that are no longer requested stay, but are not part of the result.

@@ -15,6 +15,7 @@ from swayline.operators.magnitudes import WINDOW_MS
 from swayline.plans import audits, inspection, motion, person_streams, replays, result_files
 from swayline.session import required_settings
 from swayline.sources.tables import read_sound_readings
+from swayline.streaming import person_replay
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import bag, table
 from tests.job_sql import SQL_OF_JOB
@@ -106,6 +107,22 @@ def test_a_popular_persons_readings_reach_every_run_once(spark):
     assert bag(found) == Counter((n, quota, sum(range(quota))) for n, quota in quotas.items())
 
 
+def test_readings_that_many_runs_replay_enter_the_stream_once(spark, monkeypatch, work):
+    readings = table(spark, "accel_readings", [(n, n, "PQ"[n % 2], n, 0, 0) for n in range(12)])
+    requests = [(n, "w", ["P"], 2, 2, 0) for n in range(40)] + [(40, "w", ["P", "Q"], 3, 1, 0)]
+    entered, stream_parquet = [], person_replay.stream_parquet
+
+    def counting(session, path, schema):
+        entered.append(session.read.parquet(path).count())
+        return stream_parquet(session, path, schema)
+
+    monkeypatch.setattr(person_replay, "stream_parquet", counting)
+    merged = person_replay.replay_runs(table(spark, "replay_runs", requests), readings, work)
+    of_one = [(run, mag) for run in range(40) for mag in (0, 2, 4, 6)]
+    assert bag(merged.select("run_id", "mag")) == Counter(of_one + [(40, mag) for mag in range(6)])
+    assert sum(entered) == 4 + 3
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -117,6 +134,7 @@ def test_a_popular_persons_readings_reach_every_run_once(spark):
         motion.smoothed_magnitude,
         motion.window_motion_features,
         person_streams.diary_tagged_stream,
+        replays.configured_runs_magnitude_job,
         replays.replay_batch_assignment,
         replays.replay_by_column_job,
         replays.two_person_magnitude_job,
