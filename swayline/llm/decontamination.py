@@ -4,10 +4,15 @@ A seed is the hash of the tokens under the ones of a mask, so it ignores those u
 The masks are lossless: wherever the substitutions fall in a window, some mask fits in beside or
 around them. The corpus's seeds first pass a Bloom filter of bounded size, so that only likely hits
 are shuffled, and the benchmark may be of any size. Each hit is then verified token by token.
+
+A stock phrase, such as the instruction that opens every item, puts many windows under one seed.
+Its hits aren't compared with each of them, but looked up under every choice of substitutions. So
+the work for a hit has a bound, however alike the items are.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -18,9 +23,12 @@ from pyspark.sql import functions as F
 from swayline.llm.tables import join_by_row, packed, row_key, stored, stored_result
 from swayline.llm.text import indices, let, numbered_spans, whole_text, words
 from swayline.operators.bloom import may_match
+from swayline.operators.lookup import Lookup
 
 # A run of letters and digits; in Chinese and Japanese, which have no spaces, a single character.
 TOKEN = r"[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
+# A seed with more windows than this belongs to a stock phrase. No result depends on the value.
+STOCK_WINDOWS = 64
 
 _SEGMENT_TOKENS = 256
 
@@ -55,6 +63,13 @@ class Overlap:
         """Each mask with each shift at which it fits into the window."""
         return [(mask, at) for mask in self.masks for at in range(self.window - len(mask) + 1)]
 
+    @property
+    def variants(self) -> list[tuple[int, tuple[int, ...]]]:
+        """Each length that a leak may have, with each choice of places that may be replaced."""
+        choices = (combinations(range(self.window), n) for n in range(self.substitutions + 1))
+        whole = [(self.window, replaced) for some in choices for replaced in some]
+        return whole + [(length, ()) for length in range(self.min_tokens, self.window)]
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
@@ -62,9 +77,9 @@ def find_contamination(
     """Per row: doc_id, contaminated, n_leaked_tokens and `leaks`, a list of (start, end, item_ids).
 
     `benchmark` has item_id and text. Case and punctuation are ignored. A leak counts tokens from 0
-    and excludes its end. A window that several items share is credited to the least item_id, and
-    an item without an id still counts. Null and empty texts match nothing, on either side. Every
-    row is judged by its own text, whether its doc_id is unique, repeated or null.
+    and excludes its end. A window that matches several items is credited to the closest, and then
+    to the least item_id; an item without an id still counts. Null and empty texts match nothing,
+    on either side. Every row is judged by its own text, be its doc_id unique, repeated or null.
     """
     found = stored_result(docs.sparkSession, lambda: _leaks(docs, benchmark, overlap))
     leaks = F.coalesce("leaks", F.array())
@@ -86,22 +101,73 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    closest = F.min(F.struct("replaced", F.isnull("item_id"), "item_id"))["item_id"]
+    matches = _matches(docs, benchmark, overlap).withColumn("end", F.expr("start + length"))
+    spans = matches.groupBy("row_key", "start", "end").agg(closest.alias("item_id"))
+
+    items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    leak = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), items)
+    merged = numbered_spans(spans).groupBy("row_key", "span_no").agg(leak.alias("leak"))
+    return merged.groupBy("row_key").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The leaked windows: row_key, start, length, item_id, and how many tokens are `replaced`."""
     wanted = stored(_benchmark_seeds(benchmark, overlap))
-    hits = _likely_hits(docs, wanted, overlap).join(wanted.hint("merge"), "seed")
+    hits = _likely_hits(docs, wanted, overlap)
+    shifts = F.collect_set("shift").alias("shifts")
+    seeds = wanted.groupBy("seed").agg(F.count("*").alias("n"), shifts)
+    stock = Lookup(seeds.where(F.col("n") > STOCK_WINDOWS).drop("n"), ["seed"])
+    if stock.table.isEmpty():
+        return _compared(hits, wanted, overlap)
+
+    hits = stored(stock.join_in_one_pass(hits, "left"))
+    rare = _compared(hits.where("shifts IS NULL"), stock.join(wanted, "left_anti"), overlap)
+    common = _looked_up(hits.where("shifts IS NOT NULL"), stock.join(wanted, "left_semi"), overlap)
+    return rare.unionByName(common)
 
+
+def _compared(hits: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFrame:
+    """Compare the tokens around each hit with each window under its seed."""
     length, offset = F.size("window"), F.col("lead") - F.col("shift")
     fits = (offset >= 0) & (offset + length <= F.size("context"))
     differs = F.zip_with(F.slice("context", offset + 1, length), "window", lambda a, b: a != b)
+    replaced = F.when(fits, F.size(F.array_remove(differs, False)))
     allowed = F.when(length == overlap.window, overlap.substitutions).otherwise(0)
-    verified = hits.where(F.when(fits, F.size(F.array_remove(differs, False)) <= allowed))
-    start = F.col("at") - F.col("shift")
-    bounds = start.alias("start"), (start + length).alias("end")
-    spans = verified.select("row_key", *bounds, "item_id")
+    verified = hits.join(wanted.hint("merge"), "seed").where(replaced <= allowed)
+    start = (F.col("at") - F.col("shift")).alias("start")
+    return verified.select(
+        "row_key", start, length.alias("length"), "item_id", replaced.alias("replaced")
+    )
 
-    items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    leak = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), items)
-    merged = numbered_spans(spans.distinct()).groupBy("row_key", "span_no").agg(leak.alias("leak"))
-    return merged.groupBy("row_key").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+
+def _looked_up(hits: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFrame:
+    """Join the variants of the windows around the hits with those of the items, one row each."""
+    offset = F.col("lead") - F.col("shift")
+    around = hits.withColumn("shift", F.explode("shifts")).where(offset >= 0)
+    start = (F.col("at") - F.col("shift")).alias("start")
+    window = F.slice("context", offset + 1, overlap.window).alias("window")
+    ours = _variants(around.select("row_key", start, window).distinct(), overlap)
+    theirs = _variants(wanted.select("window", "item_id").distinct(), overlap)
+
+    whole = theirs.where("length = size(window)")
+    known = stored(whole.groupBy("variant").agg(F.min("item_id").alias("item_id")))
+    likely = may_match(ours.where("length <= size(window)"), known, F.col("variant"))
+    found = likely.join(known.hint("merge"), "variant")
+    return found.select("row_key", "start", "length", "item_id", "replaced")
+
+
+def _variants(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Repeat each `window` with the hash of every `variant`: the tokens that aren't replaced."""
+    shapes = [
+        {"length": length, "replaced": len(places), "kept": sorted({*range(length)} - {*places})}
+        for length, places in overlap.variants
+    ]
+    fields = "length: int, replaced: int, kept: array<int>"
+    listed = F.from_json(F.lit(json.dumps(shapes)), f"array<struct<{fields}>>")
+    tokens = (F.get("window", F.get("kept", place)) for place in range(overlap.window))
+    shaped = windows.select("*", F.inline(listed))
+    return shaped.withColumn("variant", F.xxhash64("length", "kept", *tokens))
 
 
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:

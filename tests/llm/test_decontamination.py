@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from swayline.llm import decontamination
 from swayline.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from swayline.operators import bloom
 from tests.llm.corpus import Doc, assert_columns_survive, documents, edited, odd_docs, prose
@@ -30,9 +31,19 @@ def leaked_by_all_alignments(text, items):
     return frozenset(leaked)
 
 
-@pytest.mark.parametrize("filter_bits", [bloom.SLOT_BITS, 1])
-def test_the_seeds_find_what_comparing_all_alignments_finds(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(
+    "filter_bits, stock_windows",
+    [
+        (bloom.SLOT_BITS, decontamination.STOCK_WINDOWS),
+        (1, decontamination.STOCK_WINDOWS),
+        (bloom.SLOT_BITS, 0),
+    ],
+)
+def test_the_seeds_find_what_comparing_all_alignments_finds(
+    spark, monkeypatch, filter_bits, stock_windows
+):
     monkeypatch.setattr(bloom, "SLOT_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "STOCK_WINDOWS", stock_windows)
     chance = random.Random(0)
     exact, long, short, tiny = (prose(f"item {size}", size) for size in (13, 40, 9, 7))
     items = [(1, exact), (1, exact), (2, long), (None, short), (4, tiny), (5, ""), (6, None)]
@@ -64,6 +75,23 @@ def test_leaks_name_their_items_and_only_their_rows_go(spark):
     assert_columns_survive(kept, given)
 
 
+def test_items_that_share_an_instruction_get_the_same_credit_either_way(spark, monkeypatch):
+    instruction = prose("instruction", 11)
+    items = [(n or None, f"{instruction} {prose(n, 12)}") for n in range(100)]
+    texts = [items[0][1], items[70][1], edited(items[80][1], [3, 17]), instruction]
+    texts += [f"{instruction} {prose('other', 9)}", edited(f"{instruction} a b c", [0])]
+    given = documents(spark, [Doc(*row) for row in enumerate(texts)])
+
+    def leaks():
+        found = find_contamination(given, benchmark(spark, items))
+        return [row.leaks for row in found.orderBy("doc_id").collect()]
+
+    expected = [[(0, 23, [])], [(0, 23, [70])], [(0, 23, [80])], [], [(0, 13, [1])], []]
+    assert len(items) > decontamination.STOCK_WINDOWS and leaks() == expected
+    monkeypatch.setattr(decontamination, "STOCK_WINDOWS", 10_000)
+    assert leaks() == expected
+
+
 def test_either_table_may_be_empty(spark):
     text = prose(1, 20)
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, text)])).collect() == []
