@@ -37,6 +37,11 @@ class Similarity:
         if self.min_collisions < 1:
             raise ValueError("this threshold and miss rate need more coordinates")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, for exact integer arithmetic."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def min_collisions(self) -> int:
         """The equal coordinates that make a pair a candidate: a lower binomial quantile."""
@@ -76,7 +81,7 @@ def link_tile(tile: pa.Table, similarity: Similarity, min_collisions: int) -> np
     """
     signatures = flat(tile["signature"]).reshape(len(tile), -1)
     postings = _Postings(signatures)
-    sets = _ShingleSets(tile["shingles"], similarity.threshold)
+    sets = _ShingleSets(tile["shingles"], similarity.ratio)
     sides = tile["side"].to_numpy()
     roots = np.arange(len(tile))
     for row, prefix in enumerate(tile["prefix"].to_numpy()):
@@ -133,13 +138,13 @@ class _Postings:
 class _ShingleSets:
     """The full sets of a tile, to confirm candidates in exact integer arithmetic."""
 
-    def __init__(self, shingles: pa.ChunkedArray, threshold: float):
+    def __init__(self, shingles: pa.ChunkedArray, threshold: Fraction):
         encoded = pc.list_flatten(shingles).combine_chunks().dictionary_encode()
         self.codes = encoded.indices.to_numpy()
         self.sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
         self.bounds = offsets(self.sizes)
         self.last_held_by = np.full(len(encoded.dictionary), -1)
-        self.threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self.threshold = threshold
 
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         if not len(others):

@@ -7,8 +7,8 @@
 4. Each is compared with its leader, the most central document of those lists, and with a bounded
    tile of that leader's other followers. This connects a group of any size in linear time.
 5. Documents that share a prefix list, and are neither compared nor connected yet, meet in further
-   tiles. Only this step can be quadratic: in the documents that resemble a large group without
-   being linked to its leader.
+   tiles. Where these would be many, the shingles that a document shares with no other rule out
+   most meetings, such as those among the pages of one template. Only what is left can be quadratic.
 
 A tile counts collisions, confirms candidates on their full sets, and returns a forest, not pairs.
 """
@@ -29,6 +29,8 @@ from swayline.operators.lookup import Lookup
 
 # About so many shingles and coordinates make one side of a tile.
 TILE_VALUES = 128 * 1024
+# If both sides of a meeting fill more slices than this, counting shingles costs less than tiles.
+FEW_SLICES = 4
 
 _CENTRAL_FIRST = [(name, "descending") for name in ("centrality", "doc_id", "content")]
 # Small enough for the shingles to stay in the processor's cache over all coordinates.
@@ -119,7 +121,7 @@ class _InvertedJoin:
     def links(self) -> DataFrame:
         near_leaders = stored(self._link(self._leader_tiles()))
         visits = stored(self._visits(self._families(near_leaders)))
-        across = self._link(self._visiting_tiles(visits))
+        across = self._link(self._visiting_tiles(self._worthwhile(visits)))
         return near_leaders.select("row_key", "root").union(across.select("row_key", "root"))
 
     def _prefixes(self, sketches: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -193,6 +195,49 @@ class _InvertedJoin:
         both = guests.withColumn("side", F.lit(-1)).unionByName(hosts.withColumn("side", F.lit(1)))
         return both.drop("list").distinct()
 
+    def _worthwhile(self, visits: DataFrame) -> DataFrame:
+        """The visits, less those to a crowded host that can't end in a link."""
+        sides = visits.groupBy("host", "side").agg(self._slices())
+        hosts = sides.groupBy("host").agg(F.min("slices").alias("slices"))
+        crowded = Lookup(hosts.where(F.col("slices") > FEW_SLICES).select("host"), ["host"])
+        if crowded.table.isEmpty():
+            return visits
+        calm = crowded.join(visits, "left_anti").withColumn("for_aloof", F.lit(False))
+        left = calm.unionByName(self._within_reach(crowded.join(visits, "left_semi")))
+        return stored(left.withColumn("host", F.struct("host", "for_aloof")).drop("for_aloof"))
+
+    def _within_reach(self, visits: DataFrame) -> DataFrame:
+        """Bound each set's similarity by its private shingles and by those of whom it would meet.
+
+        A set is aloof if it can't be linked with one that has as many private shingles as itself.
+        Of any two, one has at least as many as the other, so aloof sets need never meet: aloof
+        guests get a meeting of their own, `for_aloof`, which the aloof members don't attend.
+        """
+        size, private = F.col("weight") - self.similarity.coordinates, F.col("private")
+        ratio = self.similarity.ratio
+
+        def could_link(theirs: Column) -> Column:
+            return (size - private) * ratio.denominator >= (size + theirs) * ratio.numerator
+
+        aloof = ~could_link(private)
+        as_member = F.array_distinct(F.array(F.lit(False), ~aloof))
+        meetings = F.when(F.col("side") < 0, F.array(aloof)).otherwise(as_member)
+        measured = visits.join(self._private_shingles(visits), "row_key", "left")
+        seats = stored(measured.fillna({"private": 0}).withColumn("for_aloof", F.explode(meetings)))
+        party = ["host", "for_aloof", "side"]
+        own = seats.groupBy(*party).agg(F.min("private").alias("fewest"))
+        facing = Lookup(own.withColumn("side", -F.col("side")), party).join(seats)
+        return facing.where(could_link(F.col("fewest"))).drop("private", "fewest")
+
+    def _private_shingles(self, visits: DataFrame) -> DataFrame:
+        """Per row_key: its `private` shingles, which no other set of these visits holds."""
+        sets = self.sets.join(visits.select("row_key"), "row_key", "left_semi")
+        held = sets.select("row_key.*", F.explode("shingles").alias("shingle"))
+        holder = (F.min(name).alias(name) for name in ("doc_id", "content"))
+        once = held.groupBy("shingle").agg(F.count("*").alias("n"), *holder).where("n = 1")
+        key = F.struct("doc_id", "content").alias("row_key")
+        return once.groupBy(key).agg(F.count("*").alias("private"))
+
     def _visiting_tiles(self, visits: DataFrame) -> DataFrame:
         """One tile for each slice of a host's guests and each slice of its members."""
         party = ["host", "side"]

@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from swayline.llm import near_duplicates
 from swayline.llm.components import connected_components
 from swayline.llm.minhash import Similarity
 from swayline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -52,17 +53,38 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(
-    "length, percent, tile_values, broadcast_bytes", [(3, 85, 2000, 2**24), (5, 80, 2**17, -1)]
+    "length, percent, tile_values, broadcast_bytes, few_slices",
+    [(3, 85, 2000, 2**24, 1000), (3, 85, 2000, 2**24, 1), (5, 80, 2**17, -1, 0)],
 )
 def test_groups_equal_those_from_all_pairs(
-    spark, monkeypatch, length, percent, tile_values, broadcast_bytes
+    spark, monkeypatch, length, percent, tile_values, broadcast_bytes, few_slices
 ):
+    monkeypatch.setattr(near_duplicates, "FEW_SLICES", few_slices)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     docs, similarity = tangled_corpus(), Similarity(length, percent / 100)
     found = group_near_duplicates(documents(spark, docs), similarity, tile_values)
     assert bag(found) == by_all_pairs(docs, length, percent)
 
 
+def test_pages_of_one_template_keep_their_links_without_all_meeting(spark, monkeypatch):
+    frame = prose("frame", 100)
+    texts = [f"{frame} {prose(n, 14 + n % 12)}" for n in range(300)]
+    texts += [f"{frame} {prose(-n, n)}" for n in (9, 10, 11, 12)] + [edited(texts[11], [124])]
+    docs = [Doc(*row) for row in enumerate(texts)]
+    seats, worthwhile = [], near_duplicates._InvertedJoin._worthwhile
+
+    def counting(join, visits):
+        left = worthwhile(join, visits)
+        seats.extend(join._visiting_tiles(some).count() for some in (visits, left))
+        return left
+
+    monkeypatch.setattr(near_duplicates._InvertedJoin, "_worthwhile", counting)
+    found = group_near_duplicates(documents(spark, docs), tile_values=2000)
+    assert bag(found) == by_all_pairs(docs, 5, 80)
+    if_all_met, taken = seats
+    assert taken < if_all_met / 5
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     def first(count, seed):
         return " ".join(words_of(prose(seed, 104))[:count])
