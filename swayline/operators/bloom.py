@@ -17,11 +17,29 @@ def may_match(rows: DataFrame, wanted: DataFrame, key_hash: Column) -> DataFrame
     ``2 ** SLOT_BITS`` pairs of integers are broadcast. Up to ten million distinct hashes let about
     one other row in a hundred through, and more let more.
     """
+    probed, passes = _probe(rows, wanted, key_hash, "inner")
+    return probed.where(passes).drop("_slot", "_bits")
+
+
+def split_by_match(
+    rows: DataFrame, wanted: DataFrame, key_hash: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`may_match`, and the others, which surely match no ``wanted`` row."""
+    hashed = (side.withColumn("_hash", key_hash) for side in (rows, wanted))
+    probed, passes = _probe(*hashed, F.col("_hash"), "left")
+    is_near, added = passes.eqNullSafe(True), ("_hash", "_slot", "_bits")
+    return probed.where(is_near).drop(*added), probed.where(~is_near).drop(*added)
+
+
+def _probe(
+    rows: DataFrame, wanted: DataFrame, key_hash: Column, how: str
+) -> tuple[DataFrame, Column]:
+    """The rows joined with their slots of the filter, and the condition under which one passes."""
     slot = F.shiftrightunsigned(key_hash, 64 - SLOT_BITS)
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
 
     table = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_slot", "_bits")
+    probed = rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot", how)
+    return probed, F.col("_bits").bitwiseAND(bits) == bits

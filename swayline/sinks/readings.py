@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swayline.folders import Folder, materialize
-from swayline.functions.clock import from_epoch_millis
+from swayline.functions.clock import floor_div, from_epoch_millis, to_epoch_micros
 from swayline.functions.sensor import AXES
 from swayline.operators.lines import is_complete, rejection_reason, sensor_lines, split_lines
 from swayline.operators.magnitudes import is_sound
+from swayline.operators.skew import split_crowded
+from swayline.session import cores
 from swayline.sinks.tables import KeyedTable
 
+# One task sorts this many raw rows in about 250 MB of memory.
+ROWS_PER_TASK = 2_500_000
+
 _READING = "time timestamp_ntz, pid string, x double, y double, z double"
 _LINE_ORIGIN = ("landed_at", "file_id", "line_no")
 
@@ -27,10 +34,11 @@ class ReadingsTable(KeyedTable):
 
     def load_raw(self, readings: DataFrame) -> int:
         """Start from the last sound raw row of each key. Returns the number of unsound rows."""
-        last = (F.max_by(name, "row_no").alias(name) for name in (*AXES, "row_no"))
-        rows = readings.where(is_sound()).groupBy("pid", "time_ms").agg(*last)
+        n_rows, n_sound = readings.agg(F.count("*"), F.count_if(is_sound())).first()
+        tasks = max(cores(readings.sparkSession), math.ceil(n_sound / ROWS_PER_TASK))
+        rows = _last_rows(readings.where(is_sound()), tasks)
         self.replace(rows.withColumn("time", from_epoch_millis("time_ms")).to(self.schema))
-        return readings.where(~is_sound()).count()
+        return n_rows - n_sound
 
     def merge_files(self, files: DataFrame) -> int:
         """Insert or correct readings; the line that landed last wins, whenever it is merged.
@@ -50,6 +58,10 @@ class ReadingsTable(KeyedTable):
         )
         return self.current().select("pid", "time", *AXES, action.alias("action"))
 
+    def _key_hash(self) -> Column:
+        """One hash for about a minute of a person, so that far fewer are broadcast than keys."""
+        return F.xxhash64("pid", F.shiftright(to_epoch_micros(F.col("time")), 26))
+
 
 class ValidatedLines:
     """The tables ``verdict=accepted`` and ``verdict=rejected``, written together in one pass."""
@@ -90,3 +102,24 @@ class ValidatedLines:
         schema = f"file_id bigint, line_no int, {columns}, verdict string"
         lines = self.folder.spark.read.schema(schema).parquet(self.folder.path)
         return lines.where(F.col("verdict") == verdict).drop("verdict")
+
+
+def _last_rows(sound: DataFrame, tasks: int) -> DataFrame:
+    """The row with the highest row_no of each pid and time_ms.
+
+    Nearly every key has one row, so aggregating before the shuffle would hold whole input splits
+    in memory and save nothing. That is left to crowded minutes. The others are shuffled as they
+    are, a person's minute in one piece, because neighbouring readings compress well.
+    """
+    values = (*AXES, "row_no")
+    minute = floor_div(F.col("time_ms"), 60_000).alias("minute")
+    rows = sound.select("pid", "time_ms", *values, minute)
+    calm, crowded = split_crowded(rows, ["pid", "minute"])
+    in_order = Window.partitionBy("minute", "pid").orderBy("time_ms", "row_no")
+    dealt = calm.repartition(tasks, "minute", "pid")
+    followed = dealt.withColumn("next_ms", F.lead("time_ms").over(in_order))
+    last = followed.where(~F.col("next_ms").eqNullSafe(F.col("time_ms"))).drop("minute", "next_ms")
+    if crowded is None:
+        return last
+    newest = (F.max_by(name, "row_no").alias(name) for name in values)
+    return last.unionByName(crowded.groupBy("pid", "time_ms").agg(*newest))

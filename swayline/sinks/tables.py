@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from swayline.folders import Folder, materialize
+from swayline.folders import Folder
+from swayline.operators.bloom import split_by_match
 from swayline.session import many_small_files
 
 LOAD = "load"
@@ -137,6 +138,7 @@ class KeyedTable(SnapshotTable):
 
         So the order and the repetition of merges don't matter. Versions compare column by column,
         nulls lowest. A column that ``rows`` lacks keeps its stored value. Keys are not null.
+        ``rows`` is read twice, so store it first if it is costly or may change meanwhile.
         """
         values = [name for name in rows.columns if name not in (*self.keys, *version)]
         lacking = [name for name in self.schema.names if name not in rows.columns]
@@ -146,9 +148,8 @@ class KeyedTable(SnapshotTable):
             self.replace(new.to(self.schema))
             return
 
-        new = materialize(new)
-        # Narrowing the table first spares it a shuffle whenever the new keys are few.
-        old = self.current().join(new.select(*self.keys), self.keys, "left_semi")
+        # Narrowing the table first spares it a shuffle, even if the new keys are many.
+        old, _ = split_by_match(self.current(), rows, self._key_hash())
         old = old.select(*self.keys, *lacking, F.struct(*version).alias("old_version"))
         wins = F.col("old_version").isNull() | (F.struct(*version) > F.col("old_version"))
         self.upsert(new.join(old, self.keys, "left").where(wins))
@@ -159,8 +160,14 @@ class KeyedTable(SnapshotTable):
         if len(loads) < 2 or _number_and_label(loads[0])[1] != _SNAPSHOT:
             return self._newest(loads)
         snapshot, changed = self._newest(loads[:1]), self._read(loads[1:])
-        same_key = reduce(and_, (snapshot[key].eqNullSafe(changed[key]) for key in self.keys))
-        return snapshot.join(changed, same_key, "left_anti").unionByName(self._newest(loads[1:]))
+        near, untouched = split_by_match(snapshot, changed, self._key_hash())
+        same_key = (F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys)
+        kept = near.alias("old").join(changed.alias("new"), reduce(and_, same_key), "left_anti")
+        return untouched.unionByName(kept).unionByName(self._newest(loads[1:]))
+
+    def _key_hash(self) -> Column:
+        """Equal for equal keys. Stored rows are shuffled only if a change may share their hash."""
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
 
     def _newest(self, loads: Sequence[str]) -> DataFrame:
         rows = self._read(loads)
