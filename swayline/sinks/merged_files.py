@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 from swayline.folders import Folder
 from swayline.functions.names import folder_name, parent_folder_name
 from swayline.session import many_small_files, shuffle_width
+from swayline.sinks.mounted_files import write_in_parts
+from swayline.sinks.named_files import join_lines
 
 _RENAMING_THREADS = 8
+# What Spark's own writers call the folder of a null key.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def merge_groups(
@@ -25,36 +30,25 @@ def merge_groups(
 ) -> list[str]:
     """Write ``line`` for every row to ``<target>/<key>/merged.<suffix>``, whatever their number.
 
-    Lines are formatted where the rows lie, so the task that owns a file only copies bytes. Spark
-    writes and commits all files aside, and one rename then puts each in the place of an older one.
-    The keys in ``expected`` get a file even if they have no rows. Keys are not null. Returns the
-    names of the groups' folders.
+    Lines are formatted where the rows lie. On a mounted file system many tasks share a large file;
+    other stores take one writer per file, which only copies bytes. All files are completed aside,
+    and one rename then puts each in the place of an older one. The keys in ``expected`` get a file
+    even if they have no rows. Keys are not null. Returns the names of the groups' folders.
     """
-    spark, file_name = rows.sparkSession, f"merged.{suffix}"
-    folder = folder_name(F.col(key).cast("string")).alias("folder")
-    lines = rows.select(folder, line).repartition(shuffle_width(spark), "folder")
-    older = set(target.create().names())
+    file_name, folder = f"merged.{suffix}", _folder_of(key)
+    wanted = [] if expected is None else expected.select(folder).toArrow()["folder"].to_pylist()
+    is_plain = _takes_plain_files(target.create(), file_name)
 
     with target.staging() as draft:
-        writer = lines.write.options(compression="none", maxRecordsPerFile=0)
-        writer.partitionBy("folder").text(draft.path)
-        written = draft.glob("*/part-*")
-        parts = {path.split("/")[-2].removeprefix("folder="): path for path in written}
-
-        def publish(name: str) -> None:
-            group = draft / f"folder={name}"
-            file = Folder(spark, parts[name]) if name in parts else (group / "empty").touch()
-            if name in older:
-                file.replace(target / name / file_name)
-            else:
-                file.replace(group / file_name)
-                group.move_to(target / name)
-
-        wanted = [] if expected is None else expected.select(folder).toArrow()["folder"].to_pylist()
-        names = sorted({*parts, *wanted})
-        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-            list(pool.map(publish, names))
-    return names
+        if is_plain:
+            lines = rows.select(key, F.coalesce(line, F.lit(""))).toDF("key", "line")
+            pieces = join_lines(lines, ["key"], F.col("line")).select(_folder_of("key"), "text")
+            written = write_in_parts(pieces, draft.create().mounted_path, regroup=len(wanted) != 1)
+        else:
+            written = _write_whole(rows.select(folder, line), draft)
+        files = dict.fromkeys(wanted) | written
+        _publish(files, draft, target, file_name)
+    return sorted(files)
 
 
 def read_merged(
@@ -67,3 +61,41 @@ def read_merged(
     with many_small_files(target.spark):
         rows = reader.load(paths, format=suffix)
     return rows.withColumn("folder", parent_folder_name(F.col("_metadata.file_path")))
+
+
+def _folder_of(key: str) -> Column:
+    return F.coalesce(folder_name(F.col(key).cast("string")), F.lit(_NULL_FOLDER)).alias("folder")
+
+
+def _takes_plain_files(target: Folder, file_name: str) -> bool:
+    """Whether it is mounted and has no older checksums, which only Hadoop's writer would renew."""
+    mounted = target.mounted_path
+    return mounted is not None and not any(Path(mounted).glob(f"*/.{file_name}.crc"))
+
+
+def _write_whole(lines: DataFrame, draft: Folder) -> dict[str, str]:
+    """Write each ``folder``'s lines by one task, and return the files' paths within ``draft``."""
+    by_file = lines.repartition(shuffle_width(draft.spark), "folder")
+    writer = by_file.write.options(compression="none", maxRecordsPerFile=0)
+    writer.partitionBy("folder").text(draft.path)
+    written = (path.split("/")[-2:] for path in draft.glob("*/part-*"))
+    return {group.removeprefix("folder="): f"{group}/{file}" for group, file in written}
+
+
+def _publish(
+    files: Mapping[str, str | None], draft: Folder, target: Folder, file_name: str
+) -> None:
+    """Rename each group's file from ``draft`` into its place; None stands for an empty file."""
+    older = set(target.names())
+
+    def publish(name: str) -> None:
+        group = (draft / f"folder={name}").create()
+        file = draft / files[name] if files[name] else (group / "empty").touch()
+        if name in older:
+            file.replace(target / name / file_name)
+        else:
+            file.replace(group / file_name)
+            group.move_to(target / name)
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(publish, files))
