@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -47,7 +48,8 @@ def merge_groups(
         else:
             written = _write_whole(rows.select(folder, line), draft)
         files = dict.fromkeys(wanted) | written
-        _publish(files, draft, target, file_name)
+        publish = _publish_plain if is_plain else _publish
+        publish(files, draft, target, file_name)
     return sorted(files)
 
 
@@ -56,7 +58,7 @@ def read_merged(
 ) -> DataFrame:
     """Read the merged files of some ``folders`` or of all, adding each row's ``folder``."""
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
-    takes_all = folders is None or target.names() == list(folders)
+    takes_all = folders is None or _group_names(target) == list(folders)
     paths = [target.path] if takes_all else [(target / name).path for name in folders]
     with many_small_files(target.spark):
         rows = reader.load(paths, format=suffix)
@@ -99,3 +101,24 @@ def _publish(
 
     with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
         list(pool.map(publish, files))
+
+
+def _publish_plain(
+    files: Mapping[str, str | None], draft: Folder, target: Folder, file_name: str
+) -> None:
+    """As :func:`_publish` on a mount, where each call into the JVM costs more than a rename."""
+    for name, file in files.items():
+        source = Path(draft.mounted_path, file or "empty")
+        if file is None:
+            source.touch()
+        group = Path(target.mounted_path, name)
+        group.mkdir(exist_ok=True)
+        source.replace(group / file_name)
+
+
+def _group_names(target: Folder) -> list[str]:
+    """The names in the folder, without several calls into the JVM for each if it is mounted."""
+    if target.mounted_path is None:
+        return target.names()
+    found = os.listdir(target.mounted_path)
+    return sorted(name for name in found if not name.startswith(("_", ".")))

@@ -38,7 +38,7 @@ _DELIVERY = "delivery"
 _FLUSH = "flush"
 _POLL_S = 0.02
 # Small row groups let several tasks share a staged file, which may be all that a trigger has.
-_STAGED_PARQUET = {"parquet.block.row.count.limit": 250_000, "parquet.block.size": 4 << 20}
+STAGED_PARQUET = {"parquet.block.row.count.limit": 250_000, "parquet.block.size": 4 << 20}
 
 
 class Feed:
@@ -119,7 +119,7 @@ def feed_by(rows: DataFrame, delivery: Column, work: Folder) -> Iterator[TableFe
     """Stage rows under their whole-number ``delivery``."""
 
     def stage(target: Folder) -> None:
-        _delivery_writer(rows, delivery, "*").options(**_STAGED_PARQUET).parquet(target.path)
+        _delivery_writer(rows, delivery, "*").options(**STAGED_PARQUET).parquet(target.path)
 
     with _staged_once(work, stage) as folder:
         yield TableFeed(folder, rows.schema)
