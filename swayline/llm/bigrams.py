@@ -10,8 +10,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from swayline.llm.batches import Columns, Words, arrow_schema, changes, hash_strings, map_texts, mix
-from swayline.llm.shards import Sharding, counts_in, hashes_in, one_row, pack
+from swayline.llm.batches import (
+    Columns,
+    Words,
+    arrow_schema,
+    changes,
+    hash_strings,
+    map_texts,
+    mix,
+    offsets,
+)
+from swayline.llm.shards import Sharding, counts_in, hashes_in, one_row, pack, ranks_of, sort_hashes
 from swayline.llm.tables import stored
 
 TOKENS_SCHEMA = "vocabulary binary, codes binary, lengths binary"
@@ -23,7 +32,8 @@ _PARTIAL_COUNTS = (
 )
 _SHARD_COUNTS = (
     "shard long, word_keys binary, counts binary, n_words long, n_tokens long, pair_keys binary,"
-    " repeated binary, customers binary, vocabulary binary, contexts binary, dishes binary"
+    " repeated binary, customers binary, vocabulary binary, contexts binary, dishes binary,"
+    " word_shards binary, sizes binary"
 )
 
 
@@ -49,12 +59,12 @@ class Tokens:
     def from_row(cls, row: pa.Table | pa.RecordBatch) -> Tokens:
         lengths = counts_in(row["lengths"])
         planes = pa.decompress(row["codes"][0].as_buffer(), 4 * lengths.sum(), "zstd")
-        codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+        codes = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), 1).view(np.int32).ravel()
         return cls(hashes_in(row["vocabulary"]), codes, lengths)
 
     def as_row(self) -> Columns:
         """Codes are compressed byte plane by byte plane, to less than half their size."""
-        planes = self.codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+        planes = self.codes.view(np.uint8).reshape(-1, 4).T.ravel()
         codes = pa.compress(planes, "zstd", asbytes=True)
         return one_row(vocabulary=self.vocabulary, codes=codes, lengths=self.lengths)
 
@@ -63,7 +73,7 @@ class Tokens:
         return np.roll(self.codes, 1)
 
     def pair_hashes(self) -> np.ndarray:
-        return mix(self.vocabulary)[self.contexts] + self.vocabulary[self.codes]
+        return mix(self.vocabulary).take(self.contexts) + self.vocabulary.take(self.codes)
 
 
 def count_words_and_pairs(texts: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
@@ -72,15 +82,17 @@ def count_words_and_pairs(texts: DataFrame, shards: int) -> tuple[DataFrame, Dat
     The first has the sorted `keys` of the words, their `counts`, n_words and n_tokens. The second
     has the sorted `keys` of the bigrams, and the places of those that are `repeated`. Only these
     have a seating to sample, so only they keep their count, `customers`, and their two words, as
-    `contexts` and `dishes` in the shard's own sorted `vocabulary`. Bigrams go by their own hash,
-    which spreads even the most frequent word evenly.
+    `contexts` and `dishes` in the shard's own sorted `vocabulary`, which falls into `word_shards`
+    in runs of these `sizes`. Bigrams go by their own hash, which spreads even the most frequent
+    word evenly.
     """
-    types = arrow_schema(_SHARD_COUNTS)
+    types, sharding = arrow_schema(_SHARD_COUNTS), Sharding(shards)
 
     def total(parts: pa.Table) -> pa.Table:
-        return pa.table({"shard": parts["shard"][:1], **_words(parts), **_pairs(parts)}, types)
+        counted = {**_words(parts), **_pairs(parts, sharding)}
+        return pa.table({"shard": parts["shard"][:1], **counted}, types)
 
-    parts = map_texts(texts, partial(_count_slice, sharding=Sharding(shards)), _PARTIAL_COUNTS)
+    parts = map_texts(texts, partial(_count_slice, sharding=sharding), _PARTIAL_COUNTS)
     one_per_task = parts.repartitionById(shards, "shard").groupBy("shard")
     both = stored(one_per_task.applyInArrow(total, _SHARD_COUNTS))
     of_words = "word_keys", "counts", "n_words", "n_tokens"
@@ -94,14 +106,18 @@ def sum_by(group: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarray
 
 def _count_slice(docs: pa.RecordBatch, sharding: Sharding) -> Columns:
     tokens = Tokens.of(docs["text"])
-    order = np.argsort(tokens.vocabulary)
-    word_counts = np.bincount(tokens.codes)[order]
-    of_words = sharding.scatter(0, tokens.vocabulary[order], word_counts=word_counts)
-
-    hashes, example, counts = _tally(tokens.pair_hashes(), np.ones_like(tokens.codes))
-    contexts, words = (tokens.vocabulary[side[example]] for side in (tokens.contexts, tokens.codes))
-    of_pairs = sharding.scatter(0, hashes, contexts=contexts, words=words, counts=counts)
-    tables = [pa.table(of_words), pa.table(of_pairs).drop_columns("keys")]
+    vocabulary, order = sort_hashes(tokens.vocabulary)
+    of_words = sharding.scatter(0, vocabulary, word_counts=np.bincount(tokens.codes)[order])
+
+    hashes, example, counts = _tally(tokens.pair_hashes())
+    shards, sizes = sharding.spans(hashes)
+    of_pairs = {
+        "shard": shards,
+        "contexts": pack(tokens.vocabulary.take(tokens.contexts.take(example)), sizes),
+        "words": pack(tokens.vocabulary.take(tokens.codes.take(example)), sizes),
+        "counts": pack(counts, sizes),
+    }
+    tables = [pa.table(of_words), pa.table(of_pairs)]
     both = pa.concat_tables(tables, promote_options="default")
     return {name: both[name].combine_chunks() for name in both.column_names}
 
@@ -111,24 +127,35 @@ def _words(parts: pa.Table) -> Columns:
     return one_row(word_keys=keys, counts=counts, n_words=len(keys), n_tokens=counts.sum())
 
 
-def _pairs(parts: pa.Table) -> Columns:
+def _pairs(parts: pa.Table, sharding: Sharding) -> Columns:
     contexts, words = hashes_in(parts["contexts"]), hashes_in(parts["words"])
     shortened = (mix(contexts) + words) & (256**PAIR_KEY_BYTES - 1)
     keys, example, counts = _tally(shortened, counts_in(parts["counts"]))
     repeated = np.flatnonzero(counts > 1)
     both = np.append(contexts[example[repeated]], words[example[repeated]])
-    vocabulary, codes = np.unique(both, return_inverse=True)
+    codes = ranks_of(both)
+    vocabulary = np.empty(codes.max(initial=-1) + 1, np.uint64)
+    vocabulary[codes] = both
+    word_shards, sizes = sharding.spans(vocabulary)
     return {"pair_keys": pack(keys, [len(keys)], PAIR_KEY_BYTES)} | one_row(
         repeated=repeated,
         customers=counts[repeated],
         vocabulary=vocabulary,
         contexts=codes[: len(repeated)],
         dishes=codes[len(repeated) :],
+        word_shards=word_shards,
+        sizes=sizes,
     )
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, the place of one example of each, and the sum of its counts."""
-    order = np.argsort(keys)
-    heads = np.flatnonzero(changes(keys[order]))
-    return keys[order[heads]], order[heads], np.add.reduceat(counts[order], heads)
+def _tally(
+    keys: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, the place of one example of each, and the sum of its counts.
+
+    Without `counts`, each key counts once.
+    """
+    ascending, order = sort_hashes(keys)
+    bounds = np.append(np.flatnonzero(changes(ascending)), len(keys))
+    running = bounds if counts is None else offsets(counts.take(order)).take(bounds)
+    return ascending.take(bounds[:-1]), order.take(bounds[:-1]), np.diff(running)

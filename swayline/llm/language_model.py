@@ -35,7 +35,17 @@ from swayline.llm.seating import (
     draw_tables,
     strength_evidence,
 )
-from swayline.llm.shards import Sharding, counts_in, floats_in, hashes_in, meet, one_row
+from swayline.llm.shards import (
+    Sharding,
+    counts_in,
+    floats_in,
+    hashes_in,
+    meet,
+    one_row,
+    pack,
+    ranks_of,
+    sort_hashes,
+)
 from swayline.llm.tables import stored, stored_result
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
@@ -43,10 +53,13 @@ SHARD_TEXT_BYTES = 8 * 1024 * 1024
 _PARENT_STRENGTH = 1.0
 
 _REQUESTS = "block long, shard long, keys binary"
-_JOINED = "joined_in binary, joined_for binary"
-_SEATING = f"shard long, tables binary, vocabulary binary, {_JOINED}"
+# The blocks of bigrams that use a shard's words, how many each uses, and the places of these.
+_ROUTES = ("blocks", "sizes", "places")
+_ROUTES_SCHEMA = ", ".join(f"{name} binary" for name in _ROUTES)
+_FACTORS = "block long, shard long, openness binary, popularity binary"
+_SEATING = "block long, shard long, tables binary, joined_in binary, joined_for binary"
 _RESTAURANTS = (
-    "shard long, keys binary, tables binary, sent_up binary, tables_up binary,"
+    f"shard long, {_ROUTES_SCHEMA}, tables binary, sent_up binary, tables_up binary,"
     " parent_customers long, parent_tables long, evidence array<double>"
 )
 # Of a word: the tables in its own restaurant, and its customers and tables in the parent.
@@ -164,21 +177,25 @@ class _Sampler:
         totals = words.agg(F.sum("n_words"), F.sum("n_tokens")).first()
         known, self.train_tokens = (total or 0 for total in totals)
         self.sweep = replace(self.sweep, known_words=known, parent_tables=known)
-        words = words.select("shard", "keys", "counts")
+        word_shards = words.select("shard", "keys", "counts")
         dishes = pairs.drop("keys", "repeated").withColumnRenamed("shard", "block")
+        words, dishes = self._route(word_shards, dishes), dishes.drop("vocabulary")
 
-        seating = stored(_map_rows(dishes, _first_seating, _SEATING))
+        seating = _map_rows(dishes, _first_seating, _SEATING)
         restaurants = self._seat_parent(words, seating, adapt=burn_in > 0)
-        word_shards, seatings = words, []
+        seatings = []
         for number in range(1, burn_in + samples + 1):
             self.sweep = replace(self.sweep, number=number)
-            seating = stored(self._seat_contexts(dishes, restaurants))
-            restaurants = self._seat_parent(words, seating, adapt=number <= burn_in)
-            if number > burn_in:
+            is_kept = number > burn_in
+            seating = self._seat_contexts(dishes, restaurants)
+            seating = stored(seating) if is_kept else seating
+            restaurants = self._seat_parent(words, seating, adapt=not is_kept)
+            if is_kept:
                 numbered = (F.col(name).alias(f"{name}_{number}") for name in _SAMPLED)
                 sample = restaurants.select("shard", *numbered)
                 word_shards = word_shards.join(sample.hint("merge"), "shard")
-                seatings.append(seating.select("shard", "tables"))
+                tables = seating.select(F.col("block").alias("shard"), "tables")
+                seatings.append(tables.where(F.length("tables") > 0))
                 self.kept.append(self.sweep)
 
         pair_shards = meet(
@@ -191,19 +208,21 @@ class _Sampler:
         unigrams = word_shards.withColumn("length", F.lit(1))
         return unigrams.unionByName(pair_shards.withColumn("length", F.lit(2)), True)
 
+    def _route(self, words: DataFrame, dishes: DataFrame) -> DataFrame:
+        """Look up the words of the bigrams once, so that sweeps exchange values without keys."""
+        sharding = self.sweep.words
+        asking = _requests(dishes.select("block", "vocabulary"), sharding, _sorted_vocabulary)
+        schema = f"shard long, counts binary, {_ROUTES_SCHEMA}"
+        kernel = partial(_find_routes, sharding=sharding)
+        return stored(meet(words, asking, "shard", kernel, schema, order="block"))
+
     def _seat_contexts(self, dishes: DataFrame, restaurants: DataFrame) -> DataFrame:
-        sweep = self.sweep
-        schema = "shard long, keys binary, openness binary, popularity binary"
-        factors = _map_rows(restaurants, partial(_draw_factors, sweep=sweep), schema)
-        asking = _requests(dishes.select("block", "vocabulary"), sweep.words, _sorted_vocabulary)
-        replies = sweep.words.lookup(factors, asking, floats_in)
-        return meet(dishes, replies, "block", partial(_reseat_dishes, sweep=sweep), _SEATING)
+        factors = _map_rows(restaurants, partial(_draw_factors, sweep=self.sweep), _FACTORS)
+        return meet(dishes, factors, "block", partial(_reseat_dishes, sweep=self.sweep), _SEATING)
 
     def _seat_parent(self, words: DataFrame, seating: DataFrame, adapt: bool) -> DataFrame:
-        schema = f"{_REQUESTS}, {_JOINED}"
-        reports = _map_rows(seating.drop("tables"), partial(_report, sweep=self.sweep), schema)
-        kernel = partial(_reseat_parent, sweep=self.sweep)
-        restaurants = stored(meet(words, reports, "shard", kernel, _RESTAURANTS))
+        reports, kernel = seating.drop("tables"), partial(_reseat_parent, sweep=self.sweep)
+        restaurants = stored(meet(words, reports, "shard", kernel, _RESTAURANTS, order="block"))
 
         evidence = [F.col("evidence")[place] for place in range(len(STRENGTHS))]
         sums = restaurants.agg(*map(F.sum, ["parent_customers", "parent_tables", *evidence]))
@@ -242,6 +261,12 @@ def _distinct_pairs(block: pa.RecordBatch) -> np.ndarray:
     return hashes[changes(hashes)]
 
 
+def _find_routes(words: pa.Table, asked: pa.Table, sharding: Sharding) -> Columns:
+    places, sizes = sharding.find(asked, words)
+    routes = one_row(blocks=asked["block"].to_numpy(), sizes=sizes, places=places)
+    return {"shard": words["shard"], "counts": words["counts"], **routes}
+
+
 def _first_seating(block: pa.RecordBatch) -> Columns:
     return _seating(block, lambda customers, contexts, dishes: np.ones_like(customers))
 
@@ -258,37 +283,34 @@ def _reseat_dishes(block: pa.Table, replies: pa.Table, sweep: Sweep) -> Columns:
 
 
 def _seating(block: pa.Table | pa.RecordBatch, seat: Callable[..., np.ndarray]) -> Columns:
-    """The tables, and the customers who joined an open table, by context and by dish."""
-    customers, contexts, dishes = (counts_in(block[n]) for n in ("customers", "contexts", "dishes"))
-    vocabulary, tables = hashes_in(block["vocabulary"]), seat(customers, contexts, dishes)
-    return one_row(
-        shard=block["block"][0].as_py(),
-        tables=tables,
-        vocabulary=vocabulary,
-        joined_in=sum_by(contexts, customers - tables, len(vocabulary)),
-        joined_for=sum_by(dishes, customers - tables, len(vocabulary)),
-    )
+    """A row per shard of words: the customers who joined an open table, by context and by dish.
 
-
-def _report(seating: pa.RecordBatch, sweep: Sweep) -> Columns:
-    joined = {name: counts_in(seating[name]) for name in ("joined_in", "joined_for")}
-    return sweep.words.scatter(0, hashes_in(seating["vocabulary"]), **joined)
+    The first row also holds the tables of all the block's dishes.
+    """
+    customers, contexts, dishes = (counts_in(block[n]) for n in ("customers", "contexts", "dishes"))
+    shards, sizes = counts_in(block["word_shards"]), counts_in(block["sizes"])
+    tables = seat(customers, contexts, dishes)
+    return {
+        "block": np.full(len(shards), block["block"][0].as_py()),
+        "shard": shards,
+        "tables": pack(tables, len(tables) * (np.arange(len(shards)) == 0)),
+        "joined_in": pack(sum_by(contexts, customers - tables, sizes.sum()), sizes),
+        "joined_for": pack(sum_by(dishes, customers - tables, sizes.sum()), sizes),
+    }
 
 
 def _reseat_parent(words: pa.Table, reports: pa.Table, sweep: Sweep) -> Columns:
     """A word is as often a context as a dish. Whoever joined no table opened one."""
     shard = words["shard"][0].as_py()
-    keys, counts = hashes_in(words["keys"]), counts_in(words["counts"])
-    word = np.searchsorted(keys, hashes_in(reports["keys"]))
+    word, counts = counts_in(words["places"]), counts_in(words["counts"])
     tables = counts - sum_by(word, counts_in(reports["joined_in"]), len(counts))
     sent_up = counts - sum_by(word, counts_in(reports["joined_for"]), len(counts))
 
     openness = draw_openness(sweep.parent_tables, sweep.discount, _PARENT_STRENGTH, sweep.random(2))
     weights = np.full(len(counts), openness / (sweep.known_words + 1))
     tables_up = draw_tables(sent_up, weights, sweep.discount, sweep.random(3, shard))
-    return one_row(
+    return {name: words[name] for name in _ROUTES} | one_row(
         shard=shard,
-        keys=keys,
         tables=tables,
         sent_up=sent_up,
         tables_up=tables_up,
@@ -299,16 +321,22 @@ def _reseat_parent(words: pa.Table, reports: pa.Table, sweep: Sweep) -> Columns:
 
 
 def _draw_factors(words: pa.RecordBatch, sweep: Sweep) -> Columns:
-    """Per word: how readily its restaurant opens a table, and its probability in the parent."""
+    """Per word: how readily its restaurant opens a table, and its probability in the parent.
+
+    Each block gets a row with these factors for the words that it uses.
+    """
     shard = words["shard"][0].as_py()
     tables, sent_up, tables_up = (counts_in(words[name]) for name in _SAMPLED)
     random = sweep.random(4, shard)
-    return one_row(
-        shard=shard,
-        keys=words["keys"][0].as_py(),
-        openness=draw_openness(tables, sweep.discount, sweep.strength, random),
-        popularity=sweep.parent_probability(random.gamma(sent_up - sweep.discount * tables_up)),
-    )
+    openness = draw_openness(tables, sweep.discount, sweep.strength, random)
+    popularity = sweep.parent_probability(random.gamma(sent_up - sweep.discount * tables_up))
+    blocks, sizes, places = (counts_in(words[name]) for name in _ROUTES)
+    return {
+        "block": blocks,
+        "shard": np.full(len(blocks), shard),
+        "openness": pack(openness[places], sizes),
+        "popularity": pack(popularity[places], sizes),
+    }
 
 
 def _all_pairs(pairs: pa.Table, seatings: pa.Table) -> Columns:
@@ -316,7 +344,7 @@ def _all_pairs(pairs: pa.Table, seatings: pa.Table) -> Columns:
     keys, repeated = pairs["keys"][0].as_py(), counts_in(pairs["repeated"])
     customers = np.ones(len(keys) // PAIR_KEY_BYTES, np.int64)
     customers[repeated] = counts_in(pairs["customers"])
-    tables = counts_in(seatings["tables"]).reshape(len(seatings), -1)
+    tables = counts_in(seatings["tables"]).reshape(len(seatings), len(repeated))
     joined = np.zeros_like(customers)
     joined[repeated] = (customers[repeated] - tables).sum(axis=0)
     return one_row(shard=pairs["shard"][0].as_py(), keys=keys, customers=customers, joined=joined)
@@ -331,13 +359,14 @@ def _score_block(
 ) -> Columns:
     """P(w | u) = (c(u, w) - d t(u, w) + (strength + d t(u)) P(w)) / (strength + c(u))."""
     tokens, last = Tokens.from_row(block), samples[-1]
-    ranks = np.argsort(np.argsort(tokens.vocabulary))
-    word, context = ranks[tokens.codes], ranks[tokens.contexts]
+    _, order = sort_hashes(tokens.vocabulary)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    word, context = ranks.take(tokens.codes), ranks.take(tokens.contexts)
     counts, customers = counts_in(replies["counts"]), counts_in(replies["customers"])
 
     mean_tables = customers - counts_in(replies["joined"]) / len(samples)
-    _, pair = np.unique(tokens.pair_hashes(), return_inverse=True)
-    weight = (customers - last.discount * mean_tables)[pair]
+    weight = (customers - last.discount * mean_tables)[ranks_of(tokens.pair_hashes())]
     for sweep in samples:
         tables, sent_up, tables_up = (counts_in(replies[f"{n}_{sweep.number}"]) for n in _SAMPLED)
         parent = sweep.parent_probability(sent_up - sweep.discount * tables_up) / len(samples)

@@ -10,6 +10,7 @@ all restaurants can be reseated at the same time.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -39,16 +40,18 @@ def draw_tables(
     """
     weights = np.maximum(weights, 1e-30)
     tables = np.minimum(customers, 1)
-    order = np.argsort(customers, kind="stable")
-    bounds = np.searchsorted(customers[order], np.arange(exact_customers + 2))
-    log_stirling = np.zeros(1)
-    for count in range(2, min(exact_customers, customers.max(initial=0)) + 1):
-        joins = log_stirling + np.log(count - 1 - discount * np.arange(1, count))
-        log_stirling = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_stirling))
-        if len(dishes := order[bounds[count] : bounds[count + 1]]):
-            log_odds = log_stirling + np.outer(np.log(weights[dishes]), np.arange(count))
-            tables[dishes] = 1 + draw_index(log_odds, random)
-    crowded = order[bounds[-1] :]
+    several = np.flatnonzero(customers > 1)
+    narrow = customers[several].astype(np.min_scalar_type(customers.max(initial=0)))
+    order = several[np.argsort(narrow, kind="stable")]
+    # Dishes whose counts lie between the same two powers of two are drawn together.
+    widths = np.minimum(2 ** np.arange(exact_customers.bit_length() + 1), exact_customers)
+    *groups, crowded = np.split(order, np.searchsorted(customers[order], widths, side="right"))
+    log_stirling = _log_stirling(discount, exact_customers)
+    for width, dishes in zip(widths, groups):
+        if len(dishes):
+            log_odds = log_stirling[:width].take(customers[dishes] - 1, axis=1)
+            log_odds += np.outer(np.arange(width), np.log(weights[dishes]))
+            tables[dishes] = 1 + draw_index(log_odds.T, random)
     tables[crowded] = _draw_for_crowds(customers[crowded], weights[crowded], discount, random)
     return tables
 
@@ -56,7 +59,8 @@ def draw_tables(
 def draw_index(log_odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Draw an index along the last axis."""
     totals = np.exp(log_odds - log_odds.max(axis=-1, keepdims=True)).cumsum(axis=-1)
-    return (totals < random.uniform(0, totals[..., -1:])).sum(axis=-1)
+    whole = totals[..., -1:]
+    return (totals < whole * random.random(whole.shape)).sum(axis=-1)
 
 
 def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
@@ -64,6 +68,19 @@ def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float
     return _log_rising(STRENGTHS / discount, tables) - _log_rising(STRENGTHS, customers)
 
 
+@lru_cache(maxsize=4)
+def _log_stirling(discount: float, customers: int) -> np.ndarray:
+    """log S(c, t) at [t - 1, c - 1]. More tables than customers have no weight."""
+    table = np.full((customers, customers), -np.inf)
+    table[:1, :1] = 0
+    for seated in range(1, customers):
+        before = table[:seated, seated - 1]
+        joins = before + np.log(seated - discount * np.arange(1, seated + 1))
+        opens = np.append(-np.inf, before)
+        table[: seated + 1, seated] = np.logaddexp(np.append(joins, -np.inf), opens)
+    return table
+
+
 def _log_rising(bases: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each base, the summed logarithms of its rising factorials of these `lengths`."""
     log_gamma = np.vectorize(math.lgamma, otypes=[float])

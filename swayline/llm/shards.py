@@ -21,12 +21,12 @@ Packed = pa.Array | pa.ChunkedArray
 def pack(values: np.ndarray, sizes: Sequence[int], hash_bytes: int = 8) -> pa.Array:
     """Consecutive groups of these `sizes` as one binary each. Unsigned values are hashes."""
     if values.dtype.kind == "i":
-        data, starts = _varints(values)
-        bounds = starts[offsets(sizes)]
+        data, bounds = _varints(values, offsets(sizes))
     elif values.dtype.kind == "f":
         data, bounds = values.astype("<f4"), 4 * offsets(sizes)
     else:
-        data = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :hash_bytes]
+        whole = np.ascontiguousarray(values, "<u8")
+        data = np.ascontiguousarray(np.ndarray(len(whole), f"V{hash_bytes}", whole, strides=8))
         bounds = hash_bytes * offsets(sizes)
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
@@ -45,16 +45,61 @@ def floats_in(column: Packed) -> np.ndarray:
 def counts_in(column: Packed) -> np.ndarray:
     data = np.frombuffer(_joined(column), np.uint8)
     goes_on = data >= 128
-    at = np.flatnonzero(~goes_on)
-    values = data[at].astype(np.int64)
-    longer = np.flatnonzero(goes_on[at - 1])
-    at = at[longer] - 1
+    values = data[~goes_on].astype(np.int64)
+    inner = np.flatnonzero(goes_on)
+    next_to_last = np.flatnonzero(~goes_on[inner + 1])
+    at = inner[next_to_last]
+    longer = at - next_to_last
     while len(longer):
         values[longer] = values[longer] << 7 | data[at] & 127
-        longer, at = longer[goes_on[at - 1]], at[goes_on[at - 1]] - 1
+        more = np.flatnonzero(goes_on[at - 1])
+        longer, at = longer[more], at[more] - 1
     return values
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the place that each came from.
+
+    NumPy sorts 16-bit numbers in linear time. Two such passes over the leading bits leave so few
+    hashes out of order that the last, exact sort has next to nothing to do.
+    """
+    spread = hashes - hashes.min(initial=2**64 - 1)
+    spread >>= max(int(spread.max(initial=0)).bit_length() - 32, 0)
+    order = np.argsort(spread.astype(np.uint16), kind="stable")
+    order = order.take(np.argsort((spread >> 16).astype(np.uint16).take(order), kind="stable"))
+    nearly = hashes.take(order)
+    rest = np.argsort(nearly, kind="stable")
+    return nearly.take(rest), order.take(rest)
+
+
+def ranks_of(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place among the sorted distinct ones."""
+    ascending, order = sort_hashes(hashes)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(changes(ascending)) - 1
+    return ranks
+
+
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each `wanted` hash among the ascending `keys`, or -1.
+
+    Hashes are spread evenly, so a search that starts by their leading bits takes a step or two.
+    """
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    shift = max(int(keys[-1] - keys[0]).bit_length() - len(keys).bit_length(), 0)
+    starts = offsets(np.bincount(((keys - keys[0]) >> shift).view(np.int64))).astype(np.int32)
+    within = np.clip(wanted, keys[0], keys[-1])
+    places = starts.take(((within - keys[0]) >> shift).view(np.int64)).astype(np.int64)
+    found = keys.take(places)
+    behind = np.flatnonzero(found < within)
+    while len(behind):
+        places[behind] = further = places[behind] + 1
+        found[behind] = reached = keys.take(further)
+        behind = behind[reached < within[behind]]
+    return np.where(found == wanted, places, -1)
+
+
 def one_row(**values: object) -> Columns:
     """The columns of a single row. NumPy arrays are packed, and Arrow arrays become lists."""
 
@@ -77,18 +122,28 @@ class Sharding:
     count: int
     key_bytes: int = 8
 
-    def scatter(self, block: int, hashes: np.ndarray, **values: np.ndarray) -> Columns:
-        """One row per shard for the ascending `hashes` of a block: block, shard, keys, values."""
+    def spans(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards that these ascending `hashes` fall into, and how many into each."""
         shards = ((hashes >> 32) * self.count >> 32).view(np.int64)
         heads = np.flatnonzero(changes(shards))
-        sizes = np.diff(heads, append=len(hashes))
+        return shards[heads], np.diff(heads, append=len(hashes))
+
+    def scatter(self, block: int, hashes: np.ndarray, **values: np.ndarray) -> Columns:
+        """One row per shard for the ascending `hashes` of a block: block, shard, keys, values."""
+        shards, sizes = self.spans(hashes)
         return {
-            "block": np.full(len(heads), block),
-            "shard": shards[heads],
+            "block": np.full(len(shards), block),
+            "shard": shards,
             "keys": pack(hashes, sizes, self.key_bytes),
             **{name: pack(column, sizes) for name, column in values.items()},
         }
 
+    def find(self, asked: pa.Table, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the `asked` keys among the `known` ones, or -1, and each request's size."""
+        wanted, keys = (hashes_in(side["keys"], self.key_bytes) for side in (asked, known))
+        sizes = pc.binary_length(asked["keys"]).to_numpy() // self.key_bytes
+        return places_in(keys, wanted), sizes
+
     def lookup(
         self,
         table: DataFrame,
@@ -102,9 +157,7 @@ class Sharding:
         values = table.drop("shard", "keys").schema
 
         def answer(asked: pa.Table, known: pa.Table) -> Columns:
-            wanted, keys = (hashes_in(side["keys"], self.key_bytes) for side in (asked, known))
-            places = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
-            sizes = pc.binary_length(asked["keys"]).to_numpy() // self.key_bytes
+            places, sizes = self.find(asked, known)
             found = {n: pack(np.append(unpack(known[n]), 0)[places], sizes) for n in values.names}
             return {"block": asked["block"], "shard": asked["shard"], **found}
 
@@ -117,17 +170,18 @@ def meet(
     key: str,
     kernel: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
+    order: str = "shard",
 ) -> DataFrame:
     """Run `kernel` on the rows of both sides for each value of `key` that the left side has.
 
-    The right side comes in order of shard, so a block's replies follow the hashes it scattered.
+    The right side is sorted by `order`: by shard, a block's replies follow the hashes it scattered.
     """
     types = arrow_schema(schema)
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         if not len(ours):
             return types.empty_table()
-        return pa.table(kernel(ours, theirs.sort_by("shard")), types)
+        return pa.table(kernel(ours, theirs.sort_by(order)), types)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
 
@@ -136,16 +190,21 @@ def _joined(column: Packed) -> bytes:
     return b"".join(column.drop_null().to_numpy(zero_copy_only=False))
 
 
-def _varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits a byte, low ones first, with the top bit set in all but a value's last byte."""
-    widths = np.ones(len(values), np.uint8)
+def _varints(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the values, and where these `bounds` between values fall among the bytes.
+
+    Seven bits a byte, low ones first, with the top bit set in all but a value's last byte.
+    """
     large = np.flatnonzero(values >= 128)
-    widths[large] = np.searchsorted(128 ** np.arange(9), values[large], side="right")
-    starts = offsets(widths)
-    data = np.repeat(values.astype(np.uint8), widths)
-    rest, at = values[large], starts[large]
+    rest = values[large]
+    added = offsets(np.searchsorted(128 ** np.arange(1, 9), rest, side="right"))
+    data = np.empty(len(values) + added[-1], np.uint8)
+    is_small = np.ones(len(data), bool)
+    at = large + added[:-1]
     while len(rest):
         goes_on = rest >= 128
-        data[at] = rest & 127 | goes_on << 7
-        rest, at = rest[goes_on] >> 7, at[goes_on] + 1
-    return data, starts
+        data[at], is_small[at] = rest & 127 | goes_on << 7, False
+        more = np.flatnonzero(goes_on)
+        rest, at = rest[more] >> 7, at[more] + 1
+    data[is_small] = values.astype(np.uint8)[values < 128]
+    return data, bounds + added[np.searchsorted(large, bounds)]
