@@ -62,11 +62,14 @@ def load_raw_exports(
     time, pid, x, y and z.
     """
     work = working_folder(spark, work_dir, "mixed-exports")
-    rows = materialize(RawExports(spark, csv_path, number_rows, quoted_line_breaks).read())
-    is_faulty = F.size("lacking") > 0
-    sound = rows.where(~is_faulty).drop("file_path", "lacking")
-    loaded = store(sound, work / "accel_readings.parquet")
-    quarantined = store(rows.where(is_faulty), work / "quarantine.parquet")
+    exports = RawExports(spark, csv_path, number_rows, quoted_line_breaks)
+    rows, in_doubt, is_faulty = exports.read(), exports.may_be_faulty(), F.size("lacking") > 0
+    # Only files in doubt are set aside; the others are parsed straight into their table. The stored
+    # flag lets each table's scan skip the rows of the other.
+    aside = materialize(rows.where(in_doubt).withColumn("faulty", is_faulty))
+    sound = rows.where(~in_doubt).unionByName(aside.where("NOT faulty").drop("faulty"))
+    loaded = store(sound.drop("file_path", "lacking"), work / "accel_readings.parquet")
+    quarantined = store(aside.where("faulty").drop("faulty"), work / "quarantine.parquet")
     status = F.when(is_faulty, "quarantined").otherwise("loaded").alias("status")
     both = loaded.unionByName(quarantined, allowMissingColumns=True)
     return both.select("row_no", status, *_typed_values())

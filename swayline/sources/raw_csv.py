@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swayline.folders import materialize
@@ -22,6 +22,7 @@ _SPLIT = ["file_path", "file_block_start"]
 _SPLIT_METADATA = [f"_metadata.{name}" for name in _SPLIT]
 # Spark's monotonically increasing ids count the rows of a task in their lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_MAX_NAMED_FILES = 10_000
 
 
 class RawExports:
@@ -49,6 +50,16 @@ class RawExports:
         if faulty := self.headers.table.where(F.size("lacking") > 0).orderBy("file_path").first():
             raise ValueError(f"the CSV header of {faulty.file_path} lacks {faulty.lacking}")
 
+    def may_be_faulty(self) -> Column:
+        """A condition on file_path that holds for every file that lacks a column.
+
+        It names these files, so Spark applies it before it opens any. If they are too many to
+        name, it holds for all files.
+        """
+        faulty = self.headers.table.where(F.size("lacking") > 0).select("file_path")
+        paths = [file.file_path for file in faulty.take(_MAX_NAMED_FILES + 1)]
+        return F.col("file_path").isin(paths) if len(paths) <= _MAX_NAMED_FILES else F.lit(True)
+
     def read(self) -> DataFrame:
         """The raw table's typed columns, with file_path and the columns that it is ``lacking``.
 
