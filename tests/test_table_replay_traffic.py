@@ -8,6 +8,7 @@ from swayline.operators import ordered, skew
 from swayline.plans import replays
 from swayline.session import required_settings
 from swayline.streaming import batch_replay
+from swayline.streaming.batch_replay import Batching
 from tests.helpers import at, bag, write_table
 
 BY_TYPE = {"table": "events", "column": "event_type", "batch_size": 4}
@@ -61,3 +62,27 @@ def test_repeated_and_incomplete_rows_keep_their_batches(spark, tmp_path, broadc
 def test_a_stream_without_rows_holds_back_a_large_one(spark, tmp_path):
     data_dir = write_table(tmp_path, "events", [(n, at(n), 1, "a", 0.5) for n in range(30)])
     assert replays.replay_by_column_job(spark, data_dir, **BY_TYPE, values=["a", "b"]).isEmpty()
+
+
+def test_only_free_text_is_searched_for_characters_to_quote(spark, monkeypatch, work):
+    searched, quote = [], batch_replay.quote
+
+    def recording(text):
+        searched.append(text)
+        return quote(text)
+
+    monkeypatch.setattr(batch_replay, "quote", recording)
+    rows = spark.range(4).selectExpr(
+        "'a' AS stream",
+        "'\"b\",\\n' AS text",
+        "binary('c,d') AS bytes",
+        "array(double('NaN'), double('-Infinity'), -1.5E-300, NULL)[id] AS real",
+        "-1234567.89 AS amount",
+        "id > 1 AS flag",
+        "DATE '2024-03-10' AS day",
+        "TIMESTAMP_NTZ '2024-03-10 02:00:00.000001' AS time",
+        "TIMESTAMP '2024-03-10 12:00:00.5Z' AS instant",
+    )
+    replayed = batch_replay.replay_table(rows, "stream", ["a"], [], work, Batching(2, delay_s=0))
+    assert sorted(map(str, replayed.drop("batch_no").collect())) == sorted(map(str, rows.collect()))
+    assert len(searched) == 3
